@@ -43,6 +43,10 @@ class Field:
     path: tuple[str, ...]
     kind: Literal["text", "number", "integer"]
 
+    def inside(self, name: str) -> Field:
+        """The same value within the nested object of that name."""
+        return Field((name, *self.path), self.kind)
+
 
 def parse_payloads(messages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Add ``is_object`` and one column per field to batch or streaming rows with a ``payload``.

@@ -6,9 +6,9 @@ from __future__ import annotations
 PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
-def literal(value: float) -> str:
+def literal(value: float | None) -> str:
     """A double constant that Spark reads back bit for bit."""
-    return f"double('{float(value)!r}')"
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def is_finite(value: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fareline.functions.names import named, text_array
 from fareline.operators import lookup
 from fareline.operators.running import Span, number_rows, rank_rows
-from fareline.workspace import materialize, materialize_and_measure
+from fareline.workspace import materialize, materialize_and_measure, measure
 
 # A broadcast entry holds its key twice: in the hash table's index and in its row.
 _ENTRY_BYTES = (
@@ -47,7 +47,7 @@ class Dictionary:
     @classmethod
     def measured(cls, stored: DataFrame, columns: Sequence[str]) -> Dictionary:
         """Measure entries that are stored already."""
-        figures = stored.agg(*named(_size_figures(columns))).first()
+        figures = measure(stored, _size_figures(columns))
         return cls(stored, {column: Size(*figures[column]) for column in columns})
 
     def encode(

@@ -66,3 +66,8 @@ class Lookup:
         if self.size_bytes <= BROADCAST_BYTE_LIMIT:
             return rows.join(F.broadcast(self.table), list(self.keys), "left")
         return salted_join(rows, self.table, self.keys)
+
+    def key_table(self) -> DataFrame:
+        """The keys alone, for a semi or anti join with rows whose keys are not skewed."""
+        keys = self.table.select(*self.keys)
+        return F.broadcast(keys) if self.size_bytes <= BROADCAST_BYTE_LIMIT else keys

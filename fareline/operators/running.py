@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.names import by_name, named
-from fareline.workspace import materialize_and_measure
+from fareline.workspace import materialize_and_measure, measure
 
 # A block covers 2 ** BLOCK_BITS positions, and so at most that many rows.
 BLOCK_BITS = 16
@@ -48,7 +48,7 @@ class Span:
     @classmethod
     def of(cls, rows: DataFrame, position: str) -> Span:
         """Measure the span with one pass over the position column."""
-        return cls(*rows.agg(*named(cls.figures(position))).first())
+        return cls(**measure(rows, cls.figures(position)))
 
     @property
     def blocks(self) -> Span:

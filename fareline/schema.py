@@ -29,6 +29,12 @@ NUMBERS = (*MEASURES, "price")
 FEATURES = (*FEATURE_CATEGORIES, *MEASURES)
 FARE_COLUMNS = ("row_index", *CATEGORIES, *NUMBERS)
 
+# What each column is called once it is coded by first appearance, coded by frequency, or scaled.
+CODE_COLUMNS = {name: f"{name}_code" for name in CATEGORIES}
+INDEXED_COLUMNS = {name: f"{name}_indexed" for name in FEATURE_CATEGORIES}
+SCALED_COLUMNS = {name: f"{name}_scaled" for name in MEASURES}
+FEATURE_COLUMNS = {**INDEXED_COLUMNS, **SCALED_COLUMNS}
+
 # A CSV header leaves the row number unnamed; these are its names in raw tables and in messages.
 CSV_ROW_NUMBER = "_c0"
 JSON_ROW_NUMBER = "Unnamed: 0"
@@ -51,6 +57,7 @@ RAW_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 MESSAGE_SCHEMA = "msg_offset bigint, msg_key string, payload string, sent_at timestamp_ntz"
 CODE_SCHEMA = "column_name string, category string, code bigint"
+FIRST_SEEN_SCHEMA = f"{CODE_SCHEMA}, first_offset bigint"
 EXPERIMENT_SCHEMA = "experiment string, created_at timestamp_ntz"
 REPORT_SCHEMA = (
     "run_id string, experiment string, metric string, metric_value double, logged_at timestamp_ntz"

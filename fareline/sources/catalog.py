@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline import schema
+from fareline.workspace import spread
 
 TABLE_SCHEMAS = {
     "fares": schema.FARE_SCHEMA,
@@ -29,3 +30,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, which saves the job that would infer it."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A captured topic, in enough partitions for all cores to share the parsing."""
+    return spread(read_table(spark, data_dir, name))

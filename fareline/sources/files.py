@@ -31,6 +31,18 @@ def visible_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def ensure_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 class Created:
     """A file or folder that this process wrote, and is therefore entitled to remove."""
 

@@ -46,13 +46,13 @@ def _refuse_type_changes(stored: dict[str, str], loaded: dict[str, str], path: s
         raise SchemaConflictError(f"{path}: the load would change {', '.join(changes)}")
 
 
-def write_once(rows: DataFrame, path: str, *partition_by: str) -> files.Created | None:
+def write_once(rows: DataFrame, path: str, keep_empty: bool = False) -> files.Created | None:
     """Publish rows as a Parquet folder in one step, unless it exists or there are no rows."""
 
     def write(draft: str) -> bool:
         counted, observation = observed(rows, {"n": "count(*)"})
-        counted.write.partitionBy(*partition_by).parquet(draft)
-        return bool(observation.get.get("n"))
+        counted.write.parquet(draft)
+        return keep_empty or bool(observation.get.get("n"))
 
     return files.create_once(rows.sparkSession, path, write)
 
@@ -64,10 +64,13 @@ class _DeclaredTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _write(self, rows: DataFrame, folder: str) -> files.Created | None:
+    def is_empty(self, spark: SparkSession) -> bool:
+        """Whether nothing has been written yet."""
+        return not files.visible_children(spark, self.path)
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
         columns = (column.split() for column in self.schema.split(", "))
-        declared = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
-        return write_once(declared, folder)
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
 
     def _read(self, spark: SparkSession, folder: str | None) -> DataFrame:
         if folder is None or not files.exists(spark, folder):
@@ -81,7 +84,7 @@ class AppendTable(_DeclaredTable):
     def append(self, rows: DataFrame, segment: str | None = None) -> DataFrame:
         """Add rows and return them as stored. Repeating a named segment adds nothing."""
         folder = f"{self.path}/segment={segment or uuid.uuid4().hex}"
-        self._write(rows, folder)
+        write_once(self._declared(rows), folder)
         return self._read(rows.sparkSession, folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -99,7 +102,7 @@ class Versions:
     KEPT = 3
 
     def __init__(self, folder: str) -> None:
-        self._folder = folder
+        self._folder = folder.rstrip("/")
         self._written: deque[files.Created] = deque()
 
     def path(self, version: int) -> str:
@@ -108,10 +111,16 @@ class Versions:
 
     def latest(self, spark: SparkSession, before: int | None = None) -> str | None:
         """The path of the newest edition, optionally among those older than ``before``."""
-        stored = (int(name.split("=")[1]) for name in files.visible_children(spark, self._folder))
-        eligible = [version for version in stored if before is None or version < before]
+        eligible = [number for number in self._numbers(spark) if before is None or number < before]
         return self.path(max(eligible)) if eligible else None
 
+    def following(self, spark: SparkSession) -> int:
+        """The number after that of the newest edition."""
+        return max(self._numbers(spark), default=-1) + 1
+
+    def _numbers(self, spark: SparkSession) -> list[int]:
+        return [int(name.split("=")[1]) for name in files.visible_children(spark, self._folder)]
+
     def add(self, edition: files.Created | None) -> None:
         """Note an edition just written, and retire the oldest beyond those kept."""
         if edition:
@@ -127,11 +136,12 @@ class SnapshotTable(_DeclaredTable):
         super().__init__(path, schema)
         self._versions = Versions(self.path)
 
-    def save(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store a version and return it as stored. A repeated or empty version changes nothing."""
+    def save(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store a version, by default the next. Repeating a numbered version changes nothing."""
+        if version is None:
+            version = self._versions.following(rows.sparkSession)
         folder = self._versions.path(version)
-        self._versions.add(self._write(rows, folder))
-        return self._read(rows.sparkSession, folder)
+        self._versions.add(write_once(self._declared(rows), folder, keep_empty=True))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The newest version, optionally among those older than ``before``."""

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fareline.functions.names import named
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,11 +42,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fareline/{label}-{uuid.uuid4().hex}"
 
 
+def measure(rows: DataFrame, figures: Mapping[str, str]) -> dict[str, Any]:
+    """Named SQL aggregates over all rows, computed in one pass."""
+    return rows.agg(*named(figures)).collect()[0].asDict()
+
+
 def observed(rows: DataFrame, figures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
-    """Have the next action on ``rows`` also compute some named SQL aggregates."""
+    """Have the action that ends in ``rows`` also compute some named SQL aggregates.
+
+    Only an action's last stage counts every task exactly once, so nothing may be shuffled after.
+    """
     observation = Observation()
-    aggregates = [F.expr(f"{sql} AS `{name}`") for name, sql in figures.items()]
-    return rows.observe(observation, *aggregates), observation
+    return rows.observe(observation, *named(figures)), observation
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,6 +70,22 @@ def materialize_and_measure(
     return materialize(watched), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while the block runs; lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Freshly scanned rows, shuffled only if they come in too few partitions to use the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A few locally computed rows, such as coefficients, as a frame that needs no task to read."""
     struct = StructType.fromDDL(schema)
@@ -73,3 +98,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], Any]) -> Iterator[None]:
+    """Run a Spark action while the block runs; the block ends only once both have succeeded."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+    future.result()
