@@ -1,4 +1,4 @@
-"""Column names inside SQL text."""
+"""Column names and text constants inside SQL text."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A string constant. It is written in hexadecimal, which no quoting rule or setting affects."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def text_array(names: Iterable[str]) -> str:
     """An array of column names as string constants."""
     return "array(" + ", ".join(f"'{name}'" for name in names) + ")"

@@ -6,22 +6,22 @@ column may have any number of values. All columns are counted in one pass over t
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.names import named, text_array
+from fareline.functions.names import named, quoted, text_array, text_literal
 from fareline.operators import lookup
 from fareline.operators.running import Span, number_rows, rank_rows
 from fareline.workspace import materialize, materialize_and_measure, measure
 
 # A broadcast entry holds its key twice: in the hash table's index and in its row.
-_ENTRY_BYTES = (
-    f"{lookup.ROW_OVERHEAD_BYTES}L + 2L * (octet_length(column_name) + octet_length(category))"
-)
+_ENTRY_BYTES = f"{lookup.ROW_OVERHEAD_BYTES}L + 2L * octet_length(category)"
 
 
 class Size(NamedTuple):
@@ -31,6 +31,11 @@ class Size(NamedTuple):
     bytes: int
 
 
+# Spark searches a map constant from the start. Up to this size that beats a join, since the common
+# values have the lowest codes.
+CONSTANT_LIMIT = Size(values=256, bytes=64 * 1024)
+
+
 @dataclass(frozen=True)
 class Dictionary:
     """Stored entries, with the measured size of each column's share."""
@@ -58,39 +63,42 @@ class Dictionary:
         Null and unknown values have a null code. With ``as_feature`` they share the code after the
         last instead, and codes are doubles.
 
-        The columns that fit the broadcast limit together share one broadcast, and the rows are
-        not shuffled for them. Each remaining column takes a salted join.
+        By its measured size, a column's dictionary is a constant in the plan, a broadcast, or the
+        other side of a salted join. Only the last shuffles the rows.
         """
-        small = self._broadcastable(outputs)
-        shared = F.broadcast(self._keyed_entries(small))
-        joined, codes = rows, []
-        # Shuffled joins come first: each samples its input, which then needs no broadcast.
-        for column in sorted(outputs, key=small.__contains__):
-            key, code = f"_key_{column}", f"_code_{column}"
-            own_key = f"concat('{column}=', {column})"
-            if column in small:
-                joined = joined.join(shared.toDF(key, code), F.expr(f"{key} = {own_key}"), "left")
-            else:
-                table = self._keyed_entries([column]).toDF(key, code)
-                joined = lookup.salted_join(joined.withColumn(key, F.expr(own_key)), table, [key])
-        for column, output in outputs.items():
-            code = f"_code_{column}"
-            if as_feature:
-                code = f"double(coalesce({code}, {self.sizes[column].values}))"
-            codes.append(f"{code} AS {output}")
-        return joined.selectExpr(*rows.columns, *codes)
-
-    def _broadcastable(self, columns: Mapping[str, str]) -> list[str]:
-        chosen, total = [], 0
-        for column in sorted(columns, key=lambda name: self.sizes[name].bytes):
-            total += self.sizes[column].bytes
-            if total <= lookup.BROADCAST_BYTE_LIMIT:
-                chosen.append(column)
-        return chosen
-
-    def _keyed_entries(self, columns: Sequence[str]) -> DataFrame:
-        wanted = self.entries.where(F.col("column_name").isin(*columns))
-        return wanted.selectExpr("concat(column_name, '=', category)", "code")
+        joined, codes = rows, {}
+        # Shuffled joins come first: each scans its input for hot keys, which then needs no join.
+        for column in sorted(outputs, key=lambda name: -self.sizes[name].bytes):
+            if column in self._constants:
+                codes[column] = f"try_element_at({self._constants[column]}, string({column}))"
+                continue
+            key, codes[column] = f"_key_{column}", f"_code_{column}"
+            own = self.entries.where(f"column_name = '{column}'")
+            table = own.selectExpr(f"category AS {key}", f"code AS {codes[column]}")
+            keyed = joined.selectExpr("*", f"string({column}) AS {key}")
+            joined = lookup.Lookup(table, (key,), self.sizes[column].bytes).attach(keyed)
+        if as_feature:
+            codes = {c: f"double(coalesce({sql}, {self.sizes[c].values}))" for c, sql in codes.items()}
+        return joined.selectExpr(
+            *map(quoted, rows.columns), *(f"{codes[c]} AS {name}" for c, name in outputs.items())
+        )
+
+    @cached_property
+    def _constants(self) -> dict[str, str]:
+        """A map constant for each column with only a few short values, the lowest codes first."""
+        few = {
+            column: {}
+            for column, size in self.sizes.items()
+            if size.values <= CONSTANT_LIMIT.values and size.bytes <= CONSTANT_LIMIT.bytes
+        }
+        if few:
+            wanted = self.entries.where(f"array_contains({text_array(few)}, column_name)")
+            for code, column, value in sorted(wanted.select("code", "column_name", "category").collect()):
+                few[column][value] = code
+        return {
+            column: f"from_json({text_literal(json.dumps(codes))}, 'map<string,bigint>')"
+            for column, codes in few.items()
+        }
 
 
 def _size_figures(columns: Sequence[str]) -> dict[str, str]:

@@ -60,7 +60,7 @@ def inferred_types(fields: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     )
     return fields.join(seen, ["file_name", "field_no"], "left").selectExpr(
         *fields.columns,
-        f"coalesce({text_array(INFERRED_TYPES)}[kind], 'string') AS inferred_type",
+        f"nvl2(kind, get({text_array(INFERRED_TYPES)}, kind), 'string') AS inferred_type",
         "coalesce(n, 0) AS n_values",
     )
 
