@@ -38,10 +38,13 @@ def field_count(line: str) -> str:
 
 
 def narrowest_type(text: str) -> str:
-    """The position in ``INFERRED_TYPES`` of the narrowest type that holds the text."""
+    """The position in ``INFERRED_TYPES`` of the narrowest type that holds the text.
+
+    Most words give themselves away by their first character, without a pattern match.
+    """
     return f"""CASE
-        WHEN {text} NOT RLIKE r'{_ANY_NUMBER}' THEN 3
-        WHEN {text} NOT RLIKE r'{_WHOLE_NUMBER}' THEN 2
+        WHEN ascii({text}) > ascii('9') AND NOT startswith({text}, 'NaN') THEN 3
+        WHEN {text} NOT RLIKE r'{_WHOLE_NUMBER}' THEN IF({text} RLIKE r'{_ANY_NUMBER}', 2, 3)
         WHEN try_cast({text} AS int) IS NOT NULL THEN 0
         WHEN try_cast({text} AS bigint) IS NOT NULL THEN 1
         ELSE 2 END"""

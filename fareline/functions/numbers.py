@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 # An optional sign, digits, and optionally a point with more digits; outer spaces are ignored.
 PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
@@ -11,6 +14,11 @@ def literal(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def array_literal(values: Iterable[float]) -> str:
+    """An array of double constants, as one token that is quick to parse however long it is."""
+    return f"from_json('{json.dumps([float(value) for value in values])}', 'array<double>')"
+
+
 def is_finite(value: str) -> str:
     """True unless the value is NaN or infinite; null for null. Spark sorts NaN above infinity."""
     return f"(abs(double({value})) < double('inf'))"

@@ -14,14 +14,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.numbers import literal
+from fareline.functions.names import named
+from fareline.functions.numbers import array_literal, literal
 from fareline.models import kernels
-from fareline.models.moments import reduce_batches
+from fareline.models.moments import combine_vectors, partial_vectors
 from fareline.operators.cleaning import usable_fares
 from fareline.operators.features import FeatureEncoder
 from fareline.operators.lookup import Lookup
 from fareline.schema import INDEXED_COLUMNS, SCALED_COLUMNS
-from fareline.workspace import materialize, materialize_and_measure, measure
+from fareline.workspace import cached, materialize, materialize_and_measure, measure
 
 # The categories that are solved together have at most this many values in all.
 JOINT_LEVELS = 2000
@@ -61,40 +62,44 @@ def fit_effects(
     """
     numeric = [target, "1", *slopes]
     offsets = np.cumsum([len(numeric), *factors.values()]).tolist()
+    numbers = {f"_number{place}": f"double({sql})" for place, sql in enumerate(numeric)}
+    slots = {f"_slot{first}": f"int({code}) + {first}" for first, code in zip(offsets, factors)}
     size = offsets[-1]
-    slots = [*map(str, range(len(numeric))), *(f"{o} + {c}" for o, c in zip(offsets, factors))]
-    amounts = [*numeric, *["1"] * len(factors)]
-    vectors = rows.selectExpr(
-        key,
-        f"array({', '.join(f'int({slot})' for slot in slots)}) AS slots",
-        f"array({', '.join(f'double({amount})' for amount in amounts)}) AS amounts",
-    )
-    keyed = materialize(_sums_per_key(vectors, key, shrinkage))
-    # Taking each key's mean out of its rows subtracts the product of its sums from theirs.
-    products = vectors.selectExpr("slots", "amounts", "1D AS weight").union(
-        keyed.selectExpr("slots", "amounts", "-1 / mass AS weight")
-    )
-    upper = reduce_batches(products, kernels.sparse_gram(size), size * size)[0].reshape(size, size)
+    with cached(rows.select(key, *named(numbers | slots))) as vectors:
+        keyed = materialize(_sums_per_key(vectors, key, list(numbers), list(slots), shrinkage))
+        # Taking each key's mean out of its rows subtracts the product of its sums from theirs.
+        own = partial_vectors(vectors.drop(key), kernels.indicator_gram(len(numbers), size))
+        means = keyed.selectExpr("slots", "amounts", "-1 / mass AS weight")
+        products = own.union(partial_vectors(means, kernels.sparse_gram(size)))
+        upper = combine_vectors(products, size * size)[0].reshape(size, size)
     weights = _solve(upper + np.triu(upper, 1).T, len(numeric), shrinkage)
 
-    constants = f"array({', '.join(map(literal, weights))})"
-    residual = f"zip_with(slots, amounts, (slot, amount) -> -amount * {constants}[slot])"
-    effects = keyed.selectExpr(key, f"aggregate({residual}, 0D, (a, b) -> a + b) / mass AS _effect")
-    terms = [f"{literal(w)} * ({sql})" for w, sql in zip(weights[1:], numeric[1:])]
+    shares = f"zip_with(slots, amounts, (slot, amount) -> -amount * {array_literal(weights)}[slot])"
+    effects = keyed.selectExpr(key, f"aggregate({shares}, 0D, (a, b) -> a + b) / mass AS _effect")
+    terms = [f"{literal(weight)} * ({sql})" for weight, sql in zip(weights[1:], numeric[1:])]
     for code, first, last in zip(factors, offsets, offsets[1:]):
-        terms.append(f"array({', '.join(map(literal, weights[first:last]))})[int({code})]")
+        terms.append(f"{array_literal(weights[first:last])}[int({code})]")
     return Effects(" + ".join(terms), Lookup.of(effects, [key]))
 
 
-def _sums_per_key(vectors: DataFrame, key: str, shrinkage: float) -> DataFrame:
-    """Add up each key's vectors slot by slot, so that even a huge key leaves few values."""
-    cells = vectors.selectExpr(key, "posexplode(slots) AS (place, slot)", "amounts")
-    summed = cells.groupBy(key, "slot").agg(F.expr("sum(amounts[place]) AS amount"))
-    gathered = summed.groupBy(key).agg(
-        F.expr("collect_list(struct(slot, amount)) AS cells"),
-        F.expr(f"sum(IF(slot = 1, amount, 0)) + {literal(shrinkage)} AS mass"),
+def _sums_per_key(
+    vectors: DataFrame, key: str, numbers: list[str], slots: list[str], shrinkage: float
+) -> DataFrame:
+    """Each key's vectors added up, first per slot, so that even a huge key leaves few values."""
+    # Every row also lands in slot 1, that of the constant, which gathers the key's numbers.
+    cells = vectors.selectExpr(key, *numbers, f"explode(array({', '.join(['1', *slots])})) AS slot")
+    per_slot = cells.groupBy(key, "slot").agg(*(F.sum(name).alias(name) for name in numbers))
+    totals = ", ".join(f"sum(IF(slot = 1, {name}, 0))" for name in numbers)
+    gathered = per_slot.groupBy(key).agg(
+        F.expr(f"array({totals}) AS totals"),
+        F.expr(f"collect_list(IF(slot > 1, struct(slot, {numbers[1]} AS n), NULL)) AS counts"),
+    )
+    return gathered.selectExpr(
+        key,
+        f"concat(sequence(0, {len(numbers) - 1}), counts.slot) AS slots",
+        "concat(totals, counts.n) AS amounts",
+        f"totals[1] + {literal(shrinkage)} AS mass",
     )
-    return gathered.selectExpr(key, "cells.slot AS slots", "cells.amount AS amounts", "mass")
 
 
 def _solve(gram: np.ndarray, first_effect: int, shrinkage: float) -> np.ndarray:

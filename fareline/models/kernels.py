@@ -73,12 +73,8 @@ def least_squares(sums: np.ndarray, penalty: float = 0.0) -> Solution:
     return Solution(intercept, slopes, full_rank & varies.all(axis=1))
 
 
-def _matrix(columns: list) -> np.ndarray:
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-
-
-def _design(values: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(values)), values])
+def _arrays(columns: list) -> list[np.ndarray]:
+    return [column.to_numpy(zero_copy_only=False) for column in columns]
 
 
 def _slots(values: np.ndarray) -> pa.RecordBatch:
@@ -99,7 +95,8 @@ def prefix_fitter(position: str, terms: list, origin: np.ndarray, carried: np.nd
         if earlier.num_rows:
             sums = sums + symmetric(earlier.sort_by("slot")["total"].to_numpy(), len(carried))
         counts = int(sums[0, 0]) + np.arange(block.num_rows) + (not first)
-        points = _design(_matrix([block[term] for term in terms]) - origin)
+        values = np.column_stack(_arrays([block[term] for term in terms])) - origin
+        points = np.column_stack([np.ones(len(values)), values])
         predictions, unknown = [], []
         for start in range(0, len(points), PIECE_ROWS):
             piece = points[start : start + PIECE_ROWS]
@@ -123,22 +120,26 @@ def smoothed_absolute_loss(start: np.ndarray, step: np.ndarray, lengths: np.ndar
     objective of the dual point that the full step leads to, and its greatest magnitude.
     """
 
+    def smoothed(residual):
+        loss = np.sqrt(residual * residual + width * width)
+        return loss, residual / loss, width * width / (loss * loss * loss)
+
     def sum_losses(batches):
         size = len(start)
         totals = np.zeros((len(lengths), 2 + size + size * size))
         dual_objective = dual_peak = 0.0
         for batch in batches:
-            values = _matrix(batch.columns)
-            design = _design(values[:, :-1])
-            residual, change = values[:, -1] - design @ start, design @ step
+            *features, target = _arrays(batch.columns)
+            design = np.stack([np.ones(len(target)), *features])
+            residual, change = target - start @ design, step @ design
             for total, length in zip(totals, lengths):
                 moved = residual - length * change
-                loss = np.hypot(moved, width)
+                loss, slope, curvature = smoothed(moved)
                 total[:2] += loss.sum(), np.abs(moved).sum()
-                total[2 : 2 + size] += (moved / loss) @ design
-                total[2 + size :] += ((design.T * (width**2 / loss**3)) @ design).ravel()
-            loss = np.hypot(residual, width)
-            dual = residual / loss - change * width**2 / loss**3
+                total[2 : 2 + size] += design @ slope
+                total[2 + size :] += ((design * curvature) @ design.T).ravel()
+            _, slope, curvature = smoothed(residual)
+            dual = slope - change * curvature
             dual_objective += dual @ residual
             dual_peak = max(dual_peak, np.abs(dual).max(initial=0.0))
         yield _slots(np.append(totals, [dual_objective, dual_peak]))
@@ -146,28 +147,48 @@ def smoothed_absolute_loss(start: np.ndarray, step: np.ndarray, lengths: np.ndar
     return sum_losses
 
 
-def sparse_gram(size: int):
-    """A function that sums the weighted outer products of sparse vectors of the given size.
+def indicator_gram(numeric: int, size: int):
+    """A function that sums the outer products of rows with numbers and one-hot coded factors.
 
-    A row has arrays ``slots`` and ``amounts`` of equal length, and a ``weight``.
+    The first ``numeric`` columns fill the first slots of a vector of the given size. Each further
+    column names a slot that holds 1, and these rise from column to column. Only the upper
+    triangle is returned.
     """
 
     def sum_products(batches):
-        gram = np.zeros(size * size)
+        gram = np.zeros((size, size))
+        for batch in batches:
+            columns = _arrays(batch.columns)
+            numbers, factors = np.stack(columns[:numeric]), columns[numeric:]
+            gram[:numeric, :numeric] += numbers @ numbers.T
+            for place, slots in enumerate(factors):
+                gram[:numeric] += [np.bincount(slots, amounts, size) for amounts in numbers]
+                for later in factors[place:]:
+                    np.add.at(gram.ravel(), slots * size + later, 1.0)
+        yield _slots(np.triu(gram).ravel())
+
+    return sum_products
+
+
+def sparse_gram(size: int):
+    """Like ``indicator_gram``, for rows of ``slots``, their ``amounts`` and a ``weight``."""
+
+    def sum_products(batches):
+        gram = np.zeros((size, size))
         for batch in batches:
             lengths = batch["slots"].value_lengths().to_numpy()
             starts = np.cumsum(lengths) - lengths
-            slots, amounts = (batch[name].flatten().to_numpy() for name in ("slots", "amounts"))
+            slots, amounts = _arrays([batch["slots"].flatten(), batch["amounts"].flatten()])
             weights = batch["weight"].to_numpy()
-            for length in np.unique(lengths):
+            for length in np.unique(lengths).tolist():
                 alike = np.flatnonzero(lengths == length)
-                pieces = -(-len(alike) * int(length) ** 2 // PIECE_ROWS**2)
-                for rows in np.array_split(alike, min(pieces, len(alike))):
-                    cells = starts[rows, None] + np.arange(length)
+                step = max(PIECE_ROWS // length, 1) ** 2
+                for first in range(0, len(alike), step):
+                    rows = alike[first : first + step, None]
+                    cells = starts[rows] + np.arange(length)
                     pairs = slots[cells][:, :, None] * size + slots[cells][:, None, :]
-                    weighted = amounts[cells] * weights[rows, None]
-                    products = weighted[:, :, None] * amounts[cells][:, None, :]
-                    np.add.at(gram, pairs.ravel(), products.ravel())
-        yield _slots(np.triu(gram.reshape(size, size)).ravel())
+                    products = (amounts[cells] * weights[rows])[:, :, None] * amounts[cells][:, None]
+                    np.add.at(gram.ravel(), pairs.ravel(), products.ravel())
+        yield _slots(np.triu(gram).ravel())
 
     return sum_products

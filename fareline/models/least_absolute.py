@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from fareline.functions.numbers import literal
 from fareline.models import kernels
 from fareline.models.linear import LinearModel
-from fareline.models.moments import Moments, reduce_batches
+from fareline.models.moments import Moments, combine_vectors, partial_vectors
 from fareline.workspace import cached
 
 # The mean absolute error is proved to exceed the least possible one by at most this share.
@@ -63,7 +63,8 @@ def _descend(
     loss, bound = np.inf, 0.0
     for _ in range(MAX_PASSES):
         kernel = kernels.smoothed_absolute_loss(weights, step, lengths, width)
-        totals, peaks = reduce_batches(rows, kernel, len(lengths) * (2 + size + size**2) + 2)
+        slots = len(lengths) * (2 + size + size**2) + 2
+        totals, peaks = combine_vectors(partial_vectors(rows, kernel), slots)
         trials = totals[:-2].reshape(len(lengths), -1) / n
         if step is not standstill:
             bound = max(bound, totals[-2] / n / max(peaks[-1], 1.0))

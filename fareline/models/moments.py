@@ -115,17 +115,18 @@ def product_table(rows: DataFrame, terms: Mapping[str, str]) -> DataFrame:
     return summed.selectExpr(f"stack({len(pairs)}, {totals}) AS (term_a, term_b, total)")
 
 
-def reduce_batches(rows: DataFrame, kernel: Callable, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Run a kernel that turns each partition into one vector, and give their sum and maximum.
+def partial_vectors(rows: DataFrame, kernel: Callable) -> DataFrame:
+    """Have a kernel turn each partition into one sparse vector, as rows ``slot`` and ``value``."""
+    return rows.mapInArrow(kernel, "slot bigint, value double")
 
-    Spark combines the vectors, so ``size`` numbers come back however many tasks there are.
+
+def combine_vectors(partial: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sum and the maximum of partial vectors.
+
+    Spark combines them, so ``size`` numbers come back however many tasks there were.
     """
-    combined = (
-        rows.mapInArrow(kernel, "slot bigint, value double")
-        .groupBy("slot")
-        .agg(F.sum("value").alias("total"), F.max("value").alias("peak"))
-        .toArrow()
-    )
+    figures = F.sum("value").alias("total"), F.max("value").alias("peak")
+    combined = partial.groupBy("slot").agg(*figures).toArrow()
     totals, peaks = np.zeros(size), np.zeros(size)
     slots = combined["slot"].to_numpy()
     totals[slots], peaks[slots] = combined["total"].to_numpy(), combined["peak"].to_numpy()

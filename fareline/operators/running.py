@@ -86,8 +86,7 @@ def running_totals(
     unique and may have gaps. One row per sequence may have a null position; it comes first, as
     totals carried over from earlier input do. Unless ``inclusive``, a row's own value is left out.
     """
-    depth = sum(name.startswith("_block") for name in rows.columns)
-    block = f"_block{depth}"
+    block = f"_block_of_{position}"
     keys = [*by, block]
     blocked = rows.selectExpr("*", f"{span.block_of(position)} AS {block}")
     frame = (

@@ -13,8 +13,7 @@ from fareline.plans.batch_regression import compare_layouts, run_batch_regressio
 from fareline.plans.lakehouse import Lakehouse, train_from_csv
 from fareline.plans.log_report import write_log_report
 from fareline.plans.publish import publish_fares
-from fareline.queries.layers import delivered_folder
-from fareline.sources.catalog import read_table
+from fareline.sources.catalog import delivered_folder, read_table
 from fareline.sources.experiments import ExperimentStore
 from fareline.sources.folders import restore_text_files
 from fareline.sources.messages import OFFER_FIELDS

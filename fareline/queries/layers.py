@@ -10,8 +10,7 @@ from fareline.operators import cleaning, headers
 from fareline.plans.deliveries import CurrentFares, infer_file_types
 from fareline.plans.lakehouse import Lakehouse
 from fareline.schema import RAW_COLUMNS
-from fareline.sources.catalog import read_table
-from fareline.sources.folders import restore_csv_files
+from fareline.sources.catalog import delivered_folder, read_table
 from fareline.sources.tables import overwrite_table
 from fareline.streaming.ingest import CsvIngest
 from fareline.streaming.replay import replay_csv_files, two_deliveries
@@ -25,11 +24,6 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fare_csv_lines")
 
 
-def delivered_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the CSV files whose lines were captured."""
-    return restore_csv_files(_lines(spark, data_dir), new_folder(spark, "delivered"))
-
-
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every file, judged by all its values."""
     return infer_file_types(spark, delivered_folder(spark, data_dir))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline import schema
-from fareline.workspace import spread
+from fareline.sources.folders import restore_csv_files
+from fareline.workspace import new_folder, spread
 
 TABLE_SCHEMAS = {
     "fares": schema.FARE_SCHEMA,
@@ -35,3 +36,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A captured topic, in enough partitions for all cores to share the parsing."""
     return spread(read_table(spark, data_dir, name))
+
+
+def delivered_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new folder with the CSV files whose lines were captured."""
+    lines = read_table(spark, data_dir, "fare_csv_lines")
+    return restore_csv_files(lines, new_folder(spark, "delivered"))

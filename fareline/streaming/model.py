@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ OFFER_FEATURES = tuple(FEATURE_FIELDS.values())
 ALL_FIELDS = ("row_number", *OFFER_FEATURES)
 
 Mode = Literal["in_sample", "predict_first", "per_batch", "learn_only"]
+MODES = get_args(Mode)
 
 PREDICTION_SCHEMA = (
     "msg_offset bigint, airline string, true_value double, predicted_value double, sq_error double,"
@@ -55,8 +56,8 @@ class OnlineModel:
         mode: Mode = "in_sample",
         warmup: DataFrame | None = None,
     ) -> None:
-        if mode not in Mode.__args__:
-            raise ValueError(f"mode must be one of {Mode.__args__}, not {mode!r}")
+        if mode not in MODES:
+            raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
         self._state_dir = state_dir
         self._features = tuple(features)
         self._terms = (*features, "price")

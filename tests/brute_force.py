@@ -133,6 +133,17 @@ def least_squares(x, y, penalty=0.0):
     return lambda at: y.mean() + (at - centre) / scale @ slopes
 
 
+def additive_fit(fares):
+    """Fitted prices from the measures and one indicator column per category value."""
+    columns = [np.array([[fare[name] for name in MEASURES] for fare in fares], dtype=float)]
+    for name in CATEGORIES:
+        _, codes = np.unique([repr(fare[name]) for fare in fares], return_inverse=True)
+        columns.append(codes[:, None] == np.arange(codes.max() + 1))
+    design = np.hstack(columns)
+    design /= np.linalg.norm(design, axis=0)
+    return design @ np.linalg.lstsq(design.T @ design, design.T @ prices(fares), rcond=1e-11)[0]
+
+
 def determines_all_coefficients(x):
     if len(x) <= x.shape[1] or not np.ptp(x, axis=0).all():
         return False

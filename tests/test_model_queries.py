@@ -150,22 +150,9 @@ def test_no_long_reweighting_finds_a_notably_smaller_absolute_error(answer, stud
         assert mae <= misses.mean() * 1.001
 
 
-def additive_fit(fares):
-    """Fitted prices from one indicator column per category value."""
-    columns = [np.array([[fare[name] for name in MEASURES] for fare in fares], dtype=np.float32)]
-    for name in CATEGORIES:
-        _, codes = np.unique([repr(fare[name]) for fare in fares], return_inverse=True)
-        columns.append(np.eye(codes.max() + 1, dtype=np.float32)[codes])
-    design = np.hstack(columns).astype(float)
-    design[:, :2] = [[fare[name] for name in MEASURES] for fare in fares]
-    design /= np.linalg.norm(design, axis=0)
-    weights = np.linalg.lstsq(design.T @ design, design.T @ brute.prices(fares), rcond=1e-11)[0]
-    return design @ weights
-
-
 @checks(regression.category_effects_fit)
 def test_effects_give_the_fit_of_indicator_columns(answer, study):
-    fitted = additive_fit(study.fares).tolist() if study.fares else []
+    fitted = brute.additive_fit(study.fares).tolist() if study.fares else []
     expected = [(fare["row_index"], fare["price"], f) for fare, f in zip(study.fares, fitted)]
     assert_same_rows(answer.to_pylist(), expected, 1e-5)
 
