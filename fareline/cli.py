@@ -1,4 +1,4 @@
-"""The command line: ``python -m fareline <job>``, or ``spark-submit fareline/__main__.py <job>``."""
+"""Command line: ``python -m fareline <job>`` or ``spark-submit fareline/__main__.py <job>``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.models.price_model import PriceModel
-from fareline.operators import cleaning
+from fareline.operators import cleaning, run_metrics
+from fareline.plans.backfill import backfill_predictions
 from fareline.plans.batch_regression import compare_layouts, run_batch_regression
 from fareline.plans.deliveries import CurrentFares, infer_file_types
 from fareline.plans.lakehouse import Lakehouse, train_from_csv
@@ -21,24 +22,37 @@ from fareline.session import build_session
 from fareline.sources.experiments import ExperimentStore
 from fareline.sources.folders import read_csv_files, read_numbered_lines
 from fareline.sources.tables import overwrite_table
-from fareline.sources.topics import open_topic
+from fareline.sources.topics import ENCODED_TOPIC, METRIC_TOPIC, RAW_TOPIC, RESULT_TOPIC, open_topic
 from fareline.streaming.application import Application
 from fareline.streaming.encoder import Encoder
+from fareline.streaming.flights import FlightTrends, FrequentFlights
+from fareline.streaming.health import TopicHealth
 from fareline.streaming.ingest import CsvIngest
 from fareline.streaming.model import ALL_FIELDS, MODES, OFFER_FEATURES, OnlineModel
-from fareline.streaming.monitor import Monitor
+from fareline.streaming.monitor import ErrorSeries, Monitor
 from fareline.streaming.runner import wait_for
 from fareline.streaming.scoring import start_scoring
+from fareline.streaming.summaries import ErrorQuantiles, HourlyErrors, LatestPredictions
 
 Arguments = argparse.Namespace
 Query = Callable[[SparkSession, str], DataFrame]
 
 _TOPIC = "a folder, or kafka://host:port/name"
 
+# The jobs that keep a summary of one topic: the result, the metric or the raw topic.
+_SUMMARIES = {
+    "hourly-errors": HourlyErrors,
+    "error-quantiles": ErrorQuantiles,
+    "latest-predictions": LatestPredictions,
+    "error-series": ErrorSeries,
+    "flight-trends": FlightTrends,
+    "frequent-flights": FrequentFlights,
+}
+
 # Every argument that some job takes, as argparse wants it.
 _ARGUMENTS = {
     "input": {"help": "folder of fare CSV files"},
-    "fares": {"help": "Parquet table of typed fares, or with --csv a folder of CSV files"},
+    "fares": {"help": "Parquet table of typed fares"},
     "root": {"help": "folder for the job's tables and state"},
     "table": {"help": "folder of the table to write"},
     "log": {"help": "text file to which the run's time and memory are appended"},
@@ -49,9 +63,11 @@ _ARGUMENTS = {
     "encoded": {"type": open_topic, "help": f"topic of encoded offers: {_TOPIC}"},
     "results": {"type": open_topic, "help": f"topic of predictions: {_TOPIC}"},
     "metrics": {"type": open_topic, "help": f"topic of squared errors: {_TOPIC}"},
+    "summary": {"choices": list(_SUMMARIES), "help": "what to keep current"},
+    "topic": {"type": open_topic, "help": f"topic to summarise: {_TOPIC}"},
     "name": {"help": "name of a query; 'queries' lists them"},
     "data": {"help": "folder of captured tables"},
-    "--csv": {"action": "store_true", "help": "read the fares from CSV files"},
+    "--csv": {"action": "store_true", "help": "read the fares from a folder of CSV files instead"},
     "--every": {"help": "keep running, with a micro-batch this often, e.g. '10 seconds'"},
     "--format": {"default": "parquet", "help": "table format of the layers, e.g. delta"},
     "--messages": {"type": int, "help": "expected number of messages (default: one per fare)"},
@@ -135,6 +151,12 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     print(f"MSE {run.errors['mse']}, MAE {run.errors['mae']}, model {store.model_path(run.run_id)}")
 
 
+@_job("tracking", "--output")
+def _best_runs(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the three recorded runs with the least MSE in every experiment."""
+    return run_metrics.best_runs(ExperimentStore(spark, args.tracking).reports())
+
+
 @_job("input", "table")
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
     """Store the CSV lines that cannot reach gold, each with the reason."""
@@ -160,6 +182,12 @@ def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
     return priced.select(*FARE_COLUMNS, "prediction")
 
 
+@_job("fares", "--output")
+def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compute in one batch what the online model would have predicted for stored fares."""
+    return backfill_predictions(spark.read.schema(FARE_SCHEMA).parquet(args.fares))
+
+
 @_job("fares", "raw", "--csv", "--messages", "--seed")
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish fares, drawn with replacement, as JSON messages of three producers."""
@@ -205,6 +233,26 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     wait_for(Application(args.root).start(spark, args.raw, args.every))
 
 
+@_job("summary", "topic", "root", "--every")
+def _summarise(spark: SparkSession, args: Arguments) -> None:
+    """Keep one summary of a topic current."""
+    wait_for(_SUMMARIES[args.summary](args.root).start(spark, args.topic, args.every))
+
+
+@_job("raw", "encoded", "results", "metrics", "root", "--every", "--output")
+def _health(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count messages, unparsable payloads and retries per hour on the four topics."""
+    topics = {
+        RAW_TOPIC: args.raw,
+        ENCODED_TOPIC: args.encoded,
+        RESULT_TOPIC: args.results,
+        METRIC_TOPIC: args.metrics,
+    }
+    health = TopicHealth(args.root)
+    wait_for(health.start(spark, topics, args.every))
+    return health.table.read(spark)
+
+
 @_job("name", "data", "--output")
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a query on a folder of captured tables."""

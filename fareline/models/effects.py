@@ -155,8 +155,8 @@ def _sweep(
             )
         move = figures["move"] or 0.0
         # Moves shrink geometrically, so their ratio tells how far the limit still is.
-        is_close = move <= SWEEP_TOLERANCE * spread * (1 - move / earlier_move if earlier_move else 0)
-        if (is_close and move < earlier_move) or move <= kernels.NOISE * max(spread, 1.0):
+        shrinks_by = 1 - move / earlier_move if earlier_move else 0.0
+        if move <= max(SWEEP_TOLERANCE * spread * shrinks_by, kernels.NOISE * max(spread, 1.0)):
             return rows.drop("_start")
         earlier_move = move
     raise RuntimeError(f"the category effects did not settle in {MAX_SWEEPS} sweeps")

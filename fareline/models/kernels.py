@@ -64,8 +64,10 @@ def least_squares(sums: np.ndarray, penalty: float = 0.0) -> Solution:
         np.einsum("nii->ni", correlations)[:] = 1.0 + penalty
         targets = centred[:, :, -1] * scale
         # More rows never lower the rank, so two well-posed ends vouch for all that lie between.
-        if (varies == varies[0]).all() and np.linalg.eigvalsh(correlations[[0, -1]]).min() > WELL_POSED:
-            standardised, full_rank = np.linalg.solve(correlations, targets[..., None])[..., 0], True
+        ends = correlations[[0, -1]]
+        if (varies == varies[0]).all() and np.linalg.eigvalsh(ends).min() > WELL_POSED:
+            standardised = np.linalg.solve(correlations, targets[..., None])[..., 0]
+            full_rank = True
         else:
             standardised, full_rank = pseudo_solve(correlations, targets)
         slopes = standardised * scale
@@ -187,7 +189,8 @@ def sparse_gram(size: int):
                     rows = alike[first : first + step, None]
                     cells = starts[rows] + np.arange(length)
                     pairs = slots[cells][:, :, None] * size + slots[cells][:, None, :]
-                    products = (amounts[cells] * weights[rows])[:, :, None] * amounts[cells][:, None]
+                    weighted = amounts[cells] * weights[rows]
+                    products = weighted[:, :, None] * amounts[cells][:, None]
                     np.add.at(gram.ravel(), pairs.ravel(), products.ravel())
         yield _slots(np.triu(gram).ravel())
 

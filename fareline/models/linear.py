@@ -14,7 +14,7 @@ from fareline.workspace import small_frame
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a coefficient per feature column, and the number of rows they were fitted on."""
+    """An intercept, a coefficient per feature column, and the number of rows behind them."""
 
     intercept: float
     coefficients: Mapping[str, float]
@@ -36,4 +36,6 @@ class LinearModel:
         """``term``, ``coefficient`` and ``n``, where ``terms`` gives each term's feature column."""
         weights = {term: self.coefficients[column] for term, column in terms.items()}
         rows = [(*item, self.n) for item in {"intercept": self.intercept, **weights}.items()]
-        return small_frame(spark, rows if self.n else [], "term string, coefficient double, n bigint")
+        return small_frame(
+            spark, rows if self.n else [], "term string, coefficient double, n bigint"
+        )

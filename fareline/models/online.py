@@ -7,12 +7,24 @@ the blocks are then fitted row by row, all at the same time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from fareline.models import kernels
 from fareline.models.moments import Moments
 from fareline.operators.running import Span, running_totals
+from fareline.workspace import measure
+
+
+def starting_moments(rows: DataFrame, position: str, terms: Sequence[str]) -> Moments:
+    """The moments of no rows, with the first of these rows as their origin.
+
+    A feature that has not varied yet then sums to exactly 0, and is known to be constant.
+    """
+    first = measure(rows, {term: f"coalesce(min_by({term}, {position}), 0)" for term in terms})
+    return Moments.empty(terms, first)
 
 
 def refit_at_every_row(

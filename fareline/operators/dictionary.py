@@ -78,7 +78,9 @@ class Dictionary:
             keyed = joined.selectExpr("*", f"string({column}) AS {key}")
             joined = lookup.Lookup(table, (key,), self.sizes[column].bytes).attach(keyed)
         if as_feature:
-            codes = {c: f"double(coalesce({sql}, {self.sizes[c].values}))" for c, sql in codes.items()}
+            codes = {
+                c: f"double(coalesce({sql}, {self.sizes[c].values}))" for c, sql in codes.items()
+            }
         return joined.selectExpr(
             *map(quoted, rows.columns), *(f"{codes[c]} AS {name}" for c, name in outputs.items())
         )
@@ -93,7 +95,8 @@ class Dictionary:
         }
         if few:
             wanted = self.entries.where(f"array_contains({text_array(few)}, column_name)")
-            for code, column, value in sorted(wanted.select("code", "column_name", "category").collect()):
+            entries = wanted.select("code", "column_name", "category").collect()
+            for code, column, value in sorted(entries):
                 few[column][value] = code
         return {
             column: f"from_json({text_literal(json.dumps(codes))}, 'map<string,bigint>')"

@@ -31,7 +31,9 @@ def distribution_distances(
     """
     columns = [*categories, *numbers]
     cells = [f"struct({name} AS text, double(NULL) AS number)" for name in categories]
-    cells += [f"struct(string(NULL) AS text, double({finite_or_null(n)}) AS number)" for n in numbers]
+    cells += [
+        f"struct(string(NULL) AS text, double({finite_or_null(n)}) AS number)" for n in numbers
+    ]
     counts, totals = materialize_and_measure(
         _side_by_side(train, live, [f"posexplode(array({', '.join(cells)})) AS (column_no, cell)"])
         .where("cell.text IS NOT NULL OR cell.number IS NOT NULL")
@@ -68,7 +70,7 @@ def _totals(count: str, columns: int) -> str:
 
 
 def unseen_rates(known: DataFrame, live: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, how many live rows hold a value, lack one, or hold one that ``known`` does not."""
+    """Per column, how many live rows hold a value, lack one, or hold one that ``known`` lacks."""
     cells = f"posexplode(array({', '.join(columns)})) AS (column_no, category)"
     values = (
         _side_by_side(known, live, [cells])

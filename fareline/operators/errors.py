@@ -27,7 +27,11 @@ _MOST_COPIES = 18
 def error_summary(results: DataFrame) -> DataFrame:
     """MSE and MAE over all results (scope ``all``) and per airline, from one pass."""
     nothing = results.sparkSession.range(1, numPartitions=1).selectExpr("0L AS n")
-    sums = {"n": "count(*)", "squared": f"sum({SQUARED_ERROR})", "absolute": f"sum({ABSOLUTE_ERROR})"}
+    sums = {
+        "n": "count(*)",
+        "squared": f"sum({SQUARED_ERROR})",
+        "absolute": f"sum({ABSOLUTE_ERROR})",
+    }
     per_airline = results.groupBy("airline").agg(*named(sums))
     scoped = per_airline.unionByName(nothing, allowMissingColumns=True).selectExpr(
         "stack(2, 'all', '', 'airline', airline) AS (scope, airline)", *sums
@@ -44,7 +48,7 @@ def largest_errors(results: DataFrame, count: int = 100) -> DataFrame:
 
 
 def latest_per_airline(results: DataFrame, count: int) -> DataFrame:
-    """Each airline's last results, numbered by ``recency``. The limit applies before the shuffle."""
+    """Each airline's last results, numbered by ``recency`` and limited before the shuffle."""
     newest_first = Window.partitionBy("airline").orderBy(F.desc("msg_offset"))
     numbered = results.withColumn("recency", F.row_number().over(newest_first))
     return numbered.where(f"airline IS NOT NULL AND recency <= {count}")
@@ -60,7 +64,7 @@ def prediction_series(results: DataFrame, length: int = 100) -> DataFrame:
 
 
 def series_overview(errors: DataFrame, points: int = 200) -> DataFrame:
-    """Condense ``sq_error`` into equally long stretches that keep their least and greatest value."""
+    """Condense ``sq_error`` into equally long stretches that keep their extremes."""
     kept, figures = materialize_and_measure(errors, {**Span.figures("msg_offset"), "n": "count(*)"})
     numbered = number_rows(kept, "msg_offset", "seq_no", Span(figures["first"], figures["last"]))
     point = F.expr(f"int({points} * (seq_no - 1) div {max(figures['n'], 1)}) AS point_no")
@@ -75,7 +79,9 @@ def series_overview(errors: DataFrame, points: int = 200) -> DataFrame:
     return numbered.groupBy(point).agg(*named(stretch))
 
 
-def bootstrap_spread(results: DataFrame, resamples: int = 200, seed: int | None = None) -> DataFrame:
+def bootstrap_spread(
+    results: DataFrame, resamples: int = 200, seed: int | None = None
+) -> DataFrame:
     """MSE and MAE with their standard errors, by a Poisson bootstrap in a single pass.
 
     How often a resample holds a result is a seeded hash of the two, so a retried task draws the

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareline.functions.names import by_name
 from fareline.functions.numbers import finite_or_null
@@ -87,8 +86,13 @@ class FeatureEncoder:
         return cls(Dictionary(entries, sizes), Scales(**described["scales"]))
 
 
-def assemble(rows: DataFrame, columns: Sequence[str], missing: MissingPolicy = "error") -> DataFrame:
-    """Add the columns as one array ``features``, and ``n_missing``: how many are not finite.
+def assemble(
+    rows: DataFrame,
+    columns: Sequence[str],
+    missing: MissingPolicy = "error",
+    output: str = "features",
+) -> DataFrame:
+    """Add the columns as one array ``output``, and ``n_missing``: how many are not finite.
 
     Rows with a missing value are kept with NaN in its place, skipped, or fail the job.
     ``pyspark.ml.functions.array_to_vector`` turns the array into an MLlib vector.
@@ -98,9 +102,9 @@ def assemble(rows: DataFrame, columns: Sequence[str], missing: MissingPolicy = "
     values = [f"double({finite_or_null(name)})" for name in columns]
     entries = ", ".join(f"coalesce({value}, double('nan'))" for value in values)
     absent = " + ".join(f"int({value} IS NULL)" for value in values)
-    assembled = rows.withColumns(by_name({"features": f"array({entries})", "n_missing": absent}))
+    assembled = rows.withColumns(by_name({output: f"array({entries})", "n_missing": absent}))
     if missing == "skip":
         return assembled.where("n_missing = 0")
     if missing == "error":
-        return assembled.where(F.assert_true(F.expr("n_missing = 0"), "a feature is missing").isNull())
+        return assembled.where("assert_true(n_missing = 0, 'a feature is missing') IS NULL")
     return assembled

@@ -46,7 +46,7 @@ def header_fields(first_lines: DataFrame) -> tuple[DataFrame, int]:
 
 
 def inferred_types(fields: DataFrame, rows: DataFrame, width: int) -> DataFrame:
-    """Add to each header field the narrowest type that holds all its file's values, and their count.
+    """Add to each header field the narrowest type that holds all its values, and their count.
 
     ``rows`` has ``file_name`` and ``width`` positional text columns. All files share one pass.
     """
@@ -79,7 +79,8 @@ def stored_names(fields: DataFrame, reserved: Sequence[str] = ()) -> dict[str, s
     names = {}
     for name, _ in ordered:
         variants = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
-        names[name] = name if name in reserved else next(v for v in variants if v.lower() not in taken)
+        free = (variant for variant in variants if variant.lower() not in taken)
+        names[name] = name if name in reserved else next(free)
         taken.add(names[name].lower())
     return names
 

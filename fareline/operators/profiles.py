@@ -27,8 +27,8 @@ def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             '{name}' AS column_name,
             count({name}) AS n_values,
             count_if({name} IS NULL) AS n_null,
-            hll_sketch_estimate(
-                hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {SKETCH_BITS})) AS n_distinct)"""
+            hll_sketch_estimate(hll_sketch_agg(
+                nvl2({name}, xxhash64({name}), NULL), {SKETCH_BITS})) AS n_distinct)"""
         for name in columns
     )
     return rows.agg(F.expr(f"array({profiles}) AS profiles")).selectExpr("inline(profiles)")

@@ -64,7 +64,9 @@ def config_means(entries: DataFrame) -> DataFrame:
 def config_densities(entries: DataFrame) -> DataFrame:
     """The density curves of both figures per configuration; ``measure`` names the figure."""
     pairs = ", ".join(f"'{label}', {name}" for label, name in FIGURES.items())
-    values = runs(entries).selectExpr("config", f"stack({len(FIGURES)}, {pairs}) AS (measure, value)")
+    values = runs(entries).selectExpr(
+        "config", f"stack({len(FIGURES)}, {pairs}) AS (measure, value)"
+    )
     return density_curves(values, "value", ["config", "measure"])
 
 

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from fareline.functions.names import by_name, named
 from fareline.workspace import materialize_and_measure, measure
 
-# A block covers 2 ** BLOCK_BITS positions, and so at most that many rows.
+# A block covers up to 2 ** BLOCK_BITS positions, and so at most that many rows.
 BLOCK_BITS = 16
 
+# A span that needs several blocks gets about 2 ** SPLIT_BITS at least, to keep the cores busy.
+SPLIT_BITS = 6
+
 # Rows counted to be no more than this are put in order by a plain window.
 WINDOW_ROW_LIMIT = 1_000_000
 
@@ -50,14 +53,30 @@ class Span:
         """Measure the span with one pass over the position column."""
         return cls(**measure(rows, cls.figures(position)))
 
+    @property
+    def middle(self) -> int:
+        """The last position of the first half."""
+        return (self.first + self.last) // 2
+
     @property
     def blocks(self) -> Span:
         """The span of the block numbers."""
-        return Span(0, (self.last >> BLOCK_BITS) - (self.first >> BLOCK_BITS))
+        origin, bits = self._grid
+        return Span(0, ((self.last - origin) >> bits) - ((self.first - origin) >> bits))
 
     def block_of(self, position: str) -> str:
         """The block number of a position; a null position falls into the first block."""
-        return f"coalesce(shiftright({position}, {BLOCK_BITS}) - ({self.first >> BLOCK_BITS}), 0)"
+        origin, bits = self._grid
+        number = f"shiftright({position} - ({origin}), {bits}) - ({(self.first - origin) >> bits})"
+        return f"coalesce({number}, 0)"
+
+    @property
+    def _grid(self) -> tuple[int, int]:
+        """A position at which a block begins, and the bits of a block's size."""
+        width = (self.last - self.first).bit_length()
+        if width <= BLOCK_BITS:
+            return self.first, BLOCK_BITS
+        return 0, min(max(width - SPLIT_BITS, 1), BLOCK_BITS)
 
 
 def materialize_sequence(rows: DataFrame, position: str) -> tuple[DataFrame, Span]:
@@ -79,13 +98,17 @@ def running_totals(
     span: Span,
     by: Sequence[str] = (),
     inclusive: bool = True,
+    values: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace columns by their running sum, minimum or maximum in order of ``position``.
 
     Each value of the non-null ``by`` columns is a sequence of its own, in which positions must be
     unique and may have gaps. One row per sequence may have a null position; it comes first, as
     totals carried over from earlier input do. Unless ``inclusive``, a row's own value is left out.
+
+    ``values`` defines columns as SQL expressions, which are evaluated only after the shuffle.
     """
+    own = {name: (values or {}).get(name, name) for name in aggregates}
     block = f"_block_of_{position}"
     keys = [*by, block]
     blocked = rows.selectExpr("*", f"{span.block_of(position)} AS {block}")
@@ -93,9 +116,9 @@ def running_totals(
         f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {position} NULLS FIRST"
         f" ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if inclusive else '1 PRECEDING'})"
     )
-    totals = {name: f"{kind}({name}) {frame}" for name, kind in aggregates.items()}
+    totals = {name: f"{kind}({own[name]}) {frame}" for name, kind in aggregates.items()}
     if span.blocks.last > 0:
-        per_block = final_totals(blocked, aggregates, keys)
+        per_block = final_totals(blocked.withColumns(by_name(own)), aggregates, keys)
         earlier = running_totals(per_block, block, aggregates, span.blocks, by, inclusive=False)
         earlier = earlier.withColumnsRenamed({name: f"_earlier_{name}" for name in aggregates})
         blocked = blocked.join(earlier, keys)
@@ -103,7 +126,8 @@ def running_totals(
             name: _COMBINED[kind].format(f"_earlier_{name}", totals[name])
             for name, kind in aggregates.items()
         }
-    return blocked.selectExpr(*(f"{totals.get(name, name)} AS {name}" for name in rows.columns))
+    columns = {name: name for name in rows.columns} | totals
+    return blocked.selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
 
 
 def sorted_running_sums(
@@ -138,7 +162,7 @@ def number_rows(
     rows: DataFrame, position: str, name: str, span: Span, by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each sequence from 1, without gaps, in order of ``position``."""
-    return running_totals(rows.withColumn(name, F.lit(1)), position, {name: "sum"}, span, by)
+    return running_totals(rows, position, {name: "sum"}, span, by, values={name: "1"})
 
 
 def trailing_mean(rows: DataFrame, number: str, value: str, name: str, length: int) -> DataFrame:

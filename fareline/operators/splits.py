@@ -1,4 +1,4 @@
-"""Splitting rows into training and test sides."""
+"""Splitting rows into training and test sides, and drawing from them."""
 
 from __future__ import annotations
 
@@ -12,6 +12,13 @@ from fareline.workspace import materialize
 BUCKETS = 100
 TRAIN_SHARE = 0.75
 
+# A key for the rows of a Parquet table that one Spark job wrote: the two numbers in the name of a
+# row's file, without the job's random identifier between them, and the row's place in that file.
+STORED_PLACE = (
+    "substring_index(_metadata.file_name, '-', 2), substring_index(_metadata.file_name, '-', -1),"
+    " _metadata.row_index"
+)
+
 
 def new_seed() -> int:
     """A seed for draws that need not be repeatable."""
@@ -48,3 +55,11 @@ def split_at_random(
         return materialize(rows.withColumn("is_train", F.rand(seed) < share))
     uniform = f"shiftrightunsigned(xxhash64({seed}L, {key}), 11) / {2**53}"
     return rows.withColumn("is_train", F.expr(f"{uniform} < {share}"))
+
+
+def draw_with_replacement(
+    rows: DataFrame, expected: int | None = None, seed: int | None = None
+) -> DataFrame:
+    """Uniform draws from the rows, ``expected`` on average and by default as many as there are."""
+    per_row = 1.0 if expected is None else expected / max(rows.count(), 1)
+    return rows.sample(True, per_row, new_seed() if seed is None else seed)

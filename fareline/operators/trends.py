@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.names import by_name
-from fareline.operators.running import Aggregates, Span, running_totals
+from fareline.operators.running import Aggregates, Span, final_totals, running_totals
 
 # All that a line needs to know of the points so far, and how it adds up.
 LINE_TOTALS: Aggregates = {
@@ -23,22 +23,42 @@ LINE_TOTALS: Aggregates = {
 LINE_TOTALS_SCHEMA = "n bigint, " + ", ".join(f"{name} double" for name in list(LINE_TOTALS)[1:])
 
 
-def line_points(rows: DataFrame, x: str, y: str) -> DataFrame:
-    """Add to each row its own share of ``LINE_TOTALS``."""
+def _points(
+    rows: DataFrame, x: str, y: str, carried: DataFrame | None
+) -> tuple[DataFrame, dict[str, str]]:
+    """The rows together with any carried totals, and each one's share of ``LINE_TOTALS``."""
     x, y = f"double({x})", f"double({y})"
-    shares = ("1L", x, y, f"{x} * {x}", f"{x} * {y}", x, x)
-    return rows.withColumns(by_name(dict(zip(LINE_TOTALS, shares, strict=True))))
+    shares = dict(zip(LINE_TOTALS, ("1L", x, y, f"{x} * {x}", f"{x} * {y}", x, x), strict=True))
+    if carried is None:
+        return rows, shares
+    both = rows.unionByName(carried, allowMissingColumns=True)
+    return both, {name: f"coalesce({name}, {share})" for name, share in shares.items()}
+
+
+def line_totals(
+    rows: DataFrame, x: str, y: str, by: Sequence[str], carried: DataFrame | None = None
+) -> DataFrame:
+    """Each sequence's ``LINE_TOTALS`` after these rows, to be carried over to the next ones."""
+    points, shares = _points(rows, x, y, carried)
+    return final_totals(points.withColumns(by_name(shares)), LINE_TOTALS, by)
 
 
 def running_lines(
-    points: DataFrame, position: str, x: str, span: Span, by: Sequence[str] = ()
+    rows: DataFrame,
+    position: str,
+    x: str,
+    y: str,
+    span: Span,
+    by: Sequence[str] = (),
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prediction``: the value at ``x`` of the least-squares line through all points so far.
 
-    While their ``x`` are all equal it is their mean. ``n`` becomes the number of those points. A
-    row with a null position carries the totals of earlier points in, and is not returned.
+    While their ``x`` are all equal it is their mean ``y``. ``n`` is the number of those points,
+    including the ones that ``carried``, a result of ``line_totals``, sums up.
     """
-    totals = running_totals(points, position, LINE_TOTALS, span, by)
+    points, shares = _points(rows, x, y, carried)
+    totals = running_totals(points, position, LINE_TOTALS, span, by, values=shares)
     slope = "try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x)"
     rise = f"IF(min_x < max_x, coalesce({slope} * ({x} - sum_x / n), 0), 0)"
     fitted = totals.withColumn("prediction", F.expr(f"sum_y / n + {rise}"))

@@ -17,7 +17,7 @@ from fareline.operators.features import FeatureEncoder
 from fareline.operators.splits import split_at_random
 from fareline.sources import files
 from fareline.sources.folders import read_csv_files, read_text_files
-from fareline.workspace import cached, measure
+from fareline.workspace import cached, measure, spread
 
 
 @dataclass(frozen=True)
@@ -41,18 +41,13 @@ def run_batch_regression(
     """Encode a folder of fare CSV files, fit on three quarters, evaluate, and log the run's time.
 
     ``target`` is ``label``, the frequency rank of the price, or ``price`` itself. With
-    ``optimized`` the files are parsed once, spread evenly and cached, instead of being parsed on
-    every pass; the results are the same.
+    ``optimized`` the files are parsed once and cached, instead of being parsed on every pass, and
+    are spread over the cores unless their splits already are. The results are the same.
     """
     started = time.perf_counter()
     raw = read_csv_files(spark, input_folder)
     fares = cleaning.with_all_numbers(cleaning.typed_fares(raw))
-    if optimized:
-        partitions = max(spark.sparkContext.defaultParallelism, raw.rdd.getNumPartitions())
-        layout = cached(fares.repartition(partitions))
-    else:
-        layout = nullcontext(fares)
-    with layout as fares:
+    with cached(spread(fares)) if optimized else nullcontext(fares) as fares:
         encoder = FeatureEncoder.fit(fares, with_label=True)
         encoded = encoder.transform(fares, with_label=True)
         sides = split_at_random(encoded.select("row_index", "price", *FEATURES, "label"), seed=seed)

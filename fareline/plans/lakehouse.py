@@ -16,7 +16,7 @@ from fareline.functions.numbers import error_figures
 from fareline.models.price_model import FEATURES, PriceModel, fit_regression
 from fareline.operators import cleaning
 from fareline.operators.features import FEATURE_VECTOR, FeatureEncoder
-from fareline.operators.splits import split_at_random
+from fareline.operators.splits import STORED_PLACE, split_at_random
 from fareline.schema import RAW_COLUMNS
 from fareline.sources import files
 from fareline.sources.experiments import ExperimentStore, new_run_id
@@ -96,7 +96,8 @@ def train_from_csv(
     with the price's frequency rank, for dashboards that track that figure.
     """
     gold, encoder = lakehouse.build(input_folder)
-    sides = split_at_random(gold.select("price", *FEATURES, "label"), seed=seed)
+    key = STORED_PLACE if lakehouse.table_format == "parquet" else None
+    sides = split_at_random(gold.select("price", *FEATURES, "label"), key, seed=seed)
     regression = fit_regression(sides.where("is_train"), encoder, "price")
     predicted = regression.predict(sides)
     against_price = error_figures("price", "prediction")

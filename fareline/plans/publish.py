@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.splits import new_seed
+from fareline.operators.splits import draw_with_replacement, new_seed
 from fareline.sources.messages import offer_messages
 from fareline.sources.topics import Topic
+from fareline.workspace import partition_count
 
 PRODUCERS = 3
 
-# The draws are shuffled into a random order in partitions of about this many.
-PARTITION_MESSAGES = 2_000_000
+# The lower 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
+_PLACE_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
 
 
 def publish_fares(
@@ -27,23 +26,25 @@ def publish_fares(
     """Append ``expected`` draws on average, by default one per fare, in a random order.
 
     Every draw goes out under the key of a producer picked at random, from 1 to ``producers``.
+    Each task mixes its own draws and the tasks take turns at the offsets, so any stretch of the
+    topic draws on the whole table although a large table is never shuffled.
     """
     spark = fares.sparkSession
     seed = new_seed() if seed is None else seed
-    size = fares.count()
-    expected = size if expected is None else expected
-    drawn = fares.sample(True, expected / size if size else 0.0, seed).withColumn(
+    drawn = draw_with_replacement(fares, expected, seed).withColumn(
         "_draw", F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
     )
-    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(expected / PARTITION_MESSAGES))
+    tasks, cores = partition_count(fares), spark.sparkContext.defaultParallelism
+    if 2 * tasks <= cores:
+        tasks, drawn = cores, drawn.repartition(cores, "_draw")
+    else:
+        # Executors that join meanwhile would have the table read in more partitions.
+        drawn = drawn.coalesce(tasks)
     last = topic.last_offset(spark)
-    numbered = (
-        drawn.repartition(partitions, "_draw")
-        .sortWithinPartitions("_draw")
-        .selectExpr(
-            "*",
-            f"monotonically_increasing_id() + {0 if last is None else last + 1} AS msg_offset",
-            f"string(pmod(xxhash64(_draw), {producers}) + 1) AS msg_key",
-        )
+    first = 0 if last is None else last + 1
+    numbered = drawn.sortWithinPartitions("_draw").selectExpr(
+        "*",
+        f"{_PLACE_IN_TASK} * {tasks} + spark_partition_id() + {first} AS msg_offset",
+        f"string(pmod(xxhash64(_draw), {producers}) + 1) AS msg_key",
     )
     topic.publish(offer_messages(numbered))

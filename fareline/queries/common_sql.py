@@ -26,7 +26,7 @@ def _number(text: str, kind: str) -> str:
 
 
 def json_value(kind: str, *path: str) -> str:
-    """The value at a path in ``doc``, if it is a ``text``, a finite ``number`` or an ``integer``."""
+    """The value at a path in ``doc``, if it is ``text``, a finite ``number`` or an ``integer``."""
     place = "doc, '$" + "".join(f'."{name}"' for name in path) + "'"
     if kind == "text":
         return f"CASE WHEN json_type({place}) = 'VARCHAR' THEN json_extract_string({place}) END"
@@ -54,7 +54,8 @@ def frequency_codes(table: str, columns: Iterable[str]) -> str:
     """``column_name``, ``category``, ``n`` and ``code`` by descending count."""
     return f"""(
         SELECT column_name, category, count(*) AS n,
-            row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category) - 1 AS code
+            row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category) - 1
+                AS code
         FROM {cells(table, columns)} WHERE category IS NOT NULL GROUP BY column_name, category)"""
 
 
@@ -85,6 +86,18 @@ def feature_list(table: str) -> str:
     return f"[{each(INDEXED, FEATURE_CATEGORIES)}, {each(scaled(table), MEASURES)}]"
 
 
+def gold_features(fares: str) -> str:
+    """The end of a ``WITH`` statement that codes, scales and assembles a table of usable fares."""
+    return f"""
+        codes AS MATERIALIZED {frequency_codes(fares, (*FEATURE_CATEGORIES, "price"))}
+        SELECT price,
+            {each(f"{INDEXED} AS #_indexed", FEATURE_CATEGORIES)},
+            {each(f"{scaled(fares)} AS #_scaled", MEASURES)},
+            {feature_list(fares)} AS features,
+            {each(INDEXED, ["price"])} AS label
+        FROM {fares} f"""
+
+
 def _select(values: Mapping[str, str]) -> str:
     return ", ".join(f'{sql} AS "{name}"' for name, sql in values.items())
 
@@ -152,7 +165,8 @@ BANDWIDTH = "CASE WHEN min(#) < max(#) THEN stddev_samp(#) * pow(count(#), -0.2)
 
 # Over a window ``w``, the value at a row's days_left of the line of price on days_left.
 LINE_VALUE = """CASE WHEN min(days_left) OVER w < max(days_left) OVER w
-    THEN avg(price) OVER w + regr_slope(price, days_left) OVER w * (days_left - avg(days_left) OVER w)
+    THEN avg(price) OVER w
+        + regr_slope(price, days_left) OVER w * (days_left - avg(days_left) OVER w)
     ELSE avg(price) OVER w END"""
 
 
@@ -165,8 +179,10 @@ def histogram(table: str, key: str, value: str) -> str:
                 max({value})::DOUBLE + {margin} AS high
             FROM {table} GROUP BY 1),
         counts AS (
-            SELECT key, least(floor(15 * ({value} - low) / (high - low)), 14) AS bin_no, count(*) AS n
+            SELECT key, least(floor(15 * ({value} - low) / (high - low)), 14) AS bin_no,
+                count(*) AS n
             FROM {table} JOIN ranges ON key = {key} GROUP BY ALL)
         SELECT key, bin_no::INTEGER AS bin_no, low + (high - low) * bin_no / 15 AS lower_edge,
             low + (high - low) * (bin_no + 1) / 15 AS upper_edge, coalesce(n, 0) AS n
-        FROM (SELECT *, unnest(range(15)) AS bin_no FROM ranges) LEFT JOIN counts USING (key, bin_no))"""
+        FROM (SELECT *, unnest(range(15)) AS bin_no FROM ranges)
+        LEFT JOIN counts USING (key, bin_no))"""

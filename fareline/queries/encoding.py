@@ -65,7 +65,8 @@ def label_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _first_seen_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     fares = _fares(spark, data_dir)
-    return dictionary.first_seen_dictionary(fares, CATEGORIES, "row_index").encode(fares, CODE_COLUMNS)
+    codes = dictionary.first_seen_dictionary(fares, CATEGORIES, "row_index")
+    return codes.encode(fares, CODE_COLUMNS)
 
 
 def first_seen_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of both sides of the split, with codes and scales from the training side only."""
+    """The features of both sides of the split, with codes and scales from the training side."""
     sides = splits.split_by_hash(cleaning.usable_fares(_fares(spark, data_dir)))
     encoded = FeatureEncoder.fit(sides.where("is_train")).transform(sides)
     return encoded.selectExpr("row_index", "price", "is_train", f"{FEATURE_VECTOR} AS features")
@@ -151,3 +152,8 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new random 75/25 split, whose sides keep their rows whenever they are read again."""
     fares = _fares(spark, data_dir).select("row_index", "flight", "price")
     return splits.split_at_random(fares, key="row_index")
+
+
+def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A resample of the fares: as many uniform draws as there are fares, on average."""
+    return splits.draw_with_replacement(_fares(spark, data_dir))

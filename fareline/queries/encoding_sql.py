@@ -40,7 +40,8 @@ TRAIN_FITTED_FEATURES = f"""
 WITH {common.USABLE},
 train AS MATERIALIZED (SELECT * FROM usable WHERE {common.BUCKET} < 75),
 codes AS MATERIALIZED {frequency_codes("train", CATEGORIES)}
-SELECT row_index, price, {common.BUCKET} < 75 AS is_train, {common.feature_list("train")} AS features
+SELECT row_index, price, {common.BUCKET} < 75 AS is_train,
+    {common.feature_list("train")} AS features
 FROM usable f
 """
 

@@ -2,24 +2,18 @@
 
 from fareline.queries import common_sql as common
 from fareline.queries.common_sql import each
-from fareline.schema import FEATURE_CATEGORIES, MEASURES
 
 GOLD_TABLE = f"""
 WITH {common.CSV_ROWS},
 gold AS MATERIALIZED (
     SELECT * FROM typed WHERE in_silver AND duration + days_left + price IS NOT NULL),
-codes AS MATERIALIZED {common.frequency_codes("gold", (*FEATURE_CATEGORIES, "price"))}
-SELECT price,
-    {each(f"{common.INDEXED} AS #_indexed", FEATURE_CATEGORIES)},
-    {each(f"{common.scaled('gold')} AS #_scaled", MEASURES)},
-    {common.feature_list("gold")} AS features,
-    {each(common.INDEXED, ["price"])} AS label
-FROM gold f
+{common.gold_features("gold")}
 """
 
 CONFIG_MEANS = f"""
 WITH {common.LOG_RUNS}
-SELECT config, count(time_seconds) AS n_runs, avg(time_seconds) AS mean_time, avg(ram_mb) AS mean_ram,
+SELECT config, count(time_seconds) AS n_runs,
+    avg(time_seconds) AS mean_time, avg(ram_mb) AS mean_ram,
     {each(common.BANDWIDTH, ["time_seconds"])} AS time_bandwidth,
     {each(common.BANDWIDTH, ["ram_mb"])} AS ram_bandwidth
 FROM (SELECT DISTINCT config FROM logs) LEFT JOIN runs USING (config)

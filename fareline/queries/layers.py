@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.names import quoted
+from fareline.models.stages import FareFeaturizer
 from fareline.operators import cleaning, headers
 from fareline.plans.deliveries import CurrentFares, infer_file_types
 from fareline.plans.lakehouse import Lakehouse
-from fareline.schema import RAW_COLUMNS
+from fareline.schema import FEATURE_COLUMNS, RAW_COLUMNS
 from fareline.sources.catalog import delivered_folder, read_table
 from fareline.sources.tables import overwrite_table
 from fareline.streaming.ingest import CsvIngest
@@ -32,12 +34,14 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line in the declared types, with the count of its numbers that were unreadable."""
     raw = cleaning.raw_rows(_lines(spark, data_dir))
-    return cleaning.typed_fares(raw, ["file_name"], [f"{cleaning.UNREADABLE_COUNT} AS n_unreadable"])
+    unreadable = f"{cleaning.UNREADABLE_COUNT} AS n_unreadable"
+    return cleaning.typed_fares(raw, before=["file_name"], after=[unreadable])
 
 
 def bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table: every delivered row as text."""
-    return Lakehouse(spark, new_folder(spark, "lake")).load_bronze(delivered_folder(spark, data_dir))
+    lakehouse = Lakehouse(spark, new_folder(spark, "lake"))
+    return lakehouse.load_bronze(delivered_folder(spark, data_dir))
 
 
 def silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +50,20 @@ def silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return lakehouse.refine_silver(lakehouse.load_bronze(delivered_folder(spark, data_dir)))
 
 
+def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule of the silver layer, applied to fares that are typed already."""
+    return cleaning.with_required_fields(read_table(spark, data_dir, "fares"))
+
+
+def gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gold table of the usable typed fares, stored with MLlib vectors and shown with arrays."""
+    fares = cleaning.usable_fares(read_table(spark, data_dir, "fares"))
+    encoded = FareFeaturizer(withLabel=True).fit(fares).transform(fares)
+    gold = encoded.select("price", *FEATURE_COLUMNS.values(), "features", "label")
+    stored = overwrite_table(gold, new_folder(spark, "gold"))
+    return stored.withColumn("features", vector_to_array("features"))
+
+
 def schema_merge_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the files that name a currency, then overwrite them with all the other files.
 

@@ -1,10 +1,11 @@
 """What the queries on CSV deliveries return, in DuckDB's SQL."""
 
-from fareline.queries.common_sql import CSV_ROWS, HAS_REQUIRED, each
+from fareline.queries.common_sql import CSV_ROWS, HAS_REQUIRED, USABLE, each, gold_features
 from fareline.schema import FARE_COLUMNS, NUMBERS, RAW_COLUMNS
 
 _RAW = each('"#"', RAW_COLUMNS)
 _FARE = each('"#"', FARE_COLUMNS)
+_MERGED_COLUMNS = (*RAW_COLUMNS, "currency", "seats_left")
 
 INFERRED_TYPES = rf"""
 WITH {CSV_ROWS},
@@ -40,12 +41,16 @@ SILVER_TABLE = f"{BRONZE_TABLE} WHERE {HAS_REQUIRED}"
 
 INGESTED_SILVER = f"WITH {CSV_ROWS} SELECT file_name, {_RAW} FROM raw WHERE {HAS_REQUIRED}"
 
+FARES_WITH_REQUIRED_FIELDS = f"SELECT * FROM fares WHERE {HAS_REQUIRED}"
+
+GOLD_FARES = f"WITH {USABLE}, {gold_features('usable')}"
+
 MERGED_LAYER = f"""
 WITH {CSV_ROWS},
 headers AS (
     SELECT file_name, [coalesce(fields[1], '_c0')] || fields[2:] AS names
     FROM split WHERE line_no = 1)
-SELECT {each('''fields[list_position(names, '#')] AS "#"''', (*RAW_COLUMNS, "currency", "seats_left"))}
+SELECT {each('''fields[list_position(names, '#')] AS "#"''', _MERGED_COLUMNS)}
 FROM split JOIN headers USING (file_name)
 WHERE line_no != 1 AND list_position(names, 'currency') IS NULL
 """

@@ -78,7 +78,8 @@ def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each column's live distribution lies from that of the training table."""
     live = messages.offers(read_messages(spark, data_dir, "fare_messages"), (*CATEGORIES, *NUMBERS))
-    return drift.distribution_distances(read_table(spark, data_dir, "fares"), live, CATEGORIES, NUMBERS)
+    train = read_table(spark, data_dir, "fares")
+    return drift.distribution_distances(train, live, CATEGORIES, NUMBERS)
 
 
 def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from fareline.schema import CATEGORIES, NUMBERS
 
 ERROR_SUMMARY = f"""
 WITH {RESULTS}
-SELECT 'all' AS scope, '' AS airline, count(*) AS n, avg(error * error) AS mse, avg(abs(error)) AS mae
+SELECT 'all' AS scope, '' AS airline, count(*) AS n,
+    avg(error * error) AS mse, avg(abs(error)) AS mae
 FROM results
 UNION ALL
 SELECT 'airline', airline, count(*), avg(error * error), avg(abs(error))
@@ -56,7 +57,8 @@ FROM (
 _NUMBER_DISTANCE = f"""
 SELECT '#', sum(train), sum(live), max(gap)
 FROM (
-    SELECT *, abs(sum(train) OVER w / sum(train) OVER () - sum(live) OVER w / sum(live) OVER ()) AS gap
+    SELECT *,
+        abs(sum(train) OVER w / sum(train) OVER () - sum(live) OVER w / sum(live) OVER ()) AS gap
     FROM ({_COUNTS} WHERE isfinite(value) GROUP BY value) WINDOW w AS (ORDER BY value))"""
 
 DISTRIBUTION_DISTANCES = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,14 @@ from fareline.models.least_absolute import fit_least_absolute
 from fareline.models.moments import product_table
 from fareline.models.multiplicative import predict_multiplicatively
 from fareline.models.price_model import PriceModel
+from fareline.models.stages import FareFeaturizer
 from fareline.models.validation import Holdout
 from fareline.operators import cleaning
 from fareline.operators.dictionary import frequency_dictionary
 from fareline.operators.running import Span
-from fareline.operators.trends import line_points, running_lines
+from fareline.operators.splits import split_by_hash
+from fareline.operators.trends import running_lines
+from fareline.plans.backfill import backfill_predictions
 from fareline.schema import FEATURE_CATEGORIES, FEATURE_COLUMNS, INDEXED_COLUMNS, MEASURES
 from fareline.sources.catalog import read_table
 from fareline.sources.experiments import ExperimentStore, new_run_id
@@ -47,7 +52,8 @@ def linear_fit_multi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out fare's price as the model of the training side predicts it."""
-    return Holdout.of(_fares(spark, data_dir)).predictions().select("row_index", "price", "prediction")
+    predicted = Holdout.of(_fares(spark, data_dir)).predictions()
+    return predicted.select("row_index", "price", "prediction")
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +86,9 @@ def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     ExperimentStore(spark, new_folder(spark, "tracking")).record_runs("ridge_penalty_search", runs)
     best = min(scores, key=lambda penalty: (scores[penalty][1], penalty), default=None)
     rows = [(penalty, train, test, penalty == best) for penalty, (train, test, _) in scores.items()]
-    return small_frame(spark, rows, "penalty double, train_mse double, test_mse double, is_best boolean")
+    return small_frame(
+        spark, rows, "penalty double, train_mse double, test_mse double, is_best boolean"
+    )
 
 
 def ols_sufficient_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +110,29 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every fare, the value of the line of price on days left through all fares up to it."""
     fares = _fares(spark, data_dir).select("row_index", "days_left", "price").dropna()
-    points = line_points(fares, "days_left", "price")
-    fitted = running_lines(points, "row_index", "days_left", Span.of(fares, "row_index"))
+    fitted = running_lines(fares, "row_index", "days_left", "price", Span.of(fares, "row_index"))
     return fitted.select("row_index", "n", "price", "prediction")
 
 
+def per_record_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the online model would have published for every complete fare, as one batch job."""
+    return backfill_predictions(_fares(spark, data_dir))
+
+
+def mllib_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out fares as priced by a saved and reloaded chain of MLlib stages.
+
+    The whole chain is fitted on the training side, its codes and scales included.
+    """
+    sides = split_by_hash(cleaning.usable_fares(_fares(spark, data_dir)))
+    train, test = sides.where("is_train"), sides.where("NOT is_train")
+    if train.isEmpty():
+        return test.selectExpr("row_index", "price", "double(NULL) AS prediction")
+    path = new_folder(spark, "chain")
+    Pipeline(stages=[FareFeaturizer(), LinearRegression(labelCol="price")]).fit(train).save(path)
+    return PipelineModel.load(path).transform(test).select("row_index", "price", "prediction")
+
+
 def route_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price model of its own for every route and class."""
     return small_fits.route_models(_fares(spark, data_dir))
@@ -114,13 +140,15 @@ def route_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def least_absolute_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients that give the least mean absolute error, and that error."""
-    model, error = fit_least_absolute(_coded_fares(spark, data_dir), list(_UNSCALED.values()), "price")
+    coded = _coded_fares(spark, data_dir)
+    model, error = fit_least_absolute(coded, list(_UNSCALED.values()), "price")
     return model.table(spark, _UNSCALED).withColumn("mae", F.expr(literal(error)))
 
 
 def category_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable fare's fitted price when each category value has an effect of its own."""
-    return effects.category_effects(_fares(spark, data_dir)).select("row_index", "price", "prediction")
+    fitted = effects.category_effects(_fares(spark, data_dir))
+    return fitted.select("row_index", "price", "prediction")
 
 
 def nonlinear_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

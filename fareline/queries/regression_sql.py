@@ -20,7 +20,8 @@ SUMS_OF_PRODUCTS = f"""
 WITH {common.USABLE},
 codes AS MATERIALIZED {common.frequency_codes("usable", CATEGORIES)},
 vectors AS (
-    SELECT [1, {each(common.INDEXED, FEATURE_CATEGORIES)}, {each("#", NUMBERS)}] AS v FROM usable f),
+    SELECT [1, {each(common.INDEXED, FEATURE_CATEGORIES)}, {each("#", NUMBERS)}] AS v
+    FROM usable f),
 terms AS (SELECT unnest(range(1, 13)) AS place, unnest({["one", *FEATURES, "price"]}) AS name)
 SELECT a.name AS term_a, b.name AS term_b, coalesce(sum(v[a.place] * v[b.place]), 0) AS total
 FROM terms a JOIN terms b ON a.place <= b.place LEFT JOIN vectors ON true
@@ -43,7 +44,8 @@ fits AS (
     SELECT source_city, destination_city, "class", count(*) AS n,
         CASE WHEN n >= 10 AND min(h) < max(h) AND min(d) < max(d) AND pow(corr(h, d), 2) <= 0.9999
             THEN var_pop(h) * var_pop(d) - pow(covar_pop(h, d), 2) END AS determinant,
-        (covar_pop(h, p) * var_pop(d) - covar_pop(d, p) * covar_pop(h, d)) / determinant AS per_hour,
+        (covar_pop(h, p) * var_pop(d) - covar_pop(d, p) * covar_pop(h, d)) / determinant
+            AS per_hour,
         (covar_pop(d, p) * var_pop(h) - covar_pop(h, p) * covar_pop(h, d)) / determinant AS per_day,
         avg(p) - per_hour * avg(h) - per_day * avg(d) AS intercept
     FROM used GROUP BY source_city, destination_city, "class")

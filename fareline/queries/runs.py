@@ -20,6 +20,12 @@ def parse_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("config", "line_no", "time_seconds", "ram_mb")
 
 
+def run_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every configuration's number of runs and their mean time and memory."""
+    means = run_logs.config_means(_entries(spark, data_dir))
+    return means.select("config", "n_runs", "mean_time", "mean_ram")
+
+
 def kde_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Gaussian density curves of time and memory for every configuration."""
     return run_logs.config_densities(_entries(spark, data_dir))

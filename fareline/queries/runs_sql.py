@@ -4,6 +4,14 @@ from fareline.queries.common_sql import BANDWIDTH, LOG_RUNS, each
 
 LOGGED_RUNS = f"WITH {LOG_RUNS} SELECT * FROM runs"
 
+RUN_MEANS = f"""
+WITH {LOG_RUNS}
+SELECT config, count(time_seconds) AS n_runs,
+    avg(time_seconds) AS mean_time, avg(ram_mb) AS mean_ram
+FROM (SELECT DISTINCT config FROM logs) LEFT JOIN runs USING (config)
+GROUP BY config
+"""
+
 DENSITY_CURVES = f"""
 WITH {LOG_RUNS},
 samples AS (
@@ -27,10 +35,12 @@ CONFIG_COMPARISON = f"""
 WITH {LOG_RUNS},
 means AS (
     SELECT config, count(*) AS n_runs, avg(time_seconds) AS mean_time, avg(ram_mb) AS mean_ram
-    FROM runs WHERE regexp_full_match(config, 'nodes_[0-9]{{1,9}}_opt_(True|False)') GROUP BY config)
+    FROM runs WHERE regexp_full_match(config, 'nodes_[0-9]{{1,9}}_opt_(True|False)')
+    GROUP BY config)
 SELECT config, split_part(config, '_', 2)::INTEGER AS nodes, config LIKE '%True' AS optimized,
     n_runs, mean_time, mean_ram,
-    (SELECT mean_time FROM means WHERE config = 'nodes_1_opt_False') / nullif(mean_time, 0) AS speedup,
+    (SELECT mean_time FROM means WHERE config = 'nodes_1_opt_False')
+        / nullif(mean_time, 0) AS speedup,
     (row_number() OVER (ORDER BY round(mean_time, 9), config))::INTEGER AS time_rank,
     (row_number() OVER (ORDER BY round(mean_ram, 9), config))::INTEGER AS ram_rank
 FROM means

@@ -5,6 +5,8 @@ Each job is built anew for the second half of its input, so it has only its stor
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +14,26 @@ from fareline.functions.json_fields import parse_payloads
 from fareline.models.price_model import PriceModel
 from fareline.operators.running import Span
 from fareline.sources import messages
-from fareline.sources.catalog import read_messages, read_table
-from fareline.sources.topics import ENCODED_TOPIC, METRIC_TOPIC, RAW_TOPIC, RESULT_TOPIC, FolderTopic
+from fareline.sources.catalog import read_table
+from fareline.sources.topics import (
+    ENCODED_TOPIC,
+    METRIC_TOPIC,
+    RAW_TOPIC,
+    RESULT_TOPIC,
+    FolderTopic,
+)
 from fareline.streaming.application import Application
 from fareline.streaming.encoder import Encoder
 from fareline.streaming.flights import FlightTrends, FrequentFlights
 from fareline.streaming.health import TopicHealth
-from fareline.streaming.ingest import Receipts, start_offer_table
+from fareline.streaming.ingest import Receipts, read_offer_table, start_offer_table
 from fareline.streaming.model import ALL_FIELDS, FEATURE_FIELDS, OnlineModel
 from fareline.streaming.monitor import ErrorSeries, Monitor
 from fareline.streaming.quarantine import Quarantine, start_screening
 from fareline.streaming.replay import Replay, replay_messages
 from fareline.streaming.scoring import start_scoring
 from fareline.streaming.summaries import ErrorQuantiles, HourlyErrors, LatestPredictions
-from fareline.workspace import new_folder
+from fareline.workspace import alongside, concurrently, new_folder
 
 # The table that holds the capture of each topic.
 CAPTURES = {
@@ -37,7 +45,13 @@ CAPTURES = {
 
 
 def _replay(spark: SparkSession, data_dir: str, topic: str, span: Span | None = None) -> Replay:
-    return Replay(read_table(spark, data_dir, CAPTURES[topic]), new_folder(spark, topic), span)
+    capture = read_table(spark, data_dir, CAPTURES[topic])
+    return Replay.prepare(capture, new_folder(spark, topic), span)
+
+
+def _replays(spark: SparkSession, data_dir: str, *topics: str) -> dict[str, Replay]:
+    prepared = concurrently(spark, *(partial(_replay, spark, data_dir, name) for name in topics))
+    return dict(zip(topics, prepared, strict=True))
 
 
 def _follow(spark: SparkSession, data_dir: str, topic: str, job: type, **options):
@@ -51,18 +65,20 @@ def stream_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic as a typed table of offers."""
     raw, root = _replay(spark, data_dir, RAW_TOPIC), new_folder(spark, "offers")
     replay_messages(lambda: start_offer_table(spark, raw.topic, root), raw)
-    return spark.read.schema(messages.offers(raw.capture).schema).parquet(f"{root}/offers")
+    return read_offer_table(spark, root)
 
 
 def quarantine_bad_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and encoded messages that are no JSON object; all others are passed on."""
     root = new_folder(spark, "screening")
     quarantine = Quarantine(f"{root}/quarantine")
-    replays = {name: _replay(spark, data_dir, name) for name in (RAW_TOPIC, ENCODED_TOPIC)}
+    replays = _replays(spark, data_dir, RAW_TOPIC, ENCODED_TOPIC)
 
     def start(name: str):
         passed = FolderTopic(f"{root}/{name}/passed")
-        return start_screening(spark, replays[name].topic, name, passed, quarantine, f"{root}/{name}")
+        return start_screening(
+            spark, replays[name].topic, name, passed, quarantine, f"{root}/{name}"
+        )
 
     replay_messages(lambda: [start(name) for name in replays], *replays.values())
     return quarantine.read(spark)
@@ -70,7 +86,8 @@ def quarantine_bad_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """What two consumers receive that first start at either end of a backlog, and then resume."""
-    raw, root = _replay(spark, data_dir, RAW_TOPIC), new_folder(spark, "consumers")
+    offsets = Span.of(read_table(spark, data_dir, CAPTURES[RAW_TOPIC]), "msg_offset")
+    raw, root = _replay(spark, data_dir, RAW_TOPIC, offsets), new_folder(spark, "consumers")
     consumers = {position: Receipts(f"{root}/{position}") for position in ("earliest", "latest")}
     replay_messages(lambda: [c.start(spark, raw.topic, at) for at, c in consumers.items()], raw)
     earliest, latest = (
@@ -99,7 +116,9 @@ def stream_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete envelope as priced by the fit of all up to it, the row number included."""
     encoded, root = _replay(spark, data_dir, ENCODED_TOPIC), new_folder(spark, "model")
     outputs = FolderTopic(f"{root}/{RESULT_TOPIC}"), FolderTopic(f"{root}/{METRIC_TOPIC}")
-    replay_messages(lambda: OnlineModel(root, ALL_FIELDS).start(spark, encoded.topic, *outputs), encoded)
+    replay_messages(
+        lambda: OnlineModel(root, ALL_FIELDS).start(spark, encoded.topic, *outputs), encoded
+    )
     return OnlineModel(root).predictions.read(spark).drop("n_fitted", "fit_through")
 
 
@@ -126,12 +145,23 @@ def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _span_to_refit(envelopes: DataFrame) -> Span | None:
+    """The span of the complete envelopes, if they all lie in one half of the offsets.
+
+    Only then would the usual deliveries leave just one batch with something to fit.
+    """
+    parsed = messages.parse_coded_offers(envelopes)
+    complete = parsed.where(messages.all_present(list(messages.CODED_FIELDS)))
+    is_early = F.col("msg_offset") <= Span.of(envelopes, "msg_offset").middle
+    probes = (complete.where(half).isEmpty for half in (is_early, ~is_early))
+    is_lopsided = any(concurrently(envelopes.sparkSession, *probes))
+    return Span.of(complete, "msg_offset") if is_lopsided else None
+
+
 def stream_microbatch_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online model's predictions when it is refitted only once per micro-batch."""
-    parsed = messages.parse_coded_offers(read_messages(spark, data_dir, "encoded_messages"))
-    complete = parsed.where(messages.all_present(list(messages.CODED_FIELDS)))
-    # Cutting between the complete messages gives both deliveries something to fit.
-    encoded = _replay(spark, data_dir, ENCODED_TOPIC, Span.of(complete, "msg_offset"))
+    span = _span_to_refit(read_table(spark, data_dir, CAPTURES[ENCODED_TOPIC]))
+    encoded = _replay(spark, data_dir, ENCODED_TOPIC, span)
     root = new_folder(spark, "model")
     results = FolderTopic(f"{root}/{RESULT_TOPIC}")
     replay_messages(
@@ -144,8 +174,9 @@ def stream_microbatch_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live offers as priced by the model that was trained on the stored fares and saved."""
-    raw, root = _replay(spark, data_dir, RAW_TOPIC), new_folder(spark, "scoring")
-    PriceModel.fit(read_table(spark, data_dir, "fares")).save(f"{root}/model")
+    fares, root = read_table(spark, data_dir, "fares"), new_folder(spark, "scoring")
+    with alongside(spark, lambda: PriceModel.fit(fares).save(f"{root}/model")):
+        raw = _replay(spark, data_dir, RAW_TOPIC)
     results = FolderTopic(f"{root}/{RESULT_TOPIC}")
     replay_messages(lambda: start_scoring(spark, f"{root}/model", raw.topic, results, root), raw)
     prices = {name: messages.RESULT_FIELDS[name] for name in ("true_value", "predicted_value")}
@@ -164,9 +195,11 @@ def stream_frequent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five dashboard tables at the end of the result and the metric topic."""
-    results, metrics = (_replay(spark, data_dir, name) for name in (RESULT_TOPIC, METRIC_TOPIC))
+    results, metrics = _replays(spark, data_dir, RESULT_TOPIC, METRIC_TOPIC).values()
     root = new_folder(spark, "monitor")
-    replay_messages(lambda: Monitor(root).start(spark, results.topic, metrics.topic), results, metrics)
+    replay_messages(
+        lambda: Monitor(root).start(spark, results.topic, metrics.topic), results, metrics
+    )
     return Monitor(root).panels(spark)
 
 
@@ -197,7 +230,7 @@ def stream_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, unparsable payloads and retries per hour on each of the four topics."""
-    replays = {name: _replay(spark, data_dir, name) for name in CAPTURES}
+    replays = _replays(spark, data_dir, *CAPTURES)
     topics = {name: replay.topic for name, replay in replays.items()}
     root = new_folder(spark, "health")
     replay_messages(lambda: TopicHealth(root).start(spark, topics), *replays.values())

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a disk that is mounted on this machine."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def visible_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if it is absent."""
     file_system, location = _locate(spark, folder)
@@ -43,6 +48,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free, in one step."""
+    ensure_folder(spark, posixpath.dirname(target))
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 class Created:
     """A file or folder that this process wrote, and is therefore entitled to remove."""
 
@@ -61,12 +74,10 @@ def create_once(spark: SparkSession, path: str, write: Callable[[str], bool]) ->
     what makes repeating an interrupted step harmless.
     """
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
-    file_system, target = _locate(spark, path)
     try:
-        if not write(f"{draft}/content") or file_system.exists(target):
+        if not write(draft) or exists(spark, path):
             return None
-        if not file_system.rename(_locate(spark, f"{draft}/content")[1], target):
-            raise OSError(f"could not move a finished draft to {path}")
+        move(spark, draft, path)
         return Created(spark, path)
     finally:
         Created(spark, draft).remove()
@@ -101,7 +112,7 @@ def write_json_once(spark: SparkSession, path: str, value: Any) -> Created | Non
 def append_line(spark: SparkSession, path: str, line: str) -> None:
     """Add a line to a small text file, keeping what it holds."""
     file_system, location = _locate(spark, path)
-    if file_system.getUri().getScheme() == "file":
+    if is_local(spark, path):
         # The checksummed view of local disks cannot append.
         file_system = file_system.getRawFileSystem()
     earlier = read_text(spark, path) if file_system.exists(location) else ""

@@ -18,7 +18,10 @@ from fareline.sources import files
 from fareline.workspace import materialize_and_measure
 
 # A restored file is cut into parts of at most this many lines, so no task writes a whole file.
+# Fewer lines in all make smaller parts, several for every core, down to the least size.
 PART_LINES = 1 << 20
+LEAST_PART_LINES = 1 << 14
+PARTS_PER_CORE = 4
 
 # A file stream would otherwise ignore files that arrive with an old modification time.
 STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -106,9 +109,9 @@ def restore_csv_files(lines: DataFrame, folder: str) -> str:
 
 
 def _in_parts(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr(
-        "file_name", "line_no", "line_text", f"line_no div {PART_LINES} AS part"
-    )
+    parts = PARTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    size = min(max(lines.count() // parts, LEAST_PART_LINES), PART_LINES)
+    return lines.selectExpr("file_name", "line_no", "line_text", f"line_no div {size} AS part")
 
 
 def _write_parts(parted: DataFrame, folder: str) -> str:

@@ -60,7 +60,8 @@ def offers(messages: DataFrame, columns: Sequence[str] = FARE_COLUMNS) -> DataFr
 
 def parse_coded_offers(messages: DataFrame) -> DataFrame:
     """Add ``is_object``, the numbers of the coded half and the airline's name to envelopes."""
-    return parse_payloads(messages, {**CODED_FIELDS, "airline": Field((RAW_HALF, "airline"), "text")})
+    airline = OFFER_FIELDS["airline"].inside(RAW_HALF)
+    return parse_payloads(messages, {**CODED_FIELDS, "airline": airline})
 
 
 def unpack_envelopes(messages: DataFrame) -> DataFrame:

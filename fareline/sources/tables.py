@@ -12,6 +12,9 @@ from fareline.functions.names import quoted
 from fareline.sources import files
 from fareline.workspace import observed, small_frame
 
+# A draft is complete once it has been moved into place, so it needs no file that says so.
+_DRAFT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class SchemaConflictError(ValueError):
     """A load would change the type of a stored column."""
@@ -51,7 +54,7 @@ def write_once(rows: DataFrame, path: str, keep_empty: bool = False) -> files.Cr
 
     def write(draft: str) -> bool:
         counted, observation = observed(rows, {"n": "count(*)"})
-        counted.write.parquet(draft)
+        counted.write.options(**_DRAFT_OPTIONS).parquet(draft)
         return keep_empty or bool(observation.get.get("n"))
 
     return files.create_once(rows.sparkSession, path, write)

@@ -89,20 +89,26 @@ class KafkaTopic:
 
     Kafka orders messages only within a partition, so within a micro-batch the offsets of the
     ``partitions`` are interleaved. Spark writes to Kafka at least once: a batch that is replayed
-    after a failure publishes its messages again.
+    after a failure publishes its messages again. A backlog is worked off in micro-batches of at
+    most ``batch_messages``.
     """
 
     servers: str
     name: str
     partitions: int = 1
+    batch_messages: int = 50_000_000
 
     def subscribe(
         self, spark: SparkSession, state_dir: str, start_from: StartPosition = "earliest"
     ) -> DataFrame:
         """The messages as a stream. Spark's own checkpoint overrides ``start_from``."""
-        options = {"kafka.bootstrap.servers": self.servers, "startingOffsets": start_from}
-        records = spark.readStream.format("kafka").options(subscribe=self.name, **options).load()
-        return self.as_messages(records)
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": start_from,
+            "maxOffsetsPerTrigger": self.batch_messages,
+        }
+        return self.as_messages(spark.readStream.format("kafka").options(**options).load())
 
     def as_messages(self, records: DataFrame) -> DataFrame:
         """Turn the connector's records into messages."""

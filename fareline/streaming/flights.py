@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareline.operators.running import Span, final_totals
-from fareline.operators.trends import LINE_TOTALS, LINE_TOTALS_SCHEMA, line_points, running_lines
+from fareline.operators.running import Span
+from fareline.operators.trends import LINE_TOTALS_SCHEMA, line_totals, running_lines
 from fareline.sources import messages
 from fareline.sources.tables import AppendTable, SnapshotTable
 from fareline.sources.topics import Topic
@@ -40,13 +40,13 @@ class FlightTrends:
         with cached(parsed) as offers:
             span = Span.of(offers, "msg_offset")
             carried = self._totals.read(batch.spark, batch.number)
-            points = line_points(offers, "days_left", "price").unionByName(carried, True)
-            fitted = running_lines(points, "msg_offset", "days_left", span, ["flight"])
-            named = fitted.withColumnsRenamed({"price": "true_value", "prediction": "predicted_value"})
+            x, y, by = "days_left", "price", ["flight"]
+            fitted = running_lines(offers, "msg_offset", x, y, span, by, carried)
+            named = fitted.withColumnsRenamed({y: "true_value", "prediction": "predicted_value"})
             concurrently(
                 batch.spark,
                 lambda: self.table.append(named, batch.segment),
-                lambda: self._totals.save(final_totals(points, LINE_TOTALS, ["flight"]), batch.number),
+                lambda: self._totals.save(line_totals(offers, x, y, by, carried), batch.number),
             )
 
 

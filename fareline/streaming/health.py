@@ -20,8 +20,10 @@ from fareline.workspace import cached
 _PRUNED_HOURS = 1000
 
 # A retry repeats key, payload and clock; equal fingerprints stand for exactly that.
+# The key's length and whether there is a payload keep null, empty and shifted texts apart.
 _FINGERPRINT = """unhex(sha2(concat_ws(',',
-    coalesce(sha2(msg_key, 256), ''), coalesce(sha2(payload, 256), ''), string(sent_at)), 256))"""
+    string(sent_at), string(coalesce(octet_length(msg_key), -1)), string(payload IS NULL),
+    msg_key, payload), 256))"""
 
 
 class TopicHealth:

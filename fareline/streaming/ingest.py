@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareline.functions.names import named
 from fareline.operators.cleaning import with_required_fields
-from fareline.schema import RAW_SCHEMA
+from fareline.schema import MESSAGE_SCHEMA, RAW_SCHEMA
 from fareline.sources import messages
 from fareline.sources.folders import stream_csv_files
 from fareline.sources.tables import AppendTable
 from fareline.sources.topics import StartPosition, Topic
 from fareline.streaming.runner import Batch, start_stream, triggered
+from fareline.workspace import small_frame
 
 
 class CsvIngest:
@@ -43,6 +44,12 @@ def start_offer_table(
     return triggered(typed, root, every).format("parquet").start(f"{root}/offers")
 
 
+def read_offer_table(spark: SparkSession, root: str) -> DataFrame:
+    """The offers that ``start_offer_table`` has appended so far."""
+    declared = messages.offers(small_frame(spark, [], MESSAGE_SCHEMA)).schema
+    return spark.read.schema(declared).parquet(f"{root}/offers")
+
+
 class Receipts:
     """A consumer that notes how many messages each of its micro-batches received, and which."""
 

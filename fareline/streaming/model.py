@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareline.models.linear import LinearModel
 from fareline.models.moments import Moments
-from fareline.models.online import refit_at_every_row
+from fareline.models.online import refit_at_every_row, starting_moments
 from fareline.operators.errors import SQUARED_ERROR
 from fareline.operators.running import Span
 from fareline.schema import CODE_COLUMNS, MEASURES
@@ -20,7 +20,7 @@ from fareline.sources.tables import AppendTable
 from fareline.sources.topics import ENCODED_TOPIC, Topic
 from fareline.streaming.quarantine import Quarantine
 from fareline.streaming.runner import Batch, CarriedState, start_stream
-from fareline.workspace import concurrently, measure, spread
+from fareline.workspace import concurrently, spread
 
 # The column of each feature by its field name, and the same columns after the row number.
 FEATURE_FIELDS = {**CODE_COLUMNS, **{name: name for name in MEASURES}}
@@ -108,8 +108,8 @@ class OnlineModel:
             return None
         if self._mode == "per_batch":
             regression = learn().fit(self._features, "price")
-            fitted = regression.predict(offers, "fitted").withColumn("n_fitted", F.lit(regression.n))
-            return self._store(batch, fitted, str(span.last))
+            counted = offers.withColumn("n_fitted", F.lit(regression.n))
+            return self._store(batch, regression.predict(counted, "fitted"), str(span.last))
         predict_first = self._mode == "predict_first"
         fitted = refit_at_every_row(offers, "msg_offset", span, before, predict_first)
         fit_through = "NULL" if predict_first else "msg_offset"
@@ -121,9 +121,7 @@ class OnlineModel:
             if tuple(stored["terms"]) != self._terms:
                 raise ValueError(f"{self._state_dir} holds a model of {stored['terms']}")
             return Moments.from_json(stored)
-        # With the first message as origin, a feature that has not varied yet sums to exactly 0.
-        first = measure(offers, {term: f"min_by({term}, msg_offset)" for term in self._terms})
-        nothing = Moments.empty(self._terms, first)
+        nothing = starting_moments(offers, "msg_offset", self._terms)
         if self._warmup is None:
             return nothing
         renamed = {**CODE_COLUMNS, "row_index": "row_number"}

@@ -31,10 +31,13 @@ class ErrorSeries:
         self._root = root
         self._totals = CarriedState(f"{root}/totals")
         self.table = AppendTable(
-            f"{root}/series", "msg_offset bigint, seq_no bigint, sq_error double, running_mse double"
+            f"{root}/series",
+            "msg_offset bigint, seq_no bigint, sq_error double, running_mse double",
         )
 
-    def start(self, spark: SparkSession, metrics: Topic, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, metrics: Topic, every: str | None = None
+    ) -> StreamingQuery:
         """Follow the metric topic from its earliest message."""
 
         def step(batch: Batch) -> None:
@@ -45,7 +48,8 @@ class ErrorSeries:
 
     def add(self, batch: Batch, errors: DataFrame) -> None:
         """Append a batch's ``sq_error`` values, which are read more than once."""
-        own = measure(errors, {**Span.figures("msg_offset"), "n": "count(*)", "sum": "sum(sq_error)"})
+        figures = {"n": "count(*)", "sum": "sum(sq_error)"}
+        own = measure(errors, {**Span.figures("msg_offset"), **figures})
         if not own["n"]:
             return
         n, total = self._totals.before(batch) or (0, 0.0)
@@ -102,10 +106,11 @@ class Monitor:
             "least": min(earlier["least"], own["least"]),
             "greatest": max(earlier["greatest"], own["greatest"]),
         }
+        span = Span(own["first"], own["last"])
         histogram = self._histogram(batch, results, earlier, totals)
         concurrently(
             batch.spark,
-            lambda: self._extend_series(batch, results, Span(own["first"], own["last"]), earlier["n"]),
+            lambda: self._extend_series(batch, results, span, earlier["n"]),
             lambda: self._refresh_last(batch, results, totals["n"]),
             lambda: self._refresh_airlines(batch, results),
             lambda: self.histogram.save(histogram, batch.number),
@@ -131,9 +136,13 @@ class Monitor:
         both = value_counts(results, "airline").union(self.airlines.read(batch.spark, batch.number))
         self.airlines.save(both.groupBy("airline").agg(F.sum("n").alias("n")), batch.number)
 
-    def _histogram(self, batch: Batch, results: DataFrame, earlier: dict, totals: dict) -> DataFrame:
-        """Add the batch to the stored bins. Only a new extreme, which is rare, moves their edges
-        and has the stored series counted again."""
+    def _histogram(
+        self, batch: Batch, results: DataFrame, earlier: dict, totals: dict
+    ) -> DataFrame:
+        """Add the batch to the stored bins.
+
+        Only a new extreme, which is rare, moves their edges and has the series counted again.
+        """
         bounds = by_name({name: literal(totals[name]) for name in ("least", "greatest")})
         prices = results.select("true_value")
         if all(earlier[name] == totals[name] for name in bounds):
@@ -141,10 +150,11 @@ class Monitor:
             both = bin_counts(prices.withColumns(bounds), "true_value").union(stored)
             return both.groupBy("bin_no", "lower_edge", "upper_edge").agg(F.sum("n").alias("n"))
         history = self.series.read(batch.spark).where(f"seq_no <= {earlier['n']}")
-        return bin_counts(prices.union(history.select("true_value")).withColumns(bounds), "true_value")
+        all_prices = prices.union(history.select("true_value"))
+        return bin_counts(all_prices.withColumns(bounds), "true_value")
 
     def panels(self, spark: SparkSession) -> DataFrame:
-        """All five tables in one shape for charting: ``panel``, ``item``, ``n``, ``x`` and ``y``."""
+        """All five tables in one shape: ``panel``, ``item``, ``n``, ``x`` and ``y``."""
         predictions = ("msg_offset", "seq_no", "true_value", "predicted_value")
         shapes = {
             "series": (self.series, predictions),

@@ -1,54 +1,86 @@
 """Running the streaming jobs on captured input, as if it were arriving again.
 
-The input comes in two deliveries and the job is stopped in between, so what it computes for the
-second rests only on the state that it stored.
+The input comes in at least two deliveries and the job is stopped after each, so what it computes
+for the next rests only on the state that it stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import partial
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.operators.running import Span
+from fareline.sources import files
 from fareline.sources.folders import restore_csv_files
 from fareline.sources.topics import FolderTopic
 from fareline.streaming.runner import wait_for
-from fareline.workspace import concurrently
+from fareline.workspace import measure, shared_folder, spread
 
 Start = Callable[[], StreamingQuery | Iterable[StreamingQuery]]
 
+# A large capture gets a delivery, and so a micro-batch, for every this many messages.
+DELIVERY_MESSAGES = 1_000_000_000
+
 # The name that parts two deliveries of files is the median of this many.
 _NAME_SAMPLE = 101
 
+_PROGRESS_WRITER = "spark.sql.streaming.checkpointFileManagerClass"
+_RENAMING_WRITER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
-class Replay:
-    """Captured messages, and the new topic on which they are published again.
-
-    The first delivery ends in the middle of ``span``, by default that of all the offsets.
-    """
-
-    def __init__(self, capture: DataFrame, folder: str, span: Span | None = None) -> None:
-        self.capture = capture
-        self.topic = FolderTopic(folder)
-        self._span = span
 
-    def deliver(self, first: bool) -> None:
-        """Publish the first or the second delivery."""
-        self._span = self._span or Span.of(self.capture, "msg_offset")
-        middle = (self._span.first + self._span.last) // 2
-        self.topic.publish(self.capture.where(f"msg_offset {'<=' if first else '>'} {middle}"))
+@dataclass(frozen=True)
+class Replay:
+    """Captured messages, cut into deliveries that wait to be moved onto a new topic."""
+
+    spark: SparkSession
+    folder: str
+    deliveries: int
+
+    @classmethod
+    def prepare(cls, capture: DataFrame, folder: str, halves_of: Span | None = None) -> Replay:
+        """Cut a capture into equal ranges of offsets, with one write however many there are.
+
+        With ``halves_of`` there are just two, and the first ends in the middle of that span.
+        """
+        span, deliveries = halves_of, 2
+        if span is None:
+            figures = measure(capture, {**Span.figures("msg_offset"), "n": "count(*)"})
+            deliveries = max(deliveries, math.ceil(figures.pop("n") / DELIVERY_MESSAGES))
+            span = Span(**figures)
+        width = (span.last - span.first) // deliveries + 1
+        within = f"least(greatest(msg_offset, {span.first}), {span.last})"
+        number = F.expr(f"({within} - ({span.first})) div {width}")
+        cut = spread(capture).withColumn("delivery", number)
+        cut.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        return cls(capture.sparkSession, folder, deliveries)
+
+    @property
+    def topic(self) -> FolderTopic:
+        """The topic on which the deliveries appear."""
+        return FolderTopic(f"{self.folder}/topic")
+
+    def deliver(self, number: int) -> None:
+        """Publish a delivery, if it holds any messages."""
+        waiting = f"{self.folder}/waiting/delivery={number}"
+        if files.exists(self.spark, waiting):
+            files.move(self.spark, waiting, f"{self.folder}/topic/segment={number}")
 
 
 def replay_messages(start: Start, *replays: Replay) -> None:
-    """Deliver the topics' first halves and run the job to their end, then do so with the rest."""
-    spark = replays[0].capture.sparkSession
-    for first in (True, False):
-        concurrently(spark, *(partial(replay.deliver, first) for replay in replays))
-        wait_for(start())
+    """Publish the next delivery on every topic and run the job to their end, until none is left."""
+    with _quick_local_progress(replays[0].spark):
+        for number in range(max(replay.deliveries for replay in replays)):
+            for replay in replays:
+                replay.deliver(number)
+            wait_for(start())
 
 
 def two_deliveries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,6 +93,24 @@ def two_deliveries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def replay_csv_files(start: Start, lines: DataFrame, folder: str) -> None:
     """Restore the earlier files in a folder and run the job to their end, then the later ones."""
-    for number, delivery in enumerate(two_deliveries(lines)):
-        restore_csv_files(delivery, f"{folder}/delivery-{number}")
-        wait_for(start())
+    with _quick_local_progress(lines.sparkSession):
+        for number, delivery in enumerate(two_deliveries(lines)):
+            restore_csv_files(delivery, f"{folder}/delivery-{number}")
+            wait_for(start())
+
+
+@contextmanager
+def _quick_local_progress(spark: SparkSession) -> Iterator[None]:
+    """While the block runs, have streams on a local disk save their progress by plain renames.
+
+    Spark's default way is no safer there, and starts about ten processes for every file.
+    """
+    applies = files.is_local(spark, shared_folder(spark))
+    applies = applies and spark.conf.get(_PROGRESS_WRITER, None) is None
+    if applies:
+        spark.conf.set(_PROGRESS_WRITER, _RENAMING_WRITER)
+    try:
+        yield
+    finally:
+        if applies:
+            spark.conf.unset(_PROGRESS_WRITER)

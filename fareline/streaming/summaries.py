@@ -43,10 +43,13 @@ class HourlyErrors:
     def __init__(self, root: str) -> None:
         self._root = root
         self.table = SnapshotTable(
-            f"{root}/hours", "hour_start timestamp_ntz, n bigint, bias double, mse double, mae double"
+            f"{root}/hours",
+            "hour_start timestamp_ntz, n bigint, bias double, mse double, mae double",
         )
 
-    def start(self, spark: SparkSession, results: Topic, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, results: Topic, every: str | None = None
+    ) -> StreamingQuery:
         """Follow the result topic from its earliest message."""
         hourly = (
             messages.results(results.subscribe(spark, self._root))
@@ -64,7 +67,9 @@ class ErrorQuantiles:
         quantiles = ", ".join(f"{name} double" for name in ERROR_QUANTILES)
         self.table = SnapshotTable(f"{root}/airlines", f"airline string, n bigint, {quantiles}")
 
-    def start(self, spark: SparkSession, results: Topic, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, results: Topic, every: str | None = None
+    ) -> StreamingQuery:
         """Follow the result topic from its earliest message."""
         per_airline = (
             messages.results(results.subscribe(spark, self._root))
@@ -83,10 +88,13 @@ class LatestPredictions:
         self._count = count
         self.table = SnapshotTable(
             f"{root}/latest",
-            "airline string, recency int, msg_offset bigint, true_value double, predicted_value double",
+            "airline string, recency int, msg_offset bigint,"
+            " true_value double, predicted_value double",
         )
 
-    def start(self, spark: SparkSession, results: Topic, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, results: Topic, every: str | None = None
+    ) -> StreamingQuery:
         """Follow the result topic from its earliest message."""
         stream = messages.results(results.subscribe(spark, self._root)).drop("sent_at")
         return start_stream(stream, self._root, self._step, every)

@@ -80,10 +80,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of tasks that freshly scanned rows would be read by; it runs no job."""
+    return rows.rdd.getNumPartitions()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Freshly scanned rows, shuffled only if they come in too few partitions to use the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if 2 * partition_count(rows) <= cores else rows
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

@@ -48,7 +48,11 @@ def text(content, name):
 def complete_envelopes(messages):
     """Offset, airline and the twelve numbers of the envelopes that have them all."""
     return [
-        (offset, text(content.get("not_transformed"), "airline"), [coded[n] for n in MESSAGE_FIELDS])
+        (
+            offset,
+            text(content.get("not_transformed"), "airline"),
+            [coded[n] for n in MESSAGE_FIELDS],
+        )
         for offset, content in objects(messages)
         if isinstance(coded := content.get("transformed"), dict)
         and all(is_number(coded.get(name)) for name in MESSAGE_FIELDS)
@@ -76,9 +80,16 @@ def delivered_fares(lines):
     fares = []
     for line in lines:
         if line["line_no"] != 1 and (line["line_text"] or "").strip(" "):
-            fields = [field or None for field in next(csv.reader([line["line_text"]]))] + [None] * 12
+            fields = [
+                field or None for field in next(csv.reader([line["line_text"]]))
+            ] + [None] * 12
             fare = dict(zip(FARE_COLUMNS, fields), file_name=line["file_name"])
-            for name, bits in {"row_index": 64, "duration": None, "days_left": 32, "price": 32}.items():
+            for name, bits in {
+                "row_index": 64,
+                "duration": None,
+                "days_left": 32,
+                "price": 32,
+            }.items():
                 fare[name] = _number(fare[name], bits)
             fares.append(fare)
     return fares

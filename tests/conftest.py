@@ -20,7 +20,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="built,sf0.001,empty",
-        help="what to run the queries on: 'built' odd rows, 'empty' tables, folders in TEST_DATA_DIR",
+        help="the tables to query: 'built' odd rows, 'empty' ones, or folders in TEST_DATA_DIR",
     )
 
 
@@ -40,7 +40,8 @@ def spark(tmp_path_factory):
         # No result may depend on the zone; this one skips an hour within the built messages.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("fareline-tests", "local[8]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("fareline-tests", "local[8, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -114,12 +114,26 @@ def _csv_lines(rng):
         "É.csv": HEADER.replace("price", "Price"),
         "f.csv": "  ",
     }
-    odd_numbers = ["13.0", " 7 ", "-0.5", "+4", "NaN", "12,480", "88000000000", "1e3", ".5", "5.", " "]
+    odd_numbers = [
+        "13.0",
+        " 7 ",
+        "-0.5",
+        "+4",
+        "NaN",
+        "12,480",
+        "88000000000",
+        "1e3",
+        ".5",
+        "5.",
+        " ",
+    ]
     rows = [("only_header.csv", 1, HEADER), ("headless.csv", 2, "1,A,F,X,d,s,a,Y,c,2.5,3,900")]
     for name, header in headers.items():
         rows.append((name, 1, header))
         for line_no in range(2, 90):
-            fields = [rng.randrange(200), *_offer(rng), "9"][: rng.choice([13] * 9 + [12] * 9 + [4])]
+            fields = [rng.randrange(200), *_offer(rng), "9"][
+                : rng.choice([13] * 9 + [12] * 9 + [4])
+            ]
             if rng.random() < 0.15 and name != "b.csv":
                 fields[min(rng.choice([0, 9, 10, 11]), len(fields) - 1)] = rng.choice(odd_numbers)
             text = io.StringIO()
@@ -181,12 +195,19 @@ def _log_lines(rng):
     ]
     rows = [("single.txt", 4, "Time: 1.5 RAM: 2.5"), ("none.txt", 1, None), (".txt", 1, "x")]
     rows += [("far.txt", n, f"Time: {1 + n % 3}.0 RAM: {900.5 if n else 1.5}") for n in range(400)]
-    names = ["nodes_1_opt_False", "nodes_01_opt_True", "nodes_12_opt_True", "nodes_2_opt_true", "a b"]
+    names = [
+        "nodes_1_opt_False",
+        "nodes_01_opt_True",
+        "nodes_12_opt_True",
+        "nodes_2_opt_true",
+        "a b",
+    ]
     for name in [*(f"{name}.txt" for name in names), "nodes_3_opt_True.TXT", "x.txt.bak"]:
         for line_no in range(1, 90, 2):
             ram = 40.1 if "True" in name else rng.uniform(30, 50)
             line = f"Time: {rng.lognormvariate(2, 0.3)} seconds, RAM: {ram} Mb."
-            rows.append((name, line_no, rng.choice(odd_lines) if rng.random() < 0.2 and ram != 40.1 else line))
+            is_odd = rng.random() < 0.2 and ram != 40.1
+            rows.append((name, line_no, rng.choice(odd_lines) if is_odd else line))
     return rows
 
 

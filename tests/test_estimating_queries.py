@@ -43,6 +43,16 @@ def test_published_messages_are_uniform_draws_of_whole_fares(answer, tables):
     assert abs(len({m["row_index"] for m in messages}) - (1 - 1 / math.e) * n) <= 3 * slack
 
 
+@checks(encoding.sample_with_replacement)
+def test_a_resample_holds_whole_fares_and_repeats_some(answer, tables):
+    fares = {fare["row_index"]: as_sent(fare) for fare in tables.rows("fares")}
+    drawn = answer.to_pylist()
+    assert all(as_sent(fare) == fares[fare["row_index"]] for fare in drawn)
+    n, slack = len(fares), math.sqrt(len(fares))
+    assert abs(len(drawn) - n) <= 6 * slack
+    assert abs(len({fare["row_index"] for fare in drawn}) - (1 - 1 / math.e) * n) <= 3 * slack
+
+
 @checks(encoding.json_envelope)
 def test_envelopes_hold_each_fare_raw_and_coded(answer, tables):
     fares = sorted(tables.rows("fares"), key=lambda fare: fare["row_index"])
@@ -56,7 +66,10 @@ def test_envelopes_hold_each_fare_raw_and_coded(answer, tables):
         }
         raw = dict(as_sent(fare))
         assert (message["msg_offset"], message["msg_key"]) == (fare["row_index"], "1")
-        assert json.loads(message["payload"]) == {"not_transformed": raw, "transformed": raw | coded}
+        assert json.loads(message["payload"]) == {
+            "not_transformed": raw,
+            "transformed": raw | coded,
+        }
 
 
 @checks(encoding.random_split)
@@ -75,18 +88,26 @@ def test_cardinalities_are_within_five_percent(answer, tables):
     fares = tables.rows("fares")
     assert answer["column_name"].to_pylist() == [*CATEGORIES, "price"]
     for row in answer.to_pylist():
-        values = [fare[row["column_name"]] for fare in fares if fare[row["column_name"]] is not None]
+        values = [
+            fare[row["column_name"]] for fare in fares if fare[row["column_name"]] is not None
+        ]
         assert (row["n_values"], row["n_null"]) == (len(values), len(fares) - len(values))
         assert row["n_distinct"] == pytest.approx(len(set(values)), rel=0.05)
 
 
 @checks(monitoring.price_quantiles_approx)
 def test_route_quantiles_have_nearly_the_right_rank(answer, tables):
-    routes = grouped(tables.rows("fares"), ["source_city", "destination_city"], lambda f: f["price"])
+    routes = grouped(
+        tables.rows("fares"), ["source_city", "destination_city"], lambda f: f["price"]
+    )
     assert answer.num_rows == len(routes)
     for row in answer.to_pylist():
         prices = routes[row["source_city"], row["destination_city"]]
-        assert (row["n"], row["min_price"], row["max_price"]) == (len(prices), min(prices), max(prices))
+        assert (row["n"], row["min_price"], row["max_price"]) == (
+            len(prices),
+            min(prices),
+            max(prices),
+        )
         assert all(brute.is_quantile(row[f"p{p}"], prices, p / 100) for p in (10, 50, 90))
 
 
@@ -113,7 +134,9 @@ def test_binned_density_is_within_one_percent_of_the_exact_peak(answer, tables):
         exact = np.array([np.exp(-0.5 * ((x - prices) / h) ** 2).mean() for x in grid])
         exact /= h * math.sqrt(2 * math.pi)
         assert [point["x"] for point in curve] == pytest.approx(grid, abs=1e-6)
-        assert [point["density"] for point in curve] == pytest.approx(exact, abs=0.003 * exact.max())
+        assert [point["density"] for point in curve] == pytest.approx(
+            exact, abs=0.003 * exact.max()
+        )
 
 
 @checks(streams.stream_frequent_flights)

@@ -11,7 +11,7 @@ from fareline.cli import all_queries, main
 from fareline.models.price_model import PriceModel
 from fareline.operators import cleaning
 from fareline.plans.deliveries import CurrentFares
-from fareline.plans.lakehouse import Lakehouse
+from fareline.plans.lakehouse import Lakehouse, train_from_csv
 from fareline.queries import layers_sql
 from fareline.schema import REPORT_SCHEMA
 from fareline.sources import messages
@@ -22,6 +22,7 @@ from fareline.sources.tables import SchemaConflictError, overwrite_table
 from fareline.sources.topics import FolderTopic
 from fareline.streaming.ingest import CsvIngest
 from fareline.streaming.monitor import Monitor
+from fareline.streaming.summaries import LatestPredictions
 from fareline.workspace import small_frame
 from tests.odd_tables import HEADER
 from tests.support import assert_same_rows, records
@@ -31,7 +32,16 @@ ROWS = 60
 
 def fare(number):
     price = 1000 + 40 * (number % 9) + 300 * (number % 2)
-    categories = [f"A{number % 3}", f"F{number % 7}", "X", "Dawn", "one", "Dusk", "Y, Z", number % 2]
+    categories = [
+        f"A{number % 3}",
+        f"F{number % 7}",
+        "X",
+        "Dawn",
+        "one",
+        "Dusk",
+        "Y, Z",
+        number % 2,
+    ]
     return [number, *categories, 1.5 + number % 5, number % 9, price]
 
 
@@ -92,13 +102,33 @@ def test_training_twice_keeps_the_layers_and_adds_a_run(spark, delivered, tmp_pa
         assert [r["prediction"] for r in priced] == pytest.approx([r["price"] for r in priced])
 
 
+def test_a_seed_repeats_the_split_of_a_rebuilt_gold_table(spark, delivered, tmp_path):
+    lake, store = Lakehouse(spark, str(tmp_path / "lake")), ExperimentStore(
+        spark, f"{tmp_path}/runs"
+    )
+    first, second = (records(train_from_csv(lake, delivered, store, 7).rows) for _ in range(2))
+    assert_same_rows(first, second)
+    assert {row["is_train"] for row in first} == {True, False}
+    run("best-runs", tmp_path / "runs", "--output", tmp_path / "best")
+    assert spark.read.parquet(str(tmp_path / "best")).count() == 2
+
+
+def test_a_clean_file_gets_the_types_that_spark_infers(spark, delivered, tmp_path):
+    run("infer-types", delivered, "--output", tmp_path / "types")
+    inferred = spark.read.parquet(str(tmp_path / "types")).where("file_name = 'day 1+.csv'")
+    found = inferred.orderBy("field_no").select("column_name", "inferred_type").collect()
+    assert found == spark.read.csv(f"{delivered}/day 1+.csv", header=True, inferSchema=True).dtypes
+
+
 def test_a_saved_model_is_replaced_by_the_next(spark, delivered, tmp_path):
     fares = cleaning.typed_fares(read_csv_files(spark, delivered))
     PriceModel.fit(fares.where("row_index < 20")).save(str(tmp_path / "model"))
     run("fit", delivered, tmp_path / "model", "--csv")
     assert PriceModel.load(spark, str(tmp_path / "model")).regression.n == ROWS
     run("predict", delivered, tmp_path / "model", "--csv", "--output", tmp_path / "priced")
-    assert spark.read.parquet(str(tmp_path / "priced")).dropna(subset="prediction").count() == ROWS + 2
+    assert spark.read.parquet(
+        str(tmp_path / "priced")
+    ).dropna(subset="prediction").count() == ROWS + 2
 
 
 def test_an_overwrite_merges_columns_and_refuses_a_new_type(spark, tmp_path):
@@ -124,7 +154,9 @@ def test_lines_of_real_files_are_numbered_across_splits(spark, delivered, tmp_pa
     assert_same_rows(lines, expected)
     run("quarantine", delivered, tmp_path / "rejected")
     rejected = spark.read.parquet(str(tmp_path / "rejected")).drop("line_text")
-    assert_same_rows(records(rejected), [("day2.csv", 3, "silver", "flight"), ("day2.csv", 4, "gold", "price")])
+    assert_same_rows(
+        records(rejected), [("day2.csv", 3, "silver", "flight"), ("day2.csv", 4, "gold", "price")]
+    )
 
 
 def test_merging_out_of_order_or_again_changes_nothing(spark, open_tables, tmp_path):
@@ -166,15 +198,38 @@ def test_the_streaming_jobs_understand_each_others_topics(spark, delivered, tmp_
     for seed in (1, 2):
         run("publish", delivered, raw, "--csv", "--messages", 100, "--seed", seed)
     offers = messages.offers(FolderTopic(str(raw)).read(spark))
-    assert offers.select("msg_offset").distinct().count() == offers.count() == pytest.approx(200, abs=60)
+    offsets = offers.select("msg_offset").distinct()
+    assert offsets.count() == offers.count() == pytest.approx(200, abs=60)
     warmup = tmp_path / "warmup.csv"
     warmup.write_text(f"{HEADER}\n1,0,0,0,0,0,0,0,0,10.25,13,4449\n")
     run("encode", raw, encoded, tmp_path / "encoder")
     run("learn", encoded, results, metrics, tmp_path / "model", "--warmup", warmup, "--row-number")
     run("monitor", results, metrics, tmp_path / "monitor")
-    panels = dict(Monitor(str(tmp_path / "monitor")).panels(spark).groupBy("panel").count().collect())
+    panels = dict(
+        Monitor(str(tmp_path / "monitor")).panels(spark).groupBy("panel").count().collect()
+    )
     complete = offers.dropna().count()
-    assert panels == {"series": complete, "mse": complete, "last": 5, "airlines": 3, "histogram": 15}
+    assert panels == {
+        "series": complete,
+        "mse": complete,
+        "last": 5,
+        "airlines": 3,
+        "histogram": 15,
+    }
+    run("summarise", "latest-predictions", results, tmp_path / "latest")
+    assert LatestPredictions(str(tmp_path / "latest")).table.read(spark).count() == 3 * 5
+    run(
+        "health",
+        raw,
+        encoded,
+        results,
+        metrics,
+        tmp_path / "health",
+        "--output",
+        tmp_path / "hours",
+    )
+    hours = spark.read.parquet(str(tmp_path / "hours")).groupBy().sum("n_messages", "n_malformed")
+    assert hours.first() == (2 * offers.count() + 2 * complete, 0)
 
 
 def test_queries_can_be_listed_and_run_by_name(spark, open_tables, capsys):

@@ -1,4 +1,4 @@
-"""Strict JSON reading, against Python's own parser. The damaged payloads are made up for the test."""
+"""Strict JSON reading, against Python's parser. The damaged payloads are made up for the test."""
 
 import json
 
@@ -17,7 +17,20 @@ FIELDS = {
     "integer": Field(("d", "a"), "integer"),
 }
 
-LOOKALIKES = ["NaN", "Infinity", "-Infinity", "INF", "true", "null", "12", "1e5", "[]", "{}", '"x"', ""]
+LOOKALIKES = [
+    "NaN",
+    "Infinity",
+    "-Infinity",
+    "INF",
+    "true",
+    "null",
+    "12",
+    "1e5",
+    "[]",
+    "{}",
+    '"x"',
+    "",
+]
 
 scalars = st.one_of(
     st.none(),

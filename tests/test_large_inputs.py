@@ -73,9 +73,13 @@ def test_results_do_not_depend_on_the_path_taken(query, spark, built, nothing_is
 
 
 def test_a_salted_join_splits_a_hot_key_and_keeps_every_row(spark, nothing_is_small):
-    rows = spark.range(0, 6000, 1, 8).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
+    rows = spark.range(0, 6000, 1, 8).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k"
+    )
     table = spark.range(3000).selectExpr("id AS k", "-id AS v")
-    joined = lookup.Lookup.of(table, ["k"]).attach(rows).selectExpr("*", "spark_partition_id() AS task")
+    joined = lookup.Lookup.of(table, ["k"]).attach(rows).selectExpr(
+        "*", "spark_partition_id() AS task"
+    )
     found = records(joined)
     assert len(found) == 6000
     assert all(r["v"] == (-r["k"] if r["k"] is not None and r["k"] < 3000 else None) for r in found)

@@ -27,7 +27,9 @@ class Study:
     def held_out_predictions(self):
         if not self.fares:
             return []
-        return brute.least_squares(self.x[self.train], self.y[self.train])(self.x[self.test]).tolist()
+        return brute.least_squares(
+            self.x[self.train], self.y[self.train]
+        )(self.x[self.test]).tolist()
 
 
 @pytest.fixture
@@ -59,6 +61,16 @@ def test_held_out_predictions(answer, study):
     assert_same_rows(answer.to_pylist(), expected, TOLERANCE)
 
 
+@checks(regression.mllib_regression)
+def test_a_reloaded_chain_of_stages_prices_held_out_fares(answer, study):
+    train, expected = [fare for fare, trains in zip(study.fares, study.train) if trains], []
+    if train:
+        model = brute.least_squares(brute.features(train), brute.prices(train))
+        predicted = model(brute.features(study.test_fares, fitted_on=train)).tolist()
+        expected = [(f["row_index"], f["price"], p) for f, p in zip(study.test_fares, predicted)]
+    assert_same_rows(answer.to_pylist(), expected, TOLERANCE)
+
+
 @checks(regression.holdout_evaluation)
 def test_held_out_errors_of_both_targets(answer, study):
     expected = []
@@ -127,7 +139,9 @@ def test_a_loaded_model_prices_delivered_lines(answer, study, tables):
     known = {name: {fare[name] for fare in study.fares} - {None} for name in CATEGORIES}
     predicted = []
     if offers:
-        predicted = brute.least_squares(study.x, study.y)(brute.features(offers, study.fares)).tolist()
+        predicted = brute.least_squares(study.x, study.y)(
+            brute.features(offers, study.fares)
+        ).tolist()
     expected = [
         (o["file_name"], o["row_index"], sum(o[name] not in known[name] for name in known), price)
         for o, price in zip(offers, predicted)

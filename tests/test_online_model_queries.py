@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fareline.queries import streams
+from fareline.queries import regression, streams
 from fareline.schema import CATEGORIES, FARE_COLUMNS, JSON_ROW_NUMBER, MEASURES, NUMBERS
 from tests import brute_force as brute
 from tests.support import assert_same_rows, checks
@@ -122,6 +122,23 @@ def test_raw_messages_pass_encoder_model_and_monitor(answer, tables):
     assert_squared_errors(rows)
 
 
+@checks(regression.per_record_error)
+def test_stored_fares_are_priced_as_the_stream_would_price_them(answer, tables):
+    codes = {name: {} for name in CATEGORIES}
+    expected, points = [], []
+    for fare in sorted(tables.rows("fares"), key=lambda fare: fare["row_index"]):
+        present = (name for name in CATEGORIES if fare[name] is not None)
+        coded = [codes[name].setdefault(fare[name], len(codes[name])) for name in present]
+        numbers = [fare[name] for name in ("row_index", *NUMBERS)]
+        if len(coded) == len(CATEGORIES) and all(map(brute.is_number, numbers)):
+            expected.append((fare["row_index"], fare["airline"]))
+            points.append([*coded, *numbers])
+    rows = answer.sort_by("row_index").to_pylist()
+    assert [(row["row_index"], row["airline"]) for row in rows] == expected
+    assert_in_sample_predictions(rows, np.array(points, dtype=float).reshape(-1, 12))
+    assert_squared_errors(rows)
+
+
 @checks(streams.stream_saved_model_scoring)
 def test_live_offers_are_priced_by_the_batch_model(answer, tables):
     fares = brute.usable(tables.rows("fares"))

@@ -15,6 +15,7 @@ from fareline.functions.numbers import error_figures
 from fareline.models.least_absolute import fit_least_absolute
 from fareline.models.moments import Moments
 from fareline.models.price_model import PriceModel
+from fareline.models.stages import FareFeaturizer, FareFeaturizerModel
 from fareline.operators import cleaning, dictionary, splits
 from fareline.operators.density import density_curves
 from fareline.operators.features import FEATURE_VECTOR, assemble
@@ -24,7 +25,7 @@ from fareline.queries import encoding, monitoring, regression, runs
 from fareline.schema import INDEXED_COLUMNS
 from fareline.sources.catalog import read_table
 from fareline.workspace import measure, small_frame
-from tests.support import records
+from tests.support import assert_same_rows, records
 
 NAN = float("nan")
 
@@ -70,8 +71,24 @@ def test_scales_regression_and_errors_equal_those_of_mllib(fares):
         assert errors[name] == pytest.approx(evaluator.evaluate(rows))
 
 
+def test_a_saved_stage_keeps_its_parameters_and_its_encoder(spark, folder, fares, tmp_path):
+    fitted = FareFeaturizer("vector", withLabel=True, handleInvalid="skip").fit(fares)
+    fitted.save(str(tmp_path / "stage"))
+    everything = read_table(spark, folder, "fares")
+    loaded = FareFeaturizerModel.load(str(tmp_path / "stage")).transform(everything)
+    encoded = fitted.encoder.transform(everything, with_label=True)
+    expected = encoded.dropna(subset=["duration_scaled", "days_left_scaled"])
+    assert expected.count() < everything.count()
+    assert_same_rows(
+        records(loaded.select("row_index", vector_to_array("vector"), "label")),
+        records(expected.selectExpr("row_index", FEATURE_VECTOR, "label")),
+    )
+
+
 def test_constant_and_empty_columns_scale_to_zero_and_null(spark):
-    rows = small_frame(spark, [(0.1, None), (0.1, NAN), (0.1, None), (NAN, None)], "a double, b double")
+    rows = small_frame(
+        spark, [(0.1, None), (0.1, NAN), (0.1, None), (NAN, None)], "a double, b double"
+    )
     scaled = Scales.fit(rows, ["a", "b"]).apply(rows, {"a": "x", "b": "y"})
     assert [(row["x"], row["y"]) for row in records(scaled)] == [(0, None)] * 3 + [(None, None)]
 
@@ -88,7 +105,9 @@ def test_policies_for_missing_features(spark):
 @pytest.mark.parametrize("key", ["id", None])
 def test_random_sides_keep_their_rows_when_read_again(spark, key):
     sides = splits.split_at_random(spark.range(2000).repartition(3), key)
-    train, test = ({row.id for row in sides.where(side).collect()} for side in ("is_train", "!is_train"))
+    train, test = (
+        {row.id for row in sides.where(side).collect()} for side in ("is_train", "!is_train")
+    )
     assert train | test == set(range(2000)) and not train & test
     assert train == {row.id for row in sides.repartition(5).where("is_train").collect()}
 

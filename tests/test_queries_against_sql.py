@@ -27,6 +27,8 @@ STATEMENTS = {
     layers.typed_cast: layers_sql.TYPED_ROWS,
     layers.bronze_layer: layers_sql.BRONZE_TABLE,
     layers.silver_layer: layers_sql.SILVER_TABLE,
+    layers.drop_null_rows: layers_sql.FARES_WITH_REQUIRED_FIELDS,
+    layers.gold_layer: layers_sql.GOLD_FARES,
     layers.schema_merge_overwrite: layers_sql.MERGED_LAYER,
     layers.csv_quarantine: layers_sql.REJECTED_LINES,
     layers.layer_row_audit: layers_sql.LAYER_COUNTS,
@@ -67,6 +69,7 @@ STATEMENTS = {
     monitoring.feature_drift: monitoring_sql.DISTRIBUTION_DISTANCES,
     monitoring.unseen_category_rates: monitoring_sql.UNSEEN_RATES,
     runs.parse_run_log: runs_sql.LOGGED_RUNS,
+    runs.run_means: runs_sql.RUN_MEANS,
     runs.kde_density: runs_sql.DENSITY_CURVES,
     runs.run_config_comparison: runs_sql.CONFIG_COMPARISON,
     runs.metrics_table: runs_sql.CURRENT_METRICS,

@@ -1,15 +1,18 @@
 """Streams that are stopped at the worst moment, and streams that keep running."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fareline.queries import streams_sql
+from fareline.queries import streams, streams_sql
+from fareline.schema import MESSAGE_SCHEMA
 from fareline.sources import messages
-from fareline.sources.catalog import read_table
+from fareline.sources.catalog import read_table, table_path
 from fareline.sources.topics import FolderTopic, KafkaTopic, open_topic
+from fareline.streaming import replay
 from fareline.streaming.application import Application
 from fareline.streaming.flights import FlightTrends, FrequentFlights
 from fareline.streaming.health import TopicHealth
@@ -32,7 +35,9 @@ def deliveries(spark, tables, name, count):
     offsets = sorted(message["msg_offset"] for message in tables.rows(name))
     cuts = [offsets[len(offsets) * part // count] for part in range(count)] + [offsets[-1] + 1]
     capture = read_table(spark, str(tables.folder), name)
-    return [capture.where(f"msg_offset >= {a} AND msg_offset < {b}") for a, b in zip(cuts, cuts[1:])]
+    return [
+        capture.where(f"msg_offset >= {a} AND msg_offset < {b}") for a, b in zip(cuts, cuts[1:])
+    ]
 
 
 def forget_last_commit(root):
@@ -71,7 +76,12 @@ def test_replayed_batches_change_no_table(spark, built, tmp_path):
 
     raw, results = ["fare_messages"], ["result_messages"]
     cases = [
-        (Monitor, [*results, "metric_messages"], lambda m: m.panels(spark), streams_sql.MONITOR_PANELS),
+        (
+            Monitor,
+            [*results, "metric_messages"],
+            lambda m: m.panels(spark),
+            streams_sql.MONITOR_PANELS,
+        ),
         (FlightTrends, raw, table, streams_sql.FLIGHT_TRENDS),
         (HourlyErrors, results, table, streams_sql.HOURLY_ERRORS),
         (LatestPredictions, results, table, streams_sql.LATEST_PREDICTIONS),
@@ -127,7 +137,9 @@ def test_the_application_survives_a_failure_in_mid_batch(spark, built, tmp_path)
 
 
 def test_a_running_stream_keeps_few_versions_and_a_small_summary(spark, built, tmp_path):
-    raw, job = FolderTopic(str(tmp_path / "raw")), FrequentFlights(str(tmp_path / "job"), counters=9)
+    raw, job = FolderTopic(str(tmp_path / "raw")), FrequentFlights(
+        str(tmp_path / "job"), counters=9
+    )
     query = job.start(spark, raw, every="100 milliseconds")
     try:
         for part in deliveries(spark, built, "fare_messages", 5):
@@ -155,6 +167,22 @@ def test_a_saved_position_overrides_the_starting_position(spark, built, tmp_path
     assert consumer.summary(spark).first().n_messages == later.count()
 
 
+def test_a_large_capture_is_replayed_in_more_deliveries(spark, built, monkeypatch):
+    monkeypatch.setattr(replay, "DELIVERY_MESSAGES", len(built.rows("metric_messages")) // 3)
+    series = streams.error_series(spark, str(built.folder))
+    assert len({file.split("/")[-2] for file in series.inputFiles()}) > 2
+    assert_same_rows(records(series), built.sql(streams_sql.ERROR_SERIES).to_pylist())
+
+
+def test_two_usable_messages_make_two_batches_wherever_they_lie(spark, tmp_path):
+    envelope = json.dumps({"transformed": dict.fromkeys(brute.MESSAGE_FIELDS, 1)})
+    sent = [(0, "{}"), (90, envelope), (91, envelope), (100, None)]
+    rows = [(offset, "1", payload, datetime(2026, 1, 1)) for offset, payload in sent]
+    small_frame(spark, rows, MESSAGE_SCHEMA).write.parquet(table_path(tmp_path, "encoded_messages"))
+    refitted = streams.stream_microbatch_refit(spark, str(tmp_path))
+    assert_same_rows(records(refitted), [(90, 90, 1, 1.0, 1.0), (91, 91, 2, 1.0, 1.0)])
+
+
 def test_screening_passes_on_exactly_what_it_does_not_set_aside(spark, built, tmp_path):
     raw, passed = FolderTopic(str(tmp_path / "raw")), FolderTopic(str(tmp_path / "passed"))
     quarantine = Quarantine(str(tmp_path / "quarantine"))
@@ -169,7 +197,9 @@ def test_screening_passes_on_exactly_what_it_does_not_set_aside(spark, built, tm
 def test_kafka_records_become_messages_with_unique_offsets(spark):
     topic = open_topic("kafka://a:9092,b:9092/raw_data/3")
     assert topic == KafkaTopic("a:9092,b:9092", "raw_data", 3)
-    received = small_frame(spark, [(0, 5), (2, 5), (1, 6)], "partition int, offset bigint").selectExpr(
+    received = small_frame(
+        spark, [(0, 5), (2, 5), (1, 6)], "partition int, offset bigint"
+    ).selectExpr(
         "*", "binary('1') AS key", "binary('{}') AS value", "timestamp_seconds(60) AS timestamp"
     )
     expected = [(offset, "1", "{}", datetime(1970, 1, 1, 0, 1)) for offset in (15, 17, 19)]
