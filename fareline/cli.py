@@ -78,6 +78,7 @@ _ARGUMENTS = {
     "--repeats": {"type": int, "default": 5, "help": "runs per layout"},
     "--row-number": {"action": "store_true", "help": "use the row number as a feature too"},
     "--seed": {"type": int, "help": "makes the random draws repeatable"},
+    "--set-aside": {"help": "folder of a table for the rows that lack a number"},
     "--start-from": {"choices": ("earliest", "latest"), "default": "earliest"},
     "--target": {"choices": ("label", "price"), "default": "label", "help": "label: price's rank"},
     "--warmup": {"help": "CSV file of coded offers to learn before the first message"},
@@ -112,10 +113,12 @@ def _fares(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.read.schema(FARE_SCHEMA).parquet(args.fares)
 
 
-@_job("input", "log", "--optimized", "--target", "--seed")
+@_job("input", "log", "--optimized", "--target", "--seed", "--set-aside")
 def _regress(spark: SparkSession, args: Arguments) -> None:
     """Encode CSV files, fit on three quarters, print the errors and log the run's time."""
-    run = run_batch_regression(spark, args.input, args.log, args.optimized, args.target, args.seed)
+    run = run_batch_regression(
+        spark, args.input, args.log, args.optimized, args.target, args.seed, args.set_aside
+    )
     print(f"MSE {run.errors['mse']}, MAE {run.errors['mae']}, {run.seconds:.2f} seconds")
 
 

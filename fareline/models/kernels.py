@@ -114,8 +114,47 @@ def prefix_fitter(position: str, terms: list, origin: np.ndarray, carried: np.nd
     return fit_block
 
 
-def smoothed_absolute_loss(start: np.ndarray, step: np.ndarray, lengths: np.ndarray, width: float):
-    """A function that sums, over rows of features and target, what a Newton step needs.
+def pack_rows(batches):
+    """Turn each batch of double columns into one row, which later passes need not convert again."""
+    for batch in batches:
+        yield pa.record_batch({"matrix": [np.stack(_arrays(batch.columns)).tobytes()]})
+
+
+class Standardiser(NamedTuple):
+    """What to subtract from each packed column, and what to divide it by then."""
+
+    origin: np.ndarray
+    scale: np.ndarray
+
+    def unpack(self, batches):
+        """Each packed matrix, standardised, with a column per fare and a first row of ones."""
+        for batch in batches:
+            for packed in batch["matrix"]:
+                values = np.frombuffer(packed.as_buffer()).reshape(len(self.origin), -1)
+                standardised = (values - self.origin[:, None]) / self.scale[:, None]
+                yield np.vstack([np.ones(values.shape[1]), standardised])
+
+
+def packed_gram(standardiser: Standardiser):
+    """A function that sums the products of every pair among the constant 1 and packed columns."""
+
+    def sum_products(batches):
+        gram = np.zeros((len(standardiser.origin) + 1,) * 2)
+        for matrix in standardiser.unpack(batches):
+            gram += matrix @ matrix.T
+        yield _slots(gram.ravel())
+
+    return sum_products
+
+
+def smoothed_absolute_loss(
+    standardiser: Standardiser,
+    start: np.ndarray,
+    step: np.ndarray,
+    lengths: np.ndarray,
+    width: float,
+):
+    """A function that sums, over packed features and target, what a Newton step needs.
 
     The loss is ``sqrt(residual ** 2 + width ** 2)``. For each length of the step it gives that
     loss, the absolute loss, the descent direction and the curvature. Two more values follow: the
@@ -130,9 +169,8 @@ def smoothed_absolute_loss(start: np.ndarray, step: np.ndarray, lengths: np.ndar
         size = len(start)
         totals = np.zeros((len(lengths), 2 + size + size * size))
         dual_objective = dual_peak = 0.0
-        for batch in batches:
-            *features, target = _arrays(batch.columns)
-            design = np.stack([np.ones(len(target)), *features])
+        for matrix in standardiser.unpack(batches):
+            design, target = matrix[:-1], matrix[-1]
             residual, change = target - start @ design, step @ design
             for total, length in zip(totals, lengths):
                 moved = residual - length * change

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from fareline.functions.numbers import literal
 from fareline.models import kernels
 from fareline.models.linear import LinearModel
 from fareline.models.moments import Moments, combine_vectors, partial_vectors
@@ -34,37 +33,49 @@ def fit_least_absolute(
     rows: DataFrame, features: Sequence[str], target: str, tolerance: float = TOLERANCE
 ) -> tuple[LinearModel, float | None]:
     """The model with intercept, and its mean absolute error over the rows."""
-    with cached(rows.selectExpr(*(f"double({n}) AS {n}" for n in (*features, target)))) as values:
-        moments = Moments.empty(values.columns).including(values)
+    terms = (*features, target)
+    values = rows.selectExpr(*(f"double({name}) AS {name}" for name in terms))
+    with cached(values.mapInArrow(kernels.pack_rows, "matrix binary")) as packed:
+        moments = _moments(packed, terms)
         start = moments.fit(features, target)
         if not moments.n:
             return start, None
         means = np.array([moments.mean(name) for name in features])
         scales = np.array([moments.deviation(name) or 1.0 for name in features])
-        standardised = values.selectExpr(
-            *(f"({n} - {literal(m)}) / {literal(s)}" for n, m, s in zip(features, means, scales)),
-            target,
-        ).toDF(*values.columns)
+        standardiser = kernels.Standardiser(np.append(means, 0.0), np.append(scales, 1.0))
         slopes = np.array(list(start.coefficients.values()))
         weights = np.append(start.intercept + slopes @ means, slopes * scales)
         spread = moments.deviation(target) or 1.0
-        weights, error = _descend(standardised, moments.n, weights, spread, tolerance)
+        weights, error = _descend(packed, standardiser, moments.n, weights, spread, tolerance)
     slopes = weights[1:] / scales
     intercept = float(weights[0] - slopes @ means)
     return LinearModel(intercept, dict(zip(features, slopes.tolist())), moments.n), error
 
 
+def _moments(packed: DataFrame, terms: tuple[str, ...]) -> Moments:
+    unchanged = kernels.Standardiser(np.zeros(len(terms)), np.ones(len(terms)))
+    size = len(terms) + 1
+    sums, _ = combine_vectors(partial_vectors(packed, kernels.packed_gram(unchanged)), size * size)
+    return Moments(terms, unchanged.origin, sums.reshape(size, size))
+
+
 def _descend(
-    rows: DataFrame, n: int, weights: np.ndarray, spread: float, tolerance: float
+    packed: DataFrame,
+    standardiser: kernels.Standardiser,
+    n: int,
+    weights: np.ndarray,
+    spread: float,
+    tolerance: float,
 ) -> tuple[np.ndarray, float]:
+    """Improve the weights of the standardised features until their error is proved near least."""
     size = len(weights)
     standstill = np.zeros(size)
     step, lengths, width = standstill, np.ones(1), SMOOTHING * spread / 2
     loss, bound = np.inf, 0.0
     for _ in range(MAX_PASSES):
-        kernel = kernels.smoothed_absolute_loss(weights, step, lengths, width)
+        kernel = kernels.smoothed_absolute_loss(standardiser, weights, step, lengths, width)
         slots = len(lengths) * (2 + size + size**2) + 2
-        totals, peaks = combine_vectors(partial_vectors(rows, kernel), slots)
+        totals, peaks = combine_vectors(partial_vectors(packed, kernel), slots)
         trials = totals[:-2].reshape(len(lengths), -1) / n
         if step is not standstill:
             bound = max(bound, totals[-2] / n / max(peaks[-1], 1.0))

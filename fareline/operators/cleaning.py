@@ -21,6 +21,8 @@ from fareline.schema import (
 
 IS_DATA_LINE = f"(line_no != 1 AND NOT {is_blank('line_text')})"
 
+_HAS_ALL_NUMBERS = " AND ".join(is_finite(name) for name in NUMBERS)
+
 # The typed columns that are numbers, each with the raw column it is read from.
 _NUMBER_SOURCES = {"row_index": CSV_ROW_NUMBER, **{name: name for name in NUMBERS}}
 
@@ -66,7 +68,12 @@ def with_required_fields(rows: DataFrame) -> DataFrame:
 
 def with_all_numbers(fares: DataFrame) -> DataFrame:
     """The typed fares that have a finite duration, days left and a price."""
-    return fares.where(" AND ".join(is_finite(name) for name in NUMBERS))
+    return fares.where(_HAS_ALL_NUMBERS)
+
+
+def without_all_numbers(fares: DataFrame) -> DataFrame:
+    """The typed fares that ``with_all_numbers`` leaves out."""
+    return fares.where(f"({_HAS_ALL_NUMBERS}) IS NOT TRUE")
 
 
 def lacking_a_number(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.names import named
 from fareline.operators.lookup import Lookup
+from fareline.session import shuffle_partitions
 
 POINTS = 200
 
@@ -82,9 +83,8 @@ def _kernel_sums(masses: DataFrame, reach: int) -> DataFrame:
     last = f"int(least(ceil((value + {reach} * h - start) / step), {POINTS - 1}))"
     distance = "((start + point_no * step - value) / h)"
     # Few bytes cause much work here, so the partitions must not be merged by their size.
-    partitions = int(masses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        masses.repartition(partitions, "curve", "bin")
+        masses.repartition(shuffle_partitions(masses.sparkSession), "curve", "bin")
         .selectExpr("*", f"explode(sequence({first}, {last})) AS point_no")
         .groupBy("curve", "point_no")
         .agg(F.expr(f"sum(weight * exp(-0.5D * {distance} * {distance})) AS total"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.names import named, text_array
-from fareline.functions.numbers import finite_or_null
+from fareline.functions.numbers import is_finite
 from fareline.operators.dictionary import frequency_codes, per_category
 from fareline.operators.lookup import Lookup
 from fareline.operators.running import sorted_running_sums
@@ -30,15 +30,8 @@ def distribution_distances(
     number. Both are exact, and come from one pass that counts every distinct value on each side.
     """
     columns = [*categories, *numbers]
-    cells = [f"struct({name} AS text, double(NULL) AS number)" for name in categories]
-    cells += [
-        f"struct(string(NULL) AS text, double({finite_or_null(n)}) AS number)" for n in numbers
-    ]
     counts, totals = materialize_and_measure(
-        _side_by_side(train, live, [f"posexplode(array({', '.join(cells)})) AS (column_no, cell)"])
-        .where("cell.text IS NOT NULL OR cell.number IS NOT NULL")
-        .groupBy("column_no", "cell.text", "cell.number")
-        .agg(F.expr("count_if(NOT is_live) AS train"), F.expr("count_if(is_live) AS live")),
+        _value_counts(train, live, categories, numbers),
         {
             "rows": "count(*)",
             "train": _totals("train", len(columns)),
@@ -50,9 +43,10 @@ def distribution_distances(
         return f"try_divide({side}, array({', '.join(map(str, totals[side]))})[column_no])"
 
     gap = f"abs({share('train')} - {share('live')})"
-    by_value = counts.where("text IS NOT NULL").groupBy("column_no")
+    is_number = F.col("column_no") >= len(categories)
+    by_value = counts.where(~is_number).groupBy("column_no")
     by_threshold = sorted_running_sums(
-        counts.where("text IS NULL"), ["number"], ["train", "live"], ["column_no"], totals["rows"]
+        counts.where(is_number), ["number"], ["train", "live"], ["column_no"], totals["rows"]
     ).groupBy("column_no")
     variation = by_value.agg(F.expr(f"IF(sum({gap}) > 2, 1, sum({gap}) / 2) AS distance"))
     distances = variation.union(by_threshold.agg(F.expr(f"max({gap}) AS distance")))
@@ -64,6 +58,26 @@ def distribution_distances(
     return sizes.join(distances, "column_no", "left").drop("column_no")
 
 
+def _value_counts(
+    train: DataFrame, live: DataFrame, categories: Sequence[str], numbers: Sequence[str]
+) -> DataFrame:
+    """How often each side holds every ``text`` of a category and every finite ``number``.
+
+    The key that does not apply is '' or 0, since Spark aggregates null keys much more slowly.
+    """
+    texts = ", ".join([*categories, *(f"IF({is_finite(name)}, '', NULL)" for name in numbers)])
+    cases = "".join(
+        f" WHEN {place} THEN double({name})" for place, name in enumerate(numbers, len(categories))
+    )
+    number = f"CASE column_no{cases} ELSE 0D END" if numbers else "0D"
+    return (
+        _side_by_side(train, live, [*numbers, f"posexplode(array({texts})) AS (column_no, text)"])
+        .where("text IS NOT NULL")
+        .groupBy("column_no", "text", F.expr(f"{number} AS number"))
+        .agg(F.expr("count_if(NOT is_live) AS train"), F.expr("count_if(is_live) AS live"))
+    )
+
+
 def _totals(count: str, columns: int) -> str:
     sums = (f"coalesce(sum(IF(column_no = {number}, {count}, 0)), 0)" for number in range(columns))
     return f"array({', '.join(sums)})"

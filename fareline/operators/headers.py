@@ -50,13 +50,15 @@ def inferred_types(fields: DataFrame, rows: DataFrame, width: int) -> DataFrame:
 
     ``rows`` has ``file_name`` and ``width`` positional text columns. All files share one pass.
     """
-    cells = rows.selectExpr(
-        "file_name", f"posexplode(array({', '.join(positional_names(width))})) AS (field_no, text)"
+    judgements = ", ".join(
+        f"struct(max(nvl2({name}, {narrowest_type(name)}, NULL)) AS kind, count({name}) AS n)"
+        for name in positional_names(width)
     )
     seen = (
-        cells.where("text IS NOT NULL")
-        .groupBy("file_name", "field_no")
-        .agg(F.expr(f"max({narrowest_type('text')}) AS kind"), F.count("*").alias("n"))
+        rows.groupBy("file_name")
+        .agg(F.expr(f"array({judgements}) AS columns"))
+        .selectExpr("file_name", "posexplode(columns) AS (field_no, judged)")
+        .select("file_name", "field_no", "judged.*")
     )
     return fields.join(seen, ["file_name", "field_no"], "left").selectExpr(
         *fields.columns,

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.session import shuffle_partitions
 from fareline.workspace import materialize_and_measure
 
 # A table measured to be no larger than this is broadcast; a larger one is shuffled.
@@ -37,7 +38,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     table. Their rows are salted by the input partition they come from, which a retried task
     reproduces, and only their table rows are repeated for every salt.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     fingerprint = f"xxhash64({', '.join(keys)})"
     share = max(HOT_KEY_SHARE, 0.25 / salts)
     hot = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], share).first()[0]

@@ -17,16 +17,16 @@ from fareline.operators.features import FeatureEncoder
 from fareline.operators.splits import split_at_random
 from fareline.sources import files
 from fareline.sources.folders import read_csv_files, read_text_files
-from fareline.workspace import cached, measure, spread
+from fareline.sources.tables import overwrite_table
+from fareline.workspace import alongside, cached, measure, spread
 
 
 @dataclass(frozen=True)
 class BatchRun:
-    """Every used row with its side and prediction, the held-out errors, and the rows set aside."""
+    """Every used row with its side and prediction, the held-out errors, and the time taken."""
 
     rows: DataFrame
     errors: dict[str, float | None]
-    set_aside: DataFrame
     seconds: float
 
 
@@ -37,17 +37,23 @@ def run_batch_regression(
     optimized: bool = True,
     target: str = "label",
     seed: int | None = None,
+    set_aside_path: str | None = None,
 ) -> BatchRun:
     """Encode a folder of fare CSV files, fit on three quarters, evaluate, and log the run's time.
 
     ``target`` is ``label``, the frequency rank of the price, or ``price`` itself. With
     ``optimized`` the files are parsed once and cached, instead of being parsed on every pass, and
     are spread over the cores unless their splits already are. The results are the same.
+
+    Rows that lack a number are not used; they replace the table at ``set_aside_path``, if given.
     """
     started = time.perf_counter()
-    raw = read_csv_files(spark, input_folder)
-    fares = cleaning.with_all_numbers(cleaning.typed_fares(raw))
-    with cached(spread(fares)) if optimized else nullcontext(fares) as fares:
+    typed = cleaning.typed_fares(read_csv_files(spark, input_folder))
+    with (
+        cached(spread(typed)) if optimized else nullcontext(typed) as delivered,
+        alongside(spark, lambda: _set_aside(delivered, set_aside_path)),
+    ):
+        fares = cleaning.with_all_numbers(delivered)
         encoder = FeatureEncoder.fit(fares, with_label=True)
         encoded = encoder.transform(fares, with_label=True)
         sides = split_at_random(encoded.select("row_index", "price", *FEATURES, "label"), seed=seed)
@@ -56,7 +62,12 @@ def run_batch_regression(
     errors = measure(predicted.where("NOT is_train"), {m: figures[m] for m in ("mse", "mae")})
     seconds = time.perf_counter() - started
     files.append_line(spark, log_path, run_logs.log_line(seconds, _resident_megabytes()))
-    return BatchRun(predicted, errors, cleaning.lacking_a_number(raw), seconds)
+    return BatchRun(predicted, errors, seconds)
+
+
+def _set_aside(delivered: DataFrame, path: str | None) -> None:
+    if path is not None:
+        overwrite_table(cleaning.without_all_numbers(delivered), path)
 
 
 def _resident_megabytes() -> float:

@@ -1,15 +1,18 @@
-"""Jobs on CSV deliveries besides the layers: inferring their types and merging them by row."""
+"""Jobs on CSV deliveries: inferring their types, loading them by header, merging them by row."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.csv_fields import positional_names
 from fareline.operators import cleaning, headers, lookup
-from fareline.schema import FARE_SCHEMA
+from fareline.schema import CSV_ROW_NUMBER, FARE_SCHEMA
 from fareline.sources.folders import read_csv_files, read_first_lines
-from fareline.sources.tables import SnapshotTable
+from fareline.sources.tables import SnapshotTable, overwrite_table
+from fareline.workspace import materialize
 
 
 def infer_file_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +22,19 @@ def infer_file_types(spark: SparkSession, folder: str) -> DataFrame:
     return headers.inferred_types(fields, rows, width)
 
 
+def overwrite_by_header(
+    lines: DataFrame, fields: DataFrame, width: int, path: str, reserved: Sequence[str] = ()
+) -> DataFrame:
+    """Replace a table's rows by those of the files in ``fields``, one text column per header name.
+
+    The table keeps its earlier columns. ``reserved`` names are never given to a header field that
+    differs from them only in case.
+    """
+    fields = materialize(fields)
+    names = headers.stored_names(fields, reserved) or {CSV_ROW_NUMBER: CSV_ROW_NUMBER}
+    return overwrite_table(headers.rows_by_header(lines, fields, width, names), path)
+
+
 class CurrentFares:
     """A table with the last delivered version of every row number.
 

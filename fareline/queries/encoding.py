@@ -22,7 +22,7 @@ from fareline.schema import (
     SCALED_COLUMNS,
 )
 from fareline.sources import files, messages
-from fareline.sources.catalog import read_messages, read_table
+from fareline.sources.catalog import read_csv_lines, read_messages, read_table
 from fareline.sources.tables import overwrite_table
 from fareline.workspace import concurrently, new_folder, observed
 
@@ -134,7 +134,7 @@ def code_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_code_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that adding the deliveries would change, which would invalidate a saved model."""
-    delivered = cleaning.raw_rows(read_table(spark, data_dir, "fare_csv_lines"))
+    delivered = cleaning.raw_rows(read_csv_lines(spark, data_dir))
     return drift.code_shifts(_fares(spark, data_dir), delivered, CATEGORIES)
 
 

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.functions.json_fields import parse_payloads
 from fareline.functions.numbers import literal
 from fareline.operators.features import FEATURE_VECTOR
 from fareline.plans.batch_regression import compare_layouts, run_batch_regression
@@ -16,7 +15,7 @@ from fareline.plans.publish import publish_fares
 from fareline.sources.catalog import delivered_folder, read_table
 from fareline.sources.experiments import ExperimentStore
 from fareline.sources.folders import restore_text_files
-from fareline.sources.messages import OFFER_FIELDS
+from fareline.sources.messages import PUBLISHED_ROW_NUMBER
 from fareline.sources.topics import FolderTopic
 from fareline.workspace import new_folder
 
@@ -30,8 +29,10 @@ def batch_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every used row comes with its side and prediction, and with the errors on the other quarter.
     """
-    log = f"{new_folder(spark, 'logs')}/runs.txt"
-    run = run_batch_regression(spark, delivered_folder(spark, data_dir), log)
+    root, delivered = new_folder(spark, "regression"), delivered_folder(spark, data_dir)
+    run = run_batch_regression(
+        spark, delivered, f"{root}/runs.txt", set_aside_path=f"{root}/set_aside"
+    )
     return run.rows.selectExpr(
         "row_index",
         f"{FEATURE_VECTOR} AS features",
@@ -72,8 +73,8 @@ def fare_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish as many draws as there are fares, and return the messages as the topic holds them."""
     topic = FolderTopic(new_folder(spark, "raw"))
     publish_fares(read_table(spark, data_dir, "fares"), topic)
-    published = parse_payloads(topic.read(spark), {"row_index": OFFER_FIELDS["row_index"]})
-    return published.select("row_index", "msg_key", "payload")
+    published = topic.read(spark)
+    return published.selectExpr(f"{PUBLISHED_ROW_NUMBER} AS row_index", "msg_key", "payload")
 
 
 def run_log_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,20 +6,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions.names import quoted
 from fareline.models.stages import FareFeaturizer
 from fareline.operators import cleaning, headers
-from fareline.plans.deliveries import CurrentFares, infer_file_types
+from fareline.plans.deliveries import CurrentFares, infer_file_types, overwrite_by_header
 from fareline.plans.lakehouse import Lakehouse
 from fareline.schema import FEATURE_COLUMNS, RAW_COLUMNS
-from fareline.sources.catalog import delivered_folder, read_table
+from fareline.sources.catalog import delivered_folder, read_csv_lines, read_table
 from fareline.sources.tables import overwrite_table
 from fareline.streaming.ingest import CsvIngest
 from fareline.streaming.replay import replay_csv_files, two_deliveries
-from fareline.workspace import new_folder
+from fareline.workspace import new_folder, spread
 
-# The thirteenth field that some deliveries have.
-EXTRA_COLUMNS = ("currency", "seats_left")
+# The twelve usual fields, and those that some deliveries have as a thirteenth.
+DELIVERED_COLUMNS = (*RAW_COLUMNS, "currency", "seats_left")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line in the declared types, with the count of its numbers that were unreadable."""
-    raw = cleaning.raw_rows(_lines(spark, data_dir))
+    raw = cleaning.raw_rows(read_csv_lines(spark, data_dir))
     unreadable = f"{cleaning.UNREADABLE_COUNT} AS n_unreadable"
     return cleaning.typed_fares(raw, before=["file_name"], after=[unreadable])
 
@@ -71,29 +70,24 @@ def schema_merge_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = _lines(spark, data_dir)
     fields, width = headers.header_fields(lines.where("line_no = 1"))
-    expected = (*RAW_COLUMNS, *EXTRA_COLUMNS)
-    names = headers.stored_names(fields, expected)
     with_currency = fields.where("column_name = 'currency'").select("file_name")
     path = new_folder(spark, "layer")
     for belongs in ("left_semi", "left_anti"):
         load = fields.join(with_currency, "file_name", belongs)
-        present = {name: names[name] for name in headers.stored_names(load)} or {"_c0": "_c0"}
-        table = overwrite_table(headers.rows_by_header(lines, load, width, present), path)
-    absent = F.lit(None).cast("string")
-    return table.select(
-        *(F.col(quoted(name)) if name in table.columns else absent.alias(name) for name in expected)
-    )
+        table = overwrite_by_header(spread(lines), load, width, path, DELIVERED_COLUMNS)
+    absent = {name: F.lit(None) for name in DELIVERED_COLUMNS if name not in table.columns}
+    return table.withColumns(absent).select(*(F.col(c).cast("string") for c in DELIVERED_COLUMNS))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of lines that cannot reach gold, each with the check that it fails first."""
-    rejected = cleaning.rejected_lines(_lines(spark, data_dir))
+    rejected = cleaning.rejected_lines(read_csv_lines(spark, data_dir))
     return overwrite_table(rejected, new_folder(spark, "quarantine"))
 
 
 def layer_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many lines it has and how many of them reach each layer."""
-    return cleaning.layer_counts(_lines(spark, data_dir))
+    return cleaning.layer_counts(read_csv_lines(spark, data_dir))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,5 +102,5 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last version of every row number, after merging the later files into the earlier."""
     table = CurrentFares(new_folder(spark, "current"))
     for delivery in two_deliveries(_lines(spark, data_dir)):
-        table.merge(delivery)
+        table.merge(spread(delivery))
     return table.read(spark)

@@ -22,7 +22,7 @@ from fareline.operators.splits import split_by_hash
 from fareline.operators.trends import running_lines
 from fareline.plans.backfill import backfill_predictions
 from fareline.schema import FEATURE_CATEGORIES, FEATURE_COLUMNS, INDEXED_COLUMNS, MEASURES
-from fareline.sources.catalog import read_table
+from fareline.sources.catalog import read_csv_lines, read_table
 from fareline.sources.experiments import ExperimentStore, new_run_id
 from fareline.workspace import new_folder, small_frame
 
@@ -101,7 +101,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "model")
     PriceModel.fit(_fares(spark, data_dir)).save(path)
     model = PriceModel.load(spark, path)
-    raw = cleaning.raw_rows(read_table(spark, data_dir, "fare_csv_lines"))
+    raw = cleaning.raw_rows(read_csv_lines(spark, data_dir))
     return model.predict(cleaning.typed_fares(raw, ["file_name"])).selectExpr(
         "file_name", "row_index", f"{model.encoder.unknown_count} AS n_unknown", "prediction"
     )

@@ -38,6 +38,11 @@ def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured CSV lines, in enough partitions for all cores to share the parsing."""
+    return spread(read_table(spark, data_dir, "fare_csv_lines"))
+
+
 def delivered_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder with the CSV files whose lines were captured."""
     lines = read_table(spark, data_dir, "fare_csv_lines")

@@ -16,6 +16,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _parent(path: str) -> str:
+    return posixpath.dirname(path.rstrip("/")) or "."
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -50,7 +54,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must be free, in one step."""
-    ensure_folder(spark, posixpath.dirname(target))
+    ensure_folder(spark, _parent(target))
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
@@ -73,7 +77,7 @@ def create_once(spark: SparkSession, path: str, write: Callable[[str], bool]) ->
     ``write`` fills a hidden draft beside it and says whether the draft is worth keeping. This is
     what makes repeating an interrupted step harmless.
     """
-    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    draft = f"{_parent(path)}/_draft-{uuid.uuid4().hex}"
     try:
         if not write(draft) or exists(spark, path):
             return None

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fareline.functions.csv_fields import CSV_OPTIONS, is_blank
 from fareline.operators.running import rank_rows
 from fareline.schema import RAW_COLUMNS
+from fareline.session import shuffle_partitions
 from fareline.sources import files
 from fareline.workspace import materialize_and_measure
 
@@ -26,20 +27,20 @@ PARTS_PER_CORE = 4
 # A file stream would otherwise ignore files that arrive with an old modification time.
 STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# A backlog of files is worked off in micro-batches of about this size.
+BATCH_BYTES = 256 * 1024**3
+
 # A lost header is restored as a blank line. CSV readers skip blank lines before they take a
 # header, so it is followed by a line that they can take instead of the first row.
 _LOST_HEADER = r"'\n,'"
 
-# Paths are URIs, and a partition folder escapes its value once more.
+# The name of the whole file at ``_path``, a URI in which a partition's value is escaped once more.
 _FILE_NAME = """IF(
-    contains(_metadata.file_path, '/parts_of='),
+    contains(_path, '/parts_of='),
     url_decode(replace(
-        substring_index(substring_index(_metadata.file_path, '/parts_of=', -1), '/', 1),
-        '%2525', '%')),
-    url_decode(replace(_metadata.file_name, '+', '%2B'))) AS file_name"""
-
-# Rises along a file: its split, and then the order in which the split is read.
-_PLACE = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+        substring_index(substring_index(_path, '/parts_of=', -1), '/', 1), '%2525', '%')),
+    url_decode(replace(substring_index(_path, '/', -1), '+', '%2B'))) AS file_name"""
+_PATH = "_metadata.file_path AS _path"
 
 
 def read_csv_files(
@@ -55,35 +56,46 @@ def read_csv_files(
 def stream_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw fare rows of ``read_csv_files``, as a stream of the files that arrive."""
     files.ensure_folder(spark, folder)
-    return _csv(spark.readStream.options(**STREAM_OPTIONS), folder, RAW_COLUMNS)
+    reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, **STREAM_OPTIONS)
+    return _csv(reader, folder, RAW_COLUMNS)
 
 
 def _csv(reader, folder: str, names: Sequence[str]) -> DataFrame:
     declared = reader.schema(", ".join(f"{name} string" for name in names))
-    return declared.csv(folder, header=True, **CSV_OPTIONS).selectExpr(_FILE_NAME, *names)
+    rows = declared.csv(folder, header=True, **CSV_OPTIONS)
+    return rows.selectExpr(_PATH, *names).selectExpr(_FILE_NAME, *names)
 
 
-def _text(spark: SparkSession, folder: str, *more: str) -> DataFrame:
-    lines = spark.read.text(folder, recursiveFileLookup=True)
-    return lines.selectExpr(_FILE_NAME, "value AS line_text", *more)
+def _placed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its file's ``_path``; ``_split`` and then ``_place`` rise along a file."""
+    return spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+        _PATH,
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _place",
+        "value AS line_text",
+    )
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line."""
-    return _text(spark, folder)
+    return _placed_lines(spark, folder).selectExpr(_FILE_NAME, "line_text")
 
 
 def read_first_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every file's first line."""
-    opening = _text(spark, folder, f"{_PLACE} AS place").where("place.file_block_start = 0")
-    return opening.groupBy("file_name").agg(F.min_by("line_text", "place").alias("line_text"))
+    opening = _placed_lines(spark, folder).where("_split = 0")
+    per_part = opening.groupBy("_path").agg(F.min_by("line_text", "_place").alias("line_text"))
+    return per_part.groupBy(F.expr(_FILE_NAME)).agg(
+        F.min_by("line_text", "_path").alias("line_text")
+    )
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Capture a folder of whole files as a table: ``file_name``, ``line_no`` and ``line_text``."""
-    placed = _text(spark, folder, f"{_PLACE} AS place")
+    placed = _placed_lines(spark, folder).selectExpr("*", _FILE_NAME)
     lines, figures = materialize_and_measure(placed, {"n": "count(*)"})
-    numbered = rank_rows(lines, ["place"], "line_no", ["file_name"], figures["n"])
+    order = ["_path", "_split", "_place"]
+    numbered = rank_rows(lines, order, "line_no", ["file_name"], figures["n"])
     return numbered.select("file_name", "line_no", "line_text")
 
 
@@ -118,7 +130,7 @@ def _write_parts(parted: DataFrame, folder: str) -> str:
     keys = ["parts_of", "part"]
     ordered = (
         parted.withColumn("parts_of", F.url_encode("file_name"))
-        .repartition(int(parted.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+        .repartition(shuffle_partitions(parted.sparkSession), *keys)
         .sortWithinPartitions(*keys, F.asc_nulls_first("line_no"))
     )
 

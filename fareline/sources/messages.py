@@ -21,6 +21,9 @@ SINGLE_KEY = "'1'"
 NOW = "convert_timezone('UTC', localtimestamp())"
 SENT_HOUR = "(CAST(date(sent_at) AS timestamp_ntz) + make_dt_interval(0, hour(sent_at)))"
 
+# The row number of a payload that ``offer_messages`` wrote, where it is the first field.
+PUBLISHED_ROW_NUMBER = "try_cast(split_part(substring_index(payload, ',', 1), ':', -1) AS bigint)"
+
 # As an identifier the row number must be whole; as a regression input it is any number.
 OFFER_FIELDS = {
     "row_index": Field((JSON_ROW_NUMBER,), "integer"),

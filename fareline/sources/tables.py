@@ -24,11 +24,14 @@ def overwrite_table(rows: DataFrame, path: str, table_format: str = "parquet") -
     """Replace a table's rows while merging its schema, and return the table as read back.
 
     Stored columns that ``rows`` lacks stay, filled with nulls, and new columns are added after
-    them. A changed column type is refused before anything is touched.
+    them. A changed column type is refused before anything is touched. As everywhere in Spark,
+    names that differ only in case mean the same column.
     """
     spark = rows.sparkSession
     if files.visible_children(spark, path):
         stored = spark.read.format(table_format).load(path)
+        spelling = {name.lower(): name for name in stored.columns}
+        rows = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
         _refuse_type_changes(dict(stored.dtypes), dict(rows.dtypes), path)
         lacking = [field for field in stored.schema if field.name not in rows.columns]
         rows = rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in lacking))

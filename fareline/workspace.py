@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fareline.functions.names import named
+from fareline.session import is_local_session
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     active = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local_session(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fareline-")
     if active is None:

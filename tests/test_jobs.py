@@ -80,6 +80,21 @@ def test_the_regression_appends_to_its_log_and_its_layout_changes_no_feature(
     assert spark.read.parquet(str(tmp_path / "report" / "densities")).count() == 2 * 200
 
 
+def test_the_regression_sets_aside_rows_without_a_number(spark, delivered, tmp_path, capsys):
+    aside = tmp_path / "aside"
+    run(
+        "regress",
+        delivered,
+        tmp_path / "new" / "log.txt",
+        "--target",
+        "price",
+        "--set-aside",
+        aside,
+    )
+    assert float(re.search(r"MAE (\S+),", capsys.readouterr().out)[1]) < 1e-6
+    assert spark.read.parquet(str(aside)).select("row_index", "price").collect() == [(71, None)]
+
+
 def test_training_twice_keeps_the_layers_and_adds_a_run(spark, delivered, tmp_path):
     lake = Lakehouse(spark, str(tmp_path / "lake"))
     stored = []
@@ -135,6 +150,7 @@ def test_an_overwrite_merges_columns_and_refuses_a_new_type(spark, tmp_path):
     path = str(tmp_path / "table")
     overwrite_table(small_frame(spark, [("a", "old")], "key string, kept string"), path)
     overwrite_table(small_frame(spark, [(1, "b")], "added int, key string"), path)
+    overwrite_table(small_frame(spark, [(1, "b")], "Added int, KEY string"), path)
     with pytest.raises(SchemaConflictError, match="key from string to int"):
         overwrite_table(small_frame(spark, [(1,)], "key int"), path)
     assert records(spark.read.parquet(path)) == [{"key": "b", "kept": None, "added": 1}]
