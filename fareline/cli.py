@@ -16,6 +16,7 @@ from fareline.plans.deliveries import CurrentFares, infer_file_types
 from fareline.plans.lakehouse import Lakehouse, train_from_csv
 from fareline.plans.log_report import write_log_report
 from fareline.plans.publish import publish_fares
+from fareline.plans.retraining import retrain
 from fareline.queries import encoding, jobs, layers, monitoring, regression, runs, streams
 from fareline.schema import CODED_FARE_SCHEMA, FARE_COLUMNS, FARE_SCHEMA
 from fareline.session import build_session
@@ -32,7 +33,12 @@ from fareline.streaming.model import ALL_FIELDS, MODES, OFFER_FEATURES, OnlineMo
 from fareline.streaming.monitor import ErrorSeries, Monitor
 from fareline.streaming.runner import wait_for
 from fareline.streaming.scoring import start_scoring
-from fareline.streaming.summaries import ErrorQuantiles, HourlyErrors, LatestPredictions
+from fareline.streaming.summaries import (
+    AirlineCounts,
+    ErrorQuantiles,
+    HourlyErrors,
+    LatestPredictions,
+)
 
 Arguments = argparse.Namespace
 Query = Callable[[SparkSession, str], DataFrame]
@@ -41,6 +47,7 @@ _TOPIC = "a folder, or kafka://host:port/name"
 
 # The jobs that keep a summary of one topic: the result, the metric or the raw topic.
 _SUMMARIES = {
+    "airline-counts": AirlineCounts,
     "hourly-errors": HourlyErrors,
     "error-quantiles": ErrorQuantiles,
     "latest-predictions": LatestPredictions,
@@ -178,6 +185,14 @@ def _fit(spark: SparkSession, args: Arguments) -> None:
     PriceModel.fit(_fares(spark, args)).save(args.model)
 
 
+@_job("fares", "input", "model", "--output")
+def _retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Refit with new CSV deliveries, and replace the saved model if that prices them better."""
+    stored = spark.read.schema(FARE_SCHEMA).parquet(args.fares)
+    delivered = cleaning.typed_fares(read_csv_files(spark, args.input))
+    return retrain(args.model, stored, delivered).table(spark)
+
+
 @_job("fares", "model", "--csv", "--output")
 def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
     """Price fares with a saved model."""

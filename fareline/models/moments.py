@@ -80,6 +80,12 @@ class Moments:
         variance = self.sums[place, place] / self.n - (self.sums[0, place] / self.n) ** 2
         return float(np.sqrt(max(variance, 0.0)))
 
+    def scatter(self, terms: Sequence[str]) -> np.ndarray:
+        """For every pair of the terms, the sum of the products of their offsets from the mean."""
+        places = [self.terms.index(term) + 1 for term in terms]
+        totals = self.sums[0, places]
+        return self.sums[np.ix_(places, places)] - np.outer(totals, totals) / self.n
+
     def fit(self, features: Sequence[str], target: str, penalty: float = 0.0) -> LinearModel:
         """The least-squares model with intercept; if several are best, one of them.
 

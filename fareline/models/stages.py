@@ -9,8 +9,8 @@ fits them in two concurrent passes and keeps its dictionaries distributed::
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Estimator, Model, PipelineModel, Predictor
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol
 from pyspark.ml.util import (
@@ -20,10 +20,10 @@ from pyspark.ml.util import (
     DefaultParamsWriter,
 )
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fareline.operators.features import FeatureEncoder, assemble
+from fareline.operators.features import FeatureEncoder
 from fareline.schema import FEATURE_COLUMNS
+from fareline.workspace import cached
 
 
 class _FeaturizerParams(HasFeaturesCol):
@@ -63,11 +63,13 @@ class FareFeaturizerModel(Model, _FeaturizerParams, DefaultParamsReadable, Defau
         self.encoder = encoder
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        name = self.getFeaturesCol()
+        assembler = VectorAssembler(
+            inputCols=list(FEATURE_COLUMNS.values()),
+            outputCol=self.getFeaturesCol(),
+            handleInvalid=self.getOrDefault(self.handleInvalid),
+        )
         encoded = self.encoder.transform(dataset, self.getOrDefault(self.withLabel))
-        policy = self.getOrDefault(self.handleInvalid)
-        assembled = assemble(encoded, list(FEATURE_COLUMNS.values()), policy, name)
-        return assembled.withColumn(name, array_to_vector(F.col(name))).drop("n_missing")
+        return assembler.transform(encoded)
 
     def write(self) -> DefaultParamsWriter:
         """A writer that stores dictionaries and scales beside the parameters."""
@@ -79,6 +81,17 @@ class FareFeaturizerModel(Model, _FeaturizerParams, DefaultParamsReadable, Defau
         return _Reader(cls)
 
 
+def fit_chain(fares: DataFrame, predictor: Predictor) -> PipelineModel:
+    """Fit the featurizer and then an MLlib predictor of ``price`` or ``label`` on usable fares.
+
+    Unlike a plain ``Pipeline``, it encodes the fares once, however often the predictor reads them.
+    """
+    vector, target = predictor.getFeaturesCol(), predictor.getLabelCol()
+    featurizer = FareFeaturizer(vector, withLabel=target == "label").fit(fares)
+    with cached(featurizer.transform(fares).select(vector, target)) as examples:
+        return PipelineModel([featurizer, predictor.fit(examples)])
+
+
 class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from fareline.functions.names import named, quoted, text_array, text_literal
 from fareline.operators import lookup
-from fareline.operators.running import Span, number_rows, rank_rows
-from fareline.workspace import materialize, materialize_and_measure, measure
+from fareline.operators.running import rank_rows
+from fareline.workspace import materialize, materialize_and_measure
+
+ENTRY_KEY = ("column_name", "category")
 
 # A broadcast entry holds its key twice: in the hash table's index and in its row.
 _ENTRY_BYTES = f"{lookup.ROW_OVERHEAD_BYTES}L + 2L * octet_length(category)"
@@ -37,23 +39,38 @@ CONSTANT_LIMIT = Size(values=256, bytes=64 * 1024)
 
 
 @dataclass(frozen=True)
-class Dictionary:
-    """Stored entries, with the measured size of each column's share."""
+class DistinctValues:
+    """The distinct values of some columns, stored and measured, before they are given codes."""
 
-    entries: DataFrame
+    table: DataFrame
     sizes: Mapping[str, Size]
 
     @classmethod
-    def materialized(cls, entries: DataFrame, columns: Sequence[str]) -> Dictionary:
-        """Compute entries once, measuring them on the way."""
-        stored, figures = materialize_and_measure(entries, _size_figures(columns))
-        return cls(stored, {column: Size(*figures[column]) for column in columns})
+    def of(
+        cls, rows: DataFrame, columns: Sequence[str], figures: Mapping[str, str]
+    ) -> DistinctValues:
+        """Find the values, each with some named SQL aggregates over its rows, in one pass."""
+        table, sizes = materialize_and_measure(
+            per_category(rows, columns, figures), _size_figures(columns)
+        )
+        return cls(table, {column: Size(*sizes[column]) for column in columns})
 
-    @classmethod
-    def measured(cls, stored: DataFrame, columns: Sequence[str]) -> Dictionary:
-        """Measure entries that are stored already."""
-        figures = measure(stored, _size_figures(columns))
-        return cls(stored, {column: Size(*figures[column]) for column in columns})
+    @property
+    def count(self) -> int:
+        """The number of values in all columns together."""
+        return sum(size.values for size in self.sizes.values())
+
+    def as_lookup(self) -> lookup.Lookup:
+        """The values as the measured side of a join on ``ENTRY_KEY``."""
+        return lookup.Lookup(self.table, ENTRY_KEY, sum(size.bytes for size in self.sizes.values()))
+
+
+@dataclass(frozen=True)
+class Dictionary:
+    """Stored entries, with the measured size of each column's share."""
+
+    entries: DataFrame
+    sizes: Mapping[str, Size]
 
     def encode(
         self, rows: DataFrame, outputs: Mapping[str, str], as_feature: bool = False
@@ -138,38 +155,36 @@ def frequency_dictionary(rows: DataFrame, columns: Sequence[str]) -> Dictionary:
 
     Numbers are coded as their text, so on a tie ``10000`` precedes ``9999``.
     """
-    counts = Dictionary.materialized(per_category(rows, columns, {"n": "count(*)"}), columns)
-    total = sum(size.values for size in counts.sizes.values())
-    entries = frequency_codes(counts.entries, "n", "code", total)
-    return Dictionary(materialize(entries), counts.sizes)
-
-
-def first_seen_entries(
-    rows: DataFrame,
-    columns: Sequence[str],
-    position: str,
-    span: Span,
-    known: DataFrame | None = None,
+    values = DistinctValues.of(rows, columns, {"n": "count(*)"})
+    entries = frequency_codes(values.table, "n", "code", values.count)
+    return Dictionary(materialize(entries), values.sizes)
+
+
+def first_appearances(rows: DataFrame, columns: Sequence[str], position: str) -> DistinctValues:
+    """Every value with ``first_offset``: the least of the unique ``position`` among its rows."""
+    return DistinctValues.of(rows, columns, {"first_offset": f"min({position})"})
+
+
+def first_seen_codes(
+    values: DataFrame, row_count: int, given: DataFrame | None = None
 ) -> DataFrame:
-    """Entries for the values that ``known`` lacks, coded in order of their least ``position``.
+    """Number each column's values in order of ``first_offset``.
 
-    A column's codes go on from its greatest known code, or start at 0. Entries keep that least
-    position as ``first_offset``.
+    A column's codes go on from its greatest among the entries ``given``, or start at 0.
     """
-    fresh = per_category(rows, columns, {"first_offset": f"min({position})"})
-    if known is None:
-        fresh = fresh.withColumn("_last_code", F.lit(-1))
-    else:
-        last_codes = known.groupBy("column_name").agg(F.max("code").alias("_last_code"))
-        fresh = fresh.join(known, ["column_name", "category"], "left_anti")
-        # One row per column of the dictionary.
-        fresh = fresh.join(F.broadcast(last_codes), "column_name", "left")
-    return number_rows(fresh, "first_offset", "_arrival", span, ["column_name"]).selectExpr(
-        "column_name", "category", "coalesce(_last_code, -1) + _arrival AS code", "first_offset"
+    ranked = rank_rows(values, ["first_offset"], "code", ["column_name"], row_count)
+    if given is None:
+        return ranked.withColumn("code", F.col("code") - 1)
+    # One row per column of the dictionary, so the broadcast does not grow with the data.
+    last_codes = given.groupBy("column_name").agg(F.max("code").alias("last_code"))
+    return (
+        ranked.join(F.broadcast(last_codes), "column_name", "left")
+        .withColumn("code", F.expr("coalesce(last_code, -1) + code"))
+        .drop("last_code")
     )
 
 
 def first_seen_dictionary(rows: DataFrame, columns: Sequence[str], position: str) -> Dictionary:
     """Code each column's values 0, 1, 2 and on, in order of the unique integer ``position``."""
-    entries = first_seen_entries(rows, columns, position, Span.of(rows, position))
-    return Dictionary.materialized(entries, columns)
+    values = first_appearances(rows, columns, position)
+    return Dictionary(materialize(first_seen_codes(values.table, values.count)), values.sizes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,13 +62,38 @@ class Lookup:
         stored, figures = materialize_and_measure(table, {"size": f"sum({row_bytes(table)})"})
         return cls(stored, tuple(keys), figures["size"] or 0)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= BROADCAST_BYTE_LIMIT
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the table's other columns to ``rows``; they are null where a key is not found."""
-        if self.size_bytes <= BROADCAST_BYTE_LIMIT:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.keys), "left")
         return salted_join(rows, self.table, self.keys)
 
-    def key_table(self) -> DataFrame:
-        """The keys alone, for a semi or anti join with rows whose keys are not skewed."""
+    def matched(self, other: DataFrame) -> DataFrame:
+        """The rows of another table with one row per key whose keys this table has too."""
+        return self._filter(other, "left_semi")
+
+    def unmatched(self, other: DataFrame) -> DataFrame:
+        """The rows that ``matched`` leaves out."""
+        return self._filter(other, "left_anti")
+
+    def _filter(self, other: DataFrame, how: str) -> DataFrame:
         keys = self.table.select(*self.keys)
-        return F.broadcast(keys) if self.size_bytes <= BROADCAST_BYTE_LIMIT else keys
+        return other.join(F.broadcast(keys) if self.is_small else keys, list(self.keys), how)
+
+    def merged_into(
+        self, stored: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """This table and a stored one with the same columns, as one row per key.
+
+        ``combine`` reduces the rows of each key to one. If this table is small, the stored rows
+        that it does not touch are passed on without a shuffle.
+        """
+        if not self.is_small:
+            return combine(stored.unionByName(self.table))
+        touched = combine(self.matched(stored).unionByName(self.table))
+        return self.unmatched(stored).unionByName(touched)

@@ -23,24 +23,15 @@ LINE_TOTALS: Aggregates = {
 LINE_TOTALS_SCHEMA = "n bigint, " + ", ".join(f"{name} double" for name in list(LINE_TOTALS)[1:])
 
 
-def _points(
-    rows: DataFrame, x: str, y: str, carried: DataFrame | None
-) -> tuple[DataFrame, dict[str, str]]:
-    """The rows together with any carried totals, and each one's share of ``LINE_TOTALS``."""
+def _shares(x: str, y: str) -> dict[str, str]:
+    """What one point adds to each of ``LINE_TOTALS``."""
     x, y = f"double({x})", f"double({y})"
-    shares = dict(zip(LINE_TOTALS, ("1L", x, y, f"{x} * {x}", f"{x} * {y}", x, x), strict=True))
-    if carried is None:
-        return rows, shares
-    both = rows.unionByName(carried, allowMissingColumns=True)
-    return both, {name: f"coalesce({name}, {share})" for name, share in shares.items()}
+    return dict(zip(LINE_TOTALS, ("1L", x, y, f"{x} * {x}", f"{x} * {y}", x, x), strict=True))
 
 
-def line_totals(
-    rows: DataFrame, x: str, y: str, by: Sequence[str], carried: DataFrame | None = None
-) -> DataFrame:
-    """Each sequence's ``LINE_TOTALS`` after these rows, to be carried over to the next ones."""
-    points, shares = _points(rows, x, y, carried)
-    return final_totals(points.withColumns(by_name(shares)), LINE_TOTALS, by)
+def line_totals(rows: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
+    """Each sequence's ``LINE_TOTALS`` over these rows, to be carried over to the next ones."""
+    return final_totals(rows.withColumns(by_name(_shares(x, y))), LINE_TOTALS, by)
 
 
 def running_lines(
@@ -57,8 +48,11 @@ def running_lines(
     While their ``x`` are all equal it is their mean ``y``. ``n`` is the number of those points,
     including the ones that ``carried``, a result of ``line_totals``, sums up.
     """
-    points, shares = _points(rows, x, y, carried)
-    totals = running_totals(points, position, LINE_TOTALS, span, by, values=shares)
+    shares = _shares(x, y)
+    if carried is not None:
+        rows = rows.unionByName(carried, allowMissingColumns=True)
+        shares = {name: f"coalesce({name}, {share})" for name, share in shares.items()}
+    totals = running_totals(rows, position, LINE_TOTALS, span, by, values=shares)
     slope = "try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x)"
     rise = f"IF(min_x < max_x, coalesce({slope} * ({x} - sum_x / n), 0), 0)"
     fitted = totals.withColumn("prediction", F.expr(f"sum_y / n + {rise}"))

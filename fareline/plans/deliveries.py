@@ -61,11 +61,8 @@ class CurrentFares:
         if self._table.is_empty(lines.sparkSession):
             self._table.save(delivered)
             return
-        stored = self.read(lines.sparkSession)
         delivery = lookup.Lookup.of(delivered, ["row_index"])
-        untouched = stored.join(delivery.key_table(), "row_index", "left_anti")
-        resent = stored.join(delivery.key_table(), "row_index", "left_semi")
-        self._table.save(untouched.unionByName(_last_versions(resent.unionByName(delivery.table))))
+        self._table.save(delivery.merged_into(self.read(lines.sparkSession), _last_versions))
 
 
 def _last_versions(versions: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators.dictionary import Dictionary, first_seen_entries
-from fareline.operators.running import Span
+from fareline.operators.dictionary import Dictionary, first_appearances, first_seen_codes
 from fareline.schema import CATEGORIES, FIRST_SEEN_SCHEMA
 from fareline.sources.tables import AppendTable
+from fareline.workspace import materialize_and_measure
 
 
 class StoredDictionary:
@@ -21,17 +23,28 @@ class StoredDictionary:
         """All entries; ``first_offset`` is null for those that were taken over."""
         return self._table.read(spark)
 
-    def current(self, spark: SparkSession) -> Dictionary:
-        """The dictionary as it stands, ready to encode with."""
-        return Dictionary.measured(self.entries(spark), CATEGORIES)
-
     def start_from(self, saved: DataFrame) -> None:
         """Take over the codes that an earlier encoder gave, unless there are entries already."""
         if self._table.is_empty(saved.sparkSession):
             self._table.append(saved.withColumn("first_offset", F.lit(None)), "saved")
 
-    def learn(self, offers: DataFrame, span: Span) -> None:
-        """Add the values that are new, all at once. Learning the same offers again adds nothing."""
+    def learn(self, offers: DataFrame) -> Dictionary:
+        """Add the offers' new values, all at once, and return the entries that encode the offers.
+
+        Learning the same offers again adds nothing. The stored entries are narrowed to the offers'
+        own values first, so what is broadcast or joined later does not grow with the history.
+        """
         spark = offers.sparkSession
-        known = None if self._table.is_empty(spark) else self.entries(spark)
-        self._table.append(first_seen_entries(offers, CATEGORIES, "msg_offset", span, known))
+        values = first_appearances(offers, CATEGORIES, "msg_offset")
+        if self._table.is_empty(spark):
+            first = self._table.append(first_seen_codes(values.table, values.count))
+            return Dictionary(first, values.sizes)
+        stored, wanted = self.entries(spark), values.as_lookup()
+        known, figures = materialize_and_measure(wanted.matched(stored), {"n": "count(*)"})
+        n_new = values.count - figures["n"]
+        if not n_new:
+            return Dictionary(known, values.sizes)
+        # The known values are among the wanted ones, whose measured size therefore bounds theirs.
+        fresh = replace(wanted, table=known).unmatched(values.table)
+        added = self._table.append(first_seen_codes(fresh, n_new, stored))
+        return Dictionary(known.unionByName(added), values.sizes)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.operators.splits import draw_with_replacement, new_seed
 from fareline.sources.messages import offer_messages
 from fareline.sources.topics import Topic
-from fareline.workspace import partition_count
+from fareline.workspace import leaves_cores_idle, partition_count
 
 PRODUCERS = 3
 
@@ -34,10 +34,11 @@ def publish_fares(
     drawn = draw_with_replacement(fares, expected, seed).withColumn(
         "_draw", F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
     )
-    tasks, cores = partition_count(fares), spark.sparkContext.defaultParallelism
-    if 2 * tasks <= cores:
-        tasks, drawn = cores, drawn.repartition(cores, "_draw")
+    if leaves_cores_idle(fares):
+        tasks = spark.sparkContext.defaultParallelism
+        drawn = drawn.repartition(tasks, "_draw")
     else:
+        tasks = partition_count(fares)
         # Executors that join meanwhile would have the table read in more partitions.
         drawn = drawn.coalesce(tasks)
     last = topic.last_offset(spark)

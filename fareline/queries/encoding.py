@@ -10,7 +10,6 @@ from fareline.functions.json_fields import parse_payloads
 from fareline.functions.numbers import finite_or_null
 from fareline.operators import cleaning, dictionary, drift, profiles, splits
 from fareline.operators.features import FEATURE_VECTOR, FeatureEncoder, assemble
-from fareline.operators.running import materialize_sequence
 from fareline.operators.scaling import Scales
 from fareline.plans.dictionaries import StoredDictionary
 from fareline.schema import (
@@ -114,13 +113,8 @@ def train_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved dictionary, continued with the values that the raw messages add to it."""
     stored = StoredDictionary(new_folder(spark, "dictionary"))
-    offers = messages.offers(read_messages(spark, data_dir, "fare_messages"), CATEGORIES)
-    (parsed, span), _ = concurrently(
-        spark,
-        lambda: materialize_sequence(offers.select("msg_offset", *CATEGORIES), "msg_offset"),
-        lambda: stored.start_from(read_table(spark, data_dir, "saved_codes")),
-    )
-    stored.learn(parsed, span)
+    stored.start_from(read_table(spark, data_dir, "saved_codes"))
+    stored.learn(messages.offers(read_messages(spark, data_dir, "fare_messages"), CATEGORIES))
     return stored.entries(spark).selectExpr(
         "column_name", "category", "code", "first_offset IS NOT NULL AS is_new"
     )

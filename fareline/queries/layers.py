@@ -12,6 +12,7 @@ from fareline.plans.deliveries import CurrentFares, infer_file_types, overwrite_
 from fareline.plans.lakehouse import Lakehouse
 from fareline.schema import FEATURE_COLUMNS, RAW_COLUMNS
 from fareline.sources.catalog import delivered_folder, read_csv_lines, read_table
+from fareline.sources.folders import read_csv_files
 from fareline.sources.tables import overwrite_table
 from fareline.streaming.ingest import CsvIngest
 from fareline.streaming.replay import replay_csv_files, two_deliveries
@@ -30,6 +31,11 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_file_types(spark, delivered_folder(spark, data_dir))
 
 
+def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered rows as text, each with its file, for inspection before anything is loaded."""
+    return read_csv_files(spark, delivered_folder(spark, data_dir))
+
+
 def typed_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line in the declared types, with the count of its numbers that were unreadable."""
     raw = cleaning.raw_rows(read_csv_lines(spark, data_dir))

@@ -39,7 +39,9 @@ BRONZE_TABLE = f"WITH {CSV_ROWS} SELECT {_RAW} FROM raw"
 
 SILVER_TABLE = f"{BRONZE_TABLE} WHERE {HAS_REQUIRED}"
 
-INGESTED_SILVER = f"WITH {CSV_ROWS} SELECT file_name, {_RAW} FROM raw WHERE {HAS_REQUIRED}"
+DELIVERED_TEXT = f"WITH {CSV_ROWS} SELECT file_name, {_RAW} FROM raw"
+
+INGESTED_SILVER = f"{DELIVERED_TEXT} WHERE {HAS_REQUIRED}"
 
 FARES_WITH_REQUIRED_FIELDS = f"SELECT * FROM fares WHERE {HAS_REQUIRED}"
 

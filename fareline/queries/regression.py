@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.numbers import literal
 from fareline.models import effects, small_fits, validation
+from fareline.models.diagnostics import ESTIMATE_SCHEMA, coefficient_estimates
 from fareline.models.least_absolute import fit_least_absolute
-from fareline.models.moments import product_table
+from fareline.models.moments import Moments, product_table
 from fareline.models.multiplicative import predict_multiplicatively
 from fareline.models.price_model import PriceModel
-from fareline.models.stages import FareFeaturizer
+from fareline.models.stages import fit_chain
 from fareline.models.validation import Holdout
 from fareline.operators import cleaning
 from fareline.operators.dictionary import frequency_dictionary
@@ -21,6 +22,7 @@ from fareline.operators.running import Span
 from fareline.operators.splits import split_by_hash
 from fareline.operators.trends import running_lines
 from fareline.plans.backfill import backfill_predictions
+from fareline.plans.retraining import retrain
 from fareline.schema import FEATURE_CATEGORIES, FEATURE_COLUMNS, INDEXED_COLUMNS, MEASURES
 from fareline.sources.catalog import read_csv_lines, read_table
 from fareline.sources.experiments import ExperimentStore, new_run_id
@@ -50,6 +52,12 @@ def linear_fit_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     return PriceModel.fit(_fares(spark, data_dir)).regression.table(spark, FEATURE_COLUMNS)
 
 
+def coefficient_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the price model's coefficients are more than noise, and which features overlap."""
+    moments = Moments.empty([*_UNSCALED.values(), "price"]).including(_coded_fares(spark, data_dir))
+    return small_frame(spark, coefficient_estimates(moments, _UNSCALED, "price"), ESTIMATE_SCHEMA)
+
+
 def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out fare's price as the model of the training side predicts it."""
     predicted = Holdout.of(_fares(spark, data_dir)).predictions()
@@ -107,6 +115,14 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retraining_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether retraining on the deliveries prices new fares better than the stored fares' model."""
+    fares, path = _fares(spark, data_dir), new_folder(spark, "model")
+    PriceModel.fit(fares).save(path)
+    delivered = cleaning.typed_fares(cleaning.raw_rows(read_csv_lines(spark, data_dir)))
+    return retrain(path, fares, delivered).table(spark)
+
+
 def running_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every fare, the value of the line of price on days left through all fares up to it."""
     fares = _fares(spark, data_dir).select("row_index", "days_left", "price").dropna()
@@ -129,7 +145,7 @@ def mllib_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     if train.isEmpty():
         return test.selectExpr("row_index", "price", "double(NULL) AS prediction")
     path = new_folder(spark, "chain")
-    Pipeline(stages=[FareFeaturizer(), LinearRegression(labelCol="price")]).fit(train).save(path)
+    fit_chain(train, LinearRegression(labelCol="price")).save(path)
     return PipelineModel.load(path).transform(test).select("row_index", "price", "prediction")
 
 

@@ -32,7 +32,12 @@ from fareline.streaming.monitor import ErrorSeries, Monitor
 from fareline.streaming.quarantine import Quarantine, start_screening
 from fareline.streaming.replay import Replay, replay_messages
 from fareline.streaming.scoring import start_scoring
-from fareline.streaming.summaries import ErrorQuantiles, HourlyErrors, LatestPredictions
+from fareline.streaming.summaries import (
+    AirlineCounts,
+    ErrorQuantiles,
+    HourlyErrors,
+    LatestPredictions,
+)
 from fareline.workspace import alongside, concurrently, new_folder
 
 # The table that holds the capture of each topic.
@@ -213,6 +218,11 @@ def last_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow(spark, data_dir, RESULT_TOPIC, LatestPredictions).table.read(spark)
 
 
+def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many predictions each airline has, kept current as they arrive."""
+    return _follow(spark, data_dir, RESULT_TOPIC, AirlineCounts).table.read(spark)
+
+
 def error_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error feed in order of arrival, with the mean squared error so far."""
     return _follow(spark, data_dir, METRIC_TOPIC, ErrorSeries).table.read(spark)

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Encoding and parsing are CPU-bound, so even small files are worth splitting over the cores. The
+# low cost per file also keeps Spark from packing the largest files of a folder into one task.
+SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 # No result depends on these; every job also runs in a session made elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Encoding and parsing are CPU-bound, so even small files are worth splitting over cores.
-    "spark.sql.files.openCostInBytes": "512k",
     # One micro-batch of the streaming application compiles more classes than the default holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,12 +35,32 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-    # Spark's 200 partitions would give a stream on one machine 200 state stores to commit.
-    if is_local_session(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    set_defaults(spark, SCAN_SETTINGS)
+    if is_local_session(spark):
+        # Spark's 200 partitions would give a stream on one machine 200 state stores to commit.
+        set_defaults(spark, {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has left unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, but only while the block runs."""
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def is_local_session(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine, inside the session's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

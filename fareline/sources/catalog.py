@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline import schema
+from fareline.session import SCAN_SETTINGS, set_defaults
 from fareline.sources.folders import restore_csv_files
 from fareline.workspace import new_folder, spread
 
@@ -29,7 +30,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema, which saves the job that would infer it."""
+    """A table under its declared schema, which saves the job that would infer it.
+
+    Queries are often handed a session made elsewhere, which gets the library's scan defaults here.
+    """
+    set_defaults(spark, SCAN_SETTINGS)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

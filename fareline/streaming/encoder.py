@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +41,7 @@ class Encoder:
 
         def learn(batch: Batch) -> None:
             with self._parsed(batch, CATEGORIES) as offers:
-                self.dictionary.learn(offers.rows, offers.span)
+                self.dictionary.learn(offers.rows)
 
         def publish(batch: Batch) -> None:
             with self.encoded(batch) as offers:
@@ -54,10 +54,9 @@ class Encoder:
     def encoded(self, batch: Batch, columns: Sequence[str] = FARE_COLUMNS) -> Iterator[Accepted]:
         """Yield a batch's offers with a code beside each category; null has a null code."""
         with self._parsed(batch, columns) as offers:
-            self.dictionary.learn(offers.rows, offers.span)
-            coded = self.dictionary.current(batch.spark).encode(offers.rows, CODE_COLUMNS)
+            coded = self.dictionary.learn(offers.rows).encode(offers.rows, CODE_COLUMNS)
             yield offers._replace(rows=coded)
 
-    def _parsed(self, batch: Batch, columns: Sequence[str]):
+    def _parsed(self, batch: Batch, columns: Sequence[str]) -> AbstractContextManager[Accepted]:
         parsed = messages.parse_offers(spread(batch.rows), columns)
         return self.quarantine.screen(batch, RAW_TOPIC, parsed)

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareline.operators.running import Span
-from fareline.operators.trends import LINE_TOTALS_SCHEMA, line_totals, running_lines
+from fareline.operators.lookup import Lookup
+from fareline.operators.running import Span, final_totals
+from fareline.operators.trends import LINE_TOTALS, LINE_TOTALS_SCHEMA, line_totals, running_lines
 from fareline.sources import messages
 from fareline.sources.tables import AppendTable, SnapshotTable
 from fareline.sources.topics import Topic
 from fareline.streaming.runner import Batch, CarriedState, start_stream
 from fareline.workspace import cached, concurrently, small_frame, spread
 
+_FLIGHT = ("flight",)
+
 
 class FlightTrends:
     """One online line of price on days left per flight, which predicts each of its offers.
 
     A keyed state operator would send all offers of a busy flight through one task. Running totals
-    cut them into blocks instead, and the flights' totals are kept in a table.
+    cut them into blocks instead, and the flights' totals are kept in a table, of which a batch
+    shuffles only the flights that it mentions.
     """
 
     def __init__(self, root: str) -> None:
@@ -39,17 +43,25 @@ class FlightTrends:
         parsed = messages.offers(spread(batch.rows), fields).select("msg_offset", *fields).dropna()
         with cached(parsed) as offers:
             span = Span.of(offers, "msg_offset")
-            carried = self._totals.read(batch.spark, batch.number)
-            x, y, by = "days_left", "price", ["flight"]
-            fitted = running_lines(offers, "msg_offset", x, y, span, by, carried)
-            named = fitted.withColumnsRenamed({y: "true_value", "prediction": "predicted_value"})
+            carried, totals = None, line_totals(offers, "days_left", "price", _FLIGHT)
+            if batch.number:
+                stored = self._totals.read(batch.spark, batch.number)
+                own = Lookup.of(totals, _FLIGHT)
+                carried, totals = own.matched(stored), own.merged_into(stored, _added_up)
+            fitted = running_lines(
+                offers, "msg_offset", "days_left", "price", span, _FLIGHT, carried
+            ).withColumnsRenamed({"price": "true_value", "prediction": "predicted_value"})
             concurrently(
                 batch.spark,
-                lambda: self.table.append(named, batch.segment),
-                lambda: self._totals.save(line_totals(offers, x, y, by, carried), batch.number),
+                lambda: self.table.append(fitted, batch.segment),
+                lambda: self._totals.save(totals, batch.number),
             )
 
 
+def _added_up(totals: DataFrame) -> DataFrame:
+    return final_totals(totals, LINE_TOTALS, _FLIGHT)
+
+
 class FrequentFlights:
     """The busiest flights, from a mergeable Misra-Gries summary of at most ``counters`` flights.
 

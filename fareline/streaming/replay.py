@@ -7,8 +7,8 @@ for the next rests only on the state that it stored.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.operators.running import Span
+from fareline.session import is_local_session, temporary_defaults
 from fareline.sources import files
 from fareline.sources.folders import restore_csv_files
 from fareline.sources.topics import FolderTopic
@@ -30,10 +31,14 @@ DELIVERY_MESSAGES = 1_000_000_000
 # The name that parts two deliveries of files is the median of this many.
 _NAME_SAMPLE = 101
 
-_PROGRESS_WRITER = "spark.sql.streaming.checkpointFileManagerClass"
-_RENAMING_WRITER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+# On a local disk, streams save their progress by plain renames. Spark's default way is no safer
+# there, and starts about ten processes for every file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -76,7 +81,7 @@ class Replay:
 
 def replay_messages(start: Start, *replays: Replay) -> None:
     """Publish the next delivery on every topic and run the job to their end, until none is left."""
-    with _quick_local_progress(replays[0].spark):
+    with _quick_starts(replays[0].spark):
         for number in range(max(replay.deliveries for replay in replays)):
             for replay in replays:
                 replay.deliver(number)
@@ -93,24 +98,12 @@ def two_deliveries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def replay_csv_files(start: Start, lines: DataFrame, folder: str) -> None:
     """Restore the earlier files in a folder and run the job to their end, then the later ones."""
-    with _quick_local_progress(lines.sparkSession):
+    with _quick_starts(lines.sparkSession):
         for number, delivery in enumerate(two_deliveries(lines)):
             restore_csv_files(delivery, f"{folder}/delivery-{number}")
             wait_for(start())
 
 
-@contextmanager
-def _quick_local_progress(spark: SparkSession) -> Iterator[None]:
-    """While the block runs, have streams on a local disk save their progress by plain renames.
-
-    Spark's default way is no safer there, and starts about ten processes for every file.
-    """
-    applies = files.is_local(spark, shared_folder(spark))
-    applies = applies and spark.conf.get(_PROGRESS_WRITER, None) is None
-    if applies:
-        spark.conf.set(_PROGRESS_WRITER, _RENAMING_WRITER)
-    try:
-        yield
-    finally:
-        if applies:
-            spark.conf.unset(_PROGRESS_WRITER)
+def _quick_starts(spark: SparkSession) -> AbstractContextManager[None]:
+    is_local = is_local_session(spark) and files.is_local(spark, shared_folder(spark))
+    return temporary_defaults(spark, _LOCAL_SETTINGS if is_local else {})

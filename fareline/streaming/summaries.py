@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.functions.names import named
 from fareline.functions.numbers import error_figures
 from fareline.operators.errors import ABSOLUTE_ERROR, latest_per_airline
-from fareline.operators.profiles import quantile_figures
+from fareline.operators.profiles import quantile_figures, value_counts
 from fareline.sources import messages
 from fareline.sources.tables import SnapshotTable
 from fareline.sources.topics import Topic
@@ -80,6 +80,21 @@ class ErrorQuantiles:
         return _keep_updated(per_airline, ["airline"], self.table, self._root, every)
 
 
+class AirlineCounts:
+    """How many results each airline has had, for a dashboard that needs no other panel."""
+
+    def __init__(self, root: str) -> None:
+        self._root = root
+        self.table = SnapshotTable(f"{root}/airlines", "airline string, n bigint")
+
+    def start(
+        self, spark: SparkSession, results: Topic, every: str | None = None
+    ) -> StreamingQuery:
+        """Follow the result topic from its earliest message."""
+        counts = value_counts(messages.results(results.subscribe(spark, self._root)), "airline")
+        return _keep_updated(counts, ["airline"], self.table, self._root, every)
+
+
 class LatestPredictions:
     """Every airline's last few results by offset. The table is all the state there is."""
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,9 +19,13 @@ from pyspark.sql.types import StructType
 
 from fareline.functions.names import named
 from fareline.session import is_local_session
+from fareline.sources.files import size_in_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The row groups of a Parquet file are seldom smaller than this.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -86,10 +92,22 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether freshly scanned rows would keep at most half of the cores busy."""
+    spark = rows.sparkSession
+    cores, tasks = spark.sparkContext.defaultParallelism, partition_count(rows)
+    if cores < 2 * tasks <= 2 * cores:
+        # A Parquet file divides only between row groups, so most splits of a small one are empty.
+        paths = [unquote(path) for path in rows.inputFiles() if path.endswith(".parquet")]
+        if 0 < 2 * len(paths) <= cores:
+            tasks = sum(math.ceil(size_in_bytes(spark, path) / ROW_GROUP_BYTES) for path in paths)
+    return 2 * tasks <= cores
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Freshly scanned rows, shuffled only if they come in too few partitions to use the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * partition_count(rows) <= cores else rows
+    return rows.repartition(cores) if leaves_cores_idle(rows) else rows
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

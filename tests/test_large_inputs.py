@@ -22,6 +22,8 @@ from fareline.queries import (
     regression_sql,
     runs,
     runs_sql,
+    streams,
+    streams_sql,
 )
 from fareline.sources import folders
 from fareline.sources.catalog import read_table
@@ -32,6 +34,7 @@ from tests.support import assert_same_rows, records
 STATEMENTS = {
     encoding.label_frequency_index: encoding_sql.PRICE_LABELS,
     encoding.frequency_code_shift: encoding_sql.CODE_SHIFTS,
+    encoding.dictionary_merge: encoding_sql.MERGED_DICTIONARY,
     encoding.code_conflict_audit: encoding_sql.CODE_CONFLICTS,
     layers.bronze_layer: layers_sql.BRONZE_TABLE,
     layers.csv_scan_inferred: layers_sql.INFERRED_TYPES,
@@ -41,6 +44,7 @@ STATEMENTS = {
     monitoring.price_histogram: monitoring_sql.PRICE_HISTOGRAMS,
     regression.route_models: regression_sql.ROUTE_MODELS,
     runs.run_config_comparison: runs_sql.CONFIG_COMPARISON,
+    streams.stream_flight_trends: streams_sql.FLIGHT_TRENDS,
 }
 
 

@@ -52,6 +52,45 @@ def test_coefficients_give_the_least_squares_fit(answer, study):
         assert intercept + x @ slopes == pytest.approx(brute.least_squares(x, study.y)(x), abs=1e-5)
 
 
+@checks(regression.coefficient_errors)
+def test_standard_errors_and_inflation_follow_from_the_rows(answer, study):
+    expected = []
+    if study.fares:
+        design = np.column_stack([np.ones(len(study.y)), study.x])
+        solver = np.linalg.pinv(design)
+        weights = solver @ study.y
+        noise = np.sum((design @ weights - study.y) ** 2) / (len(design) - len(weights))
+        errors = np.sqrt(noise * np.sum(solver**2, axis=1))
+        inflations = [None]
+        for place, own in enumerate(study.x.T):
+            others = np.delete(study.x, place, axis=1)
+            unexplained, _ = brute.mse_mae(brute.least_squares(others, own)(others), own)
+            inflations.append(float(own.var() / unexplained))
+        figures = (column.tolist() for column in (weights, errors, weights / errors))
+        expected = list(zip(["intercept", *FEATURES], *figures, inflations))
+    assert_same_rows(answer.to_pylist(), expected, TOLERANCE)
+
+
+@checks(regression.retraining_check)
+def test_both_models_are_judged_on_the_same_held_out_deliveries(answer, study, tables):
+    delivered = brute.usable(brute.delivered_fares(tables.rows("fare_csv_lines")))
+    added, test = [], []
+    for fare, bucket in zip(delivered, brute.buckets(delivered)):
+        (added if fare["row_index"] is None or bucket < 75 else test).append(fare)
+    scores = []
+    for train in (study.fares, study.fares + added):
+        known = {(name, fare[name]) for fare in train for name in CATEGORIES}
+        unknown = sum(any(f[c] is None or (c, f[c]) not in known for c in CATEGORIES) for f in test)
+        errors = None, None
+        if train and test:
+            model = brute.least_squares(brute.features(train), brute.prices(train))
+            errors = brute.mse_mae(model(brute.features(test, train)), brute.prices(test))
+        scores.append((len(train), len(test), unknown, *errors))
+    is_better = bool(test) and scores[1][3] < scores[0][3]
+    expected = [("saved", *scores[0], not is_better), ("retrained", *scores[1], is_better)]
+    assert_same_rows(answer.to_pylist(), expected, TOLERANCE)
+
+
 @checks(regression.linear_predict)
 def test_held_out_predictions(answer, study):
     expected = [

@@ -24,6 +24,7 @@ STATEMENTS = {
     jobs.lakehouse_layers_job: jobs_sql.GOLD_TABLE,
     jobs.run_log_report_job: jobs_sql.CONFIG_MEANS,
     layers.csv_scan_inferred: layers_sql.INFERRED_TYPES,
+    layers.csv_scan_strings: layers_sql.DELIVERED_TEXT,
     layers.typed_cast: layers_sql.TYPED_ROWS,
     layers.bronze_layer: layers_sql.BRONZE_TABLE,
     layers.silver_layer: layers_sql.SILVER_TABLE,
@@ -57,6 +58,7 @@ STATEMENTS = {
     streams.stream_flight_trends: streams_sql.FLIGHT_TRENDS,
     streams.stream_monitor_job: streams_sql.MONITOR_PANELS,
     streams.last_predictions: streams_sql.LATEST_PREDICTIONS,
+    streams.stream_category_counts: monitoring_sql.AIRLINE_COUNTS,
     streams.error_series: streams_sql.ERROR_SERIES,
     streams.stream_hourly_error: streams_sql.HOURLY_ERRORS,
     streams.stream_topic_health: streams_sql.TOPIC_HEALTH,
