@@ -8,6 +8,7 @@ search ends when that bound proves the model good enough, not after a fixed numb
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,8 +26,8 @@ MAX_PASSES = 300
 # The fractions of a Newton step that one pass tries.
 STEP_LENGTHS = np.array([1.0, 0.5, 0.2, 0.05])
 
-# The loss is first smoothed over this share of the least-squares fit's mean absolute error.
-SMOOTHING = 0.015
+# The loss is first smoothed over this share of the target's standard deviation.
+SMOOTHING = 0.0075
 
 
 def fit_least_absolute(
@@ -46,7 +47,8 @@ def fit_least_absolute(
         slopes = np.array(list(start.coefficients.values()))
         weights = np.append(start.intercept + slopes @ means, slopes * scales)
         spread = moments.deviation(target) or 1.0
-        weights, error = _descend(packed, standardiser, moments.n, weights, spread, tolerance)
+        problem = _Problem(packed, standardiser, moments.n)
+        weights, error = _descend(problem, weights, spread, tolerance)
     slopes = weights[1:] / scales
     intercept = float(weights[0] - slopes @ means)
     return LinearModel(intercept, dict(zip(features, slopes.tolist())), moments.n), error
@@ -59,37 +61,59 @@ def _moments(packed: DataFrame, terms: tuple[str, ...]) -> Moments:
     return Moments(terms, unchanged.origin, sums.reshape(size, size))
 
 
+class _Trial(NamedTuple):
+    """Means over all rows at one point: both losses, and the shape of the smoothed one."""
+
+    weights: np.ndarray
+    loss: float
+    error: float
+    descent: np.ndarray
+    curvature: np.ndarray
+
+
+class _Problem(NamedTuple):
+    """The packed rows, how to standardise them, and their number."""
+
+    packed: DataFrame
+    standardiser: kernels.Standardiser
+    n: int
+
+    def try_step(
+        self, start: np.ndarray, step: np.ndarray, lengths: np.ndarray, width: float
+    ) -> tuple[_Trial, float]:
+        """In one pass, find the best length for a step and the dual objective that it leads to."""
+        size = len(start)
+        kernel = kernels.smoothed_absolute_loss(self.standardiser, start, step, lengths, width)
+        slots = len(lengths) * (2 + size + size**2) + 2
+        totals, peaks = combine_vectors(partial_vectors(self.packed, kernel), slots)
+        trials = totals[:-2].reshape(len(lengths), -1) / self.n
+        best = trials[:, 0].argmin()
+        (loss, error), descent, curvature = np.split(trials[best], [2, 2 + size])
+        weights = start + lengths[best] * step
+        # Shrunk into the unit box, the dual point is feasible.
+        dual_objective = totals[-2] / self.n / max(peaks[-1], 1.0)
+        return _Trial(weights, loss, error, descent, curvature.reshape(size, size)), dual_objective
+
+
 def _descend(
-    packed: DataFrame,
-    standardiser: kernels.Standardiser,
-    n: int,
-    weights: np.ndarray,
-    spread: float,
-    tolerance: float,
+    problem: _Problem, weights: np.ndarray, spread: float, tolerance: float
 ) -> tuple[np.ndarray, float]:
     """Improve the weights of the standardised features until their error is proved near least."""
-    size = len(weights)
-    standstill = np.zeros(size)
-    step, lengths, width = standstill, np.ones(1), SMOOTHING * spread / 2
+    standstill = np.zeros(len(weights))
+    step, lengths, width = standstill, np.ones(1), SMOOTHING * spread
     loss, bound = np.inf, 0.0
     for _ in range(MAX_PASSES):
-        kernel = kernels.smoothed_absolute_loss(standardiser, weights, step, lengths, width)
-        slots = len(lengths) * (2 + size + size**2) + 2
-        totals, peaks = combine_vectors(partial_vectors(packed, kernel), slots)
-        trials = totals[:-2].reshape(len(lengths), -1) / n
+        trial, dual_objective = problem.try_step(weights, step, lengths, width)
         if step is not standstill:
-            bound = max(bound, totals[-2] / n / max(peaks[-1], 1.0))
-        best = trials[:, 0].argmin()
-        if trials[best, 0] > loss * (1 + kernels.NOISE):
+            bound = max(bound, dual_objective)
+        if trial.loss > loss * (1 + kernels.NOISE):
             lengths = STEP_LENGTHS * lengths[-1] / 2
             continue
-        weights = weights + lengths[best] * step
-        loss, error = trials[best, :2]
+        weights, loss, error = trial.weights, trial.loss, trial.error
         if error <= bound * (1 + tolerance) or error <= kernels.NOISE * spread:
             return weights, float(error)
-        descent, curvature = trials[best, 2 : 2 + size], trials[best, 2 + size :].reshape(size, -1)
-        newton = np.linalg.lstsq(curvature, descent, rcond=1e-14)[0]
-        if step is not standstill and newton @ descent < tolerance * error / 1000:
+        newton = np.linalg.lstsq(trial.curvature, trial.descent, rcond=1e-14)[0]
+        if step is not standstill and newton @ trial.descent < tolerance * error / 1000:
             # The smoothed loss is at its minimum, so the gap that remains is due to smoothing.
             step, lengths, width, loss = standstill, np.ones(1), min(width, error) / 4, np.inf
         else:

@@ -61,8 +61,8 @@ class Moments:
         return self._plus(self.triangles(rows).collect()[0].sums)
 
     def per_group(self, rows: DataFrame, group: str, values: Sequence[Any]) -> dict[Any, Moments]:
-        """``including``, separately for each of a few values of a column and in one pass."""
-        found = dict(self.triangles(rows.where(F.col(group).isin(*values)), group).collect())
+        """``including``, in one pass, for each value of a column that holds only these few."""
+        found = dict(self.triangles(rows, group).collect())
         return {value: self._plus(found[value]) if value in found else self for value in values}
 
     def _plus(self, triangle: Sequence[float | None]) -> Moments:
@@ -99,6 +99,13 @@ class Moments:
         intercept = solution.intercept[0] + origin[-1] - slopes @ origin[:-1]
         return LinearModel(float(intercept), dict(zip(features, slopes.tolist())), self.n)
 
+    def mean_squared_error(self, model: LinearModel, target: str) -> float:
+        """Any linear model's mean squared error over these rows, without reading them again."""
+        weights = {**model.coefficients, target: -1.0}
+        vector = np.array(list(weights.values()))
+        bias = model.intercept + sum(weight * self.mean(term) for term, weight in weights.items())
+        return float(max(vector @ self.scatter(list(weights)) @ vector, 0.0) / self.n + bias**2)
+
     def to_json(self) -> dict[str, Any]:
         """A form that can be stored without losing a bit."""
         return {"terms": self.terms, "origin": self.origin.tolist(), "sums": self.sums.tolist()}

@@ -8,11 +8,12 @@ every flight and category value and a booking curve of its own for every class.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.models.effects import fit_effects
+from fareline.models.effects import Effects, fit_effects
 from fareline.operators.features import FeatureEncoder
 from fareline.schema import INDEXED_COLUMNS
 
@@ -22,6 +23,9 @@ OWN_EFFECTS = 200
 # The booking curves have this many steps, two for every doubling of the days left.
 BOOKING_STEPS = 18
 
+# Beyond this many classes, the rarest share a booking curve.
+OWN_CURVES = 18
+
 # Every effect is pulled toward 0 as by this many rows, which keeps rare flights from overfitting.
 SHRINKAGE = 1.0
 
@@ -30,13 +34,36 @@ _LOG_HOURS = "log1p(greatest(duration, 0))"
 _LOG_PRICE_LIMIT = math.log(2**31)
 
 
-def predict_multiplicatively(
-    train: DataFrame, rows: DataFrame, encoder: FeatureEncoder, name: str = "prediction"
-) -> DataFrame:
-    """Fit on the encoded ``train`` fares and add the predicted price to the encoded ``rows``.
+@dataclass(frozen=True)
+class MultiplicativeModel:
+    """Effects on the logarithm of the price."""
+
+    effects: Effects
+
+    @classmethod
+    def fit(cls, encoded: DataFrame, encoder: FeatureEncoder) -> MultiplicativeModel:
+        """Fit on fares that the encoder has transformed.
+
+        A price of 0 or less is a typing error and has no logarithm, so nothing is learned from it.
+        """
+        effects = fit_effects(
+            encoded.where("price > 0"),
+            target="ln(price)",
+            slopes=[_LOG_HOURS, _LOG_DAYS],
+            factors=_factors(encoder),
+            key=INDEXED_COLUMNS["flight"],
+            shrinkage=SHRINKAGE,
+        )
+        return cls(effects)
+
+    def predict(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the predicted price to fares that the same encoder has transformed."""
+        price = F.exp(F.least(F.col(name), F.lit(_LOG_PRICE_LIMIT)))
+        return self.effects.predict(encoded, name).withColumn(name, price)
+
 
-    A price of 0 or less is a typing error and has no logarithm, so nothing is learned from it.
-    """
+def _factors(encoder: FeatureEncoder) -> dict[str, int]:
+    """The number of levels of each small category and of the booking curves, by their codes."""
     levels = {
         column: min(encoder.dictionary.sizes[column].values, OWN_EFFECTS) + 1
         for column in INDEXED_COLUMNS
@@ -44,15 +71,6 @@ def predict_multiplicatively(
     }
     factors = {f"least({INDEXED_COLUMNS[c]}, {count - 1})": count for c, count in levels.items()}
     step = f"least(floor({_LOG_DAYS} * 2 / ln(2)), {BOOKING_STEPS - 1})"
-    classes = min(levels["class"], BOOKING_STEPS)
+    classes = min(levels["class"], OWN_CURVES)
     curve = f"least({INDEXED_COLUMNS['class']}, {classes - 1}) * {BOOKING_STEPS} + {step}"
-    effects = fit_effects(
-        train.where("price > 0"),
-        "ln(price)",
-        [_LOG_HOURS, _LOG_DAYS],
-        {**factors, curve: classes * BOOKING_STEPS},
-        INDEXED_COLUMNS["flight"],
-        SHRINKAGE,
-    )
-    price = F.exp(F.least(F.col(name), F.lit(_LOG_PRICE_LIMIT)))
-    return effects.predict(rows, name).withColumn(name, price)
+    return {**factors, curve: classes * BOOKING_STEPS}

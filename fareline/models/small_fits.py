@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareline.functions.names import named
 from fareline.functions.numbers import error_figures, finite_or_null, is_finite, literal
 from fareline.operators.lookup import Lookup
+from fareline.operators.profiles import summary_rows
 from fareline.workspace import measure
 
 ROUTE = ("source_city", "destination_city", "class")
@@ -37,11 +38,16 @@ def straight_lines(rows: DataFrame, features: Sequence[str], target: str) -> Dat
         slope, intercept = map(literal, line)
         errors = error_figures(target, f"{intercept} + {slope} * {x}")
         summaries.append(
-            f"struct('{x}' AS feature, count({x}) AS n, {slope} AS slope, {intercept} AS intercept,"
-            f" {errors['mse']} AS mse, {errors['mae']} AS mae)"
+            {
+                "feature": f"'{x}'",
+                "n": f"count({x})",
+                "slope": slope,
+                "intercept": intercept,
+                "mse": errors["mse"],
+                "mae": errors["mae"],
+            }
         )
-    summarised = points.agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
-    return summarised.selectExpr("inline(summaries)")
+    return summary_rows(points, summaries)
 
 
 def route_models(fares: DataFrame) -> DataFrame:

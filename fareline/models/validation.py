@@ -1,38 +1,49 @@
 """Judging the price regression on fares it has not seen.
 
-However many models a study compares, it reads the fares three times: to count the categories, to
-sum the products from which all its models are solved, and to measure their errors.
+However many models a study compares, it reads the fares twice: to count the categories, and to sum
+the products from which all its models and their squared errors follow. Only absolute errors need
+another look at the held-out rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.numbers import error_figures, squared_error
-from fareline.models.linear import LinearModel
+from fareline.functions.numbers import error_figures, literal
 from fareline.models.moments import Moments
 from fareline.models.price_model import FEATURES
 from fareline.operators.cleaning import usable_fares
 from fareline.operators.dictionary import per_category
 from fareline.operators.features import FeatureEncoder
+from fareline.operators.profiles import summary_rows
 from fareline.operators.splits import split_by_hash, with_fold
 from fareline.schema import CATEGORIES, FEATURE_COLUMNS
-from fareline.workspace import measure, small_frame
+from fareline.workspace import small_frame
 
 PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
 
 
+class PenaltyScore(NamedTuple):
+    """The mean squared errors of the ridge regression under one penalty."""
+
+    penalty: float
+    train_mse: float
+    test_mse: float
+
+
 @dataclass(frozen=True)
 class Holdout:
-    """Usable fares, encoded and split repeatably, with the moments of the training side."""
+    """Usable fares, encoded and split repeatably into a training and a held-out side."""
 
     encoder: FeatureEncoder
     rows: DataFrame
-    training: Moments
+    targets: Sequence[str]
 
     @classmethod
     def of(cls, fares: DataFrame, targets: Sequence[str] = ("price",)) -> Holdout:
@@ -40,9 +51,20 @@ class Holdout:
         usable = usable_fares(fares)
         with_label = "label" in targets
         encoder = FeatureEncoder.fit(usable, with_label)
-        rows = encoder.transform(split_by_hash(usable), with_label)
-        moments = Moments.empty([*FEATURES, *targets], encoder.centre)
-        return cls(encoder, rows, moments.including(rows.where("is_train")))
+        return cls(encoder, encoder.transform(split_by_hash(usable), with_label), targets)
+
+    @cached_property
+    def training(self) -> Moments:
+        """The moments of the training side."""
+        return self._no_rows().including(self.train_rows)
+
+    def _no_rows(self) -> Moments:
+        return Moments.empty([*FEATURES, *self.targets], self.encoder.centre)
+
+    @property
+    def train_rows(self) -> DataFrame:
+        """The training side."""
+        return self.rows.where("is_train")
 
     @property
     def test_rows(self) -> DataFrame:
@@ -56,14 +78,18 @@ class Holdout:
     def evaluate(self) -> DataFrame:
         """Per target, the sizes of both sides and the model's held-out MSE and MAE."""
         summaries = []
-        for target in self.training.terms[len(FEATURES) :]:
+        for target in self.targets:
             errors = error_figures(target, self.training.fit(FEATURES, target).prediction)
             summaries.append(
-                f"struct('{target}' AS target, {self.training.n}L AS n_train, count(*) AS n_test,"
-                f" {errors['mse']} AS mse, {errors['mae']} AS mae)"
+                {
+                    "target": f"'{target}'",
+                    "n_train": f"{self.training.n}L",
+                    "n_test": errors["n"],
+                    "mse": errors["mse"],
+                    "mae": errors["mae"],
+                }
             )
-        summarised = self.test_rows.agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
-        return summarised.selectExpr("inline(summaries)")
+        return summary_rows(self.test_rows, summaries)
 
     def errors_by_category(self) -> DataFrame:
         """Count, bias, MSE and MAE of the held-out fares for every value of every category."""
@@ -71,43 +97,41 @@ class Holdout:
         return per_category(predicted, CATEGORIES, error_figures("price", "prediction"))
 
     def ablation(self) -> DataFrame:
-        """The errors of the full model, as ``none``, and of the model without each feature."""
-        models = {
-            name: self.training.fit([other for other in FEATURES if other != column], "price")
-            for name, column in {"none": None, **FEATURE_COLUMNS}.items()
-        }
-        scores = self._scores(models)
-        # Only rounding can put a smaller model's training error below that of the full one.
-        rows = [
-            (name, max(train_mse, scores["none"][0]), test_mse, test_mae)
-            for name, (train_mse, test_mse, test_mae) in scores.items()
+        """The errors of the full model, as ``none``, and of the model without each feature.
+
+        There are no rows if either side is empty.
+        """
+        if not self.training.n:
+            schema = "left_out string, train_mse double, test_mse double, test_mae double"
+            return small_frame(self.rows.sparkSession, [], schema)
+        full_mse = self.training.mean_squared_error(self.training.fit(FEATURES, "price"), "price")
+        summaries = []
+        for name, column in {"none": None, **FEATURE_COLUMNS}.items():
+            model = self.training.fit([other for other in FEATURES if other != column], "price")
+            # Only rounding can put a smaller model's training error below that of the full one.
+            train_mse = max(self.training.mean_squared_error(model, "price"), full_mse)
+            errors = error_figures("price", model.prediction)
+            summaries.append(
+                {
+                    "left_out": f"'{name}'",
+                    "train_mse": literal(train_mse),
+                    "test_mse": errors["mse"],
+                    "test_mae": errors["mae"],
+                }
+            )
+        return summary_rows(self.test_rows, summaries).where("test_mse IS NOT NULL")
+
+    def penalty_scores(self, penalties: Sequence[float] = PENALTIES) -> list[PenaltyScore]:
+        """How the ridge regression does under each penalty; nothing if either side is empty."""
+        sides = self._no_rows().per_group(self.rows, "is_train", [True, False]).values()
+        if not all(side.n for side in sides):
+            return []
+        train, _ = sides
+        models = {penalty: train.fit(FEATURES, "price", penalty) for penalty in penalties}
+        return [
+            PenaltyScore(penalty, *(side.mean_squared_error(model, "price") for side in sides))
+            for penalty, model in models.items()
         ]
-        schema = "left_out string, train_mse double, test_mse double, test_mae double"
-        return small_frame(self.rows.sparkSession, rows, schema)
-
-    def penalty_scores(self, penalties: Sequence[float] = PENALTIES) -> dict[float, list[float]]:
-        """Training MSE, test MSE and test MAE of the ridge regression under each penalty."""
-        return self._scores({p: self.training.fit(FEATURES, "price", p) for p in penalties})
-
-    def _scores(self, models: Mapping[object, LinearModel]) -> dict[object, list[float]]:
-        """Training MSE, test MSE and test MAE of each model; nothing if a side is empty."""
-        names = [f"prediction{number}" for number in range(len(models))]
-        predicted = self.rows.selectExpr(
-            "price",
-            "is_train",
-            *(f"{model.prediction} AS {name}" for model, name in zip(models.values(), names)),
-        )
-        figures = measure(
-            predicted,
-            {
-                name: f"""array(
-                    avg(IF(is_train, {squared_error("price", name)}, NULL)),
-                    avg(IF(is_train, NULL, {squared_error("price", name)})),
-                    avg(IF(is_train, NULL, abs({name} - price))))"""
-                for name in names
-            },
-        )
-        return {key: figures[name] for key, name in zip(models, names) if None not in figures[name]}
 
 
 def cross_validate(fares: DataFrame, folds: int = 4) -> DataFrame:

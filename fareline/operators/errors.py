@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.names import named
 from fareline.functions.numbers import squared_error
+from fareline.operators.profiles import summary_rows
 from fareline.operators.running import Span, materialize_sequence, number_rows, trailing_mean
 from fareline.operators.splits import new_seed
 from fareline.workspace import materialize_and_measure
@@ -102,15 +103,16 @@ def bootstrap_spread(
         F.expr("try_divide(sum(copies * squared), sum(copies)) AS MSE"),
         F.expr("try_divide(sum(copies * absolute), sum(copies)) AS MAE"),
     )
-    summaries = ", ".join(
-        f"""struct(
-            '{metric}' AS metric,
-            coalesce(max(n) FILTER (WHERE resample = 0), 0) AS n,
-            max({metric}) FILTER (WHERE resample = 0) AS estimate,
-            stddev_samp({metric}) FILTER (WHERE resample > 0) AS std_error)"""
+    summaries = (
+        {
+            "metric": f"'{metric}'",
+            "n": "coalesce(max(n) FILTER (WHERE resample = 0), 0)",
+            "estimate": f"max({metric}) FILTER (WHERE resample = 0)",
+            "std_error": f"stddev_samp({metric}) FILTER (WHERE resample > 0)",
+        }
         for metric in ("MSE", "MAE")
     )
-    return means.agg(F.expr(f"array({summaries}) AS summaries")).selectExpr("inline(summaries)")
+    return summary_rows(means, summaries)
 
 
 def _poisson(draw: str) -> str:

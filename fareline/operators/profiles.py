@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.functions.names import named
+
 # 2 ** 15 registers give a standard error of 0.6%.
 SKETCH_BITS = 15
 
@@ -19,19 +21,26 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
 
 
+def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, str]]) -> DataFrame:
+    """One row for each set of equally named SQL aggregates, all computed in the same pass."""
+    structs = [F.struct(*named(figures)) for figures in summaries]
+    return rows.agg(F.array(*structs).alias("summaries")).select(F.inline("summaries"))
+
+
 def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its values and nulls exactly and its distinct values from a fixed-size sketch."""
-    # The sketch would skip an empty string, so it is given hashes.
-    profiles = ", ".join(
-        f"""struct(
-            '{name}' AS column_name,
-            count({name}) AS n_values,
-            count_if({name} IS NULL) AS n_null,
-            hll_sketch_estimate(hll_sketch_agg(
-                nvl2({name}, xxhash64({name}), NULL), {SKETCH_BITS})) AS n_distinct)"""
-        for name in columns
-    )
-    return rows.agg(F.expr(f"array({profiles}) AS profiles")).selectExpr("inline(profiles)")
+
+    def profile(name: str) -> dict[str, str]:
+        # The sketch would skip an empty string, so it is given hashes.
+        sketch = f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {SKETCH_BITS})"
+        return {
+            "column_name": f"'{name}'",
+            "n_values": f"count({name})",
+            "n_null": f"count_if({name} IS NULL)",
+            "n_distinct": f"hll_sketch_estimate({sketch})",
+        }
+
+    return summary_rows(rows, map(profile, columns))
 
 
 def quantile_figures(value: str, quantiles: Mapping[str, float]) -> dict[str, str]:

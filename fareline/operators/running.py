@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.names import by_name, named
+from fareline.operators.lookup import Lookup
 from fareline.workspace import materialize_and_measure, measure
 
 # A block covers up to 2 ** BLOCK_BITS positions, and so at most that many rows.
@@ -91,6 +92,18 @@ def final_totals(rows: DataFrame, aggregates: Aggregates, by: Sequence[str] = ()
     return rows.groupBy(*by).agg(*named(totals))
 
 
+def mark_long_sequences(rows: DataFrame, span: Span, by: Sequence[str]) -> tuple[DataFrame, str]:
+    """The rows with a mark, and the SQL condition on it that holds if a sequence needs blocks.
+
+    Where most sequences are short, cutting them all would leave about as many blocks as rows.
+    """
+    if not by or not span.blocks.last:
+        return rows, "true"
+    lengths = rows.groupBy(*by).agg(F.count("*").alias("_length"))
+    long_ones = Lookup.of(lengths.where(f"_length > {1 << BLOCK_BITS}"), by)
+    return long_ones.attach(rows), "_length IS NOT NULL"
+
+
 def running_totals(
     rows: DataFrame,
     position: str,
@@ -99,6 +112,7 @@ def running_totals(
     by: Sequence[str] = (),
     inclusive: bool = True,
     values: Mapping[str, str] | None = None,
+    is_long: str = "true",
 ) -> DataFrame:
     """Replace columns by their running sum, minimum or maximum in order of ``position``.
 
@@ -107,21 +121,22 @@ def running_totals(
     totals carried over from earlier input do. Unless ``inclusive``, a row's own value is left out.
 
     ``values`` defines columns as SQL expressions, which are evaluated only after the shuffle.
+    A sequence whose rows fail the SQL condition ``is_long`` is known to be short and is not cut.
     """
     own = {name: (values or {}).get(name, name) for name in aggregates}
     block = f"_block_of_{position}"
     keys = [*by, block]
-    blocked = rows.selectExpr("*", f"{span.block_of(position)} AS {block}")
+    blocked = rows.selectExpr("*", f"IF({is_long}, {span.block_of(position)}, 0) AS {block}")
     frame = (
         f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {position} NULLS FIRST"
         f" ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if inclusive else '1 PRECEDING'})"
     )
     totals = {name: f"{kind}({own[name]}) {frame}" for name, kind in aggregates.items()}
     if span.blocks.last > 0:
-        per_block = final_totals(blocked.withColumns(by_name(own)), aggregates, keys)
+        per_block = final_totals(blocked.where(is_long).withColumns(by_name(own)), aggregates, keys)
         earlier = running_totals(per_block, block, aggregates, span.blocks, by, inclusive=False)
         earlier = earlier.withColumnsRenamed({name: f"_earlier_{name}" for name in aggregates})
-        blocked = blocked.join(earlier, keys)
+        blocked = blocked.join(earlier, keys, "left")
         totals = {
             name: _COMBINED[kind].format(f"_earlier_{name}", totals[name])
             for name, kind in aggregates.items()

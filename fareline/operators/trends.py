@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.names import by_name
-from fareline.operators.running import Aggregates, Span, final_totals, running_totals
+from fareline.operators.running import (
+    Aggregates,
+    Span,
+    final_totals,
+    mark_long_sequences,
+    running_totals,
+)
 
 # All that a line needs to know of the points so far, and how it adds up.
 LINE_TOTALS: Aggregates = {
@@ -52,7 +58,8 @@ def running_lines(
     if carried is not None:
         rows = rows.unionByName(carried, allowMissingColumns=True)
         shares = {name: f"coalesce({name}, {share})" for name, share in shares.items()}
-    totals = running_totals(rows, position, LINE_TOTALS, span, by, values=shares)
+    rows, is_long = mark_long_sequences(rows, span, by)
+    totals = running_totals(rows, position, LINE_TOTALS, span, by, values=shares, is_long=is_long)
     slope = "try_divide(n * sum_xy - sum_x * sum_y, n * sum_xx - sum_x * sum_x)"
     rise = f"IF(min_x < max_x, coalesce({slope} * ({x} - sum_x / n), 0), 0)"
     fitted = totals.withColumn("prediction", F.expr(f"sum_y / n + {rise}"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareline.operators.dictionary import Dictionary, first_appearances, first_seen_codes
 from fareline.schema import CATEGORIES, FIRST_SEEN_SCHEMA
-from fareline.sources.tables import AppendTable
+from fareline.sources.tables import CompactedTable
 from fareline.workspace import materialize_and_measure
 
 
@@ -17,7 +17,7 @@ class StoredDictionary:
     """Category codes in order of first appearance. A code never changes once it is stored."""
 
     def __init__(self, path: str) -> None:
-        self._table = AppendTable(path, FIRST_SEEN_SCHEMA)
+        self._table = CompactedTable(path, FIRST_SEEN_SCHEMA)
 
     def entries(self, spark: SparkSession) -> DataFrame:
         """All entries; ``first_offset`` is null for those that were taken over."""
@@ -26,7 +26,7 @@ class StoredDictionary:
     def start_from(self, saved: DataFrame) -> None:
         """Take over the codes that an earlier encoder gave, unless there are entries already."""
         if self._table.is_empty(saved.sparkSession):
-            self._table.append(saved.withColumn("first_offset", F.lit(None)), "saved")
+            self._table.append(saved.withColumn("first_offset", F.lit(None)))
 
     def learn(self, offers: DataFrame) -> Dictionary:
         """Add the offers' new values, all at once, and return the entries that encode the offers.

@@ -12,7 +12,7 @@ from fareline.models import effects, small_fits, validation
 from fareline.models.diagnostics import ESTIMATE_SCHEMA, coefficient_estimates
 from fareline.models.least_absolute import fit_least_absolute
 from fareline.models.moments import Moments, product_table
-from fareline.models.multiplicative import predict_multiplicatively
+from fareline.models.multiplicative import MultiplicativeModel
 from fareline.models.price_model import PriceModel
 from fareline.models.stages import fit_chain
 from fareline.models.validation import Holdout
@@ -26,7 +26,7 @@ from fareline.plans.retraining import retrain
 from fareline.schema import FEATURE_CATEGORIES, FEATURE_COLUMNS, INDEXED_COLUMNS, MEASURES
 from fareline.sources.catalog import read_csv_lines, read_table
 from fareline.sources.experiments import ExperimentStore, new_run_id
-from fareline.workspace import new_folder, small_frame
+from fareline.workspace import concurrently, new_folder, small_frame
 
 # The column of each feature when the measures are left unscaled.
 _UNSCALED = {**INDEXED_COLUMNS, **{name: name for name in MEASURES}}
@@ -87,13 +87,10 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors under each ridge penalty, recorded as one run each; the best is marked."""
     scores = Holdout.of(_fares(spark, data_dir)).penalty_scores()
-    runs = {
-        new_run_id(): {"penalty": penalty, "MSE": test_mse, "MAE": test_mae}
-        for penalty, (_, test_mse, test_mae) in scores.items()
-    }
+    runs = {new_run_id(): {"penalty": score.penalty, "MSE": score.test_mse} for score in scores}
     ExperimentStore(spark, new_folder(spark, "tracking")).record_runs("ridge_penalty_search", runs)
-    best = min(scores, key=lambda penalty: (scores[penalty][1], penalty), default=None)
-    rows = [(penalty, train, test, penalty == best) for penalty, (train, test, _) in scores.items()]
+    best = min(scores, key=lambda score: (score.test_mse, score.penalty), default=None)
+    rows = [(*score, score == best) for score in scores]
     return small_frame(
         spark, rows, "penalty double, train_mse double, test_mse double, is_best boolean"
     )
@@ -170,7 +167,10 @@ def category_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def nonlinear_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out fares as priced by the linear model and by the multiplicative one."""
     holdout = Holdout.of(_fares(spark, data_dir))
-    predicted = predict_multiplicatively(
-        holdout.rows.where("is_train"), holdout.predictions("linear_prediction"), holdout.encoder
+    linear, model = concurrently(
+        spark,
+        lambda: holdout.predictions("linear_prediction"),
+        lambda: MultiplicativeModel.fit(holdout.train_rows, holdout.encoder),
     )
+    predicted = model.predict(linear)
     return predicted.select("row_index", "price", "linear_prediction", "prediction")

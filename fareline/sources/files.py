@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,11 +33,19 @@ def is_local(spark: SparkSession, path: str) -> bool:
 
 def visible_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; none if it is absent."""
+    return sorted(_visible_names(spark, folder))
+
+
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is absent or holds nothing visible."""
+    return not any(_visible_names(spark, folder))
+
+
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    if file_system.exists(location):
+        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        yield from (name for name in names if not name.startswith(("_", ".")))
 
 
 def ensure_folder(spark: SparkSession, folder: str) -> None:

@@ -107,9 +107,10 @@ def restore_text_files(lines: DataFrame, folder: str) -> str:
 def restore_csv_files(lines: DataFrame, folder: str) -> str:
     """Like ``restore_text_files``, with line 1 of each file as the header of all its parts."""
     parted = _in_parts(lines)
-    per_file = parted.groupBy("file_name").agg(
-        F.expr("max(IF(line_no = 1, line_text, NULL)) AS header"),
-        F.collect_set("part").alias("parts"),
+    # Reduced to a row or two per part first, since gathering sets would sort every line.
+    parts = parted.selectExpr("file_name", "part", "IF(line_no = 1, line_text, '') AS header")
+    per_file = parts.distinct().groupBy("file_name").agg(
+        F.max("header").alias("header"), F.collect_set("part").alias("parts")
     )
     headers = per_file.selectExpr(
         "file_name",

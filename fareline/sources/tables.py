@@ -28,7 +28,7 @@ def overwrite_table(rows: DataFrame, path: str, table_format: str = "parquet") -
     names that differ only in case mean the same column.
     """
     spark = rows.sparkSession
-    if files.visible_children(spark, path):
+    if not files.is_empty(spark, path):
         stored = spark.read.format(table_format).load(path)
         spelling = {name.lower(): name for name in stored.columns}
         rows = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
@@ -72,7 +72,7 @@ class _DeclaredTable:
 
     def is_empty(self, spark: SparkSession) -> bool:
         """Whether nothing has been written yet."""
-        return not files.visible_children(spark, self.path)
+        return files.is_empty(spark, self.path)
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         columns = (column.split() for column in self.schema.split(", "))
@@ -152,3 +152,43 @@ class SnapshotTable(_DeclaredTable):
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The newest version, optionally among those older than ``before``."""
         return self._read(spark, self._versions.latest(spark, before))
+
+
+class CompactedTable(_DeclaredTable):
+    """A table that grows by many small additions and is read after each of them.
+
+    Once it has ``SEGMENT_LIMIT`` segments, they are copied into a single one that begins the next
+    version, so that reading does not get slower for as long as a stream runs.
+    """
+
+    SEGMENT_LIMIT = 32
+
+    def __init__(self, path: str, schema: str) -> None:
+        super().__init__(path, schema)
+        self._versions = Versions(self.path)
+
+    def is_empty(self, spark: SparkSession) -> bool:
+        """Whether no row has been added yet."""
+        return self._current(spark).is_empty(spark)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows stored at this moment."""
+        return self._current(spark).read(spark)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, all or none of them, and return them as stored."""
+        spark = rows.sparkSession
+        if len(files.visible_children(spark, self._current(spark).path)) >= self.SEGMENT_LIMIT:
+            self._compact(spark)
+        return self._current(spark).append(rows)
+
+    def _current(self, spark: SparkSession) -> AppendTable:
+        return AppendTable(self._versions.latest(spark) or self._versions.path(0), self.schema)
+
+    def _compact(self, spark: SparkSession) -> None:
+        def write(draft: str) -> bool:
+            write_once(self.read(spark), f"{draft}/segment=compacted")
+            return True
+
+        following = self._versions.path(self._versions.following(spark))
+        self._versions.add(files.create_once(spark, following, write))

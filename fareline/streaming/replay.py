@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from fareline.sources import files
 from fareline.sources.folders import restore_csv_files
 from fareline.sources.topics import FolderTopic
 from fareline.streaming.runner import wait_for
-from fareline.workspace import measure, shared_folder, spread
+from fareline.workspace import concurrently, measure, new_folder, shared_folder, spread
 
 Start = Callable[[], StreamingQuery | Iterable[StreamingQuery]]
 
@@ -98,9 +99,14 @@ def two_deliveries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def replay_csv_files(start: Start, lines: DataFrame, folder: str) -> None:
     """Restore the earlier files in a folder and run the job to their end, then the later ones."""
-    with _quick_starts(lines.sparkSession):
-        for number, delivery in enumerate(two_deliveries(lines)):
-            restore_csv_files(delivery, f"{folder}/delivery-{number}")
+    spark = lines.sparkSession
+    restores = (
+        partial(restore_csv_files, delivery, new_folder(spark, "waiting"))
+        for delivery in two_deliveries(lines)
+    )
+    with _quick_starts(spark):
+        for number, waiting in enumerate(concurrently(spark, *restores)):
+            files.move(spark, waiting, f"{folder}/delivery-{number}")
             wait_for(start())
 
 

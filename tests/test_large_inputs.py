@@ -118,6 +118,16 @@ def test_running_totals_across_several_levels_of_blocks(spark, monkeypatch, incl
     assert_same_rows(records(totals), expected)
 
 
+def test_only_busy_flights_are_cut_into_blocks(spark, built, monkeypatch):
+    monkeypatch.setattr(running, "BLOCK_BITS", 4)
+    offers = spark.range(90).selectExpr("id", "IF(id % 3 = 0, 'busy', string(id % 7)) AS flight")
+    marked, is_long = running.mark_long_sequences(offers, Span(0, 89), ["flight"])
+    assert {row["flight"] for row in records(marked.where(is_long))} == {"busy"}
+    trends = records(streams.stream_flight_trends(spark, str(built.folder)))
+    assert max(row["n"] for row in trends) > 2 * 2**4
+    assert_same_rows(trends, built.sql(streams_sql.FLIGHT_TRENDS).to_pylist())
+
+
 def test_a_trailing_mean_reaches_back_into_the_block_before(spark, monkeypatch):
     monkeypatch.setattr(running, "BLOCK_BITS", 3)
     rows = spark.range(1, 41).selectExpr("id AS seq_no", "double(id * id) AS value")

@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from fareline.functions.numbers import error_figures
+from fareline.models.diagnostics import coefficient_estimates
 from fareline.models.least_absolute import fit_least_absolute
 from fareline.models.moments import Moments
 from fareline.models.price_model import PriceModel
@@ -23,8 +24,9 @@ from fareline.operators.histogram import histograms
 from fareline.operators.scaling import Scales
 from fareline.queries import encoding, monitoring, regression, runs
 from fareline.schema import INDEXED_COLUMNS
+from fareline.session import temporary_defaults
 from fareline.sources.catalog import read_table
-from fareline.workspace import measure, small_frame
+from fareline.workspace import measure, partition_count, small_frame, spread
 from tests.support import assert_same_rows, records
 
 NAN = float("nan")
@@ -133,6 +135,30 @@ def test_least_absolute_error_matches_the_best_line_through_two_points(spark, pr
     assert error == pytest.approx(min(errors, default=0), rel=1e-3, abs=1e-9)
 
 
+@pytest.mark.parametrize("second", ["7", "3 * id + 1"], ids=["constant", "collinear"])
+def test_undetermined_coefficients_have_no_standard_error(spark, second):
+    rows = spark.range(20).selectExpr("id AS a", f"{second} AS b", "id % 4 AS y")
+    estimates = coefficient_estimates(Moments.empty("aby").including(rows), dict(a="a", b="b"), "y")
+    assert [estimate.std_error for estimate in estimates] == [None] * 3
+
+
+def test_a_small_parquet_file_is_spread_although_it_has_many_splits(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(0, 150_000, 1, 1).selectExpr("xxhash64(id) AS value").write.parquet(path)
+    rows = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    assert partition_count(rows) == cores
+    assert spread(rows).select(F.spark_partition_id()).distinct().count() == cores
+
+
+def test_defaults_never_override_a_setting_of_the_session(spark):
+    zone, other = "spark.sql.session.timeZone", "spark.sql.files.maxRecordsPerFile"
+    chosen = spark.conf.get(zone)
+    with temporary_defaults(spark, {zone: "Asia/Tokyo", other: "5000000"}):
+        assert (spark.conf.get(zone), spark.conf.get(other)) == (chosen, "5000000")
+    assert (spark.conf.get(zone), spark.conf.get(other, None)) == (chosen, None)
+
+
 def test_equal_values_fill_the_middle_bin_and_have_no_density(spark):
     rows = small_frame(spark, [("a", 7), ("a", 7), (None, 1), ("b", None)], "key string, value int")
     bins = records(histograms(rows, "value", ["key"]).orderBy("bin_no"))

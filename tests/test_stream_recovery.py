@@ -7,10 +7,12 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fareline.queries import streams, streams_sql
-from fareline.schema import MESSAGE_SCHEMA
+from fareline.plans.dictionaries import StoredDictionary
+from fareline.queries import monitoring_sql, streams, streams_sql
+from fareline.schema import CATEGORIES, MESSAGE_SCHEMA
 from fareline.sources import messages
 from fareline.sources.catalog import read_table, table_path
+from fareline.sources.tables import CompactedTable
 from fareline.sources.topics import FolderTopic, KafkaTopic, open_topic
 from fareline.streaming import replay
 from fareline.streaming.application import Application
@@ -20,7 +22,7 @@ from fareline.streaming.ingest import Receipts
 from fareline.streaming.monitor import Monitor
 from fareline.streaming.quarantine import Quarantine, start_screening
 from fareline.streaming.runner import wait_for
-from fareline.streaming.summaries import HourlyErrors, LatestPredictions
+from fareline.streaming.summaries import AirlineCounts, HourlyErrors, LatestPredictions
 from fareline.workspace import small_frame
 from tests import brute_force as brute
 from tests.support import assert_same_rows, records
@@ -83,6 +85,7 @@ def test_replayed_batches_change_no_table(spark, built, tmp_path):
             streams_sql.MONITOR_PANELS,
         ),
         (FlightTrends, raw, table, streams_sql.FLIGHT_TRENDS),
+        (AirlineCounts, results, table, monitoring_sql.AIRLINE_COUNTS),
         (HourlyErrors, results, table, streams_sql.HOURLY_ERRORS),
         (LatestPredictions, results, table, streams_sql.LATEST_PREDICTIONS),
         (TopicHealth, raw, table, f"FROM ({streams_sql.TOPIC_HEALTH}) WHERE topic = 'raw_data'"),
@@ -157,6 +160,25 @@ def test_a_running_stream_keeps_few_versions_and_a_small_summary(spark, built, t
         assert 0 <= flights.count(flight) - row["n_estimate"] <= len(flights) / 10
 
 
+def test_a_dictionary_keeps_its_codes_through_compactions_and_replays(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(CompactedTable, "SEGMENT_LIMIT", 2)
+
+    def learn(*arrivals):
+        others = (f"string(NULL) AS {name}" for name in CATEGORIES if name != "flight")
+        offers = small_frame(spark, arrivals, "msg_offset bigint, flight string")
+        entries = StoredDictionary(str(tmp_path)).learn(offers.selectExpr("*", *others)).entries
+        return {entry["category"]: entry["code"] for entry in records(entries)}
+
+    assert learn((0, None)) == {}
+    assert learn((1, "b"), (2, "a"), (3, "b")) == {"b": 0, "a": 1}
+    # Only the entries that a batch needs come back, whatever else is stored.
+    assert learn((5, "c"), (4, "a")) == {"a": 1, "c": 2}
+    assert learn((7, "d"), (6, "e")) == learn((7, "d"), (6, "e")) == {"e": 3, "d": 4}
+    stored = StoredDictionary(str(tmp_path)).entries(spark)
+    assert [entry["category"] for entry in records(stored.orderBy("code"))] == list("baced")
+    assert len({path.rsplit("/", 1)[0] for path in stored.inputFiles()}) == 2
+
+
 def test_a_saved_position_overrides_the_starting_position(spark, built, tmp_path):
     raw, consumer = FolderTopic(str(tmp_path / "raw")), Receipts(str(tmp_path / "consumer"))
     backlog, later = deliveries(spark, built, "fare_messages", 2)
