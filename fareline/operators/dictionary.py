@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.names import named, quoted, text_array, text_literal
+from fareline.functions.names import by_name, named, quoted, text_array, text_literal
 from fareline.operators import lookup
 from fareline.operators.running import rank_rows
 from fareline.workspace import materialize, materialize_and_measure
@@ -83,13 +83,18 @@ class Dictionary:
         By its measured size, a column's dictionary is a constant in the plan, a broadcast, or the
         other side of a salted join. Only the last shuffles the rows.
         """
-        joined, codes = rows, {}
-        # Shuffled joins come first: each scans its input for hot keys, which then needs no join.
-        for column in sorted(outputs, key=lambda name: -self.sizes[name].bytes):
-            if column in self._constants:
-                codes[column] = f"try_element_at({self._constants[column]}, string({column}))"
-                continue
-            key, codes[column] = f"_key_{column}", f"_code_{column}"
+        codes = {column: f"_code_{column}" for column in outputs}
+        constant = {
+            codes[column]: f"try_element_at({self._constants[column]}, string({column}))"
+            for column in outputs
+            if column in self._constants
+        }
+        # Constants come first, so that a shuffle can carry their codes instead of their text. Then
+        # come the largest dictionaries, whose search for hot keys thus repeats no other join.
+        joined = rows.withColumns(by_name(constant)) if constant else rows
+        others = [column for column in outputs if column not in self._constants]
+        for column in sorted(others, key=lambda name: -self.sizes[name].bytes):
+            key = f"_key_{column}"
             own = self.entries.where(f"column_name = '{column}'")
             table = own.selectExpr(f"category AS {key}", f"code AS {codes[column]}")
             keyed = joined.selectExpr("*", f"string({column}) AS {key}")

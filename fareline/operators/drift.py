@@ -15,9 +15,9 @@ from fareline.operators.running import sorted_running_sums
 from fareline.workspace import concurrently, materialize, materialize_and_measure, small_frame
 
 
-def _side_by_side(known: DataFrame, live: DataFrame, values: Sequence[str]) -> DataFrame:
-    return known.selectExpr(*values, "false AS is_live").union(
-        live.selectExpr(*values, "true AS is_live")
+def _side_by_side(known: DataFrame, live: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return known.selectExpr(*columns, "false AS is_live").union(
+        live.selectExpr(*columns, "true AS is_live")
     )
 
 
@@ -71,7 +71,8 @@ def _value_counts(
     )
     number = f"CASE column_no{cases} ELSE 0D END" if numbers else "0D"
     return (
-        _side_by_side(train, live, [*numbers, f"posexplode(array({texts})) AS (column_no, text)"])
+        _side_by_side(train, live, [*categories, *numbers])
+        .selectExpr("is_live", *numbers, f"posexplode(array({texts})) AS (column_no, text)")
         .where("text IS NOT NULL")
         .groupBy("column_no", "text", F.expr(f"{number} AS number"))
         .agg(F.expr("count_if(NOT is_live) AS train"), F.expr("count_if(is_live) AS live"))
@@ -87,7 +88,8 @@ def unseen_rates(known: DataFrame, live: DataFrame, columns: Sequence[str]) -> D
     """Per column, how many live rows hold a value, lack one, or hold one that ``known`` lacks."""
     cells = f"posexplode(array({', '.join(columns)})) AS (column_no, category)"
     values = (
-        _side_by_side(known, live, [cells])
+        _side_by_side(known, live, columns)
+        .selectExpr("is_live", cells)
         .groupBy("column_no", "category")
         .agg(F.expr("count_if(is_live) AS n"), F.expr("bool_and(is_live) AS only_live"))
     )

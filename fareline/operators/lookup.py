@@ -14,6 +14,9 @@ from fareline.workspace import materialize_and_measure
 # A table measured to be no larger than this is broadcast; a larger one is shuffled.
 BROADCAST_BYTE_LIMIT = 96 * 1024 * 1024
 
+# The most that one task of a shuffled join may hold of the table.
+TASK_BYTE_LIMIT = 64 * 1024 * 1024
+
 # What a row takes in a broadcast hash table, apart from its fields.
 ROW_OVERHEAD_BYTES = 48
 
@@ -31,12 +34,15 @@ def row_bytes(table: DataFrame) -> str:
     return " + ".join([f"{ROW_OVERHEAD_BYTES + 8 * len(table.columns)}L", *variable])
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int
+) -> DataFrame:
     """Left-join rows to a large table with unique keys, splitting the rows of hot keys.
 
     One sketching pass over the key columns finds the hot keys, be they null or absent from the
     table. Their rows are salted by the input partition they come from, which a retried task
-    reproduces, and only their table rows are repeated for every salt.
+    reproduces, and only their table rows are repeated for every salt. The rows are sorted only if a
+    task's share of the table, by its measured size, is too large to be held as a hash table.
     """
     salts = shuffle_partitions(rows.sparkSession)
     fingerprint = f"xxhash64({', '.join(keys)})"
@@ -45,7 +51,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     is_hot = f"{fingerprint} IN ({', '.join(map(str, hot))})" if hot else "false"
     salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    strategy = "shuffle_hash" if table_bytes <= salts * TASK_BYTE_LIMIT else "merge"
+    return salted.join(repeated.hint(strategy), [*keys, "_salt"], "left").drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -71,7 +78,7 @@ class Lookup:
         """Add the table's other columns to ``rows``; they are null where a key is not found."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.keys), "left")
-        return salted_join(rows, self.table, self.keys)
+        return salted_join(rows, self.table, self.keys, self.size_bytes)
 
     def matched(self, other: DataFrame) -> DataFrame:
         """The rows of another table with one row per key whose keys this table has too."""

@@ -101,7 +101,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_text_files(lines: DataFrame, folder: str) -> str:
     """Write captured lines back as files in a new folder, and return that folder."""
-    return _write_parts(_in_parts(lines), folder)
+    return _write_parts(_in_parts(lines), folder, ["parts_of"])
 
 
 def restore_csv_files(lines: DataFrame, folder: str) -> str:
@@ -118,7 +118,9 @@ def restore_csv_files(lines: DataFrame, folder: str) -> str:
         f"IF({is_blank('header')}, {_LOST_HEADER}, header) AS line_text",
         "explode(parts) AS part",
     )
-    return _write_parts(headers.unionByName(parted.where("line_no != 1")), folder)
+    headed = headers.unionByName(parted.where("line_no != 1"))
+    # Two parts in one task must not run together, which would turn a header into a row.
+    return _write_parts(headed, folder, ["parts_of", "part"])
 
 
 def _in_parts(lines: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def _in_parts(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("file_name", "line_no", "line_text", f"line_no div {size} AS part")
 
 
-def _write_parts(parted: DataFrame, folder: str) -> str:
+def _write_parts(parted: DataFrame, folder: str, levels: Sequence[str]) -> str:
     keys = ["parts_of", "part"]
     ordered = (
         parted.withColumn("parts_of", F.url_encode("file_name"))
@@ -136,8 +138,8 @@ def _write_parts(parted: DataFrame, folder: str) -> str:
     )
 
     def write(draft: str) -> bool:
-        writer = ordered.select(*keys, "line_text").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy(*keys).text(draft)
+        writer = ordered.select(*levels, "line_text").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy(*levels).text(draft)
         return True
 
     files.create_once(parted.sparkSession, folder, write)

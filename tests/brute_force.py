@@ -80,9 +80,8 @@ def delivered_fares(lines):
     fares = []
     for line in lines:
         if line["line_no"] != 1 and (line["line_text"] or "").strip(" "):
-            fields = [
-                field or None for field in next(csv.reader([line["line_text"]]))
-            ] + [None] * 12
+            split = next(csv.reader([line["line_text"]]))
+            fields = [field or None for field in split] + [None] * len(FARE_COLUMNS)
             fare = dict(zip(FARE_COLUMNS, fields), file_name=line["file_name"])
             for name, bits in {
                 "row_index": 64,

@@ -12,6 +12,7 @@ from fareline.models.price_model import PriceModel
 from fareline.operators import cleaning
 from fareline.plans.deliveries import CurrentFares
 from fareline.plans.lakehouse import Lakehouse, train_from_csv
+from fareline.plans.retraining import retrain
 from fareline.queries import layers_sql
 from fareline.schema import REPORT_SCHEMA
 from fareline.sources import messages
@@ -141,9 +142,24 @@ def test_a_saved_model_is_replaced_by_the_next(spark, delivered, tmp_path):
     run("fit", delivered, tmp_path / "model", "--csv")
     assert PriceModel.load(spark, str(tmp_path / "model")).regression.n == ROWS
     run("predict", delivered, tmp_path / "model", "--csv", "--output", tmp_path / "priced")
-    assert spark.read.parquet(
-        str(tmp_path / "priced")
-    ).dropna(subset="prediction").count() == ROWS + 2
+    priced = spark.read.parquet(str(tmp_path / "priced"))
+    assert priced.dropna(subset="prediction").count() == ROWS + 2
+
+
+def test_retraining_replaces_a_model_only_by_a_better_one(spark, delivered, tmp_path):
+    model, stored = tmp_path / "model", str(tmp_path / "fares")
+    few = cleaning.typed_fares(read_csv_files(spark, delivered)).where("row_index < 3")
+    few.write.parquet(stored)
+    PriceModel.fit(few).save(str(model))
+    run("retrain", stored, delivered, model)
+    retrained = PriceModel.load(spark, str(model)).regression
+    assert retrained.n > 3
+
+    # These prices are made up to be far too high, so that learning from them does harm.
+    spoiled = few.withColumn("price", few.price * 50)
+    outcome = retrain(str(model), spoiled, cleaning.typed_fares(read_csv_files(spark, delivered)))
+    assert not outcome.is_improvement
+    assert PriceModel.load(spark, str(model)).regression == retrained
 
 
 def test_an_overwrite_merges_columns_and_refuses_a_new_type(spark, tmp_path):

@@ -76,7 +76,11 @@ def test_results_do_not_depend_on_the_path_taken(query, spark, built, nothing_is
     assert_same_rows(records(query(spark, str(built.folder))), expected)
 
 
-def test_a_salted_join_splits_a_hot_key_and_keeps_every_row(spark, nothing_is_small):
+@pytest.mark.parametrize("task_bytes", [0, 1 << 20], ids=["sorted", "hashed"])
+def test_a_salted_join_splits_a_hot_key_and_keeps_every_row(
+    spark, nothing_is_small, monkeypatch, task_bytes
+):
+    monkeypatch.setattr(lookup, "TASK_BYTE_LIMIT", task_bytes)
     rows = spark.range(0, 6000, 1, 8).selectExpr(
         "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k"
     )

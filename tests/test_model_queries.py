@@ -27,9 +27,8 @@ class Study:
     def held_out_predictions(self):
         if not self.fares:
             return []
-        return brute.least_squares(
-            self.x[self.train], self.y[self.train]
-        )(self.x[self.test]).tolist()
+        model = brute.least_squares(self.x[self.train], self.y[self.train])
+        return model(self.x[self.test]).tolist()
 
 
 @pytest.fixture
