@@ -33,13 +33,19 @@ def _fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequency_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dictionaries of the eight categories: each value's count and frequency code."""
+    """The stored dictionaries of the eight categories: each value's count and frequency code.
+
+    A model is only valid with the codes it was trained on, which is why they are kept.
+    """
     counted = dictionary.frequency_dictionary(_fares(spark, data_dir), CATEGORIES)
     return overwrite_table(counted.entries, new_folder(spark, "dictionary"))
 
 
 def frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fare's frequency codes; null gets the code after its column's last."""
+    """Every fare's frequency codes; null gets the code after its column's last.
+
+    The regression needs numbers, and no fare is lost for lacking a category.
+    """
     fares = _fares(spark, data_dir)
     codes = dictionary.frequency_dictionary(fares, CATEGORIES)
     indexed = codes.encode(fares, INDEXED_COLUMNS, as_feature=True)
@@ -47,7 +53,11 @@ def frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price's frequency rank. Fares without a price are stored as invalid and reported."""
+    """Every price's frequency rank. Fares without a price are stored as invalid and reported.
+
+    The rank is the target of the timed batch job. Prices that are equally common are ordered as
+    text.
+    """
     fares = _fares(spark, data_dir)
     priced = fares.where("price IS NOT NULL").select("row_index", "price")
     invalid, counted = observed(fares.where("price IS NULL"), {"n": "count(*)"})
@@ -69,7 +79,10 @@ def _first_seen_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_seen_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fares coded as the stream encoder would code them, arriving in order of row number."""
+    """The fares coded as the stream encoder would code them, arriving in order of row number.
+
+    Unlike frequency codes, these never change when more rows are added.
+    """
     return _first_seen_codes(spark, data_dir).selectExpr(
         "row_index",
         *CODE_COLUMNS.values(),
@@ -86,7 +99,10 @@ def json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duration and days left divided by their deviations, which are stored for later use."""
+    """Duration and days left divided by their deviations, which are stored for later use.
+
+    The mean is not subtracted, so zeros and signs stay. A constant column scales to 0.
+    """
     fares = _fares(spark, data_dir)
     path = f"{new_folder(spark, 'scales')}/scales.json"
     files.write_json_once(spark, path, Scales.fit(fares, MEASURES).to_json())
@@ -95,7 +111,10 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten coded numbers of every envelope as one vector, with NaN for those it lacks."""
+    """The ten coded numbers of every envelope as one vector, with NaN for those it lacks.
+
+    ``n_missing`` counts the gaps, so that a consumer can decide what to do with such rows.
+    """
     columns = [CODE_COLUMNS.get(name, name) for name in FEATURES]
     fields = {name: messages.CODED_FIELDS[name] for name in (*columns, "price")}
     parsed = parse_payloads(read_messages(spark, data_dir, "encoded_messages"), fields)
@@ -104,14 +123,20 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of both sides of the split, with codes and scales from the training side."""
+    """The features of both sides of the split, with codes and scales from the training side.
+
+    Nothing about a held-out fare can then leak into the model that is judged on it.
+    """
     sides = splits.split_by_hash(cleaning.usable_fares(_fares(spark, data_dir)))
     encoded = FeatureEncoder.fit(sides.where("is_train")).transform(sides)
     return encoded.selectExpr("row_index", "price", "is_train", f"{FEATURE_VECTOR} AS features")
 
 
 def dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A saved dictionary, continued with the values that the raw messages add to it."""
+    """A saved dictionary, continued with the values that the raw messages add to it.
+
+    Saved codes stay as they are, so models that were trained on them remain valid.
+    """
     stored = StoredDictionary(new_folder(spark, "dictionary"))
     stored.start_from(read_table(spark, data_dir, "saved_codes"))
     stored.learn(messages.offers(read_messages(spark, data_dir, "fare_messages"), CATEGORIES))
@@ -121,7 +146,11 @@ def dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where an upstream encoder gave one value two codes, or one code to two values."""
+    """Where an upstream encoder gave one value two codes, or one code to two values.
+
+    That happens when encoders race or lose their dictionary in a restart. A sound one gives no
+    rows.
+    """
     envelopes = messages.unpack_envelopes(read_messages(spark, data_dir, "encoded_messages"))
     return drift.code_conflicts(envelopes, CODE_COLUMNS)
 
@@ -133,7 +162,10 @@ def frequency_code_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large each category's and the price's dictionary would be, without building it."""
+    """How large each category's and the price's dictionary would be, without building it.
+
+    Values and nulls are counted exactly. Distinct values are estimated, typically to within 1%.
+    """
     return profiles.cardinalities(_fares(spark, data_dir), (*CATEGORIES, "price"))
 
 

@@ -44,18 +44,28 @@ def batch_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_timing_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the batch job five times in each layout, and compare their mean time and memory."""
+    """Time the batch job five times in each layout, and compare their mean time and memory.
+
+    It tells whether caching the parsed files pays off on the cluster at hand.
+    """
     return compare_layouts(spark, delivered_folder(spark, data_dir), new_folder(spark, "logs"))
 
 
 def lakehouse_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build bronze, silver and gold from the delivered files, and return gold as stored."""
+    """Build bronze, silver and gold from the delivered files, and return gold as stored.
+
+    Each layer is a table of its own, so a fault can be traced to its step and repaired from the
+    layer before.
+    """
     gold, _ = Lakehouse(spark, new_folder(spark, "lake")).build(delivered_folder(spark, data_dir))
     return gold
 
 
 def lakehouse_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the layers, regress price on gold, and record the model and its errors as a run."""
+    """Build the layers, regress price on gold, and record the model and its errors as a run.
+
+    Every gold row comes with its random side and its prediction, and with the held-out errors.
+    """
     root = new_folder(spark, "lake")
     store = ExperimentStore(spark, f"{root}/tracking")
     run = train_from_csv(Lakehouse(spark, root), delivered_folder(spark, data_dir), store)
@@ -70,7 +80,10 @@ def lakehouse_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish as many draws as there are fares, and return the messages as the topic holds them."""
+    """Publish as many draws as there are fares, and return the messages as the topic holds them.
+
+    This feeds the streaming jobs from a stored table, under the keys of three producers.
+    """
     topic = FolderTopic(new_folder(spark, "raw"))
     publish_fares(read_table(spark, data_dir, "fares"), topic)
     published = topic.read(spark)
@@ -78,7 +91,11 @@ def fare_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_log_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the means and density curves of a folder of timing logs, and return the means."""
+    """Store the means and density curves of a folder of timing logs, and return the means.
+
+    A log without a single run is still listed, so that a configuration that always fails is
+    noticed.
+    """
     root = new_folder(spark, "report")
     logs = restore_text_files(read_table(spark, data_dir, "run_log_lines"), f"{root}/logs")
     means, _ = write_log_report(spark, logs, root)

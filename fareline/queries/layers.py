@@ -27,7 +27,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every file, judged by all its values."""
+    """The type of every column of every file, judged by all its values.
+
+    A number column that comes out as ``string`` points to the file that holds unreadable values.
+    """
     return infer_file_types(spark, delivered_folder(spark, data_dir))
 
 
@@ -37,14 +40,21 @@ def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line in the declared types, with the count of its numbers that were unreadable."""
+    """Every data line in the declared types, with the count of its numbers that were unreadable.
+
+    An unreadable number becomes null and its line stays, so one bad value never fails a load.
+    """
     raw = cleaning.raw_rows(read_csv_lines(spark, data_dir))
     unreadable = f"{cleaning.UNREADABLE_COUNT} AS n_unreadable"
     return cleaning.typed_fares(raw, before=["file_name"], after=[unreadable])
 
 
 def bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table: every delivered row as text."""
+    """The bronze table: every delivered row as text.
+
+    Nothing is typed or filtered yet, so later layers can be rebuilt under new rules without the
+    files.
+    """
     lakehouse = Lakehouse(spark, new_folder(spark, "lake"))
     return lakehouse.load_bronze(delivered_folder(spark, data_dir))
 
@@ -86,18 +96,28 @@ def schema_merge_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored list of lines that cannot reach gold, each with the check that it fails first."""
+    """The stored list of lines that cannot reach gold, each with the check that it fails first.
+
+    File name, line number and the untouched text are what a supplier needs to correct the line.
+    """
     rejected = cleaning.rejected_lines(read_csv_lines(spark, data_dir))
     return overwrite_table(rejected, new_folder(spark, "quarantine"))
 
 
 def layer_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, how many lines it has and how many of them reach each layer."""
+    """Per file, how many lines it has and how many of them reach each layer.
+
+    A file that loses unusually many rows at one step is the place to look for a changed export.
+    """
     return cleaning.layer_counts(read_csv_lines(spark, data_dir))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table that results from loading the files as they arrive."""
+    """The silver table that results from loading the files as they arrive.
+
+    Each file is appended once, also across restarts, which spares a rebuild of the layers per
+    delivery.
+    """
     root = new_folder(spark, "ingest")
     inbox = f"{root}/inbox"
     replay_csv_files(lambda: CsvIngest(root).start(spark, inbox), _lines(spark, data_dir), inbox)
@@ -105,7 +125,10 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last version of every row number, after merging the later files into the earlier."""
+    """The last version of every row number, after merging the later files into the earlier.
+
+    Suppliers correct a fare by sending its row number again; the whole row is then replaced.
+    """
     table = CurrentFares(new_folder(spark, "current"))
     for delivery in two_deliveries(_lines(spark, data_dir)):
         table.merge(spread(delivery))

@@ -18,24 +18,37 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eval_mse_mae(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean squared and absolute error of the stored predictions, overall and per airline."""
+    """The mean squared and absolute error of the stored predictions, overall and per airline.
+
+    Errors are worked out from the two prices; the one that a message states itself is not relied
+    on.
+    """
     return errors.error_summary(_results(spark, data_dir))
 
 
 def bootstrap_error_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MSE and MAE with error bars, from 200 resamples of the predictions."""
+    """MSE and MAE with error bars, from 200 resamples of the predictions.
+
+    Two models whose errors differ by less than about two ``std_error`` cannot be told apart.
+    """
     return errors.bootstrap_spread(_results(spark, data_dir))
 
 
 def prediction_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True and predicted prices in order of arrival, with the MAE of the latest hundred."""
+    """True and predicted prices in order of arrival, with the MAE of the latest hundred.
+
+    The moving error reveals a model that is going stale long before the overall mean does.
+    """
     return errors.prediction_series(_results(spark, data_dir)).select(
         "msg_offset", "seq_no", "true_value", "predicted_value", "recent_mae"
     )
 
 
 def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred worst predictions."""
+    """The hundred worst predictions.
+
+    Many of them are mistyped prices, so this is also a list of data to correct.
+    """
     return errors.largest_errors(_results(spark, data_dir)).select(
         "error_rank", "msg_offset", "airline", "true_value", "predicted_value", "abs_error"
     )
@@ -47,13 +60,19 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_series_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error feed condensed to 200 chart points that keep its spikes."""
+    """The error feed condensed to 200 chart points that keep its spikes.
+
+    Every error counts toward one point, which gives the least, mean and greatest of its stretch.
+    """
     feed = read_messages(spark, data_dir, "metric_messages")
     return errors.series_overview(messages.squared_errors(feed))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every airline's prices in 15 equal bins."""
+    """Every airline's prices in 15 equal bins.
+
+    The bins span the airline's own range, and empty ones are kept so that a chart shows the gaps.
+    """
     return histograms(read_table(spark, data_dir, "fares"), "price", ["airline"])
 
 
@@ -63,7 +82,10 @@ def price_density_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every route's price range, and estimates of its 10%, 50% and 90% quantiles."""
+    """Every route's price range, and estimates of its 10%, 50% and 90% quantiles.
+
+    One mistyped price stretches a histogram, but hardly moves these.
+    """
     route = ["source_city", "destination_city"]
     figures = {
         "n": "count(*)",
@@ -76,13 +98,20 @@ def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each column's live distribution lies from that of the training table."""
+    """How far each column's live distribution lies from that of the training table.
+
+    The distance runs from 0 for equal distributions to 1 for disjoint ones; a rise calls for
+    retraining.
+    """
     live = messages.offers(read_messages(spark, data_dir, "fare_messages"), (*CATEGORIES, *NUMBERS))
     train = read_table(spark, data_dir, "fares")
     return drift.distribution_distances(train, live, CATEGORIES, NUMBERS)
 
 
 def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often live offers hold category values that no stored fare has."""
+    """How often live offers hold category values that no stored fare has.
+
+    The batch model prices all such values alike, so a high share means that its codes are outdated.
+    """
     live = messages.offers(read_messages(spark, data_dir, "fare_messages"), CATEGORIES)
     return drift.unseen_rates(read_table(spark, data_dir, "fares"), live, CATEGORIES)

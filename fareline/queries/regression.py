@@ -43,17 +43,27 @@ def _coded_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The straight lines of price on duration and on days left, with their errors."""
+    """The straight lines of price on duration and on days left, with their errors.
+
+    They are the yardstick that a model of all ten features has to beat.
+    """
     return small_fits.straight_lines(_fares(spark, data_dir), MEASURES, "price")
 
 
 def linear_fit_multi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of the price model fitted on all usable fares."""
+    """The coefficients of the price model fitted on all usable fares.
+
+    Duration and days left are scaled, so their coefficients are the price of one standard
+    deviation.
+    """
     return PriceModel.fit(_fares(spark, data_dir)).regression.table(spark, FEATURE_COLUMNS)
 
 
 def coefficient_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the price model's coefficients are more than noise, and which features overlap."""
+    """Which of the price model's coefficients are more than noise, and which features overlap.
+
+    The features are unscaled. A t value beyond about 2 either way is unlikely to be chance.
+    """
     moments = Moments.empty([*_UNSCALED.values(), "price"]).including(_coded_fares(spark, data_dir))
     return small_frame(spark, coefficient_estimates(moments, _UNSCALED, "price"), ESTIMATE_SCHEMA)
 
@@ -65,17 +75,26 @@ def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out errors of the regression, on the price and on its frequency rank."""
+    """The held-out errors of the regression, on the price and on its frequency rank.
+
+    The split is repeatable, so the figures of two runs differ only if the data or the code does.
+    """
     return Holdout.of(_fares(spark, data_dir), ("price", "label")).evaluate()
 
 
 def holdout_error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the model errs: its held-out errors for every value of every category."""
+    """Where the model errs: its held-out errors for every value of every category.
+
+    A positive ``bias`` means that the model prices that airline, flight or city too high.
+    """
     return Holdout.of(_fares(spark, data_dir)).errors_by_category()
 
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of four 75/25 splits that between them test every fare once."""
+    """The errors of four 75/25 splits that between them test every fare once.
+
+    Their spread shows how much of a difference between two models may be down to the split.
+    """
     return validation.cross_validate(_fares(spark, data_dir))
 
 
@@ -102,7 +121,11 @@ def ols_sufficient_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the price model, load it, and price the delivered lines with the loaded copy alone."""
+    """Save the price model, load it, and price the delivered lines with the loaded copy alone.
+
+    ``n_unknown`` counts a line's null or unseen categories, which make its prediction less
+    reliable.
+    """
     path = new_folder(spark, "model")
     PriceModel.fit(_fares(spark, data_dir)).save(path)
     model = PriceModel.load(spark, path)
@@ -121,7 +144,10 @@ def retraining_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every fare, the value of the line of price on days left through all fares up to it."""
+    """At every fare, the value of the line of price on days left through all fares up to it.
+
+    Fares arrive in order of row number. It shows how quickly an online fit settles.
+    """
     fares = _fares(spark, data_dir).select("row_index", "days_left", "price").dropna()
     fitted = running_lines(fares, "row_index", "days_left", "price", Span.of(fares, "row_index"))
     return fitted.select("row_index", "n", "price", "prediction")
@@ -147,25 +173,37 @@ def mllib_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A price model of its own for every route and class."""
+    """A price model of its own for every route and class.
+
+    Routes with too few fares, or whose two features move together, are listed without a model.
+    """
     return small_fits.route_models(_fares(spark, data_dir))
 
 
 def least_absolute_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients that give the least mean absolute error, and that error."""
+    """The coefficients that give the least mean absolute error, and that error.
+
+    A price that was typed ten times too high pulls this fit far less than it pulls least squares.
+    """
     coded = _coded_fares(spark, data_dir)
     model, error = fit_least_absolute(coded, list(_UNSCALED.values()), "price")
     return model.table(spark, _UNSCALED).withColumn("mae", F.expr(literal(error)))
 
 
 def category_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable fare's fitted price when each category value has an effect of its own."""
+    """Every usable fare's fitted price when each category value has an effect of its own.
+
+    The plain regression treats codes as quantities, although code 4 is not twice code 2.
+    """
     fitted = effects.category_effects(_fares(spark, data_dir))
     return fitted.select("row_index", "price", "prediction")
 
 
 def nonlinear_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out fares as priced by the linear model and by the multiplicative one."""
+    """The held-out fares as priced by the linear model and by the multiplicative one.
+
+    The second lets class, duration and booking time amplify each other, which a sum cannot.
+    """
     holdout = Holdout.of(_fares(spark, data_dir))
     linear, model = concurrently(
         spark,

@@ -15,7 +15,11 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time and memory of every logged run."""
+    """The time and memory of every logged run.
+
+    A line is a run if it gives both figures as decimal fractions; warnings and the like are passed
+    over.
+    """
     runs = run_logs.runs(_entries(spark, data_dir))
     return runs.select("config", "line_no", "time_seconds", "ram_mb")
 
@@ -27,7 +31,10 @@ def run_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kde_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact Gaussian density curves of time and memory for every configuration."""
+    """The exact Gaussian density curves of time and memory for every configuration.
+
+    Unlike a mean, a curve shows when the runs fall into a fast and a slow group.
+    """
     return run_logs.config_densities(_entries(spark, data_dir))
 
 
@@ -37,7 +44,10 @@ def run_config_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the reported metrics under their experiments, and give each run's current values."""
+    """Record the reported metrics under their experiments, and give each run's current values.
+
+    A metric that is reported again keeps its history; the latest report is its current value.
+    """
     store = ExperimentStore(spark, new_folder(spark, "tracking"))
     store.adopt(read_table(spark, data_dir, "experiments"))
     store.record(read_table(spark, data_dir, "run_metrics"))
@@ -45,5 +55,8 @@ def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three runs with the least MSE in every experiment."""
+    """The three runs with the least MSE in every experiment.
+
+    Runs are compared by their latest reports. These are the candidates to put into service.
+    """
     return run_metrics.best_runs(valid_reports(read_table(spark, data_dir, "run_metrics")))

@@ -67,14 +67,20 @@ def _follow(spark: SparkSession, data_dir: str, topic: str, job: type, **options
 
 
 def stream_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw topic as a typed table of offers."""
+    """The raw topic as a typed table of offers.
+
+    Analysts can then query live offers without parsing JSON themselves.
+    """
     raw, root = _replay(spark, data_dir, RAW_TOPIC), new_folder(spark, "offers")
     replay_messages(lambda: start_offer_table(spark, raw.topic, root), raw)
     return read_offer_table(spark, root)
 
 
 def quarantine_bad_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw and encoded messages that are no JSON object; all others are passed on."""
+    """The raw and encoded messages that are no JSON object; all others are passed on.
+
+    A broken payload is kept for its producer to look at, and never stops a consumer.
+    """
     root = new_folder(spark, "screening")
     quarantine = Quarantine(f"{root}/quarantine")
     replays = _replays(spark, data_dir, RAW_TOPIC, ENCODED_TOPIC)
@@ -90,7 +96,10 @@ def quarantine_bad_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What two consumers receive that first start at either end of a backlog, and then resume."""
+    """What two consumers receive that first start at either end of a backlog, and then resume.
+
+    Starting at the latest message skips the backlog once, but nothing that arrives during a stop.
+    """
     offsets = Span.of(read_table(spark, data_dir, CAPTURES[RAW_TOPIC]), "msg_offset")
     raw, root = _replay(spark, data_dir, RAW_TOPIC, offsets), new_folder(spark, "consumers")
     consumers = {position: Receipts(f"{root}/{position}") for position in ("earliest", "latest")}
@@ -103,7 +112,10 @@ def stream_start_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw offer with its first-seen codes, as read from the topic the encoder publishes."""
+    """Every raw offer with its first-seen codes, as read from the topic the encoder publishes.
+
+    A stream cannot wait for frequencies, so a value gets the next free code and keeps it.
+    """
     raw, root = _replay(spark, data_dir, RAW_TOPIC), new_folder(spark, "encoder")
     encoded = FolderTopic(f"{root}/{ENCODED_TOPIC}")
     replay_messages(lambda: Encoder(root).start(spark, raw.topic, encoded), raw)
@@ -111,14 +123,21 @@ def stream_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoder's stored dictionary once the raw topic has been read."""
+    """The encoder's stored dictionary once the raw topic has been read.
+
+    ``first_offset`` names the message that introduced a value.
+    """
     raw, root = _replay(spark, data_dir, RAW_TOPIC), new_folder(spark, "encoder")
     replay_messages(lambda: Encoder(root).start(spark, raw.topic, None), raw)
     return Encoder(root).dictionary.entries(spark)
 
 
 def stream_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete envelope as priced by the fit of all up to it, the row number included."""
+    """Every complete envelope as priced by the fit of all up to it, the row number included.
+
+    The job also publishes each prediction and its squared error, on the topics that the monitor
+    follows.
+    """
     encoded, root = _replay(spark, data_dir, ENCODED_TOPIC), new_folder(spark, "model")
     outputs = FolderTopic(f"{root}/{RESULT_TOPIC}"), FolderTopic(f"{root}/{METRIC_TOPIC}")
     replay_messages(
@@ -128,13 +147,19 @@ def stream_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fit_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The online model's coefficients at the end of the stream, solved from its stored sums."""
+    """The online model's coefficients at the end of the stream, solved from its stored sums.
+
+    The sums take the same space after a billion messages as after one.
+    """
     model = _follow(spark, data_dir, ENCODED_TOPIC, OnlineModel, mode="learn_only")
     return model.regression(spark).table(spark, FEATURE_FIELDS)
 
 
 def stream_predict_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The online model's honest predictions: each is made before its message is learned from."""
+    """The online model's honest predictions: each is made before its message is learned from.
+
+    A prediction is null until the earlier messages determine all eleven coefficients.
+    """
     model = _follow(spark, data_dir, ENCODED_TOPIC, OnlineModel, mode="predict_first")
     return model.predictions.read(spark).selectExpr(
         "msg_offset", "n_fitted AS n_before", "true_value", "predicted_value"
@@ -142,7 +167,10 @@ def stream_predict_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The online model's predictions when it knows a few coded offers from the start."""
+    """The online model's predictions when it knows a few coded offers from the start.
+
+    Without them the first fits pass through every message and report errors of 0.
+    """
     warmup = read_table(spark, data_dir, "warmup_fares")
     model = _follow(spark, data_dir, ENCODED_TOPIC, OnlineModel, warmup=warmup)
     return model.predictions.read(spark).select(
@@ -164,7 +192,10 @@ def _span_to_refit(envelopes: DataFrame) -> Span | None:
 
 
 def stream_microbatch_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The online model's predictions when it is refitted only once per micro-batch."""
+    """The online model's predictions when it is refitted only once per micro-batch.
+
+    This is the cheapest mode. ``fit_through`` is the last offset that a row's fit includes.
+    """
     span = _span_to_refit(read_table(spark, data_dir, CAPTURES[ENCODED_TOPIC]))
     encoded = _replay(spark, data_dir, ENCODED_TOPIC, span)
     root = new_folder(spark, "model")
@@ -178,7 +209,11 @@ def stream_microbatch_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live offers as priced by the model that was trained on the stored fares and saved."""
+    """Live offers as priced by the model that was trained on the stored fares and saved.
+
+    The stream changes neither codes nor coefficients; a value that training never saw counts as
+    null.
+    """
     fares, root = read_table(spark, data_dir, "fares"), new_folder(spark, "scoring")
     with alongside(spark, lambda: PriceModel.fit(fares).save(f"{root}/model")):
         raw = _replay(spark, data_dir, RAW_TOPIC)
@@ -189,17 +224,28 @@ def stream_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_flight_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every offer as priced by the line through its own flight's offers so far."""
+    """Every offer as priced by the line through its own flight's offers so far.
+
+    The line is that of price on days left, so it follows how a flight gets dearer toward departure.
+    """
     return _follow(spark, data_dir, RAW_TOPIC, FlightTrends).table.read(spark)
 
 
 def stream_frequent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights that hold at least 1% of the raw topic, found with a thousand counters."""
+    """The flights that hold at least 1% of the raw topic, found with a thousand counters.
+
+    An estimate is never too high, and too low by at most 0.1% of all messages with a flight.
+    """
     return _follow(spark, data_dir, RAW_TOPIC, FrequentFlights).report(spark)
 
 
 def stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five dashboard tables at the end of the result and the metric topic."""
+    """The five dashboard tables at the end of the result and the metric topic.
+
+    For ``series``, ``last`` and ``mse``, ``item`` is an offset, ``n`` its place, and ``x`` and
+    ``y`` the true and predicted price or the error. For ``airlines`` and ``histogram``, ``n``
+    counts the results of an airline, or of the price bin from ``x`` to ``y``.
+    """
     results, metrics = _replays(spark, data_dir, RESULT_TOPIC, METRIC_TOPIC).values()
     root = new_folder(spark, "monitor")
     replay_messages(
@@ -209,12 +255,18 @@ def stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete raw offer after it has passed the encoder, the model and the monitor."""
+    """Every complete raw offer after it has passed the encoder, the model and the monitor.
+
+    ``airline_count`` is the height of the airline's bar on the dashboard at that moment.
+    """
     return _follow(spark, data_dir, RAW_TOPIC, Application).feed.read(spark)
 
 
 def last_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five latest predictions of every airline."""
+    """The five latest predictions of every airline.
+
+    ``recency`` is 1 for the newest. Arrival decides, since the producers' clocks may lag.
+    """
     return _follow(spark, data_dir, RESULT_TOPIC, LatestPredictions).table.read(spark)
 
 
@@ -224,22 +276,34 @@ def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error feed in order of arrival, with the mean squared error so far."""
+    """The error feed in order of arrival, with the mean squared error so far.
+
+    Single errors jump about; their running mean shows whether the model is improving.
+    """
     return _follow(spark, data_dir, METRIC_TOPIC, ErrorSeries).table.read(spark)
 
 
 def stream_hourly_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's errors per hour of sending, late messages included."""
+    """The model's errors per hour of sending, late messages included.
+
+    An hour's row is corrected whenever more of its messages arrive.
+    """
     return _follow(spark, data_dir, RESULT_TOPIC, HourlyErrors).table.read(spark)
 
 
 def stream_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail absolute errors of every airline."""
+    """The median and tail absolute errors of every airline.
+
+    They come from one sketch per airline, so the results themselves need not be kept.
+    """
     return _follow(spark, data_dir, RESULT_TOPIC, ErrorQuantiles).table.read(spark)
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, unparsable payloads and retries per hour on each of the four topics."""
+    """Messages, unparsable payloads and retries per hour on each of the four topics.
+
+    A retry repeats the key, payload and clock of an earlier message under a new offset.
+    """
     replays = _replays(spark, data_dir, *CAPTURES)
     topics = {name: replay.topic for name, replay in replays.items()}
     root = new_folder(spark, "health")

@@ -4,6 +4,7 @@ import csv
 import os
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -264,6 +265,13 @@ def test_the_streaming_jobs_understand_each_others_topics(spark, delivered, tmp_
     assert hours.first() == (2 * offers.count() + 2 * complete, 0)
 
 
+def test_every_query_is_documented_as_its_docstring_describes_it():
+    guide = " ".join((Path(__file__).parents[1] / "docs" / "queries.md").read_text().split())
+    for name, query in all_queries().items():
+        purpose = " ".join(query.__doc__.replace("``", "`").split())
+        assert f"### `{name}` {purpose}" in guide, name
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, open_tables, capsys):
     run("queries")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
