@@ -37,11 +37,15 @@ def build_session(
     spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
     set_defaults(spark, SCAN_SETTINGS)
     if is_local_session(spark):
-        # Spark's 200 partitions would give a stream on one machine 200 state stores to commit.
-        set_defaults(spark, {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
+        set_defaults(spark, single_machine_settings(spark))
     return spark
 
 
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """A shuffle partition per core; Spark's 200 would give a stream 200 state stores to commit."""
+    return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings that the session's owner has left unset, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

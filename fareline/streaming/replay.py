@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.operators.running import Span
-from fareline.session import is_local_session, temporary_defaults
+from fareline.session import is_local_session, single_machine_settings, temporary_defaults
 from fareline.sources import files
 from fareline.sources.folders import restore_csv_files
 from fareline.sources.topics import FolderTopic
@@ -34,7 +34,7 @@ _NAME_SAMPLE = 101
 
 # On a local disk, streams save their progress by plain renames. Spark's default way is no safer
 # there, and starts about ten processes for every file.
-_LOCAL_SETTINGS = {
+_LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -111,5 +111,7 @@ def replay_csv_files(start: Start, lines: DataFrame, folder: str) -> None:
 
 
 def _quick_starts(spark: SparkSession) -> AbstractContextManager[None]:
-    is_local = is_local_session(spark) and files.is_local(spark, shared_folder(spark))
-    return temporary_defaults(spark, _LOCAL_SETTINGS if is_local else {})
+    """While the block runs, make starting a stream cheap if everything is on this machine."""
+    if is_local_session(spark) and files.is_local(spark, shared_folder(spark)):
+        return temporary_defaults(spark, _LOCAL_DISK_SETTINGS | single_machine_settings(spark))
+    return nullcontext()
