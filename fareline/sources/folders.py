@@ -1,7 +1,8 @@
 """Folders of delivered text files: reading them, and restoring them from a table of their lines.
 
 A large file may also lie in a folder as parts, in a sub-folder ``parts_of=<URL-encoded name>``.
-Every part of a CSV file starts with the file's header. Readers report the name of the whole file.
+Every line is in one part, and every part of a CSV file starts with the file's header. Readers
+report the name of the whole file.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.csv_fields import CSV_OPTIONS, is_blank
+from fareline.operators.lookup import Lookup, row_bytes
 from fareline.operators.running import rank_rows
 from fareline.schema import RAW_COLUMNS
 from fareline.session import shuffle_partitions
 from fareline.sources import files
 from fareline.workspace import materialize_and_measure
 
-# A restored file is cut into parts of at most this many lines, so no task writes a whole file.
+# A restored file is cut into parts of about this many lines, so no task writes a whole file.
 # Fewer lines in all make smaller parts, several for every core, down to the least size.
 PART_LINES = 1 << 20
 LEAST_PART_LINES = 1 << 14
@@ -101,32 +103,43 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def restore_text_files(lines: DataFrame, folder: str) -> str:
     """Write captured lines back as files in a new folder, and return that folder."""
-    return _write_parts(_in_parts(lines), folder, ["parts_of"])
+    return _write_parts(_in_parts(lines, _file_plans(lines)), folder, ["parts_of"])
 
 
 def restore_csv_files(lines: DataFrame, folder: str) -> str:
     """Like ``restore_text_files``, with line 1 of each file as the header of all its parts."""
-    parted = _in_parts(lines)
-    # Reduced to a row or two per part first, since gathering sets would sort every line.
-    parts = parted.selectExpr("file_name", "part", "IF(line_no = 1, line_text, '') AS header")
-    per_file = parts.distinct().groupBy("file_name").agg(
-        F.max("header").alias("header"), F.collect_set("part").alias("parts")
-    )
-    headers = per_file.selectExpr(
+    plans = _file_plans(lines)
+    headers = plans.table.selectExpr(
         "file_name",
         "bigint(NULL) AS line_no",
         f"IF({is_blank('header')}, {_LOST_HEADER}, header) AS line_text",
-        "explode(parts) AS part",
+        "explode(sequence(0L, parts - 1)) AS part",
     )
-    headed = headers.unionByName(parted.where("line_no != 1"))
+    headed = headers.unionByName(_in_parts(lines.where("line_no != 1"), plans))
     # Two parts in one task must not run together, which would turn a header into a row.
     return _write_parts(headed, folder, ["parts_of", "part"])
 
 
-def _in_parts(lines: DataFrame) -> DataFrame:
-    parts = PARTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-    size = min(max(lines.count() // parts, LEAST_PART_LINES), PART_LINES)
-    return lines.selectExpr("file_name", "line_no", "line_text", f"line_no div {size} AS part")
+def _file_plans(lines: DataFrame) -> Lookup:
+    """Per file, its first line as ``header`` and the number of ``parts`` to write it in."""
+    # Lines are counted by key first, since the maximum of a text would have them all sorted.
+    counted = lines.groupBy("file_name", F.expr("IF(line_no = 1, line_text, '') AS header")).count()
+    per_file = counted.groupBy("file_name").agg(
+        F.max("header").alias("header"), F.sum("count").alias("n")
+    )
+    stored, totals = materialize_and_measure(
+        per_file, {"lines": "sum(n)", "bytes": f"sum({row_bytes(per_file)})"}
+    )
+    wanted = PARTS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    size = min(max((totals["lines"] or 0) // wanted, LEAST_PART_LINES), PART_LINES)
+    plans = stored.withColumn("parts", F.ceil(F.col("n") / size))
+    return Lookup(plans, ("file_name",), totals["bytes"] or 0)
+
+
+def _in_parts(lines: DataFrame, plans: Lookup) -> DataFrame:
+    # Dealt out by a hash, the parts are even whatever gaps the line numbers have.
+    part = "pmod(xxhash64(line_no), parts) AS part"
+    return plans.attach(lines).selectExpr("file_name", "line_no", "line_text", part)
 
 
 def _write_parts(parted: DataFrame, folder: str, levels: Sequence[str]) -> str:

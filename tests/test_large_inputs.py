@@ -95,6 +95,18 @@ def test_a_salted_join_splits_a_hot_key_and_keeps_every_row(
         assert len({row["task"] for row in found if row["k"] == hot}) > 1
 
 
+def test_a_large_file_is_restored_in_even_parts_whatever_its_gaps(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(folders, "PART_LINES", 100)
+    lines = spark.range(400).selectExpr(
+        "'large.csv' AS file_name", "1 + id * 1000000 AS line_no", "string(id) AS line_text"
+    )
+    folder = folders.restore_csv_files(lines, str(tmp_path / "restored"))
+    parts = [path.read_text().splitlines() for path in tmp_path.rglob("part-*.txt")]
+    assert len(parts) == 4 and all(part[0] == "0" and 60 < len(part) < 140 for part in parts)
+    rows = records(folders.read_csv_files(spark, folder, ["value"]))
+    assert_same_rows(rows, [("large.csv", str(number)) for number in range(1, 400)])
+
+
 def test_several_large_dictionaries_encode_like_small_ones(spark, built, nothing_is_small):
     fares = read_table(spark, str(built.folder), "fares")
     outputs = {"airline": "airline_indexed", "flight": "flight_indexed"}
