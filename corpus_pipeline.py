@@ -2,9 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
-The folder of tables holds ``documents``, ``labels`` and ``benchmark``. Every stage works on all that
-the one before it kept, passes extra columns on unchanged, and turns an empty table into an empty
-one. A null text is an empty text, and nulls in other columns than ``doc_id`` are plain values.
+The folder of tables holds ``documents``, ``labels`` and ``benchmark``. Every stage works on all
+that the one before it kept, passes extra columns on unchanged, and turns an empty table into an
+empty one. A null text is an empty text, and nulls in other columns than ``doc_id`` are plain values.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add, or replace, ``shard`` and ``slot``. Every row stays, also repeats and those without id."""
+    """Add, or replace, ``shard`` and ``slot``. All rows stay, also repeated or unnamed."""
     return assign_shards(docs, regular_layout(SHARDS))
 
 
