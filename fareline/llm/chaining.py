@@ -70,8 +70,8 @@ def collinear_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
 
     A gap's cost is linear in its two lengths, so it splits into a part that belongs to the match
     before it and one that belongs to the match after. Sweeping along our text, each match that has
-    ended enters a Fenwick tree at its end in the source, where the best predecessor of a later match
-    is a prefix maximum (Abouelhoda and Ohlebusch, 2005).
+    ended enters a Fenwick tree at its end in the source, where the best predecessor of a later
+    match is a prefix maximum (Abouelhoda and Ohlebusch, 2005).
     """
     source_ends = sorted({match.source_end for match in matches})
     waiting = sorted(range(len(matches)), key=lambda index: matches[index].end, reverse=True)

@@ -22,7 +22,9 @@ class Posterior(NamedTuple):
     log_partition: float
 
 
-def forward_backward(evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> Posterior:
+def forward_backward(
+    evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray
+) -> Posterior:
     """Sum over all labellings of non-empty chains that are laid end to end.
 
     A labelling scores the ``evidence`` of its positions labelled 1, and ``transitions[a, b]`` for
@@ -43,7 +45,8 @@ def forward_backward(evidence: np.ndarray, transitions: np.ndarray, bounds: np.n
     reached = entering[:, None] * steps
     pairs = reached * leaving
     pairs /= pairs.sum((0, 1))
-    return Posterior(pairs[:, 1].sum(0), pairs[:, :, inner].sum(2), np.log(reached.sum((0, 1))).sum())
+    log_partition = np.log(reached.sum((0, 1))).sum()
+    return Posterior(pairs[:, 1].sum(0), pairs[:, :, inner].sum(2), log_partition)
 
 
 def _running_products(matrices: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -80,7 +83,8 @@ def fit(
         posterior = forward_backward(evidence, parameters[-4:].reshape(2, 2), bounds)
         expected = np.concatenate([posterior.marginals @ features, posterior.transitions.ravel()])
         surprise = posterior.log_partition - labels @ evidence - seen @ parameters[-4:]
-        return surprise + penalties @ parameters**2 / 2, expected - observed + penalties * parameters
+        pull = penalties * parameters
+        return surprise + pull @ parameters / 2, expected - observed + pull
 
     best = _minimize(loss, np.zeros(len(observed)))
     return best[:-4], best[-4:].reshape(2, 2)

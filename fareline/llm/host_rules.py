@@ -65,7 +65,8 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _repeated_lines(block),
             sums(block.in_repeated_window(block.word_hashes(), _REPEAT_WINDOW), block.word_bounds),
         )
-        yield pa.record_batch([rows["doc_id"], rows["host"], *counts], ["doc_id", "host", *MEASURES])
+        keys = {name: rows[name] for name in ("doc_id", "host")}
+        yield pa.record_batch(keys | dict(zip(MEASURES, counts)))
 
 
 def _repeated_lines(block: TextBlock) -> np.ndarray:

@@ -11,7 +11,7 @@ So every word has a class, also one never seen, and a task finds it without a jo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -40,8 +40,8 @@ class ModelShape:
     """The sizes that bound what is held in memory; none of them leaves a word uncounted.
 
     At most ``clustered_words`` words, each seen ``min_clustered_count`` times or more, choose their
-    class on their own. The counts of at most ``resident_words`` are sent to every task, and those of
-    the rest are joined; beyond ``clustered_words``, that number does not change any score.
+    class on their own. The counts of at most ``resident_words`` are sent to every task, and those
+    of the rest are joined; beyond ``clustered_words``, that number does not change any score.
     """
 
     classes: int = 48
@@ -87,7 +87,9 @@ class ClassBigramModel:
         lexicon = _most_frequent(vocabulary, shape)
         with scratch(docs.sparkSession) as keep:
             bigrams = keep(_unit_bigrams(texts, lexicon)).rows
-            classes, pairs = exchange_clustering(bigrams, lexicon.n_units, shape.classes, shape.sweeps)
+            classes, pairs = exchange_clustering(
+                bigrams, lexicon.n_units, shape.classes, shape.sweeps
+            )
         words = np.bincount(classes, _words_per_unit(vocabulary, lexicon), len(pairs))
         return cls(vocabulary, lexicon, classes, pairs, words)
 
@@ -165,7 +167,7 @@ def _tokens_only(block: TextBlock) -> np.ndarray:
     return _tokens(block)[0]
 
 
-def _counted(texts: DataFrame, keys_of) -> DataFrame:
+def _counted(texts: DataFrame, keys_of: Callable[[TextBlock], np.ndarray]) -> DataFrame:
     """How often each of the keys that a function finds in blocks of texts occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

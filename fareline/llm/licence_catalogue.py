@@ -10,7 +10,12 @@ _VERBS = ("distributed under", "licensed under", "published under", "released un
 _ARTICLES = ("", "a", "the", "the terms of the")
 
 # The conditions that Creative Commons licences combine, with their full names.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _CREATIVE_COMMONS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
 
 # Licences that come in versions: the stem of the identifier, the versions, and the usual names.

@@ -1,9 +1,9 @@
 """Recognising licences by the digest of their canonical text.
 
 Two wordings of a licence have the same canonical text if they differ only in case, punctuation,
-spacing, line wrapping, comment marks, list numbers, copyright lines or equivalent spellings. Digests
-of these texts are hash-joined to a catalogue, so a match is always of an entire text: a changed or
-added word, such as "not", makes it another text.
+spacing, line wrapping, comment marks, list numbers, copyright lines or equivalent spellings.
+Digests of these texts are hash-joined to a catalogue, so a match is always of an entire text: a
+changed or added word, such as "not", makes it another text.
 """
 
 from __future__ import annotations

@@ -44,18 +44,18 @@ def hashed_lines(texts: DataFrame) -> DataFrame:
     The key is the line without white space at its ends, and with A to Z in lower case.
     """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(string.whitespace))).where("line != ''")
+    trimmed = lines.withColumn("line", F.btrim("line", F.lit(string.whitespace)))
     key = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
     halves = (F.xxhash64(F.lit(half), "key").alias(half) for half in _HASH)
-    return trimmed.withColumn("key", key).select("doc_id", "line_no", *halves)
+    return trimmed.where("line != ''").withColumn("key", key).select("doc_id", "line_no", *halves)
 
 
 class LineIndex:
     """In how many documents each line was seen, counted exactly up to ``min_documents``.
 
     A document must belong to one batch only. A run appears whole or not at all, and a compacted run
-    hides those it was made from, so an interrupted step can be repeated. Open a folder with the same
-    ``min_documents`` every time, and from one writer at a time.
+    hides those it was made from, so an interrupted step can be repeated. Open a folder with the
+    same ``min_documents`` every time, and from one writer at a time.
     """
 
     def __init__(
@@ -148,7 +148,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4
 
 
 def _without(texts: DataFrame, lines: DataFrame, common: DataFrame) -> DataFrame:
-    """Only the numbers of the dropped lines travel back to the texts; no line's text is shuffled."""
+    """Only the numbers of dropped lines travel back to the texts; no line's text is shuffled."""
     with scratch(texts.sparkSession) as keep:
         found = lines.join(keep(common).lookup, _HASH, "left_semi")
         dropped = stage(found.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped")))

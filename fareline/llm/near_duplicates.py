@@ -2,8 +2,8 @@
 
 1. Documents with the same shingle set are reduced to the first of them.
 2. Sketches that agree in a band share a bucket. A member leaves a bucket if, by the shingles that
-   it alone has, it cannot reach the threshold with any other. That empties the buckets of pages that
-   merely share a template.
+   it alone has, it cannot reach the threshold with any other. That empties the buckets of pages
+   that merely share a template.
 3. Buckets with the same first document form a cell, which is verified on the full sets in blocks of
    bounded size. A block emits a spanning forest of its links, never the pairs themselves.
 4. Where a cell took several blocks, its documents that are still outside its largest class are
@@ -97,8 +97,8 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches, lower=True):
             shingles, bounds = shingle_sets(block, similarity.shingle_words)
-            sketches = similarity_sketches(shingles, bounds, similarity.bands * similarity.band_size)
-            keys = band_keys(sketches, similarity.bands).ravel()
+            size = similarity.bands * similarity.band_size
+            keys = band_keys(similarity_sketches(shingles, bounds, size), similarity.bands).ravel()
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
@@ -173,14 +173,15 @@ def _verified_components(
 def _blocks(condition: str) -> Column:
     """How many blocks the rows of a group that meet an SQL condition take."""
     documents = f"count_if({condition}) / {BLOCK_DOCUMENTS}"
-    return F.expr(f"ceil(greatest({documents}, sum(IF({condition}, n_shingles, 0)) / {BLOCK_SHINGLES}))")
+    shingles = f"sum(IF({condition}, n_shingles, 0)) / {BLOCK_SHINGLES}"
+    return F.expr(f"ceil(greatest({documents}, {shingles}))")
 
 
 def _remaining_tiles(crowded: DataFrame, keep: Stage) -> DataFrame:
     """doc_id, cell and tile, such that two members meet unless both are of the largest class.
 
-    The ``outer`` blocks hold the members outside that class, and the ``inner`` ones after them those
-    inside. A tile is a pair of blocks of which the first is an outer one.
+    The ``outer`` blocks hold the members outside that class, and the ``inner`` ones after them
+    those inside. A tile is a pair of blocks of which the first is an outer one.
     """
     classes = crowded.groupBy("cell", "class").count()
     largest = classes.groupBy("cell").agg(F.max(F.struct("count", "class"))["class"].alias("main"))

@@ -1,7 +1,7 @@
 """Finding and cutting passages that an earlier document has too, word for word or nearly so.
 
-Seeds are hashes of runs of words. Each occurrence of a seed is joined to the first one in the corpus
-only, so a passage that a billion documents share gives a billion anchors and not their square.
+Seeds are hashes of runs of words. Each occurrence of a seed is joined to the first one in the
+corpus only, so a passage that a billion documents share gives a billion anchors, not their square.
 
 1. Short seeds, sampled as minimizers, anchor passages that have been edited.
 2. Where shared short seeds follow each other closely, every run of ``min_words`` words is a seed
@@ -36,6 +36,7 @@ from fareline.llm.staging import Stage, scratch, stage
 from fareline.llm.text_blocks import TextBlock, text_blocks
 
 _SEED_SCHEMA = "seed bigint, doc_id bigint, position int, is_first boolean"
+_WORD_SCHEMA = "doc_id bigint, words binary"
 _PASSAGE_COLUMNS = ("doc_id", "source_id", *Match._fields)
 
 # For alignment a word is a hash of this type, and a text the bytes of these.
@@ -96,8 +97,7 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
         extent = F.max("position") - F.min("position")
         spread = short.groupBy("doc_id").agg(extent.alias("extent"))
         involved = keep(spread.where(f"extent >= {rule.seed_words}").select("doc_id"))
-        words = texts.join(involved.lookup, "doc_id").mapInArrow(_words, "doc_id bigint, words binary")
-        words = keep(words).rows
+        words = keep(texts.join(involved.lookup, "doc_id").mapInArrow(_words, _WORD_SCHEMA)).rows
         long = _shared_seeds(_long_seeds(_shared_stretches(short, rule), words, rule), keep)
         anchors = _anchors(short, rule.seed_words).unionByName(_anchors(long, rule.min_words))
         return stage(_aligned(_pairs(anchors, words, rule), rule)).rows
@@ -146,15 +146,17 @@ def _shared_seeds(seeds: DataFrame, keep: Stage) -> DataFrame:
         seeds = temporary(seeds).rows
         source = F.min("doc_id").alias("source_id")
         place = F.min_by("position", "doc_id").alias("source_position")
-        holders = seeds.where("is_first").groupBy("seed").agg(source, place, F.count("*").alias("n"))
-        firsts = temporary(holders.where("n > 1").drop("n")).rows
+        holders = seeds.where("is_first").groupBy("seed")
+        shared = holders.agg(source, place, F.count("*").alias("n")).where("n > 1")
+        firsts = temporary(shared.drop("n")).rows
         return keep(seeds.join(firsts, "seed").drop("seed", "is_first")).rows
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, block in text_blocks(batches, lower=True):
         texts = np.split(block.word_hashes().astype(_WORD), block.word_bounds[1:-1])
-        yield pa.record_batch({"doc_id": rows["doc_id"], "words": [text.tobytes() for text in texts]})
+        words = [text.tobytes() for text in texts]
+        yield pa.record_batch({"doc_id": rows["doc_id"], "words": words})
 
 
 def _excerpt(words: str, start: str, end: str) -> str:
@@ -164,7 +166,7 @@ def _excerpt(words: str, start: str, end: str) -> str:
 
 
 def _shared_stretches(short: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the stretches that a verbatim passage could lie in, going by its short seeds."""
+    """Per document, the stretches where its short seeds leave room for a verbatim passage."""
     along = Window.partitionBy("doc_id").orderBy("position")
     opens = F.col("position") - F.lag("position").over(along) > rule.seed_spacing
     margin = rule.seed_spacing - 1
@@ -196,7 +198,8 @@ def _long_seeds(stretches: DataFrame, words: DataFrame, rule: PassageRule) -> Da
             bounds = bounds_of(np.array([len(excerpt) for excerpt in excerpts]))
             hashes = mix(np.concatenate(excerpts).astype(np.uint64))
             whole = remaining(bounds) >= rule.min_words
-            seeds, owner = window_hashes(hashes, bounds, rule.min_words)[whole], owners(bounds)[whole]
+            seeds = window_hashes(hashes, bounds, rule.min_words)[whole]
+            owner = owners(bounds)[whole]
             places = np.array(starts)[owner] + positions(bounds)[whole]
             yield _seed_rows(seeds, np.array(ids)[owner], places)
 
@@ -204,7 +207,7 @@ def _long_seeds(stretches: DataFrame, words: DataFrame, rule: PassageRule) -> Da
 
 
 def _anchors(shared: DataFrame, length: int) -> DataFrame:
-    """Exact matches with earlier documents. Seeds that must overlap are merged before the shuffle."""
+    """Exact matches with earlier documents. Overlapping seeds are merged before the shuffle."""
     diagonal = (F.col("source_position") - F.col("position")).alias("diagonal")
     return (
         shared.where("doc_id != source_id")
@@ -281,7 +284,8 @@ def _remainder(block: TextBlock, number: int, spans: list[dict]) -> tuple[bytes,
     if not spans:
         return block.data[position:end].tobytes(), 0
     words = slice(*block.word_bounds[number : number + 2])
-    gap_starts, gap_ends = np.append(position, block.ends[words]), np.append(block.starts[words], end)
+    gap_starts = np.append(position, block.ends[words])
+    gap_ends = np.append(block.starts[words], end)
     is_removed = np.zeros(len(gap_starts), bool)
     for span in spans:
         is_removed[span["start"] : span["end"]] = True

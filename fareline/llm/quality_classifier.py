@@ -95,7 +95,9 @@ class QualityModel:
     transitions: list[list[float]]
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, training: Training = Training()
+    ) -> QualityModel:
         """Learn from the documents that ``labels`` (doc_id, quality) marks as 0, bad, or 1, good.
 
         Other and null labels are ignored, as are documents with both. Without any label the model
@@ -173,7 +175,8 @@ def _training_sample(texts: DataFrame, labels: DataFrame, training: Training) ->
     with scratch(texts.sparkSession) as keep:
         found = texts.join(F.broadcast(drawn), "doc_id").withColumn("n_lines", n_lines)
         candidates = keep(found).rows.where(f"n_lines <= {training.max_lines}")
-        running = candidates.select("doc_id", F.sum("n_lines").over(Window.orderBy(*draw)).alias("n"))
+        lines_so_far = F.sum("n_lines").over(Window.orderBy(*draw))
+        running = candidates.select("doc_id", lines_so_far.alias("n"))
         chosen = F.broadcast(running.where(f"n <= {training.max_lines}"))
         described = candidates.join(chosen, "doc_id", "left_semi").mapInArrow(
             _describe, "doc_id bigint, quality int, features array<float>"

@@ -2,8 +2,8 @@
 
 A row descends from the root through a region and a rack to a shard. At each level every child draws
 an exponential variate from a hash of the row's key and its own name, divided by the weight of its
-subtree, and the smallest draw wins. A child therefore wins in proportion to its weight, and its draw
-does not depend on its siblings: no row moves between two subtrees whose weights stay as they were.
+subtree, and the smallest draw wins. A child therefore wins in proportion to its weight, and its
+draw does not depend on its siblings: no row moves between two subtrees whose weights are unchanged.
 """
 
 from __future__ import annotations

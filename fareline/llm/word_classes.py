@@ -26,15 +26,17 @@ def exchange_clustering(
     """
     classes = np.concatenate([[END], np.arange(n_words - 1) % n_classes + 1])
     profiles = _profiles(bigrams, classes, n_classes + 1)
+    class_bigrams = _by_class(profiles, classes)[:, 0]
     for _ in range(sweeps):
         moved = _sweep(profiles, classes)
         if np.array_equal(moved, classes):
             break
         renewed = _profiles(bigrams, moved, n_classes + 1)
-        if likelihood(_by_class(renewed, moved)[:, 0]) <= likelihood(_by_class(profiles, classes)[:, 0]):
+        recounted = _by_class(renewed, moved)[:, 0]
+        if likelihood(recounted) <= likelihood(class_bigrams):
             break
-        classes, profiles = moved, renewed
-    return classes, _by_class(profiles, classes)[:, 0]
+        classes, profiles, class_bigrams = moved, renewed, recounted
+    return classes, class_bigrams
 
 
 def likelihood(class_bigrams: np.ndarray) -> float:
