@@ -136,8 +136,9 @@ def _verified(facing: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFra
     """Lay each item on the words around its hit, and keep the windows with few enough changes."""
     window = f"least(length, {rule.window})"
     allowed = f"IF(length < {rule.window}, 0, {rule.substitutions})"
+    fits = f"n + {window} <= size(same)"
     matching = "size(array_remove(slice(same, {} + 1, {}), false))"
-    passes = f"{matching.format('n', window)} >= {window} - {allowed}"
+    passes = f"{fits} AND {matching.format('n', window)} >= {window} - {allowed}"
     return (
         facing.selectExpr("doc_id", "words", "inline(hits)")
         .selectExpr("*", "greatest(shift, 0) AS origin")
