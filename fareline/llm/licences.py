@@ -79,17 +79,18 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per document, from what ``find_licences`` finds in it.
 
     Returns doc_id, the sorted licences, n_licences, is_licence (the whole text is one) and the
-    text's canonical digest. Counting unknown digests shows what the catalogue lacks.
+    text's canonical digest. If the whole text is a licence, notices inside it are part of that one.
     """
     units = _units(docs).join(_known_digests(catalogue).lookup, "digest", "left")
     return (
         units.where("scope = 'text' OR licences IS NOT NULL")
         .groupBy("doc_id")
         .agg(
-            F.expr("sort_array(array_distinct(flatten(collect_set(licences)))) AS licences"),
-            F.expr("bool_or(scope = 'text' AND licences IS NOT NULL) AS is_licence"),
+            F.expr("sort_array(array_distinct(flatten(collect_set(licences)))) AS inside"),
+            F.expr("sort_array(max(IF(scope = 'text', licences, NULL))) AS whole"),
             F.expr("max(IF(scope = 'text', digest, NULL)) AS digest"),
         )
+        .selectExpr("*", "coalesce(whole, inside) AS licences", "whole IS NOT NULL AS is_licence")
         .selectExpr("doc_id", "licences", "size(licences) AS n_licences", "is_licence", "digest")
     )
 
