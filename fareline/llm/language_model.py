@@ -81,8 +81,8 @@ class ClassBigramModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassBigramModel:
-        """Learn from the ``text`` of every row, repeated or not, in two passes over them."""
-        texts = docs.select(F.col("text").cast("string"))
+        """Learn from the texts of the ``distinct_documents``, in two passes over them."""
+        texts = distinct_documents(id_and_text(docs)).select("text")
         vocabulary = stage(_counted(texts, _tokens_only).toDF("token", "n")).rows
         lexicon = _most_frequent(vocabulary, shape)
         with scratch(docs.sparkSession) as keep:
