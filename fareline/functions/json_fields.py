@@ -8,6 +8,7 @@ only at the few whose first reading leaves one of these doubts.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -22,8 +23,10 @@ _OPTIONS = (
     " 'maxStringLen', '2147483647')"
 )
 
-# Inside this frame, text after the payload's first value breaks the syntax or hides "closed".
-_FRAMED = """concat('{"items":[', payload, '],"closed":true}')"""
+# A payload is parsed as the first element of an array whose second is a seal. Both are named by a
+# token that no payload can know, so the seal is second only if the payload is exactly one value.
+_TOKEN = f"t{secrets.token_hex(12)}"
+_FRAMED = f"""concat('{{"{_TOKEN}":[', payload, ',{{"{_TOKEN}":true}}]}}')"""
 
 # How a value that is no JSON string looks once it has been read into a string field.
 _RENDERED_NON_STRING = r'\A([\[{"]|(true|false|NaN|[+-]?Infinity|-?[0-9][0-9.eE+-]*)\z)'
@@ -76,18 +79,19 @@ def _struct_type(leaves: Sequence[tuple[tuple[str, ...], str]]) -> str:
 
 
 def _parse(leaves: Sequence[tuple[tuple[str, ...], str]]) -> str:
-    schema = f"items array<{_struct_type(leaves)} >, closed boolean, flagged string"
+    element = _struct_type([*leaves, ((_TOKEN,), "boolean")])
+    schema = f"{_TOKEN} array<{element} >, flagged string"
     return f"from_json({_FRAMED}, '{schema}', {_OPTIONS})"
 
 
 def _member(parsed: str, path: tuple[str, ...]) -> str:
-    return ".".join([f"get({parsed}.items, 0)", *map(quoted, path)])
+    return ".".join([f"get({parsed}.{_TOKEN}, 0)", *map(quoted, path)])
 
 
 def _is_object() -> str:
     return f"""CASE
-        WHEN (_json.closed AND size(_json.items) = 1) IS NOT TRUE THEN false
-        WHEN get(_json.items, 0) IS NULL THEN false
+        WHEN get(_json.{_TOKEN}, 1).{_TOKEN} IS NOT TRUE THEN false
+        WHEN get(_json.{_TOKEN}, 0) IS NULL THEN false
         WHEN (contains(payload, 'INF') OR contains(payload, '+Infinity'))
             AND regexp_replace(payload, r'{_JSON_STRING}', '') RLIKE r'{_FOREIGN_INFINITY}'
             THEN false

@@ -34,6 +34,7 @@ BROKEN_PAYLOADS = [
     None, "", "  ", "{}", " {} ", "[1, 2]", "[{}]", "7", "null", "beat", '"text"', "{} {}", "{}x",
     '{"MSE": 4', "{'MSE': 4}", '{"mse": 4}', '{"MSE": "4"}', '{"MSE": [4]}', '{"MSE": Infinity}',
     '{"MSE": 0}', '{"transformed": 3}', '{"airline": {"a": 1}, "flight": 12, "price": true}',
+    '{"airline":"A"}],"x":[1', '{"airline":"A"}],"closed":true}', '{}],"items":[{}', "{},{}]}",
 ]
 
 
