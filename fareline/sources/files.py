@@ -10,6 +10,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What writers leave beside their data: a mark of success, and checksums.
+_BOOKKEEPING = ("/_SUCCESS", ".crc")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -48,6 +51,27 @@ def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (name for name in names if not name.startswith(("_", ".")))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files in a folder or its visible sub-folders that Spark's readers skip for their name."""
+    file_system, _ = _locate(spark, folder)
+
+    def matching(pattern: str):
+        return file_system.globStatus(_locate(spark, pattern)[1]) or ()
+
+    found, level = [], folder.rstrip("/")
+    while matching(level):
+        found += [one.getPath().toString() for one in matching(f"{level}/[_.]*") if one.isFile()]
+        level += "/[^_.]*"
+    return [path for path in found if not path.endswith(_BOOKKEEPING)]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path."""
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    configuration = spark._jsc.hadoopConfiguration()
+    tools.copy(*_locate(spark, source), *_locate(spark, target), False, configuration)
+
+
 def ensure_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it is there."""
     file_system, location = _locate(spark, folder)
@@ -78,6 +102,15 @@ class Created:
         """Delete it with everything it holds."""
         self._file_system.delete(self._location, True)
 
+    def remove_at_exit(self) -> None:
+        """Delete it when the session's JVM ends."""
+        self._file_system.deleteOnExit(self._location)
+
+
+def draft_beside(path: str) -> str:
+    """A new hidden path in the same folder, and so on the same file system."""
+    return f"{_parent(path)}/_draft-{uuid.uuid4().hex}"
+
 
 def create_once(spark: SparkSession, path: str, write: Callable[[str], bool]) -> Created | None:
     """Make ``path`` appear whole or not at all, and leave it alone if it is already there.
@@ -85,7 +118,7 @@ def create_once(spark: SparkSession, path: str, write: Callable[[str], bool]) ->
     ``write`` fills a hidden draft beside it and says whether the draft is worth keeping. This is
     what makes repeating an interrupted step harmless.
     """
-    draft = f"{_parent(path)}/_draft-{uuid.uuid4().hex}"
+    draft = draft_beside(path)
     try:
         if not write(draft) or exists(spark, path):
             return None

@@ -24,11 +24,12 @@ def overwrite_table(rows: DataFrame, path: str, table_format: str = "parquet") -
     """Replace a table's rows while merging its schema, and return the table as read back.
 
     Stored columns that ``rows`` lacks stay, filled with nulls, and new columns are added after
-    them. A changed column type is refused before anything is touched. As everywhere in Spark,
-    names that differ only in case mean the same column.
+    them. A changed column type is refused before anything is touched, and a load that fails leaves
+    the table as it was. As everywhere in Spark, names that differ only in case mean one column.
     """
     spark = rows.sparkSession
-    if not files.is_empty(spark, path):
+    is_stored = not files.is_empty(spark, path)
+    if is_stored:
         stored = spark.read.format(table_format).load(path)
         spelling = {name.lower(): name for name in stored.columns}
         rows = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
@@ -36,12 +37,31 @@ def overwrite_table(rows: DataFrame, path: str, table_format: str = "parquet") -
         lacking = [field for field in stored.schema if field.name not in rows.columns]
         rows = rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in lacking))
         rows = rows.select(*map(quoted, dict.fromkeys([*stored.columns, *rows.columns])))
-    rows.write.format(table_format).option("mergeSchema", "true").mode("overwrite").save(path)
+    if is_stored and table_format == "parquet":
+        _overwrite_from_draft(rows, path)
+    else:
+        rows.write.format(table_format).option("mergeSchema", "true").mode("overwrite").save(path)
     if table_format == "parquet":
         return spark.read.schema(rows.schema).parquet(path)
     return spark.read.format(table_format).load(path)
 
 
+def _overwrite_from_draft(rows: DataFrame, path: str) -> None:
+    """Spark's overwrite clears a Parquet table before it writes, so it waits until the rows exist.
+
+    It then stores only the columns, and the draft's files are renamed into the table. Should that
+    be interrupted, the files that are missing from the table still lie in the draft beside it.
+    """
+    spark, draft = rows.sparkSession, files.draft_beside(path)
+    own = write_once(rows, draft, keep_empty=True)
+    spark.read.parquet(draft).limit(0).write.mode("overwrite").parquet(path)
+    (columns_only,) = files.visible_children(spark, path)
+    for name in files.visible_children(spark, draft):
+        files.move(spark, f"{draft}/{name}", f"{path}/{name}")
+    files.Created(spark, f"{path}/{columns_only}").remove()
+    own.remove()
+
+
 def _refuse_type_changes(stored: dict[str, str], loaded: dict[str, str], path: str) -> None:
     changes = [
         f"{name} from {kind} to {loaded[name]}"

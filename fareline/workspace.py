@@ -19,13 +19,15 @@ from pyspark.sql.types import StructType
 
 from fareline.functions.names import named
 from fareline.session import is_local_session
-from fareline.sources.files import size_in_bytes
+from fareline.sources.files import Created, ensure_folder, exists, size_in_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The row groups of a Parquet file are seldom smaller than this.
 ROW_GROUP_BYTES = 4 * 1024 * 1024
 
+_RUN_ID = uuid.uuid4().hex
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -45,8 +47,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/fareline/{label}-{uuid.uuid4().hex}"
+    """A path under the shared folder that nothing else uses, and that lasts as long as this run."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _run_folder(spark: SparkSession) -> str:
+    """This process's own part of the shared folder, which it makes, and removes when it ends."""
+    folder = f"{shared_folder(spark)}/fareline-{_RUN_ID}"
+    if not exists(spark, folder):
+        ensure_folder(spark, folder)
+        Created(spark, folder).remove_at_exit()
+    return folder
 
 
 def measure(rows: DataFrame, figures: Mapping[str, str]) -> dict[str, Any]:
@@ -77,6 +88,13 @@ def materialize_and_measure(
     return materialize(watched), observation.get
 
 
+def store_as_parquet(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, for rows that many passes read, each only in part."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while the block runs; lost partitions are computed again."""
