@@ -21,6 +21,7 @@ from fareline.workspace import cached
 # The mean absolute error is proved to exceed the least possible one by at most this share.
 TOLERANCE = 8e-4
 
+# A fit that has not proved its error after this many passes over the rows is given up.
 MAX_PASSES = 300
 
 # The fractions of a Newton step that one pass tries.
@@ -31,9 +32,16 @@ SMOOTHING = 0.0075
 
 
 def fit_least_absolute(
-    rows: DataFrame, features: Sequence[str], target: str, tolerance: float = TOLERANCE
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    tolerance: float = TOLERANCE,
+    max_passes: int = MAX_PASSES,
 ) -> tuple[LinearModel, float | None]:
-    """The model with intercept, and its mean absolute error over the rows."""
+    """The model with intercept, and its mean absolute error over the rows.
+
+    A few passes are usual. After ``max_passes`` it raises, so no unproved fit is ever returned.
+    """
     terms = (*features, target)
     values = rows.selectExpr(*(f"double({name}) AS {name}" for name in terms))
     with cached(values.mapInArrow(kernels.pack_rows, "matrix binary")) as packed:
@@ -48,7 +56,7 @@ def fit_least_absolute(
         weights = np.append(start.intercept + slopes @ means, slopes * scales)
         spread = moments.deviation(target) or 1.0
         problem = _Problem(packed, standardiser, moments.n)
-        weights, error = _descend(problem, weights, spread, tolerance)
+        weights, error = _descend(problem, weights, spread, tolerance, max_passes)
     slopes = weights[1:] / scales
     intercept = float(weights[0] - slopes @ means)
     return LinearModel(intercept, dict(zip(features, slopes.tolist())), moments.n), error
@@ -96,13 +104,13 @@ class _Problem(NamedTuple):
 
 
 def _descend(
-    problem: _Problem, weights: np.ndarray, spread: float, tolerance: float
+    problem: _Problem, weights: np.ndarray, spread: float, tolerance: float, max_passes: int
 ) -> tuple[np.ndarray, float]:
     """Improve the weights of the standardised features until their error is proved near least."""
     standstill = np.zeros(len(weights))
     step, lengths, width = standstill, np.ones(1), SMOOTHING * spread
     loss, bound = np.inf, 0.0
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         trial, dual_objective = problem.try_step(weights, step, lengths, width)
         if step is not standstill:
             bound = max(bound, dual_objective)
@@ -118,4 +126,4 @@ def _descend(
             step, lengths, width, loss = standstill, np.ones(1), min(width, error) / 4, np.inf
         else:
             step, lengths = newton, STEP_LENGTHS
-    raise RuntimeError(f"the least absolute error was not reached in {MAX_PASSES} passes")
+    raise RuntimeError(f"the least absolute error was not reached in {max_passes} passes")

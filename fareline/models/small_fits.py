@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareline.functions.names import named
 from fareline.functions.numbers import error_figures, finite_or_null, is_finite, literal
 from fareline.operators.lookup import Lookup
+from fareline.operators.cleaning import with_values
 from fareline.operators.profiles import summary_rows
 from fareline.workspace import measure
 
@@ -55,7 +56,7 @@ def route_models(fares: DataFrame) -> DataFrame:
 
     Every group is reduced to its covariances before the shuffle, so no task ever holds a group.
     """
-    used = fares.select(*ROUTE, "duration", "days_left", "price").dropna()
+    used = with_values(fares.select(*ROUTE, "duration", "days_left", "price"))
     used = used.where(is_finite("duration"))
     statistics = {
         "n": "count(*)",

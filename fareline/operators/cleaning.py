@@ -61,9 +61,14 @@ def typed_fares(raw: DataFrame, before: Sequence[str] = (), after: Sequence[str]
     return raw.selectExpr(*before, row_index, *CATEGORIES, *numbers, *after)
 
 
+def with_values(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows without a null in these or all columns. Unlike ``dropna``, it is pushed down."""
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns or rows.columns))
+
+
 def with_required_fields(rows: DataFrame) -> DataFrame:
     """The rows that have all required fields. Only null counts as lacking."""
-    return rows.dropna(subset=list(REQUIRED_FIELDS))
+    return with_values(rows, REQUIRED_FIELDS)
 
 
 def with_all_numbers(fares: DataFrame) -> DataFrame:

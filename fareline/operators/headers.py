@@ -21,7 +21,7 @@ from fareline.operators.cleaning import IS_DATA_LINE
 from fareline.operators.lookup import Lookup
 from fareline.workspace import materialize_and_measure
 
-# Column names become a schema, which is held locally; a load with more of them is refused.
+# Column names become a schema, which is held locally; by default, a load with more is refused.
 COLUMN_LIMIT = 10_000
 
 
@@ -67,16 +67,18 @@ def inferred_types(fields: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     )
 
 
-def stored_names(fields: DataFrame, reserved: Sequence[str] = ()) -> dict[str, str]:
+def stored_names(
+    fields: DataFrame, reserved: Sequence[str] = (), max_columns: int = COLUMN_LIMIT
+) -> dict[str, str]:
     """Every name in the headers, in order of position, with the name of its column in a table.
 
     Case matters in a header but not in a table, so a name that differs only in case from an
-    earlier or a ``reserved`` one gets a number.
+    earlier or a ``reserved`` one gets a number. More than ``max_columns`` names are an error.
     """
     found = fields.groupBy("column_name").agg(F.min("field_no").alias("field_no"))
-    ordered = found.orderBy("field_no", "column_name").limit(COLUMN_LIMIT + 1).collect()
-    if len(ordered) > COLUMN_LIMIT:
-        raise ValueError(f"the headers name more than {COLUMN_LIMIT} different columns")
+    ordered = found.orderBy("field_no", "column_name").limit(max_columns + 1).collect()
+    if len(ordered) > max_columns:
+        raise ValueError(f"the headers name more than {max_columns} different columns")
     taken = {name.lower() for name in reserved}
     names = {}
     for name, _ in ordered:

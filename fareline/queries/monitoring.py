@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.functions.names import named
-from fareline.operators import drift, errors, profiles
+from fareline.operators import cleaning, drift, errors, profiles
 from fareline.operators.density import density_curves
 from fareline.operators.histogram import histograms
 from fareline.schema import CATEGORIES, NUMBERS
@@ -93,7 +93,7 @@ def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         **profiles.quantile_figures("price", {"p10": 0.1, "p50": 0.5, "p90": 0.9}),
         "max_price": "max(price)",
     }
-    priced = read_table(spark, data_dir, "fares").select(*route, "price").dropna()
+    priced = cleaning.with_values(read_table(spark, data_dir, "fares").select(*route, "price"))
     return priced.groupBy(*route).agg(*named(figures))
 
 
