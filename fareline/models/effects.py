@@ -1,162 +1,186 @@
 """Additive models with one effect per category value, for categories of any size.
 
-The effects of the largest category are never solved for together: given everything else, each is
-just the mean residual of its own rows. Taking them out leaves a system over the values of the
-small categories, which one pass sums up and which is solved exactly.
+One pass reduces the rows to their normal equations: a sparse table with the summed product of every
+two terms that occur together. Conjugate gradients then solve these, preconditioned by solving
+blocks of bounded size side by side. The equations and the effects both stay distributed tables, and
+the rows are not read again. The fewer the blocks, the fewer the steps; a single block takes one.
 """
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fareline.functions.names import named
-from fareline.functions.numbers import array_literal, literal
+from fareline.functions.numbers import literal
 from fareline.models import kernels
-from fareline.models.moments import combine_vectors, partial_vectors
 from fareline.operators.cleaning import usable_fares
 from fareline.operators.features import FeatureEncoder
-from fareline.operators.lookup import Lookup
-from fareline.schema import INDEXED_COLUMNS, SCALED_COLUMNS
-from fareline.workspace import cached, materialize, materialize_and_measure, measure
+from fareline.operators.lookup import ROW_OVERHEAD_BYTES, Lookup
+from fareline.operators.running import equal_ranges, range_of
+from fareline.schema import INDEXED_COLUMNS, MEASURES
+from fareline.workspace import materialize_and_measure, measure, store_as_parquet
 
-# The categories that are solved together have at most this many values in all.
-JOINT_LEVELS = 2000
+# The solver stops once this many steps together have moved the fitted values by less than this
+# share of the target's standard deviation.
+SETTLED_STEPS = 5
+TOLERANCE = 1e-3
 
-# With several large categories, sweeps go on until the fitted values are this close to their
-# limit, as a share of the target's standard deviation.
-SWEEP_TOLERANCE = 1e-3
-MAX_SWEEPS = 500
+# The terms of a block have about this many entries in the equations.
+BLOCK_ENTRIES = 4_000_000
+
+_EFFECT_BYTES = ROW_OVERHEAD_BYTES + 16
 
 
 @dataclass(frozen=True)
 class Effects:
-    """A fitted model: an expression for its joint part, and a table of the large key's effects."""
+    """A fitted model: SQL for its intercept and slopes, and each factor's effects by its SQL."""
 
-    joint_part: str
-    keyed: Lookup
+    trend: str
+    factors: Mapping[str, Lookup]
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the model's value. A key that it has not seen has no effect."""
-        value = F.expr(f"{self.joint_part} + coalesce(_effect, 0)")
-        return self.keyed.attach(rows).withColumn(name, value).drop("_effect")
+        """Add the model's value. A level that it has not seen has no effect."""
+        rows = rows.withColumn(name, F.expr(self.trend))
+        for code, effects in self.factors.items():
+            found = effects.attach(rows.withColumn("_level", F.expr(f"bigint({code})")))
+            added = found.withColumn(name, F.col(name) + F.zeroifnull("_effect"))
+            rows = added.drop("_level", "_effect")
+        return rows
 
 
 def fit_effects(
     rows: DataFrame,
     target: str,
     slopes: Sequence[str],
-    factors: Mapping[str, int],
-    key: str,
+    factors: Sequence[str],
     shrinkage: float = 0.0,
 ) -> Effects:
-    """Fit an intercept, slopes, an effect per level of each factor and one per value of ``key``.
+    """Fit an intercept, slopes, and an effect for each level of each factor, by least squares.
 
-    ``target`` and ``slopes`` are SQL expressions. ``factors`` maps expressions for codes from 0 to
-    their number of levels. ``key`` is a non-null column with any number of values. ``shrinkage``
+    All are SQL expressions, the factors for codes from 0 with any number of levels. ``shrinkage``
     pulls every effect toward 0 as that many rows would.
     """
-    numeric = [target, "1", *slopes]
-    offsets = np.cumsum([len(numeric), *factors.values()]).tolist()
-    numbers = {f"_number{place}": f"double({sql})" for place, sql in enumerate(numeric)}
-    slots = {f"_slot{first}": f"int({code}) + {first}" for first, code in zip(offsets, factors)}
-    size = offsets[-1]
-    with cached(rows.select(key, *named(numbers | slots))) as vectors:
-        keyed = materialize(_sums_per_key(vectors, key, list(numbers), list(slots), shrinkage))
-        # Taking each key's mean out of its rows subtracts the product of its sums from theirs.
-        own = partial_vectors(vectors.drop(key), kernels.indicator_gram(len(numbers), size))
-        means = keyed.selectExpr("slots", "amounts", "-1 / mass AS weight")
-        products = own.union(partial_vectors(means, kernels.sparse_gram(size)))
-        upper = combine_vectors(products, size * size)[0].reshape(size, size)
-    weights = _solve(upper + np.triu(upper, 1).T, len(numeric), shrinkage)
-
-    shares = f"zip_with(slots, amounts, (slot, amount) -> -amount * {array_literal(weights)}[slot])"
-    effects = keyed.selectExpr(key, f"aggregate({shares}, 0D, (a, b) -> a + b) / mass AS _effect")
-    terms = [f"{literal(weight)} * ({sql})" for weight, sql in zip(weights[1:], numeric[1:])]
-    for code, first, last in zip(factors, offsets, offsets[1:]):
-        terms.append(f"{array_literal(weights[first:last])}[int({code})]")
-    return Effects(" + ".join(terms), Lookup.of(effects, [key]))
-
-
-def _sums_per_key(
-    vectors: DataFrame, key: str, numbers: list[str], slots: list[str], shrinkage: float
-) -> DataFrame:
-    """Each key's vectors added up, first per slot, so that even a huge key leaves few values."""
-    # Every row also lands in slot 1, that of the constant, which gathers the key's numbers.
-    cells = vectors.selectExpr(key, *numbers, f"explode(array({', '.join(['1', *slots])})) AS slot")
-    per_slot = cells.groupBy(key, "slot").agg(*(F.sum(name).alias(name) for name in numbers))
-    totals = ", ".join(f"sum(IF(slot = 1, {name}, 0))" for name in numbers)
-    gathered = per_slot.groupBy(key).agg(
-        F.expr(f"array({totals}) AS totals"),
-        F.expr(f"collect_list(IF(slot > 1, struct(slot, {numbers[1]} AS n), NULL)) AS counts"),
+    numbers = [target, *slopes]
+    means = measure(rows, {f"mean{i}": f"coalesce(avg({sql}), 0)" for i, sql in enumerate(numbers)})
+    centred = [f"(({sql}) - {literal(mean)})" for sql, mean in zip(numbers, means.values())]
+
+    # The target is term -1 and the slopes follow downward; the factors' levels take turns from 0.
+    terms = [(f"{-1 - place}L", sql) for place, sql in enumerate(centred)]
+    terms += [(f"bigint({sql}) * {len(factors)} + {i}", "1D") for i, sql in enumerate(factors)]
+    weights = _solve(store_as_parquet(_products(rows, terms, shrinkage), "equations"))
+
+    figures = {f"slope{i}": f"max(IF(term = {-2 - i}, weight, NULL))" for i in range(len(slopes))}
+    owns = [f"term >= 0 AND term % {len(factors)} = {i}" for i in range(len(factors))]
+    found = measure(weights, figures | {own: f"count_if({own})" for own in owns})
+    trend = [f"{literal(found[name] or 0)} * {sql}" for name, sql in zip(figures, centred[1:])]
+    levels = f"term div {len(factors)} AS _level", "weight AS _effect"
+    return Effects(
+        " + ".join([literal(means["mean0"]), *trend]),
+        {
+            sql: Lookup(
+                weights.where(own).selectExpr(*levels), ("_level",), found[own] * _EFFECT_BYTES
+            )
+            for sql, own in zip(factors, owns)
+        },
     )
-    return gathered.selectExpr(
-        key,
-        f"concat(sequence(0, {len(numbers) - 1}), counts.slot) AS slots",
-        "concat(totals, counts.n) AS amounts",
-        f"totals[1] + {literal(shrinkage)} AS mass",
+
+
+def _products(rows: DataFrame, terms: Sequence[tuple[str, str]], shrinkage: float) -> DataFrame:
+    """``term``, ``other`` and the ``total`` of their product, in both orders of the two."""
+    listed = ", ".join(f"struct({term} AS term, {amount} AS amount)" for term, amount in terms)
+    return (
+        rows.selectExpr(f"array({listed}) AS terms")
+        .selectExpr("terms", "inline(terms) AS (first, first_amount)")
+        .selectExpr("first", "first_amount", "inline(terms) AS (second, second_amount)")
+        .where("first <= second")
+        .groupBy("first", "second")
+        .agg(F.expr("sum(first_amount * second_amount) AS total"))
+        .selectExpr("*", "explode(array_distinct(array(first, second))) AS term")
+        .selectExpr(
+            "term",
+            "first + second - term AS other",
+            f"total + IF(first = second AND term >= 0, {literal(shrinkage)}, 0) AS total",
+        )
     )
 
 
-def _solve(gram: np.ndarray, first_effect: int, shrinkage: float) -> np.ndarray:
-    """A weight per slot. The target's is -1, so a row's weighted sum is minus its residual."""
-    ridge = np.where(np.arange(len(gram)) < first_effect, 0.0, shrinkage)
-    system = (gram + np.diag(ridge))[1:, 1:]
-    # What the key explains entirely is left with rounding noise, which must not be scaled up.
-    scale = np.maximum(np.diag(system), 1.0) ** -0.5
-    solved, _ = kernels.pseudo_solve(system * np.outer(scale, scale), gram[0, 1:] * scale)
-    return np.append(-1.0, solved * scale)
+def _solve(products: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``term``, by preconditioned conjugate gradients.
+
+    A step multiplies the equations by the direction and stores one row per term. Every step lowers
+    the squared error, which is finite, so the steps need no limit.
+    """
+    equations = products.where("term != -1 AND other != -1")
+    own = "sum(IF(term = -1 AND other = -1, total, 0))"
+    size = measure(products, {"entries": "count(*)", "variation": f"coalesce({own}, 0)"})
+    ends = equal_ranges(equations, "term", math.ceil(size["entries"] / BLOCK_ENTRIES))
+    targets = products.where("term != -1 AND other = -1").selectExpr("term", "total AS residual")
+    state, start = materialize_and_measure(
+        _solve_blocks(targets, equations, ends, "residual", "guess"),
+        {"terms": "count(*)", "promise": "coalesce(sum(residual * guess), 0)"},
+    )
+    state = state.selectExpr("*", "0D AS weight", "guess AS direction")
+    promise, variation = start.get("promise", 0), size["variation"]
+    gains = deque([variation], SETTLED_STEPS)
+    while promise > kernels.NOISE * variation and sum(gains) > TOLERANCE**2 * variation:
+        imaged = _with_image(state, equations, start["terms"])
+        state, sums = materialize_and_measure(
+            _solve_blocks(imaged, equations, ends, "image", "response"),
+            {
+                "promise": "sum(residual * guess)",
+                "curvature": "sum(image * direction)",
+                "overlap": "sum(image * guess)",
+                "response": "sum(image * response)",
+            },
+        )
+        length = sums["promise"] / sums["curvature"]
+        gains.append(length * sums["promise"])
+        promise = sums["promise"] - 2 * length * sums["overlap"] + length**2 * sums["response"]
+        guess = f"guess - {literal(length)} * response"
+        state = state.selectExpr(
+            "term",
+            f"residual - {literal(length)} * image AS residual",
+            f"{guess} AS guess",
+            f"weight + {literal(length)} * direction AS weight",
+            f"{guess} + {literal(promise / sums['promise'])} * direction AS direction",
+        )
+    return state.select("term", "weight")
+
+
+def _solve_blocks(
+    vector: DataFrame, equations: DataFrame, ends: Sequence[int], column: str, name: str
+) -> DataFrame:
+    """Add the solution, for a column as right-hand side, of the equations within each block."""
+    block = range_of("term", ends)
+    inner = equations.where(f"{block} = {range_of('other', ends)}")
+    vectors, matrices = (
+        rows.selectExpr("*", f"{block} AS block").groupBy("block") for rows in (vector, inner)
+    )
+    schema = StructType(list(vector.schema)).add(name, "double")
+    return vectors.cogroup(matrices).applyInArrow(kernels.block_solver(column, name), schema)
+
+
+def _with_image(state: DataFrame, equations: DataFrame, n_terms: int) -> DataFrame:
+    """Add ``image``: the equations times the direction."""
+    direction = state.selectExpr("term AS other", "direction")
+    joined = Lookup(direction, ("other",), n_terms * _EFFECT_BYTES).attach(equations)
+    both = state.unionByName(joined.selectExpr("term", "total * direction AS image"), True)
+    return both.groupBy("term").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
 
 
 def category_effects(fares: DataFrame) -> DataFrame:
     """Add to the usable fares their fitted price under the least-squares additive model.
 
     It has a slope on duration and on days left and an effect for every value of every category,
-    null included. If the categories besides the largest exceed ``JOINT_LEVELS``, the surplus ones
-    are fitted in turn on each other's residuals.
+    null included.
     """
     usable = usable_fares(fares)
-    encoder = FeatureEncoder.fit(usable)
-    levels = {name: encoder.dictionary.sizes[c].values + 1 for c, name in INDEXED_COLUMNS.items()}
-    joint, large = {}, []
-    *smaller, largest = sorted(levels, key=levels.get)
-    for name in smaller:
-        if sum(joint.values()) + levels[name] <= JOINT_LEVELS:
-            joint[name] = levels[name]
-        else:
-            large.append(name)
-    slopes = [f"{name} - {literal(encoder.centre[name])}" for name in SCALED_COLUMNS.values()]
-    rows = encoder.transform(usable).select("row_index", "price", *levels, *SCALED_COLUMNS.values())
-    if not large:
-        return fit_effects(rows, "price", slopes, joint, largest).predict(rows, "prediction")
-    return _sweep(rows, slopes, joint, [largest, *large])
-
-
-def _sweep(
-    rows: DataFrame, slopes: Sequence[str], joint: Mapping[str, int], keys: Sequence[str]
-) -> DataFrame:
-    """Refit the residuals with each large key in turn until the fitted values stop moving."""
-    spread = measure(rows, {"spread": "coalesce(stddev_pop(price), 0)"})["spread"]
-    rows = rows.withColumn("prediction", F.lit(0.0))
-    earlier_move = 0.0
-    for _ in range(MAX_SWEEPS):
-        rows = rows.withColumn("_start", F.col("prediction"))
-        for key in keys:
-            effects = fit_effects(rows, "price - prediction", slopes, joint, key)
-            updated = effects.predict(rows, "_step").withColumn(
-                "prediction", F.expr("prediction + _step")
-            )
-            rows, figures = materialize_and_measure(
-                updated.drop("_step"), {"move": "sqrt(avg(pow(prediction - _start, 2)))"}
-            )
-        move = figures["move"] or 0.0
-        # Moves shrink geometrically, so their ratio tells how far the limit still is.
-        shrinks_by = 1 - move / earlier_move if earlier_move else 0.0
-        if move <= max(SWEEP_TOLERANCE * spread * shrinks_by, kernels.NOISE * max(spread, 1.0)):
-            return rows.drop("_start")
-        earlier_move = move
-    raise RuntimeError(f"the category effects did not settle in {MAX_SWEEPS} sweeps")
+    rows = FeatureEncoder.fit(usable).transform(usable)
+    effects = fit_effects(rows, "price", MEASURES, list(INDEXED_COLUMNS.values()))
+    return effects.predict(rows, "prediction")

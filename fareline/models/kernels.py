@@ -187,49 +187,28 @@ def smoothed_absolute_loss(
     return sum_losses
 
 
-def indicator_gram(numeric: int, size: int):
-    """A function that sums the outer products of rows with numbers and one-hot coded factors.
+def block_solver(column: str, name: str):
+    """A function that solves one block of sparse normal equations by conjugate gradients.
 
-    The first ``numeric`` columns fill the first slots of a vector of the given size. Each further
-    column names a slot that holds 1, and these rise from column to column. Only the upper
-    triangle is returned.
+    It gets a row per ``term`` with the right-hand side in ``column``, and the block's entries. A
+    slight ridge makes the solution unique where categories determine each other.
     """
 
-    def sum_products(batches):
-        gram = np.zeros((size, size))
-        for batch in batches:
-            columns = _arrays(batch.columns)
-            numbers, factors = np.stack(columns[:numeric]), columns[numeric:]
-            gram[:numeric, :numeric] += numbers @ numbers.T
-            for place, slots in enumerate(factors):
-                gram[:numeric] += [np.bincount(slots, amounts, size) for amounts in numbers]
-                for later in factors[place:]:
-                    np.add.at(gram.ravel(), slots * size + later, 1.0)
-        yield _slots(np.triu(gram).ravel())
-
-    return sum_products
-
-
-def sparse_gram(size: int):
-    """Like ``indicator_gram``, for rows of ``slots``, their ``amounts`` and a ``weight``."""
-
-    def sum_products(batches):
-        gram = np.zeros((size, size))
-        for batch in batches:
-            lengths = batch["slots"].value_lengths().to_numpy()
-            starts = np.cumsum(lengths) - lengths
-            slots, amounts = _arrays([batch["slots"].flatten(), batch["amounts"].flatten()])
-            weights = batch["weight"].to_numpy()
-            for length in np.unique(lengths).tolist():
-                alike = np.flatnonzero(lengths == length)
-                step = max(PIECE_ROWS // length, 1) ** 2
-                for first in range(0, len(alike), step):
-                    rows = alike[first : first + step, None]
-                    cells = starts[rows] + np.arange(length)
-                    pairs = slots[cells][:, :, None] * size + slots[cells][:, None, :]
-                    weighted = amounts[cells] * weights[rows]
-                    products = weighted[:, :, None] * amounts[cells][:, None]
-                    np.add.at(gram.ravel(), pairs.ravel(), products.ravel())
-        yield _slots(np.triu(gram).ravel())
-
-    return sum_products
+    def solve_block(vector: pa.Table, entries: pa.Table) -> pa.Table:
+        vector = vector.drop_columns("block").sort_by("term")
+        terms, residual, totals = _arrays([vector["term"], vector[column], entries["total"]])
+        rows, columns = np.searchsorted(terms, _arrays([entries["term"], entries["other"]]))
+        totals = totals * np.where(rows == columns, 1 + 100 * NOISE, 1)
+        diagonal = np.bincount(rows, totals * (rows == columns), len(terms))
+        scale = (diagonal > NOISE) / np.maximum(diagonal, NOISE)
+        solution, direction = np.zeros(len(terms)), residual * scale
+        promise = first_promise = residual @ direction
+        while promise > NOISE**2 * first_promise:
+            image = np.bincount(rows, totals * direction[columns], len(terms))
+            length = promise / (direction @ image)
+            solution, residual = solution + length * direction, residual - length * image
+            earlier, promise = promise, residual**2 @ scale
+            direction = residual * scale + promise / earlier * direction
+        return vector.append_column(name, pa.array(solution))
+
+    return solve_block

@@ -1,8 +1,9 @@
 """A price model in which the features multiply, so that each one's worth depends on all others.
 
 A dearer class adds more to a long flight than to a short one, and booking late adds more to a dear
-fare than to a cheap one. The model is additive in the logarithm of the price, with an effect for
-every flight and category value and a booking curve of its own for every class.
+fare than to a cheap one. The model is additive in the inverse hyperbolic sine of the price, which
+is a logarithm for ordinary prices but is also defined at 0 and below. Every flight and category
+value has an effect of its own, and every class a booking curve.
 """
 
 from __future__ import annotations
@@ -13,64 +14,47 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.functions.numbers import literal
 from fareline.models.effects import Effects, fit_effects
-from fareline.operators.features import FeatureEncoder
 from fareline.schema import INDEXED_COLUMNS
-
-# Beyond this many most frequent values, those of a category other than the flight share an effect.
-OWN_EFFECTS = 200
-
-# The booking curves have this many steps, two for every doubling of the days left.
-BOOKING_STEPS = 18
-
-# Beyond this many classes, the rarest share a booking curve.
-OWN_CURVES = 18
+from fareline.workspace import measure
 
 # Every effect is pulled toward 0 as by this many rows, which keeps rare flights from overfitting.
 SHRINKAGE = 1.0
 
-_LOG_DAYS = "log1p(greatest(days_left, 0))"
-_LOG_HOURS = "log1p(greatest(duration, 0))"
-_LOG_PRICE_LIMIT = math.log(2**31)
+# Prices are counted in units of this share of a typical one; below one unit the scale is linear.
+UNIT_SHARE = 0.05
+
+_LOG_DAYS = "asinh(days_left)"
+_LOG_HOURS = "asinh(duration)"
+
+# A booking curve has two steps for every doubling of the days left, and so under 256 for any int.
+_BOOKING_CURVE = f"{INDEXED_COLUMNS['class']} * 256 + 128 + floor({_LOG_DAYS} * 2 / ln(2))"
 
 
 @dataclass(frozen=True)
 class MultiplicativeModel:
-    """Effects on the logarithm of the price."""
+    """Effects on the inverse hyperbolic sine of the price in some ``unit``."""
 
     effects: Effects
+    unit: float
 
     @classmethod
-    def fit(cls, encoded: DataFrame, encoder: FeatureEncoder) -> MultiplicativeModel:
-        """Fit on fares that the encoder has transformed.
-
-        A price of 0 or less is a typing error and has no logarithm, so nothing is learned from it.
-        """
+    def fit(cls, encoded: DataFrame) -> MultiplicativeModel:
+        """Fit on all the fares that a ``FeatureEncoder`` has transformed, whatever their price."""
+        typical = measure(encoded, {"price": "exp(avg(log1p(abs(double(price)))))"})["price"]
+        unit = UNIT_SHARE * (typical or 1.0)
         effects = fit_effects(
-            encoded.where("price > 0"),
-            target="ln(price)",
+            encoded,
+            target=f"asinh(price / {literal(unit)})",
             slopes=[_LOG_HOURS, _LOG_DAYS],
-            factors=_factors(encoder),
-            key=INDEXED_COLUMNS["flight"],
+            factors=[*INDEXED_COLUMNS.values(), _BOOKING_CURVE],
             shrinkage=SHRINKAGE,
         )
-        return cls(effects)
+        return cls(effects, unit)
 
     def predict(self, encoded: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the predicted price to fares that the same encoder has transformed."""
-        price = F.exp(F.least(F.col(name), F.lit(_LOG_PRICE_LIMIT)))
-        return self.effects.predict(encoded, name).withColumn(name, price)
-
-
-def _factors(encoder: FeatureEncoder) -> dict[str, int]:
-    """The number of levels of each small category and of the booking curves, by their codes."""
-    levels = {
-        column: min(encoder.dictionary.sizes[column].values, OWN_EFFECTS) + 1
-        for column in INDEXED_COLUMNS
-        if column != "flight"
-    }
-    factors = {f"least({INDEXED_COLUMNS[c]}, {count - 1})": count for c, count in levels.items()}
-    step = f"least(floor({_LOG_DAYS} * 2 / ln(2)), {BOOKING_STEPS - 1})"
-    classes = min(levels["class"], OWN_CURVES)
-    curve = f"least({INDEXED_COLUMNS['class']}, {classes - 1}) * {BOOKING_STEPS} + {step}"
-    return {**factors, curve: classes * BOOKING_STEPS}
+        """Add the predicted price, within the range of an int, to fares encoded in the same way."""
+        limit = math.asinh(2**31 / self.unit)
+        bounded = F.greatest(F.least(F.col(name), F.lit(limit)), F.lit(-limit))
+        return self.effects.predict(encoded, name).withColumn(name, self.unit * F.sinh(bounded))

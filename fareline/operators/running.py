@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.names import by_name, named
+from fareline.functions.numbers import array_literal
 from fareline.operators.lookup import Lookup
 from fareline.workspace import materialize_and_measure, measure
 
@@ -80,6 +81,26 @@ class Span:
         return 0, min(max(width - SPLIT_BITS, 1), BLOCK_BITS)
 
 
+def equal_ranges(rows: DataFrame, position: str, count: int) -> list[int]:
+    """Cut unique positions into ``count`` ranges whose numbers of rows differ by a few percent.
+
+    Returns the last position of each range but the last, from one pass with a quantile sketch.
+    """
+    if count < 2:
+        return []
+    shares = array_literal(part / count for part in range(1, count))
+    ends = f"approx_percentile({position}, {shares}, {50 * count})"
+    return sorted(set(measure(rows, {"ends": ends})["ends"] or ()))
+
+
+def range_of(position: str, ends: Sequence[int]) -> str:
+    """The number of the range of ``equal_ranges`` that holds a position, by binary search."""
+    listed = f"from_json('{list(ends)}', 'array<bigint>')"
+    strides = ", ".join(str(1 << bit) for bit in range(len(ends).bit_length(), -1, -1))
+    advance = f"IF(get({listed}, passed + stride - 1) < {position}, passed + stride, passed)"
+    return f"bigint(aggregate(array({strides}), 0, (passed, stride) -> {advance}))"
+
+
 def materialize_sequence(rows: DataFrame, position: str) -> tuple[DataFrame, Span]:
     """Keep rows that are costly to compute twice, and measure their span on the way."""
     kept, figures = materialize_and_measure(rows, Span.figures(position))

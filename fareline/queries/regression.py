@@ -148,7 +148,7 @@ def running_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fares arrive in order of row number. It shows how quickly an online fit settles.
     """
-    fares = _fares(spark, data_dir).select("row_index", "days_left", "price").dropna()
+    fares = cleaning.with_values(_fares(spark, data_dir).select("row_index", "days_left", "price"))
     fitted = running_lines(fares, "row_index", "days_left", "price", Span.of(fares, "row_index"))
     return fitted.select("row_index", "n", "price", "prediction")
 
@@ -208,7 +208,7 @@ def nonlinear_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     linear, model = concurrently(
         spark,
         lambda: holdout.predictions("linear_prediction"),
-        lambda: MultiplicativeModel.fit(holdout.train_rows, holdout.encoder),
+        lambda: MultiplicativeModel.fit(holdout.train_rows),
     )
     predicted = model.predict(linear)
     return predicted.select("row_index", "price", "linear_prediction", "prediction")
