@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import resource
 import time
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,9 @@ from fareline.operators import cleaning, run_logs
 from fareline.operators.features import FeatureEncoder
 from fareline.operators.splits import split_at_random
 from fareline.sources import files
-from fareline.sources.folders import read_csv_files, read_text_files
+from fareline.sources.folders import LINE_PLACE, csv_rows, read_text_files, scan_lines
 from fareline.sources.tables import overwrite_table
-from fareline.workspace import alongside, cached, measure, spread
+from fareline.workspace import alongside, leaves_cores_idle, measure, store_as_parquet
 
 
 @dataclass(frozen=True)
@@ -42,22 +41,25 @@ def run_batch_regression(
     """Encode a folder of fare CSV files, fit on three quarters, evaluate, and log the run's time.
 
     ``target`` is ``label``, the frequency rank of the price, or ``price`` itself. With
-    ``optimized`` the files are parsed once and cached, instead of being parsed on every pass, and
-    are spread over the cores unless their splits already are. The results are the same.
+    ``optimized`` the files are parsed once and kept as typed columns, spread over the cores unless
+    their splits already are. Without, nothing is kept and every pass parses them again. For one
+    seed the results are the same.
 
     Rows that lack a number are not used; they replace the table at ``set_aside_path``, if given.
     """
     started = time.perf_counter()
-    typed = cleaning.typed_fares(read_csv_files(spark, input_folder))
-    with (
-        cached(spread(typed)) if optimized else nullcontext(typed) as delivered,
-        alongside(spark, lambda: _set_aside(delivered, set_aside_path)),
-    ):
+    lines = scan_lines(spark, input_folder)
+    delivered = cleaning.typed_fares(csv_rows(lines), after=[LINE_PLACE])
+    if optimized:
+        if leaves_cores_idle(lines):
+            delivered = delivered.repartition(spark.sparkContext.defaultParallelism)
+        delivered = store_as_parquet(delivered, "typed")
+    with alongside(spark, lambda: _set_aside(delivered.drop(LINE_PLACE), set_aside_path)):
         fares = cleaning.with_all_numbers(delivered)
         encoder = FeatureEncoder.fit(fares, with_label=True)
-        encoded = encoder.transform(fares, with_label=True)
-        sides = split_at_random(encoded.select("row_index", "price", *FEATURES, "label"), seed=seed)
-    predicted = fit_regression(sides.where("is_train"), encoder, target).predict(sides)
+        encoded = encoder.transform(split_at_random(fares, LINE_PLACE, seed=seed), with_label=True)
+        sides = encoded.select("row_index", "price", *FEATURES, "label", "is_train")
+        predicted = fit_regression(sides.where("is_train"), encoder, target).predict(sides)
     figures = error_figures(target, "prediction")
     errors = measure(predicted.where("NOT is_train"), {m: figures[m] for m in ("mse", "mae")})
     seconds = time.perf_counter() - started

@@ -7,18 +7,21 @@ report the name of the whole file.
 
 from __future__ import annotations
 
+import posixpath
+import warnings
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions.csv_fields import CSV_OPTIONS, is_blank
+from fareline.functions.csv_fields import is_blank, split_line
 from fareline.operators.lookup import Lookup, row_bytes
 from fareline.operators.running import rank_rows
 from fareline.schema import RAW_COLUMNS
-from fareline.session import shuffle_partitions
+from fareline.session import set_defaults, shuffle_partitions
 from fareline.sources import files
-from fareline.workspace import materialize_and_measure
+from fareline.workspace import materialize_and_measure, new_folder, small_frame
 
 # A restored file is cut into parts of about this many lines, so no task writes a whole file.
 # Fewer lines in all make smaller parts, several for every core, down to the least size.
@@ -32,61 +35,102 @@ STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 # A backlog of files is worked off in micro-batches of about this size.
 BATCH_BYTES = 256 * 1024**3
 
-# A lost header is restored as a blank line. CSV readers skip blank lines before they take a
-# header, so it is followed by a line that they can take instead of the first row.
-_LOST_HEADER = r"'\n,'"
+# A number that only one line of a folder has, and that rises along each split of a file.
+LINE_PLACE = "line_place"
 
-# The name of the whole file at ``_path``, a URI in which a partition's value is escaped once more.
-_FILE_NAME = """IF(
-    contains(_path, '/parts_of='),
-    url_decode(replace(
-        substring_index(substring_index(_path, '/parts_of=', -1), '/', 1), '%2525', '%')),
-    url_decode(replace(substring_index(_path, '/', -1), '+', '%2B'))) AS file_name"""
-_PATH = "_metadata.file_path AS _path"
+# Spark skips files whose names begin with '_' or '.'. With one of these endings they are data.
+_DATA_ENDINGS = (".csv", ".txt")
 
 
-def read_csv_files(
-    spark: SparkSession, folder: str, names: Sequence[str] = RAW_COLUMNS
-) -> DataFrame:
-    """The rows below each file's header: ``file_name`` and one text column per name, by position.
+def _unescaped(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
 
-    Blank lines are skipped, empty and absent fields are null, and surplus fields are ignored.
-    """
-    return _csv(spark.read.option("recursiveFileLookup", "true"), folder, names)
 
+# ``_path`` is a URI. A folder of parts was escaped once more as a partition, and once as a name.
+_PARTS_OF = "substring_index(substring_index(_path, '/parts_of=', -1), '/', 1)"
+_FILE_NAME = f"""CASE
+    WHEN NOT contains(_path, '/parts_of=') THEN {_unescaped("substring_index(_path, '/', -1)")}
+    WHEN {_PARTS_OF} = '__HIVE_DEFAULT_PARTITION__' THEN ''
+    ELSE url_decode({_unescaped(_unescaped(_PARTS_OF))}) END AS file_name"""
+
+_LINE_COLUMNS = (
+    "_metadata.file_path AS _path",
+    "_metadata.file_block_start AS _split",
+    "value AS line_text",
+)
 
-def stream_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw fare rows of ``read_csv_files``, as a stream of the files that arrive."""
+
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a folder, with its file's ``_path`` and the offset of its ``_split`` there.
+
+    Hidden CSV and text files are read from a copy. Any other hidden file gives a warning.
+    """
+    # With this set, executors that join cannot make two scans cut the files differently.
+    cores = spark.sparkContext.defaultParallelism
+    set_defaults(spark, {"spark.sql.files.minPartitionNum": str(cores)})
+    hidden = files.hidden_files(spark, folder)
+    wanted = [path for path in hidden if path.lower().endswith(_DATA_ENDINGS)]
+    _warn_of_skipped([path for path in hidden if path not in wanted])
+    copies = [new_folder(spark, "unhidden") for _ in wanted]
+    for path, copy in zip(wanted, copies):
+        name = quote(quote(posixpath.basename(path)))
+        files.copy_file(spark, path, f"{copy}/parts_of={name}/whole")
+    return spark.read.text([folder, *copies], recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of ``scan_lines``, as a stream of the files that arrive.
+
+    Here a hidden file counts as still being uploaded. It is named in a warning, and read once it
+    has been renamed.
+    """
     files.ensure_folder(spark, folder)
+    _warn_of_skipped(files.hidden_files(spark, folder))
     reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, **STREAM_OPTIONS)
-    return _csv(reader, folder, RAW_COLUMNS)
+    return reader.text(folder).selectExpr(*_LINE_COLUMNS)
 
 
-def _csv(reader, folder: str, names: Sequence[str]) -> DataFrame:
-    declared = reader.schema(", ".join(f"{name} string" for name in names))
-    rows = declared.csv(folder, header=True, **CSV_OPTIONS)
-    return rows.selectExpr(_PATH, *names).selectExpr(_FILE_NAME, *names)
+def _warn_of_skipped(paths: Sequence[str]) -> None:
+    if paths:
+        warnings.warn(f"hidden files are not read: {', '.join(paths)}", stacklevel=3)
 
 
-def _placed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line with its file's ``_path``; ``_split`` and then ``_place`` rise along a file."""
-    return spark.read.text(folder, recursiveFileLookup=True).selectExpr(
-        _PATH,
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _place",
-        "value AS line_text",
-    )
+def _placed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn(LINE_PLACE, F.monotonically_increasing_id())
+
+
+def csv_rows(lines: DataFrame, names: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """Freshly scanned lines as ``file_name``, ``LINE_PLACE`` and a text column for each name.
+
+    The first line of a file is its header, whatever it holds. Blank lines are skipped, fields go by
+    position, empty and absent ones are null, and surplus ones are ignored.
+    """
+    placed = _placed(lines)
+    headers = placed.where("_split = 0").groupBy("_path").agg(F.min(LINE_PLACE).alias(LINE_PLACE))
+    # One number per file is less than the listing of the files, which is in memory already.
+    below = placed.join(F.broadcast(headers.drop("_path")), LINE_PLACE, "left_anti")
+    filled = below.where(f"NOT {is_blank('line_text')}")
+    return filled.selectExpr(_FILE_NAME, LINE_PLACE, split_line("line_text", names))
+
+
+def read_csv_files(
+    spark: SparkSession, folder: str, names: Sequence[str] = RAW_COLUMNS
+) -> DataFrame:
+    """The ``csv_rows`` of a folder: ``file_name`` and one text column per name."""
+    return csv_rows(scan_lines(spark, folder), names).drop(LINE_PLACE)
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line."""
-    return _placed_lines(spark, folder).selectExpr(_FILE_NAME, "line_text")
+    """``file_name`` and ``line_text`` of every line, and a null line to list even an empty file."""
+    lines = scan_lines(spark, folder)
+    listing = small_frame(spark, [(path,) for path in lines.inputFiles()], "_path string")
+    return lines.unionByName(listing, allowMissingColumns=True).selectExpr(_FILE_NAME, "line_text")
 
 
 def read_first_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every file's first line."""
-    opening = _placed_lines(spark, folder).where("_split = 0")
-    per_part = opening.groupBy("_path").agg(F.min_by("line_text", "_place").alias("line_text"))
+    opening = _placed(scan_lines(spark, folder)).where("_split = 0")
+    per_part = opening.groupBy("_path").agg(F.min_by("line_text", LINE_PLACE).alias("line_text"))
     return per_part.groupBy(F.expr(_FILE_NAME)).agg(
         F.min_by("line_text", "_path").alias("line_text")
     )
@@ -94,9 +138,9 @@ def read_first_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Capture a folder of whole files as a table: ``file_name``, ``line_no`` and ``line_text``."""
-    placed = _placed_lines(spark, folder).selectExpr("*", _FILE_NAME)
+    placed = _placed(scan_lines(spark, folder)).selectExpr("*", _FILE_NAME)
     lines, figures = materialize_and_measure(placed, {"n": "count(*)"})
-    order = ["_path", "_split", "_place"]
+    order = ["_path", "_split", LINE_PLACE]
     numbered = rank_rows(lines, order, "line_no", ["file_name"], figures["n"])
     return numbered.select("file_name", "line_no", "line_text")
 
@@ -112,7 +156,7 @@ def restore_csv_files(lines: DataFrame, folder: str) -> str:
     headers = plans.table.selectExpr(
         "file_name",
         "bigint(NULL) AS line_no",
-        f"IF({is_blank('header')}, {_LOST_HEADER}, header) AS line_text",
+        "header AS line_text",
         "explode(sequence(0L, parts - 1)) AS part",
     )
     headed = headers.unionByName(_in_parts(lines.where("line_no != 1"), plans))

@@ -9,7 +9,7 @@ from fareline.functions.names import named
 from fareline.operators.cleaning import with_required_fields
 from fareline.schema import MESSAGE_SCHEMA, RAW_SCHEMA
 from fareline.sources import messages
-from fareline.sources.folders import stream_csv_files
+from fareline.sources.folders import csv_rows, stream_lines
 from fareline.sources.tables import AppendTable
 from fareline.sources.topics import StartPosition, Topic
 from fareline.streaming.runner import Batch, start_stream, triggered
@@ -26,10 +26,10 @@ class CsvIngest:
 
     def start(self, spark: SparkSession, folder: str, every: str | None = None) -> StreamingQuery:
         """Watch the folder. Files must be moved into it whole."""
-        return start_stream(stream_csv_files(spark, folder), self._root, self._step, every)
+        return start_stream(stream_lines(spark, folder), self._root, self._step, every)
 
     def _step(self, batch: Batch) -> None:
-        landed = self.bronze.append(batch.rows, batch.segment)
+        landed = self.bronze.append(csv_rows(batch.rows), batch.segment)
         self.silver.append(with_required_fields(landed), batch.segment)
 
 
