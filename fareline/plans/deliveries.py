@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from fareline.functions.csv_fields import positional_names
 from fareline.operators import cleaning, headers, lookup
+from fareline.operators.running import Span
 from fareline.schema import CSV_ROW_NUMBER, FARE_SCHEMA
 from fareline.sources.folders import read_csv_files, read_first_lines
-from fareline.sources.tables import SnapshotTable, overwrite_table
+from fareline.sources.tables import AppendTable, overwrite_table
 from fareline.workspace import materialize
 
+# Where a version of a row comes from; a greater origin is a later one.
+_ORIGIN = "struct(file_name, line_no)"
+
 
 def infer_file_types(spark: SparkSession, folder: str) -> DataFrame:
     """Per CSV file and header field, the narrowest type that holds all its values."""
@@ -23,15 +27,20 @@ def infer_file_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overwrite_by_header(
-    lines: DataFrame, fields: DataFrame, width: int, path: str, reserved: Sequence[str] = ()
+    lines: DataFrame,
+    fields: DataFrame,
+    width: int,
+    path: str,
+    reserved: Sequence[str] = (),
+    max_columns: int = headers.COLUMN_LIMIT,
 ) -> DataFrame:
     """Replace a table's rows by those of the files in ``fields``, one text column per header name.
 
     The table keeps its earlier columns. ``reserved`` names are never given to a header field that
-    differs from them only in case.
+    differs from them only in case. A load with over ``max_columns`` names is refused whole.
     """
     fields = materialize(fields)
-    names = headers.stored_names(fields, reserved) or {CSV_ROW_NUMBER: CSV_ROW_NUMBER}
+    names = headers.stored_names(fields, reserved, max_columns) or {CSV_ROW_NUMBER: CSV_ROW_NUMBER}
     return overwrite_table(headers.rows_by_header(lines, fields, width, names), path)
 
 
@@ -40,29 +49,45 @@ class CurrentFares:
 
     "Last" goes by file name and then line number, which are stored with the row. Merging a file
     again, or files in another order, therefore changes nothing.
+
+    No stored file is ever rewritten. A merge appends only the rows that are new or replace one,
+    each with its ``revision`` from 0, and a reader leaves out the revisions that were replaced.
     """
 
     def __init__(self, path: str) -> None:
-        self._table = SnapshotTable(path, f"{FARE_SCHEMA}, file_name string, line_no bigint")
+        schema = f"{FARE_SCHEMA}, file_name string, line_no bigint, revision int"
+        self._table = AppendTable(path, schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as last merged."""
-        return self._table.read(spark)
+        return _current(self._table.read(spark)).drop("revision")
 
     def merge(self, lines: DataFrame) -> None:
         """Insert the new row numbers among some CSV lines, and replace the known ones.
 
-        Of the stored rows only those that are sent again compete with the delivery. If the
-        delivery is small, the others are copied without a shuffle.
+        Only the stored rows that are sent again compete with the delivery, and files outside its
+        span of row numbers are skipped by their statistics.
         """
+        spark = lines.sparkSession
         silver = cleaning.with_required_fields(cleaning.raw_rows(lines))
         versions = cleaning.typed_fares(silver, after=["file_name", "line_no"])
         delivered = _last_versions(versions.where("row_index IS NOT NULL"))
-        if self._table.is_empty(lines.sparkSession):
-            self._table.save(delivered)
+        if self._table.is_empty(spark):
+            self._table.append(delivered.withColumn("revision", F.lit(0)))
             return
         delivery = lookup.Lookup.of(delivered, ["row_index"])
-        self._table.save(delivery.merged_into(self.read(lines.sparkSession), _last_versions))
+        span = Span.of(delivery.table, "row_index")
+        nearby = self._table.read(spark).where(F.col("row_index").between(span.first, span.last))
+        known = delivery.matched(nearby).groupBy("row_index").agg(
+            F.expr(f"max({_ORIGIN}) AS known_origin"), F.expr("max(revision) + 1 AS revision")
+        )
+        compared = delivery.table.join(known, "row_index", "left").fillna({"revision": 0})
+        self._table.append(compared.where(f"revision = 0 OR {_ORIGIN} > known_origin"))
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    replaced = stored.where("revision > 0").selectExpr("row_index", "revision - 1 AS revision")
+    return lookup.Lookup.of(replaced, replaced.columns).unmatched(stored).select(*stored.columns)
 
 
 def _last_versions(versions: DataFrame) -> DataFrame:
