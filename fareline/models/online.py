@@ -1,12 +1,13 @@
 """A regression that is refitted at every row of a sequence, in linear time and in parallel.
 
-The fit at a row needs only the sums of products up to it. The sequence is cut into blocks of
-bounded size, a running sum over the blocks' own sums tells each block what came before it, and
-the blocks are then fitted row by row, all at the same time.
+The fit at a row needs only the sums of products up to it. The sequence is cut into blocks with
+equal numbers of rows, a running sum over the blocks' own sums tells each block what came before it,
+and the blocks are then fitted row by row, all at the same time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,13 @@ from pyspark.sql.types import StructType
 
 from fareline.models import kernels
 from fareline.models.moments import Moments
-from fareline.operators.running import Span, running_totals
+from fareline.operators.running import Span, equal_ranges, range_of, running_totals
 from fareline.workspace import measure
 
+# A block has about this many rows. Fewer rows in all make a block per core, down to the least size.
+BLOCK_ROWS = 1 << 16
+LEAST_BLOCK_ROWS = 1 << 14
+
 
 def starting_moments(rows: DataFrame, position: str, terms: Sequence[str]) -> Moments:
     """The moments of no rows, with the first of these rows as their origin.
@@ -27,21 +32,30 @@ def starting_moments(rows: DataFrame, position: str, terms: Sequence[str]) -> Mo
     return Moments.empty(terms, first)
 
 
+def block_ends(rows: DataFrame, position: str, n_rows: int) -> list[int]:
+    """The last position of every block but the last. Gaps between positions do not matter."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(n_rows / BLOCK_ROWS), min(cores, n_rows // LEAST_BLOCK_ROWS))
+    return equal_ranges(rows, position, blocks)
+
+
 def refit_at_every_row(
-    rows: DataFrame, position: str, span: Span, before: Moments, predict_first: bool = False
+    rows: DataFrame, position: str, n_rows: int, before: Moments, predict_first: bool = False
 ) -> DataFrame:
     """Add ``fitted``, each row's value under the fit of the rows up to it, and ``n_fitted``.
 
     The fit is by least squares, of the last of ``before.terms`` on the others, and includes the
     rows that ``before`` sums up. With ``predict_first`` it leaves the row itself out, and
-    ``fitted`` is null until the coefficients are unique. ``rows`` is read twice.
+    ``fitted`` is null until the coefficients are unique. The ``n_rows`` rows are read repeatedly.
     """
-    blocked = rows.selectExpr("*", f"{span.block_of(position)} AS _block")
-    if span.blocks.last:
+    ends = block_ends(rows, position, n_rows)
+    blocked = rows.selectExpr("*", f"{range_of(position, ends)} AS _block")
+    if ends:
         own = before.triangles(blocked, "_block").selectExpr(
             "_block", "posexplode(sums) AS (slot, total)"
         )
-        earlier = running_totals(own, "_block", {"total": "sum"}, span.blocks, ["slot"], False)
+        blocks = Span(0, len(ends))
+        earlier = running_totals(own, "_block", {"total": "sum"}, blocks, ["slot"], False)
         earlier = earlier.where("total IS NOT NULL")
     else:
         earlier = rows.sparkSession.range(0).selectExpr("id AS _block")
@@ -49,5 +63,5 @@ def refit_at_every_row(
         position, list(before.terms), before.origin, before.sums, predict_first
     )
     schema = StructType(list(blocked.schema)).add("n_fitted", "long").add("fitted", "double")
-    blocks = blocked.groupBy("_block").cogroup(earlier.groupBy("_block"))
-    return blocks.applyInArrow(kernel, schema).drop("_block")
+    paired = blocked.groupBy("_block").cogroup(earlier.groupBy("_block"))
+    return paired.applyInArrow(kernel, schema).drop("_block")

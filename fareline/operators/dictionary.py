@@ -171,22 +171,15 @@ def first_appearances(rows: DataFrame, columns: Sequence[str], position: str) ->
 
 
 def first_seen_codes(
-    values: DataFrame, row_count: int, given: DataFrame | None = None
+    values: DataFrame, row_count: int, last_codes: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Number each column's values in order of ``first_offset``.
 
-    A column's codes go on from its greatest among the entries ``given``, or start at 0.
+    A column's codes go on from its entry in ``last_codes``, or start at 0.
     """
     ranked = rank_rows(values, ["first_offset"], "code", ["column_name"], row_count)
-    if given is None:
-        return ranked.withColumn("code", F.col("code") - 1)
-    # One row per column of the dictionary, so the broadcast does not grow with the data.
-    last_codes = given.groupBy("column_name").agg(F.max("code").alias("last_code"))
-    return (
-        ranked.join(F.broadcast(last_codes), "column_name", "left")
-        .withColumn("code", F.expr("coalesce(last_code, -1) + code"))
-        .drop("last_code")
-    )
+    given = f"from_json('{json.dumps(last_codes or {})}', 'map<string,bigint>')"
+    return ranked.withColumn("code", F.expr(f"coalesce({given}[column_name], -1) + code"))
 
 
 def first_seen_dictionary(rows: DataFrame, columns: Sequence[str], position: str) -> Dictionary:

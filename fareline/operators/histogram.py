@@ -13,17 +13,19 @@ from fareline.operators.lookup import Lookup
 BINS = 15
 
 
-def bin_counts(rows: DataFrame, value: str, by: Sequence[str] = (), bins: int = BINS) -> DataFrame:
+def bin_counts(
+    rows: DataFrame, value: str, by: Sequence[str] = (), bins: int = BINS, weight: str = "1L"
+) -> DataFrame:
     """Count rows that carry their group's ``least`` and ``greatest`` value into its bins.
 
     A bin includes its lower edge and the last one its upper edge too. If a group's values are all
-    equal, its range is widened by a half each way.
+    equal, its range is widened by a half each way. A row counts ``weight`` times.
     """
     margin = "IF(least = greatest, 0.5D, 0D)"
     ranged = rows.withColumns(by_name({"low": f"least - {margin}", "high": f"greatest + {margin}"}))
     place = f"floor(try_divide({bins} * ({value} - low), high - low))"
-    binned = ranged.selectExpr(*by, "low", "high", f"least({place}, {bins - 1}) AS bin_no")
-    counts = ", ".join(f"count_if(bin_no = {number})" for number in range(bins))
+    binned = ranged.selectExpr("*", f"least({place}, {bins - 1}) AS bin_no")
+    counts = ", ".join(f"sum(IF(bin_no = {number}, {weight}, 0))" for number in range(bins))
     counted = binned.groupBy(*by, "low", "high").agg(F.expr(f"array({counts}) AS counts"))
 
     def edge(number: str) -> str:

@@ -8,8 +8,8 @@ from fareline.models.online import refit_at_every_row, starting_moments
 from fareline.operators import cleaning
 from fareline.operators.dictionary import first_seen_dictionary
 from fareline.operators.errors import SQUARED_ERROR
-from fareline.operators.running import materialize_sequence
 from fareline.schema import CATEGORIES, CODE_COLUMNS, NUMBERS
+from fareline.workspace import materialize_and_measure
 
 
 def backfill_predictions(fares: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def backfill_predictions(fares: DataFrame) -> DataFrame:
     row number is a feature.
     """
     terms = ("row_index", *CODE_COLUMNS.values(), *NUMBERS)
-    complete = cleaning.with_all_numbers(fares.dropna(subset=list(CATEGORIES)))
+    complete = cleaning.with_all_numbers(cleaning.with_values(fares, CATEGORIES))
     coded = first_seen_dictionary(fares, CATEGORIES, "row_index").encode(complete, CODE_COLUMNS)
-    rows, span = materialize_sequence(coded.select("airline", *terms), "row_index")
-    fitted = refit_at_every_row(rows, "row_index", span, starting_moments(rows, "row_index", terms))
+    rows, figures = materialize_and_measure(coded.select("airline", *terms), {"n": "count(*)"})
+    start = starting_moments(rows, "row_index", terms)
+    fitted = refit_at_every_row(rows, "row_index", figures["n"], start)
     return fitted.selectExpr(
         "row_index", "airline", "double(price) AS true_value", "fitted AS predicted_value"
     ).selectExpr("*", f"{SQUARED_ERROR} AS sq_error")

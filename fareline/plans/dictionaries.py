@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from fareline.operators.dictionary import Dictionary, first_appearances, first_seen_codes
 from fareline.schema import CATEGORIES, FIRST_SEEN_SCHEMA
 from fareline.sources.tables import CompactedTable
-from fareline.workspace import materialize_and_measure
+from fareline.workspace import materialize_and_measure, observed
+
+_LAST_CODES = {name: f"max(IF(column_name = '{name}', code, NULL))" for name in CATEGORIES}
 
 
 class StoredDictionary:
@@ -39,12 +41,14 @@ class StoredDictionary:
         if self._table.is_empty(spark):
             first = self._table.append(first_seen_codes(values.table, values.count))
             return Dictionary(first, values.sizes)
-        stored, wanted = self.entries(spark), values.as_lookup()
+        # The one scan also finds the last codes; a maximum is right even if tasks are repeated.
+        stored, last_codes = observed(self.entries(spark), _LAST_CODES)
+        wanted = values.as_lookup()
         known, figures = materialize_and_measure(wanted.matched(stored), {"n": "count(*)"})
         n_new = values.count - figures["n"]
         if not n_new:
             return Dictionary(known, values.sizes)
         # The known values are among the wanted ones, whose measured size therefore bounds theirs.
         fresh = replace(wanted, table=known).unmatched(values.table)
-        added = self._table.append(first_seen_codes(fresh, n_new, stored))
+        added = self._table.append(first_seen_codes(fresh, n_new, last_codes.get))
         return Dictionary(known.unionByName(added), values.sizes)

@@ -32,6 +32,9 @@ OFFER_FIELDS = {
     **{name: Field((name,), "number") for name in NUMBERS},
 }
 
+# A parsed offer's row number as it came: exact if it is whole, and else with its fraction.
+_ANY_ROW_NUMBER = "coalesce(CAST(row_index AS variant), CAST(row_number AS variant))"
+
 # The twelve numbers that the online model receives.
 CODED_FIELDS = {
     "row_number": Field((CODED_HALF, JSON_ROW_NUMBER), "number"),
@@ -45,6 +48,8 @@ RESULT_FIELDS = {
     "airline": Field(("airline",), "text"),
 }
 
+METRIC_FIELD = Field(("MSE",), "number")
+
 
 def all_present(columns: Sequence[str]) -> str:
     """True for a parsed message that is a JSON object with a value in each of the columns."""
@@ -86,7 +91,7 @@ def results(messages: DataFrame) -> DataFrame:
 
 def squared_errors(messages: DataFrame) -> DataFrame:
     """Offset and ``sq_error`` of the metric messages that carry one."""
-    parsed = parse_payloads(messages, {"sq_error": Field(("MSE",), "number")})
+    parsed = parse_payloads(messages, {"sq_error": METRIC_FIELD})
     return parsed.where(all_present(["sq_error"])).select("msg_offset", "sq_error")
 
 
@@ -98,9 +103,9 @@ def _json(members: Mapping[str, str]) -> str:
     return f"to_json({_struct(members)}, map('ignoreNullFields', 'false'))"
 
 
-def _offer(categories: Mapping[str, str]) -> dict[str, str]:
+def _offer(categories: Mapping[str, str], row_number: str = "row_index") -> dict[str, str]:
     numbers = {name: finite_or_null(name) for name in NUMBERS}
-    return {JSON_ROW_NUMBER: "row_index", **categories, **numbers}
+    return {JSON_ROW_NUMBER: row_number, **categories, **numbers}
 
 
 def _messages(rows: DataFrame, members: Mapping[str, str], key: str = SINGLE_KEY) -> DataFrame:
@@ -116,14 +121,18 @@ def offer_messages(fares: DataFrame) -> DataFrame:
 
 def envelope_messages(coded: DataFrame) -> DataFrame:
     """Envelopes for offers that have a ``msg_offset`` and a code beside each category."""
-    raw = _offer({name: name for name in CATEGORIES})
-    return _messages(coded, {RAW_HALF: _struct(raw), CODED_HALF: _struct(_offer(CODE_COLUMNS))})
+    number = _ANY_ROW_NUMBER if "row_number" in coded.columns else "row_index"
+    halves = {RAW_HALF: {name: name for name in CATEGORIES}, CODED_HALF: CODE_COLUMNS}
+    return _messages(coded, {half: _struct(_offer(own, number)) for half, own in halves.items()})
 
 
 def result_messages(predictions: DataFrame) -> DataFrame:
-    """What the monitor is told about each prediction."""
+    """What the monitor is told about each prediction.
+
+    The squared error is also written as ``metric_rmse``, the name that existing consumers read.
+    """
     names = ("true_value", "predicted_value", "sq_error", "airline")
-    return _messages(predictions, {name: name for name in names})
+    return _messages(predictions, {**{name: name for name in names}, "metric_rmse": "sq_error"})
 
 
 def metric_messages(predictions: DataFrame) -> DataFrame:

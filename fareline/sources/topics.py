@@ -6,17 +6,18 @@ give the order of arrival.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from typing import Literal, Protocol
+from typing import Any, Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.operators.running import Span, equal_ranges
 from fareline.schema import MESSAGE_SCHEMA
-from fareline.sources import files
-from fareline.sources.folders import STREAM_OPTIONS
+from fareline.sources import files, folders
 from fareline.sources.tables import AppendTable
-from fareline.workspace import measure
+from fareline.workspace import measure, partition_count
 
 StartPosition = Literal["earliest", "latest"]
 
@@ -26,14 +27,32 @@ ENCODED_TOPIC = "processing"
 RESULT_TOPIC = "model_results"
 METRIC_TOPIC = "metrics"
 
+# A step of an ordered consumer covers about this many input splits per core, which bounds both
+# what it caches and what a failure repeats.
+STEP_SPLITS_PER_CORE = 4
+
 
 class Topic(Protocol):
     """What the streaming jobs need of a topic."""
 
     def subscribe(
-        self, spark: SparkSession, state_dir: str, start_from: StartPosition = "earliest"
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        start_from: StartPosition = "earliest",
+        in_order: bool = False,
     ) -> DataFrame:
-        """The messages as a stream. ``start_from`` applies only to a consumer's first start."""
+        """The messages as a stream. ``start_from`` applies only to a consumer's first start.
+
+        Its micro-batches are of bounded size, but may overlap in offsets. With ``in_order`` they
+        are instead what ``plan_steps`` can turn into bounded steps of rising offsets.
+        """
+
+    def plan_steps(self, arrived: DataFrame, previous: Any) -> list[Any]:
+        """Describe, as JSON values, the steps of a micro-batch that follow the ``previous`` one."""
+
+    def step_messages(self, arrived: DataFrame, step: Any) -> DataFrame:
+        """The messages of a planned step. Their offsets exceed those of all steps before it."""
 
     def publish(self, messages: DataFrame, segment: str | None = None) -> None:
         """Add messages whose offsets lie beyond those published so far."""
@@ -41,21 +60,29 @@ class Topic(Protocol):
     def last_offset(self, spark: SparkSession) -> int | None:
         """The offset that new messages must exceed, if there is one."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages published so far, as a table."""
+
 
 class FolderTopic:
     """A topic as a folder of Parquet segments.
 
-    A segment appears whole, and a named one only once, so publishing is exactly-once. Every
-    micro-batch takes all segments that have appeared, which keeps the batches in offset order.
+    A segment appears whole, and a named one only once, so publishing is exactly-once. The files of
+    a segment interleave in offsets. An ordered consumer therefore takes all segments that have
+    appeared, and cuts a large backlog into ranges of offsets.
     """
 
     def __init__(self, path: str) -> None:
         self._table = AppendTable(path, MESSAGE_SCHEMA)
 
     def subscribe(
-        self, spark: SparkSession, state_dir: str, start_from: StartPosition = "earliest"
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        start_from: StartPosition = "earliest",
+        in_order: bool = False,
     ) -> DataFrame:
-        """The messages as a stream. ``start_from`` applies only to a consumer's first start."""
+        """The messages as a stream, in micro-batches of whole segments if ``in_order``."""
         if start_from not in ("earliest", "latest"):
             raise ValueError(f"start_from must be 'earliest' or 'latest', not {start_from!r}")
         files.ensure_folder(spark, self._table.path)
@@ -64,10 +91,30 @@ class FolderTopic:
             skipped = self.last_offset(spark) if start_from == "latest" else None
             files.write_json_once(spark, saved, {"after": skipped})
         after = files.read_json(spark, saved)["after"]
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**STREAM_OPTIONS)
+        bound = {} if in_order else {"maxBytesPerTrigger": folders.BATCH_BYTES}
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**folders.STREAM_OPTIONS, **bound)
         messages = reader.parquet(self._table.path)
         return messages if after is None else messages.where(f"msg_offset > {after}")
 
+    def plan_steps(self, arrived: DataFrame, previous: Any) -> list[list[int] | None]:
+        """First and last offsets of steps with equal numbers of messages, or None for all."""
+        cores = arrived.sparkSession.sparkContext.defaultParallelism
+        count = math.ceil(partition_count(arrived) / (STEP_SPLITS_PER_CORE * cores))
+        if count < 2:
+            return [None]
+        span = measure(arrived, {"first": "min(msg_offset)", "last": "max(msg_offset)"})
+        if span["first"] is None:
+            return [None]
+        inner = equal_ranges(self.step_messages(arrived, list(span.values())), "msg_offset", count)
+        ends = sorted({*inner, span["last"]})
+        return [[before + 1, end] for before, end in zip([span["first"] - 1, *ends], ends)]
+
+    def step_messages(self, arrived: DataFrame, step: list[int] | None) -> DataFrame:
+        """A range is read from the folder, since only there the filter can skip row groups."""
+        if step is None:
+            return arrived
+        return self.read(arrived.sparkSession).where(F.col("msg_offset").between(*step))
+
     def publish(self, messages: DataFrame, segment: str | None = None) -> None:
         """Add messages whose offsets lie beyond those published so far."""
         self._table.append(messages, segment)
@@ -87,10 +134,11 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on Kafka brokers; it needs Spark's Kafka connector on the class path.
 
-    Kafka orders messages only within a partition, so within a micro-batch the offsets of the
-    ``partitions`` are interleaved. Spark writes to Kafka at least once: a batch that is replayed
-    after a failure publishes its messages again. A backlog is worked off in micro-batches of at
-    most ``batch_messages``.
+    Kafka orders messages only within a partition. For an ordered consumer, the order of arrival is
+    by micro-batch first, and within one the offsets of the ``partitions`` are interleaved. A
+    backlog is worked off in micro-batches of at most ``batch_messages``, each fetched by all cores
+    however few partitions there are. Spark writes to Kafka at least once: a batch that is replayed
+    after a failure publishes its messages again.
     """
 
     servers: str
@@ -99,16 +147,41 @@ class KafkaTopic:
     batch_messages: int = 50_000_000
 
     def subscribe(
-        self, spark: SparkSession, state_dir: str, start_from: StartPosition = "earliest"
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        start_from: StartPosition = "earliest",
+        in_order: bool = False,
     ) -> DataFrame:
         """The messages as a stream. Spark's own checkpoint overrides ``start_from``."""
-        options = {
+        reader = spark.readStream.format("kafka").options(**self.read_options(spark))
+        records = reader.load(startingOffsets=start_from, maxOffsetsPerTrigger=self.batch_messages)
+        return self.as_messages(records)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the brokers still hold, as a table."""
+        return self.as_messages(spark.read.format("kafka").load(**self.read_options(spark)))
+
+    def read_options(self, spark: SparkSession) -> dict[str, str | int]:
+        """Where the connector reads, and in how many tasks at least."""
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": start_from,
-            "maxOffsetsPerTrigger": self.batch_messages,
+            "minPartitions": spark.sparkContext.defaultParallelism,
         }
-        return self.as_messages(spark.readStream.format("kafka").options(**options).load())
+
+    def plan_steps(self, arrived: DataFrame, previous: dict | None) -> list[dict | None]:
+        """One step, shifted beyond the one before it, since a lagging partition has low offsets."""
+        if self.partitions == 1:
+            return [None]
+        span = Span.of(arrived, "msg_offset")
+        shift = max(previous["last"] + 1 - span.first, 0) if previous else 0
+        return [{"shift": shift, "last": span.last + shift}]
+
+    def step_messages(self, arrived: DataFrame, step: dict | None) -> DataFrame:
+        """The micro-batch with its offsets shifted as planned."""
+        shift = step["shift"] if step else 0
+        return arrived.withColumn("msg_offset", F.col("msg_offset") + shift)
 
     def as_messages(self, records: DataFrame) -> DataFrame:
         """Turn the connector's records into messages."""

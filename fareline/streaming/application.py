@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fareline.operators.cleaning import with_values
 from fareline.operators.running import Span, running_totals
-from fareline.schema import FARE_COLUMNS
 from fareline.sources import messages
 from fareline.sources.tables import AppendTable
 from fareline.sources.topics import ENCODED_TOPIC, METRIC_TOPIC, RESULT_TOPIC, FolderTopic, Topic
 from fareline.streaming.encoder import Encoder
 from fareline.streaming.model import ALL_FIELDS, OnlineModel, publish_predictions
-from fareline.streaming.monitor import Monitor
-from fareline.streaming.runner import Batch, start_stream
+from fareline.streaming.monitor import Extent, Monitor
+from fareline.streaming.quarantine import Accepted
+from fareline.streaming.runner import Batch, consume_in_order
 from fareline.workspace import alongside, cached, concurrently
 
 
@@ -48,27 +49,33 @@ class Application:
             " true_value double, predicted_value double, sq_error double",
         )
 
+    @property
+    def outputs(self) -> dict[str, Topic]:
+        """The three topics that it publishes to, by their usual names."""
+        return {ENCODED_TOPIC: self.encoded, RESULT_TOPIC: self.results, METRIC_TOPIC: self.metrics}
+
     def start(self, spark: SparkSession, raw: Topic, every: str | None = None) -> StreamingQuery:
         """Follow the raw topic from its earliest message."""
-        return start_stream(raw.subscribe(spark, self._root), self._root, self._step, every)
+        return consume_in_order(spark, raw, self._root, self._step, every)
 
     def _step(self, batch: Batch) -> None:
-        with self.encoder.encoded(batch, (*FARE_COLUMNS, "row_number")) as offers:
+        with self.encoder.encoded(batch) as offers:
             envelopes = messages.envelope_messages(offers.rows)
-            complete = offers.rows.dropna(subset=[*ALL_FIELDS, "price"])
+            complete = with_values(offers.rows, [*ALL_FIELDS, "price"])
             with (
                 alongside(batch.spark, lambda: self.encoded.publish(envelopes, batch.segment)),
                 cached(complete.select("msg_offset", "airline", *ALL_FIELDS, "price")) as complete,
             ):
-                if not complete.count():
+                extent = Extent.of(complete, "price")
+                if not extent.n:
                     return
-                predictions = self.model.process(batch, complete, offers.span)
+                predictions = self.model.process(batch, Accepted(complete, extent.n, extent.span))
         concurrently(
             batch.spark,
             lambda: publish_predictions(batch, predictions, self.results, self.metrics),
-            lambda: self.monitor.add(batch, predictions),
-            lambda: self.monitor.errors.add(batch, predictions),
-            lambda: self._extend_feed(batch, predictions, offers.span),
+            lambda: self.monitor.add(batch, predictions, extent),
+            lambda: self.monitor.errors.add(batch, predictions, extent),
+            lambda: self._extend_feed(batch, predictions, extent.span),
         )
 
     def _extend_feed(self, batch: Batch, predictions: DataFrame, span: Span) -> None:

@@ -9,11 +9,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.plans.dictionaries import StoredDictionary
-from fareline.schema import CATEGORIES, CODE_COLUMNS, FARE_COLUMNS
+from fareline.schema import CATEGORIES, CODE_COLUMNS
 from fareline.sources import messages
 from fareline.sources.topics import RAW_TOPIC, StartPosition, Topic
 from fareline.streaming.quarantine import Accepted, Quarantine
-from fareline.streaming.runner import Batch, start_stream
+from fareline.streaming.runner import Batch, consume_in_order
 from fareline.workspace import spread
 
 
@@ -47,11 +47,13 @@ class Encoder:
             with self.encoded(batch) as offers:
                 encoded.publish(messages.envelope_messages(offers.rows), batch.segment)
 
-        stream = raw.subscribe(spark, self._state_dir, start_from)
-        return start_stream(stream, self._state_dir, learn if encoded is None else publish, every)
+        step = learn if encoded is None else publish
+        return consume_in_order(spark, raw, self._state_dir, step, every, start_from)
 
     @contextmanager
-    def encoded(self, batch: Batch, columns: Sequence[str] = FARE_COLUMNS) -> Iterator[Accepted]:
+    def encoded(
+        self, batch: Batch, columns: Sequence[str] = tuple(messages.OFFER_FIELDS)
+    ) -> Iterator[Accepted]:
         """Yield a batch's offers with a code beside each category; null has a null code."""
         with self._parsed(batch, columns) as offers:
             coded = self.dictionary.learn(offers.rows).encode(offers.rows, CODE_COLUMNS)

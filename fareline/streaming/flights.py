@@ -9,26 +9,61 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.operators.lookup import Lookup
 from fareline.operators.running import Span, final_totals
 from fareline.operators.trends import LINE_TOTALS, LINE_TOTALS_SCHEMA, line_totals, running_lines
-from fareline.sources import messages
-from fareline.sources.tables import AppendTable, SnapshotTable
+from fareline.sources import files, messages
+from fareline.sources.tables import AppendTable, Versions
 from fareline.sources.topics import Topic
-from fareline.streaming.runner import Batch, CarriedState, start_stream
+from fareline.streaming.runner import Batch, CarriedState, consume_in_order, start_stream
 from fareline.workspace import cached, concurrently, small_frame, spread
 
 _FLIGHT = ("flight",)
 
+# The totals that batches append are folded into one row per flight after this many batches.
+FOLD_BATCHES = 64
+
+
+class _FlightTotals:
+    """Totals that add up, so that a batch appends only its own. Each fold begins a new folder."""
+
+    _SCHEMA = f"flight string, {LINE_TOTALS_SCHEMA}, batch_no bigint"
+
+    def __init__(self, folder: str) -> None:
+        self._folds = Versions(folder)
+
+    def before(self, batch: Batch) -> DataFrame:
+        """What earlier batches added: up to ``FOLD_BATCHES`` rows for a flight."""
+        table = self._table(batch.number)
+        if batch.number >= FOLD_BATCHES and not files.exists(batch.spark, table.path):
+            self._fold(batch)
+        return table.read(batch.spark).where(f"batch_no < {batch.number}")
+
+    def add(self, batch: Batch, totals: DataFrame) -> None:
+        """Append a batch's own totals."""
+        self._table(batch.number).append(_dated(totals, batch.number), batch.segment)
+
+    def _table(self, number: int) -> AppendTable:
+        return AppendTable(self._folds.path(number // FOLD_BATCHES), self._SCHEMA)
+
+    def _fold(self, batch: Batch) -> None:
+        earlier = self._table(batch.number - FOLD_BATCHES).read(batch.spark)
+
+        def write(draft: str) -> bool:
+            AppendTable(draft, self._SCHEMA).append(_dated(_added_up(earlier), batch.number - 1))
+            return True
+
+        self._folds.add(files.create_once(batch.spark, self._table(batch.number).path, write))
+
 
 class FlightTrends:
     """One online line of price on days left per flight, which predicts each of its offers.
 
     A keyed state operator would send all offers of a busy flight through one task. Running totals
     cut them into blocks instead, and the flights' totals are kept in a table, of which a batch
-    shuffles only the flights that it mentions.
+    shuffles and writes only the flights that it mentions.
     """
 
     def __init__(self, root: str) -> None:
         self._root = root
-        self._totals = SnapshotTable(f"{root}/totals", f"flight string, {LINE_TOTALS_SCHEMA}")
+        self._totals = _FlightTotals(f"{root}/flights")
         self.table = AppendTable(
             f"{root}/predictions",
             "msg_offset bigint, flight string, n bigint, true_value double, predicted_value double",
@@ -36,7 +71,7 @@ class FlightTrends:
 
     def start(self, spark: SparkSession, raw: Topic, every: str | None = None) -> StreamingQuery:
         """Follow the raw topic from its earliest message."""
-        return start_stream(raw.subscribe(spark, self._root), self._root, self._step, every)
+        return consume_in_order(spark, raw, self._root, self._step, every)
 
     def _step(self, batch: Batch) -> None:
         fields = ["flight", "days_left", "price"]
@@ -45,16 +80,15 @@ class FlightTrends:
             span = Span.of(offers, "msg_offset")
             carried, totals = None, line_totals(offers, "days_left", "price", _FLIGHT)
             if batch.number:
-                stored = self._totals.read(batch.spark, batch.number)
                 own = Lookup.of(totals, _FLIGHT)
-                carried, totals = own.matched(stored), own.merged_into(stored, _added_up)
+                carried, totals = _added_up(own.matched(self._totals.before(batch))), own.table
             fitted = running_lines(
                 offers, "msg_offset", "days_left", "price", span, _FLIGHT, carried
             ).withColumnsRenamed({"price": "true_value", "prediction": "predicted_value"})
             concurrently(
                 batch.spark,
                 lambda: self.table.append(fitted, batch.segment),
-                lambda: self._totals.save(totals, batch.number),
+                lambda: self._totals.add(batch, totals),
             )
 
 
@@ -62,6 +96,10 @@ def _added_up(totals: DataFrame) -> DataFrame:
     return final_totals(totals, LINE_TOTALS, _FLIGHT)
 
 
+def _dated(totals: DataFrame, batch_number: int) -> DataFrame:
+    return totals.withColumn("batch_no", F.lit(batch_number))
+
+
 class FrequentFlights:
     """The busiest flights, from a mergeable Misra-Gries summary of at most ``counters`` flights.
 

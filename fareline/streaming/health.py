@@ -11,20 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareline.functions.json_fields import parse_payloads
 from fareline.sources.messages import SENT_HOUR
-from fareline.sources.tables import AppendTable, SnapshotTable
+from fareline.sources.tables import SnapshotTable
 from fareline.sources.topics import Topic
+from fareline.streaming.retries import SeenMessages, with_fingerprints
 from fareline.streaming.runner import Batch, start_stream
 from fareline.workspace import cached
 
-# If a batch touches no more hours than this, only those hours' fingerprints are read.
-_PRUNED_HOURS = 1000
-
-# A retry repeats key, payload and clock; equal fingerprints stand for exactly that.
-# The key's length and whether there is a payload keep null, empty and shifted texts apart.
-_FINGERPRINT = """unhex(sha2(concat_ws(',',
-    string(sent_at), string(coalesce(octet_length(msg_key), -1)), string(payload IS NULL),
-    msg_key, payload), 256))"""
-
 
 class TopicHealth:
     """Counts per topic and hour of sending, in which a message counts however late it is.
@@ -35,9 +27,7 @@ class TopicHealth:
 
     def __init__(self, root: str) -> None:
         self._root = root
-        self._seen = AppendTable(
-            f"{root}/seen", "topic string, hour_start timestamp_ntz, fingerprint binary"
-        )
+        self._seen = SeenMessages(f"{root}/fingerprints")
         self.table = SnapshotTable(
             f"{root}/hours",
             "topic string, hour_start timestamp_ntz,"
@@ -56,15 +46,13 @@ class TopicHealth:
 
     def _step(self, batch: Batch) -> None:
         keys = ["topic", "hour_start"]
-        marked = parse_payloads(batch.rows, {}).selectExpr(
-            "topic", f"{SENT_HOUR} AS hour_start", f"{_FINGERPRINT} AS fingerprint", "is_object"
+        marked = with_fingerprints(parse_payloads(batch.rows, {}))
+        distinct = (
+            marked.withColumn("hour_start", F.expr(SENT_HOUR))
+            .groupBy(*keys, "hour_no", "fingerprint")
+            .agg(F.count("*").alias("n"), F.expr("count_if(NOT is_object) AS malformed"))
         )
-        distinct = marked.groupBy(*keys, "fingerprint").agg(
-            F.count("*").alias("n"), F.expr("count_if(NOT is_object) AS malformed")
-        )
-        with cached(distinct):
-            # A replayed batch finds nothing new, and gets back what it stored the first time.
-            first_seen = self._seen.append(self._unseen(batch, distinct), batch.segment)
+        with cached(distinct), cached(self._seen.unseen(batch, distinct)) as first_seen:
             parts = [
                 self.table.read(batch.spark, batch.number),
                 distinct.selectExpr(*keys, "n", "malformed", "n"),
@@ -72,14 +60,4 @@ class TopicHealth:
             ]
             sums = [F.sum(name).alias(name) for name in ("n_messages", "n_malformed", "n_retries")]
             self.table.save(reduce(DataFrame.union, parts).groupBy(*keys).agg(*sums), batch.number)
-
-    def _unseen(self, batch: Batch, distinct: DataFrame) -> DataFrame:
-        if not self._seen.is_empty(batch.spark):
-            seen = self._seen.read(batch.spark)
-            hours = distinct.selectExpr("string(hour_start)").distinct().take(_PRUNED_HOURS + 1)
-            if 0 < len(hours) <= _PRUNED_HOURS:
-                listed = ", ".join(f"timestamp_ntz'{hour}'" for (hour,) in hours)
-                seen = seen.where(f"hour_start IN ({listed})")
-            distinct = distinct.join(seen, seen.columns, "left_anti")
-        # Stored in this order, the statistics of a file tell which hours it holds.
-        return distinct.sortWithinPartitions("hour_start")
+            self._seen.add(batch, first_seen)

@@ -13,13 +13,12 @@ from fareline.models.linear import LinearModel
 from fareline.models.moments import Moments
 from fareline.models.online import refit_at_every_row, starting_moments
 from fareline.operators.errors import SQUARED_ERROR
-from fareline.operators.running import Span
 from fareline.schema import CODE_COLUMNS, MEASURES
 from fareline.sources import messages
 from fareline.sources.tables import AppendTable
 from fareline.sources.topics import ENCODED_TOPIC, Topic
-from fareline.streaming.quarantine import Quarantine
-from fareline.streaming.runner import Batch, CarriedState, start_stream
+from fareline.streaming.quarantine import Accepted, Quarantine
+from fareline.streaming.runner import Batch, CarriedState, consume_in_order
 from fareline.workspace import concurrently, spread
 
 # The column of each feature by its field name, and the same columns after the row number.
@@ -82,10 +81,10 @@ class OnlineModel:
             required = list(messages.CODED_FIELDS)
             with self.quarantine.screen(batch, ENCODED_TOPIC, parsed, required) as offers:
                 if offers.n:
-                    predictions = self.process(batch, offers.rows, offers.span)
+                    predictions = self.process(batch, offers)
                     publish_predictions(batch, predictions, results, metrics)
 
-        return start_stream(encoded.subscribe(spark, self._state_dir), self._state_dir, step, every)
+        return consume_in_order(spark, encoded, self._state_dir, step, every)
 
     def regression(self, spark: SparkSession) -> LinearModel:
         """The fit of all messages so far."""
@@ -93,9 +92,9 @@ class OnlineModel:
         moments = Moments.from_json(stored) if stored else Moments.empty(self._terms)
         return moments.fit(self._features, "price")
 
-    def process(self, batch: Batch, offers: DataFrame, span: Span) -> DataFrame | None:
+    def process(self, batch: Batch, complete: Accepted) -> DataFrame | None:
         """Learn from a batch's complete, cached offers, and return their predictions as stored."""
-        offers = offers.select("msg_offset", "airline", *self._terms)
+        offers = complete.rows.select("msg_offset", "airline", *self._terms)
         before = self._moments_before(batch, offers)
 
         def learn() -> Moments:
@@ -109,9 +108,10 @@ class OnlineModel:
         if self._mode == "per_batch":
             regression = learn().fit(self._features, "price")
             counted = offers.withColumn("n_fitted", F.lit(regression.n))
-            return self._store(batch, regression.predict(counted, "fitted"), str(span.last))
+            fitted = regression.predict(counted, "fitted")
+            return self._store(batch, fitted, str(complete.span.last))
         predict_first = self._mode == "predict_first"
-        fitted = refit_at_every_row(offers, "msg_offset", span, before, predict_first)
+        fitted = refit_at_every_row(offers, "msg_offset", complete.n, before, predict_first)
         fit_through = "NULL" if predict_first else "msg_offset"
         return concurrently(batch.spark, lambda: self._store(batch, fitted, fit_through), learn)[0]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,30 @@ from fareline.operators.running import Span, number_rows, running_totals
 from fareline.sources import messages
 from fareline.sources.tables import AppendTable, SnapshotTable
 from fareline.sources.topics import Topic
-from fareline.streaming.runner import Batch, CarriedState, start_stream
-from fareline.workspace import cached, concurrently, measure, spread
+from fareline.streaming.runner import Batch, CarriedState, consume_in_order
+from fareline.workspace import cached, concurrently, measure, observed, spread
 
 LAST_PREDICTIONS = 5
 
 SERIES_SCHEMA = "msg_offset bigint, seq_no bigint, true_value double, predicted_value double"
 
 
+class Extent(NamedTuple):
+    """The number of a batch's rows, the span of their offsets, and the range of one value."""
+
+    n: int
+    span: Span
+    least: float | None
+    greatest: float | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, value: str) -> Extent:
+        """Measure it all in one pass."""
+        figures = {"n": "count(*)", "least": f"min({value})", "greatest": f"max({value})"}
+        found = measure(rows, figures | Span.figures("msg_offset"))
+        return cls(span=Span(found.pop("first"), found.pop("last")), **found)
+
+
 class ErrorSeries:
     """Squared errors in order of arrival, each with the mean of all up to it."""
 
@@ -42,28 +59,27 @@ class ErrorSeries:
 
         def step(batch: Batch) -> None:
             with cached(messages.squared_errors(spread(batch.rows))) as errors:
-                self.add(batch, errors)
+                self.add(batch, errors, Extent.of(errors, "sq_error"))
 
-        return start_stream(metrics.subscribe(spark, self._root), self._root, step, every)
+        return consume_in_order(spark, metrics, self._root, step, every)
 
-    def add(self, batch: Batch, errors: DataFrame) -> None:
+    def add(self, batch: Batch, errors: DataFrame, extent: Extent) -> None:
         """Append a batch's ``sq_error`` values, which are read more than once."""
-        figures = {"n": "count(*)", "sum": "sum(sq_error)"}
-        own = measure(errors, {**Span.figures("msg_offset"), **figures})
-        if not own["n"]:
+        if not extent.n:
             return
         n, total = self._totals.before(batch) or (0, 0.0)
         running = running_totals(
             errors.selectExpr("msg_offset", "sq_error", "1L AS n", "sq_error AS total"),
             "msg_offset",
             {"n": "sum", "total": "sum"},
-            Span(own["first"], own["last"]),
+            extent.span,
         )
         continued = running.selectExpr(
             "*", f"n + {n} AS seq_no", f"(total + {literal(total)}) / (n + {n}) AS running_mse"
         )
-        self.table.append(continued, batch.segment)
-        self._totals.save(batch, (n + own["n"], total + own["sum"]))
+        summed, own = observed(continued, {"sum": "sum(sq_error)"})
+        self.table.append(summed, batch.segment)
+        self._totals.save(batch, (n + extent.n, total + own.get["sum"]))
 
 
 class Monitor:
@@ -78,6 +94,7 @@ class Monitor:
         self.histogram = SnapshotTable(
             f"{root}/histogram", "bin_no int, lower_edge double, upper_edge double, n bigint"
         )
+        self._price_counts = SnapshotTable(f"{root}/prices", "true_value double, n bigint")
         self.errors = ErrorSeries(f"{root}/errors")
 
     def start(
@@ -87,33 +104,29 @@ class Monitor:
 
         def step(batch: Batch) -> None:
             with cached(messages.results(spread(batch.rows))) as parsed:
-                self.add(batch, parsed)
+                self.add(batch, parsed, Extent.of(parsed, "true_value"))
 
         return [
-            start_stream(results.subscribe(spark, self._root), self._root, step, every),
+            consume_in_order(spark, results, self._root, step, every),
             self.errors.start(spark, metrics, every),
         ]
 
-    def add(self, batch: Batch, results: DataFrame) -> None:
-        """Refresh the four tables of results with a batch, which is read more than once."""
-        figures = {"n": "count(*)", "least": "min(true_value)", "greatest": "max(true_value)"}
-        own = measure(results, {**Span.figures("msg_offset"), **figures})
-        if not own["n"]:
+    def add(self, batch: Batch, results: DataFrame, extent: Extent) -> None:
+        """Refresh the four tables of results with a batch, given the extent of its true prices."""
+        if not extent.n:
             return
-        earlier = self._totals.before(batch) or {**own, "n": 0}
+        earlier = self._totals.before(batch) or {**extent._asdict(), "n": 0}
         totals = {
-            "n": earlier["n"] + own["n"],
-            "least": min(earlier["least"], own["least"]),
-            "greatest": max(earlier["greatest"], own["greatest"]),
+            "n": earlier["n"] + extent.n,
+            "least": min(earlier["least"], extent.least),
+            "greatest": max(earlier["greatest"], extent.greatest),
         }
-        span = Span(own["first"], own["last"])
-        histogram = self._histogram(batch, results, earlier, totals)
         concurrently(
             batch.spark,
-            lambda: self._extend_series(batch, results, span, earlier["n"]),
+            lambda: self._extend_series(batch, results, extent.span, earlier["n"]),
             lambda: self._refresh_last(batch, results, totals["n"]),
             lambda: self._refresh_airlines(batch, results),
-            lambda: self.histogram.save(histogram, batch.number),
+            lambda: self._refresh_histogram(batch, results, earlier, totals),
         )
         self._totals.save(batch, totals)
 
@@ -136,22 +149,29 @@ class Monitor:
         both = value_counts(results, "airline").union(self.airlines.read(batch.spark, batch.number))
         self.airlines.save(both.groupBy("airline").agg(F.sum("n").alias("n")), batch.number)
 
-    def _histogram(
+    def _refresh_histogram(
         self, batch: Batch, results: DataFrame, earlier: dict, totals: dict
-    ) -> DataFrame:
-        """Add the batch to the stored bins.
-
-        Only a new extreme, which is rare, moves their edges and has the series counted again.
-        """
+    ) -> None:
+        """Add the batch to the stored bins, unless a new extreme, which is rare, moves them."""
         bounds = by_name({name: literal(totals[name]) for name in ("least", "greatest")})
-        prices = results.select("true_value")
+        prices = results.selectExpr("true_value", "1L AS n")
         if all(earlier[name] == totals[name] for name in bounds):
             stored = self.histogram.read(batch.spark, batch.number)
             both = bin_counts(prices.withColumns(bounds), "true_value").union(stored)
-            return both.groupBy("bin_no", "lower_edge", "upper_edge").agg(F.sum("n").alias("n"))
-        history = self.series.read(batch.spark).where(f"seq_no <= {earlier['n']}")
-        all_prices = prices.union(history.select("true_value"))
-        return bin_counts(all_prices.withColumns(bounds), "true_value")
+            bins = both.groupBy("bin_no", "lower_edge", "upper_edge").agg(F.sum("n").alias("n"))
+        else:
+            all_prices = prices.union(self._earlier_prices(batch, earlier["n"]))
+            bins = bin_counts(all_prices.withColumns(bounds), "true_value", weight="n")
+        self.histogram.save(bins, batch.number)
+
+    def _earlier_prices(self, batch: Batch, before: int) -> DataFrame:
+        """Bring the counts per price up to this batch; only results not yet in them are read."""
+        counts = self._price_counts.read(batch.spark, batch.number)
+        counted = measure(counts, {"n": "coalesce(sum(n), 0)"})["n"]
+        since = self.series.read(batch.spark).where(F.col("seq_no").between(counted + 1, before))
+        both = counts.union(since.selectExpr("true_value", "1L AS n"))
+        self._price_counts.save(both.groupBy("true_value").agg(F.sum("n").alias("n")), batch.number)
+        return self._price_counts.read(batch.spark, batch.number + 1)
 
     def panels(self, spark: SparkSession) -> DataFrame:
         """All five tables in one shape: ``panel``, ``item``, ``n``, ``x`` and ``y``."""

@@ -16,7 +16,7 @@ from fareline.operators.running import Span
 from fareline.sources.messages import all_present
 from fareline.sources.tables import AppendTable
 from fareline.sources.topics import Topic
-from fareline.streaming.runner import Batch, start_stream
+from fareline.streaming.runner import Batch, consume_in_order
 from fareline.workspace import alongside, cached, measure, spread
 
 
@@ -97,4 +97,4 @@ def start_screening(
         with quarantine.screen(batch, name, parsed, keep_payloads=True) as accepted:
             passed.publish(accepted.rows, batch.segment)
 
-    return start_stream(source.subscribe(spark, state_dir), state_dir, step, every)
+    return consume_in_order(spark, source, state_dir, step, every)

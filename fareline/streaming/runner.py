@@ -16,11 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fareline.sources import files
 from fareline.sources.tables import Versions
+from fareline.sources.topics import StartPosition, Topic
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. ``segment`` names what it appends, and is unique among all streams."""
+    """A micro-batch, or a step of one. ``segment`` names what it appends, among all streams."""
 
     rows: DataFrame
     number: int
@@ -58,6 +59,43 @@ def start_stream(
     return triggered(stream, state_dir, every).outputMode(mode).foreachBatch(run_step).start()
 
 
+def consume_in_order(
+    spark: SparkSession,
+    topic: Topic,
+    state_dir: str,
+    step: Callable[[Batch], None],
+    every: str | None = None,
+    start_from: StartPosition = "earliest",
+) -> StreamingQuery:
+    """Run ``step`` on batches of a topic that are of bounded size and rise in offsets.
+
+    How a micro-batch is cut into steps is stored before the first of them, and the end of each is
+    noted. After a failure, only the interrupted step is repeated, with the same number and rows.
+    """
+    plans, finished = CarriedState(f"{state_dir}/plans"), CarriedState(f"{state_dir}/finished")
+
+    def run_steps(arrived: Batch) -> None:
+        plan = plans.latest(arrived.spark, arrived.number + 1)
+        if plan is None or plan["batch"] < arrived.number:
+            plan = {
+                "batch": arrived.number,
+                "first": plan["first"] + len(plan["steps"]) if plan else arrived.number,
+                "steps": topic.plan_steps(arrived.rows, plan and plan["steps"][-1]),
+            }
+            plans.save(arrived, plan)
+        resume_at = finished.latest(arrived.spark) or 0
+        for place, planned in enumerate(plan["steps"]):
+            if plan["first"] + place >= resume_at:
+                rows = topic.step_messages(arrived.rows, planned)
+                batch = Batch(rows, plan["first"] + place, f"{arrived.segment}-{place:06d}")
+                step(batch)
+                if place + 1 < len(plan["steps"]):
+                    finished.save(batch, batch.number + 1)
+
+    stream = topic.subscribe(spark, state_dir, start_from, in_order=True)
+    return start_stream(stream, state_dir, run_steps, every)
+
+
 def wait_for(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
     """Wait until the queries have ended. As soon as one fails, stop the others and raise."""
     waiting = [queries] if isinstance(queries, StreamingQuery) else list(queries)

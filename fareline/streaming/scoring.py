@@ -10,7 +10,7 @@ from fareline.operators.errors import SQUARED_ERROR
 from fareline.schema import CATEGORIES, NUMBERS
 from fareline.sources import messages
 from fareline.sources.topics import Topic
-from fareline.streaming.runner import Batch, start_stream
+from fareline.streaming.runner import Batch, consume_in_order
 from fareline.workspace import spread
 
 
@@ -31,4 +31,4 @@ def start_scoring(
         scored = priced.selectExpr("*", f"{SQUARED_ERROR} AS sq_error")
         results.publish(messages.result_messages(scored), batch.segment)
 
-    return start_stream(raw.subscribe(spark, state_dir), state_dir, step, every)
+    return consume_in_order(spark, raw, state_dir, step, every)

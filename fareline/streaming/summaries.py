@@ -15,7 +15,7 @@ from fareline.operators.profiles import quantile_figures, value_counts
 from fareline.sources import messages
 from fareline.sources.tables import SnapshotTable
 from fareline.sources.topics import Topic
-from fareline.streaming.runner import Batch, start_stream
+from fareline.streaming.runner import Batch, consume_in_order, start_stream
 
 ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
 
@@ -111,9 +111,9 @@ class LatestPredictions:
         self, spark: SparkSession, results: Topic, every: str | None = None
     ) -> StreamingQuery:
         """Follow the result topic from its earliest message."""
-        stream = messages.results(results.subscribe(spark, self._root)).drop("sent_at")
-        return start_stream(stream, self._root, self._step, every)
+        return consume_in_order(spark, results, self._root, self._step, every)
 
     def _step(self, batch: Batch) -> None:
         kept = self.table.read(batch.spark, batch.number).drop("recency")
-        self.table.save(latest_per_airline(batch.rows.unionByName(kept), self._count), batch.number)
+        both = messages.results(batch.rows).drop("sent_at").unionByName(kept)
+        self.table.save(latest_per_airline(both, self._count), batch.number)

@@ -5,8 +5,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fareline.models import effects
+from fareline.models import online
 from fareline.models.moments import Moments
 from fareline.models.online import refit_at_every_row
 from fareline.operators import dictionary, lookup, running
@@ -154,7 +155,7 @@ def test_a_trailing_mean_reaches_back_into_the_block_before(spark, monkeypatch):
 
 @pytest.mark.parametrize("predict_first", [False, True])
 def test_refitting_with_constant_and_collinear_features(spark, monkeypatch, predict_first):
-    monkeypatch.setattr(running, "BLOCK_BITS", 4)
+    monkeypatch.setattr(online, "BLOCK_ROWS", 6)
     rng = np.random.default_rng(5)
     x = np.column_stack([1e9 + rng.integers(0, 9, 90), np.full(90, 0.1), rng.normal(size=90)])
     x[:25, 2], x[40:, 1] = 3 * (x[:25, 0] - 1e9), rng.normal(size=50)
@@ -162,7 +163,7 @@ def test_refitting_with_constant_and_collinear_features(spark, monkeypatch, pred
     rows = [(3 * place, *point) for place, point in enumerate(np.column_stack([x, y]).tolist())]
     frame = small_frame(spark, rows, "place bigint, a double, b double, c double, y double")
     start = Moments.empty("abcy", dict(zip("abcy", rows[0][1:])))
-    fitted = refit_at_every_row(frame, "place", Span(0, 270), start, predict_first)
+    fitted = refit_at_every_row(frame, "place", len(rows), start, predict_first)
     for place, row in enumerate(records(fitted.orderBy("place"))):
         count = place + (not predict_first)
         assert row["n_fitted"] == count
@@ -174,11 +175,15 @@ def test_refitting_with_constant_and_collinear_features(spark, monkeypatch, pred
             assert row["fitted"] == pytest.approx(expected, abs=1e-7)
 
 
-def test_effects_of_several_large_categories_settle_by_sweeps(spark, built, monkeypatch):
-    fares = brute.usable(built.rows("fares"))
-    levels = sorted(len({fare[name] for fare in fares} | {None}) for name in brute.CATEGORIES)
-    monkeypatch.setattr(effects, "JOINT_LEVELS", sum(levels[:-2]))
-    found = records(effects.category_effects(read_table(spark, str(built.folder), "fares")))
-    predicted = {row["row_index"]: row["prediction"] for row in found}
-    gaps = brute.additive_fit(fares) - [predicted[fare["row_index"]] for fare in fares]
-    assert np.sqrt(np.mean(gaps**2)) <= 0.002 * brute.prices(fares).std()
+@pytest.mark.parametrize("place", ["id * 100000", "IF(id < 2500, id, id * 1000000000000L)"])
+def test_gaps_between_offsets_change_neither_blocks_nor_predictions(spark, monkeypatch, place):
+    monkeypatch.setattr(online, "BLOCK_ROWS", 500)
+    points = spark.range(3000).selectExpr("id", f"{place} AS place", "sin(id) AS x", "id % 7 AS y")
+    block = running.range_of("place", online.block_ends(points, "place", 3000))
+    sizes = [row["count"] for row in points.groupBy(F.expr(block)).count().collect()]
+    assert sizes == pytest.approx([500] * 6, rel=0.1)
+    dense, sparse = (
+        records(refit_at_every_row(points, order, 3000, Moments.empty("xy")))
+        for order in ("id", "place")
+    )
+    assert_same_rows(sparse, dense)
