@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.models.price_model import PriceModel
+from fareline.models.price_ranges import write_price_ranges
 from fareline.operators import cleaning, run_metrics
+from fareline.operators.topic_audit import audit_topics
 from fareline.plans.backfill import backfill_predictions
 from fareline.plans.batch_regression import compare_layouts, run_batch_regression
 from fareline.plans.deliveries import CurrentFares, infer_file_types
@@ -19,16 +21,18 @@ from fareline.plans.publish import publish_fares
 from fareline.plans.retraining import retrain
 from fareline.queries import encoding, jobs, layers, monitoring, regression, runs, streams
 from fareline.schema import CODED_FARE_SCHEMA, FARE_COLUMNS, FARE_SCHEMA
-from fareline.session import build_session
+from fareline.session import build_session, format_settings
 from fareline.sources.experiments import ExperimentStore
 from fareline.sources.folders import read_csv_files, read_numbered_lines
 from fareline.sources.tables import overwrite_table
 from fareline.sources.topics import ENCODED_TOPIC, METRIC_TOPIC, RAW_TOPIC, RESULT_TOPIC, open_topic
 from fareline.streaming.application import Application
+from fareline.streaming.comparison import ModelComparison
 from fareline.streaming.encoder import Encoder
 from fareline.streaming.flights import FlightTrends, FrequentFlights
 from fareline.streaming.health import TopicHealth
 from fareline.streaming.ingest import CsvIngest
+from fareline.streaming.lakehouse import TopicLakehouse
 from fareline.streaming.model import ALL_FIELDS, MODES, OFFER_FEATURES, OnlineModel
 from fareline.streaming.monitor import ErrorSeries, Monitor
 from fareline.streaming.runner import wait_for
@@ -44,6 +48,7 @@ Arguments = argparse.Namespace
 Query = Callable[[SparkSession, str], DataFrame]
 
 _TOPIC = "a folder, or kafka://host:port/name"
+_OUTPUT_TOPIC = f"{_TOPIC} (default: a folder under root)"
 
 # The jobs that keep a summary of one topic: the result, the metric or the raw topic.
 _SUMMARIES = {
@@ -75,18 +80,22 @@ _ARGUMENTS = {
     "name": {"help": "name of a query; 'queries' lists them"},
     "data": {"help": "folder of captured tables"},
     "--csv": {"action": "store_true", "help": "read the fares from a folder of CSV files instead"},
+    "--encoded": {"type": open_topic, "help": f"topic for encoded offers: {_OUTPUT_TOPIC}"},
     "--every": {"help": "keep running, with a micro-batch this often, e.g. '10 seconds'"},
     "--format": {"default": "parquet", "help": "table format of the layers, e.g. delta"},
     "--messages": {"type": int, "help": "expected number of messages (default: one per fare)"},
+    "--metrics": {"type": open_topic, "help": f"topic for squared errors: {_OUTPUT_TOPIC}"},
     "--mode": {"choices": MODES, "default": "in_sample", "help": "which fit prices a message"},
     "--nodes": {"type": int, "default": 1, "help": "cluster size, for the names of the logs"},
     "--optimized": {"action": argparse.BooleanOptionalAction, "default": True},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--repeats": {"type": int, "default": 5, "help": "runs per layout"},
+    "--results": {"type": open_topic, "help": f"topic for predictions: {_OUTPUT_TOPIC}"},
     "--row-number": {"action": "store_true", "help": "use the row number as a feature too"},
     "--seed": {"type": int, "help": "makes the random draws repeatable"},
     "--set-aside": {"help": "folder of a table for the rows that lack a number"},
     "--start-from": {"choices": ("earliest", "latest"), "default": "earliest"},
+    "--state": {"help": "folder for the stream's own state (default: under root)"},
     "--target": {"choices": ("label", "price"), "default": "label", "help": "label: price's rank"},
     "--warmup": {"help": "CSV file of coded offers to learn before the first message"},
 }
@@ -200,6 +209,12 @@ def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
     return priced.select(*FARE_COLUMNS, "prediction")
 
 
+@_job("fares", "root", "--output")
+def _price_ranges(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a calibrated range for every held-out price, and report how many hold per class."""
+    return write_price_ranges(spark.read.schema(FARE_SCHEMA).parquet(args.fares), args.root)[1]
+
+
 @_job("fares", "--output")
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute in one batch what the online model would have predicted for stored fares."""
@@ -245,10 +260,35 @@ def _monitor(spark: SparkSession, args: Arguments) -> None:
     wait_for(Monitor(args.root).start(spark, args.results, args.metrics, args.every))
 
 
-@_job("raw", "root", "--every")
+@_job("raw", "root", "--encoded", "--results", "--metrics", "--every")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run encoder, online model and monitor as one streaming query."""
-    wait_for(Application(args.root).start(spark, args.raw, args.every))
+    application = Application(args.root, args.encoded, args.results, args.metrics)
+    wait_for(application.start(spark, args.raw, args.every))
+
+
+@_job("raw", "encoded", "results", "metrics", "root", "--output")
+def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Let the application catch up, then account for every field on its three output topics."""
+    application = Application(args.root, args.encoded, args.results, args.metrics)
+    wait_for(application.start(spark, args.raw))
+    return audit_topics({name: topic.read(spark) for name, topic in application.outputs.items()})
+
+
+@_job("raw", "root", "--state")
+def _topic_layers(spark: SparkSession, args: Arguments) -> None:
+    """Append the raw topic's new messages to bronze and silver, then rebuild gold."""
+    lakehouse = TopicLakehouse(args.root, args.state)
+    wait_for(lakehouse.start(spark, args.raw))
+    lakehouse.refresh_gold(spark)
+
+
+@_job("model", "raw", "root", "--every", "--output")
+def _compare_models(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep the hourly errors of a saved model and of the online model on the same offers."""
+    comparison = ModelComparison(args.root, args.model)
+    wait_for(comparison.start(spark, args.raw, args.every))
+    return comparison.table.read(spark)
 
 
 @_job("summary", "topic", "root", "--every")
@@ -298,7 +338,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.job == "query" and args.name not in all_queries():
         parser.error(f"there is no query {args.name!r}")
-    result = _JOBS[args.job][0](build_session(f"fareline {args.job}"), args)
+    settings = format_settings(getattr(args, "format", None))
+    result = _JOBS[args.job][0](build_session(f"fareline {args.job}", settings=settings), args)
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.functions.numbers import literal
+from fareline.models.price_ranges import write_price_ranges
 from fareline.operators.features import FEATURE_VECTOR
 from fareline.plans.batch_regression import compare_layouts, run_batch_regression
 from fareline.plans.lakehouse import Lakehouse, train_from_csv
@@ -46,7 +47,7 @@ def batch_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_timing_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time the batch job five times in each layout, and compare their mean time and memory.
 
-    It tells whether caching the parsed files pays off on the cluster at hand.
+    It tells whether keeping the parsed files pays off on the cluster at hand.
     """
     return compare_layouts(spark, delivered_folder(spark, data_dir), new_folder(spark, "logs"))
 
@@ -90,6 +91,17 @@ def fare_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.selectExpr(f"{PUBLISHED_ROW_NUMBER} AS row_index", "msg_key", "payload")
 
 
+def price_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out fare's predicted price, with a range meant to hold nine real prices in ten.
+
+    The margin comes from the errors on other fares of the same class. Each class's share of prices
+    that do lie inside is stored beside the ranges.
+    """
+    fares = read_table(spark, data_dir, "fares")
+    ranges, _ = write_price_ranges(fares, new_folder(spark, "ranges"))
+    return ranges
+
+
 def run_log_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the means and density curves of a folder of timing logs, and return the means.
 

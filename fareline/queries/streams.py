@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fareline.functions.json_fields import parse_payloads
 from fareline.models.price_model import PriceModel
 from fareline.operators.running import Span
+from fareline.operators.topic_audit import audit_topics
 from fareline.sources import messages
 from fareline.sources.catalog import read_table
 from fareline.sources.topics import (
@@ -23,10 +24,12 @@ from fareline.sources.topics import (
     FolderTopic,
 )
 from fareline.streaming.application import Application
+from fareline.streaming.comparison import ModelComparison
 from fareline.streaming.encoder import Encoder
 from fareline.streaming.flights import FlightTrends, FrequentFlights
 from fareline.streaming.health import TopicHealth
 from fareline.streaming.ingest import Receipts, read_offer_table, start_offer_table
+from fareline.streaming.lakehouse import TopicLakehouse
 from fareline.streaming.model import ALL_FIELDS, FEATURE_FIELDS, OnlineModel
 from fareline.streaming.monitor import ErrorSeries, Monitor
 from fareline.streaming.quarantine import Quarantine, start_screening
@@ -262,6 +265,33 @@ def stream_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow(spark, data_dir, RAW_TOPIC, Application).feed.read(spark)
 
 
+def stream_output_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and totals of every field that the application published, read back from its topics.
+
+    A consumer that expects another layout, or a message lost or sent twice, shows in these figures.
+    """
+    outputs = _follow(spark, data_dir, RAW_TOPIC, Application).outputs
+    return audit_topics({name: topic.read(spark) for name, topic in outputs.items()})
+
+
+def stream_lakehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table that results from feeding the lakehouse with the raw topic.
+
+    Bronze keeps every message; producer retries and unusable offers do not reach silver.
+    """
+    return _follow(spark, data_dir, RAW_TOPIC, TopicLakehouse).refresh_gold(spark)
+
+
+def stream_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the saved and of the online model on the same live offers, hour by hour.
+
+    Hours in which the online model is clearly better tell that the saved one should be retrained.
+    """
+    path = new_folder(spark, "model")
+    PriceModel.fit(read_table(spark, data_dir, "fares")).save(path)
+    return _follow(spark, data_dir, RAW_TOPIC, ModelComparison, model_path=path).table.read(spark)
+
+
 def last_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest predictions of every airline.
 

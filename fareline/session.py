@@ -24,6 +24,16 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
+
+def format_settings(table_format: str | None) -> Mapping[str, str]:
+    """What a session needs to be started with to read and write tables of a format."""
+    return DELTA_SETTINGS if table_format == "delta" else {}
+
 
 def build_session(
     app_name: str = "fareline",

@@ -1,23 +1,28 @@
 """The jobs on real folders, mostly through the command line, and what they leave stored."""
 
 import csv
+import json
 import os
 import re
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
+from fareline import cli
 from fareline.cli import all_queries, main
 from fareline.models.price_model import PriceModel
-from fareline.operators import cleaning
+from fareline.operators import cleaning, run_logs
+from fareline.plans import batch_regression
+from fareline.plans.batch_regression import run_batch_regression
 from fareline.plans.deliveries import CurrentFares
 from fareline.plans.lakehouse import Lakehouse, train_from_csv
 from fareline.plans.retraining import retrain
-from fareline.queries import layers_sql
+from fareline.queries import encoding, jobs, layers_sql, regression
 from fareline.schema import REPORT_SCHEMA
-from fareline.sources import messages
-from fareline.sources.catalog import read_table
+from fareline.sources import files, messages
+from fareline.sources.catalog import read_table, table_path
 from fareline.sources.experiments import ExperimentStore
 from fareline.sources.folders import read_csv_files, read_numbered_lines
 from fareline.sources.tables import SchemaConflictError, overwrite_table
@@ -25,7 +30,7 @@ from fareline.sources.topics import FolderTopic
 from fareline.streaming.ingest import CsvIngest
 from fareline.streaming.monitor import Monitor
 from fareline.streaming.summaries import LatestPredictions
-from fareline.workspace import small_frame
+from fareline.workspace import cached, small_frame
 from tests.odd_tables import HEADER
 from tests.support import assert_same_rows, records
 
@@ -63,9 +68,29 @@ def run(*arguments):
     main([str(argument) for argument in arguments])
 
 
-def test_the_regression_appends_to_its_log_and_its_layout_changes_no_feature(
-    spark, delivered, tmp_path
-):
+def test_the_layout_of_the_regression_changes_no_row(spark, delivered, tmp_path):
+    kept, parsed_anew = (
+        run_batch_regression(spark, delivered, str(tmp_path / "log.txt"), optimized, seed=5)
+        for optimized in (True, False)
+    )
+    assert len(records(kept.rows)) == ROWS + 1
+    assert_same_rows(records(kept.rows), records(parsed_anew.rows), 1e-7)
+    assert kept.errors == pytest.approx(parsed_anew.errors)
+    formats = [{Path(file).suffix for file in one.rows.inputFiles()} for one in (kept, parsed_anew)]
+    assert formats == [{".parquet"}, {".csv"}]
+
+
+def test_the_timing_experiment_logs_five_runs_of_each_layout(spark, open_tables, monkeypatch):
+    def pretend_to_run(spark, folder, log, optimized):
+        files.append_line(spark, log, run_logs.log_line(2.0 if optimized else 3.0, 40.0))
+
+    monkeypatch.setattr(batch_regression, "run_batch_regression", pretend_to_run)
+    compared = jobs.layout_timing_experiment(spark, str(open_tables("built").folder))
+    found = compared.select("optimized", "n_runs", "mean_time", "speedup")
+    assert_same_rows(records(found), [(True, 5, 2.0, 1.5), (False, 5, 3.0, 1.0)])
+
+
+def test_the_regression_appends_to_its_log(spark, delivered, tmp_path):
     logs = tmp_path / "logs"
     logs.mkdir()
     (logs / "nodes_1_opt_False.txt").write_text("Time: 500.0 seconds, RAM: 1.0 Mb.")
@@ -76,9 +101,12 @@ def test_the_regression_appends_to_its_log_and_its_layout_changes_no_feature(
     compared = records(spark.read.parquet(str(tmp_path / "compared")).orderBy("time_rank"))
     assert [(row["optimized"], row["n_runs"]) for row in compared] == [(True, 1), (False, 2)]
 
-    (logs / "empty.txt").write_text("\n")
+    (logs / "zero.txt").touch()
+    (logs / "_b.txt").write_text("Time: 2.5 seconds, RAM: 1.0 Mb.")
     run("log-report", logs, tmp_path / "report")
-    assert spark.read.parquet(str(tmp_path / "report" / "means")).count() == 3
+    means = spark.read.parquet(str(tmp_path / "report" / "means")).select("config", "n_runs")
+    expected = {"nodes_1_opt_False": 2, "nodes_1_opt_True": 1, "_b": 1, "zero": 0}
+    assert dict(means.collect()) == expected
     assert spark.read.parquet(str(tmp_path / "report" / "densities")).count() == 2 * 200
 
 
@@ -173,6 +201,72 @@ def test_an_overwrite_merges_columns_and_refuses_a_new_type(spark, tmp_path):
     assert records(spark.read.parquet(path)) == [{"key": "b", "kept": None, "added": 1}]
 
 
+def test_a_failed_overwrite_leaves_the_rows_and_columns_as_they_were(spark, tmp_path):
+    path = str(tmp_path / "table")
+    overwrite_table(small_frame(spark, [(1, "old")], "id bigint, kept string"), path)
+    failing = spark.range(0, 40, 1, 4).where("assert_true(id != 33, 'bad row') IS NULL")
+    with pytest.raises(PySparkException, match="bad row"):
+        overwrite_table(failing, path)
+    assert records(spark.read.parquet(path)) == [{"id": 1, "kept": "old"}]
+    overwrite_table(spark.read.parquet(path).selectExpr("id + 1 AS id"), path)
+    assert records(spark.read.parquet(path)) == [{"id": 2, "kept": None}]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+
+
+def test_the_checks_for_required_fields_reach_the_scan(spark, open_tables, capsys):
+    fares = read_table(spark, open_tables("built").folder, "fares")
+    cleaning.usable_fares(fares).explain("formatted")
+    pushed = re.search(r"PushedFilters: (.*)", capsys.readouterr().out)[1]
+    assert all(f"IsNotNull({name})" in pushed for name in ("flight", "destination_city"))
+
+
+def test_cached_rows_are_released_even_after_an_error(spark):
+    rows = spark.range(5).selectExpr("id AS cached_id")
+    with pytest.raises(KeyError), cached(rows):
+        assert rows.storageLevel.useMemory
+        raise KeyError
+    assert not rows.storageLevel.useMemory
+
+
+def test_the_delta_format_brings_its_session_settings(monkeypatch):
+    def refuse(name, settings):
+        raise LookupError(settings)
+
+    monkeypatch.setattr(cli, "build_session", refuse)
+    with pytest.raises(LookupError, match="DeltaSparkSessionExtension.*DeltaCatalog"):
+        run("layers", "input", "root", "--format", "delta")
+    with pytest.raises(LookupError, match="^{}$"):
+        run("layers", "input", "root")
+
+
+def test_the_penalty_search_records_a_run_per_penalty(spark, open_tables, monkeypatch, tmp_path):
+    monkeypatch.setattr(regression, "new_folder", lambda spark, label: str(tmp_path))
+    scores = records(regression.ridge_penalty_search(spark, str(open_tables("built").folder)))
+    runs = ExperimentStore(spark, str(tmp_path)).reports().groupBy("run_id").pivot("metric")
+    recorded = runs.max("metric_value").select("penalty", "MSE")
+    assert len(scores) == 5
+    assert_same_rows(records(recorded), [(row["penalty"], row["test_mse"]) for row in scores])
+
+
+def test_fares_without_a_price_are_reported_as_invalid(spark, open_tables, caplog):
+    built = open_tables("built")
+    encoding.label_frequency_index(spark, str(built.folder))
+    count, path = re.search(r"(\d+) fares have no price; .* in (\S+)", caplog.text).groups()
+    unpriced = [fare for fare in built.rows("fares") if fare["price"] is None]
+    assert int(count) == len(unpriced) > 0
+    assert_same_rows(records(spark.read.parquet(path)), unpriced)
+
+
+def test_the_range_job_reports_how_many_prices_each_class_covers(spark, open_tables, tmp_path):
+    run("price-ranges", table_path(open_tables("built").folder, "fares"), tmp_path)
+    ranges = records(spark.read.parquet(str(tmp_path / "ranges")))
+    coverage = records(spark.read.parquet(str(tmp_path / "coverage")))
+    assert {row["class"] for row in coverage} == {row["class"] for row in ranges}
+    for row in coverage:
+        own = [quote["is_covered"] for quote in ranges if quote["class"] == row["class"]]
+        assert row["share"] == (None if None in own else pytest.approx(sum(own) / len(own)))
+
+
 def test_lines_of_real_files_are_numbered_across_splits(spark, delivered, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     try:
@@ -201,6 +295,23 @@ def test_merging_out_of_order_or_again_changes_nothing(spark, open_tables, tmp_p
     assert_same_rows(records(table.read(spark)), built.sql(layers_sql.CURRENT_FARES).to_pylist())
 
 
+def test_a_merge_writes_only_the_rows_that_it_changes(spark, delivered, tmp_path):
+    def stored_files():
+        return {path: path.stat().st_mtime_ns for path in table.rglob("*.parquet")}
+
+    table = tmp_path / "current"
+    run("upsert", delivered, table)
+    for day in (3, 4):
+        before = stored_files()
+        resent = f"{HEADER}\n5,A0,F1,X,Dawn,one,Dusk,Y,0,2.5,3,{day}\n"
+        Path(delivered, f"day{day}.csv").write_text(resent)
+        run("upsert", delivered, table)
+        assert before.items() < stored_files().items()
+    current = CurrentFares(str(table)).read(spark)
+    assert [row.price for row in current.where("row_index = 5").collect()] == [4]
+    assert spark.read.parquet(str(table)).count() == current.count() + 2 == ROWS + 3
+
+
 def test_recording_the_same_reports_again_stores_nothing(spark, tmp_path):
     early, late = datetime(2026, 1, 1), datetime(2026, 2, 1)
     store = ExperimentStore(spark, str(tmp_path))
@@ -234,7 +345,7 @@ def test_the_streaming_jobs_understand_each_others_topics(spark, delivered, tmp_
     offsets = offers.select("msg_offset").distinct()
     assert offsets.count() == offers.count() == pytest.approx(200, abs=60)
     warmup = tmp_path / "warmup.csv"
-    warmup.write_text(f"{HEADER}\n1,0,0,0,0,0,0,0,0,10.25,13,4449\n")
+    warmup.write_text(f"{HEADER}\n1,0,0,0,0,0,0,0,0,3.75,21,1840\n")
     run("encode", raw, encoded, tmp_path / "encoder")
     run("learn", encoded, results, metrics, tmp_path / "model", "--warmup", warmup, "--row-number")
     run("monitor", results, metrics, tmp_path / "monitor")
@@ -265,6 +376,22 @@ def test_the_streaming_jobs_understand_each_others_topics(spark, delivered, tmp_
     assert hours.first() == (2 * offers.count() + 2 * complete, 0)
 
 
+def test_the_application_publishes_to_the_topics_that_it_is_given(spark, delivered, tmp_path):
+    raw, *outputs = (tmp_path / name for name in ("raw", "coded", "priced", "errors"))
+    run("publish", delivered, raw, "--csv", "--seed", 3)
+    options = zip(("--encoded", "--results", "--metrics"), outputs)
+    run("stream", raw, tmp_path / "app", *(word for option in options for word in option))
+    assert not (tmp_path / "app" / "topics").exists()
+    published = [records(FolderTopic(str(path)).read(spark)) for path in outputs]
+    assert {message["msg_key"] for topic in published for message in topic} == {"1"}
+    results = [json.loads(message["payload"]) for message in published[1]]
+    assert results and all(result["metric_rmse"] == result["sq_error"] for result in results)
+    run("audit", raw, *outputs, tmp_path / "app", "--output", tmp_path / "audit")
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    audited = dict(audit.select("field", "n_values").collect())
+    assert audited["metric_rmse"] == audited["MSE"] == len(results)
+
+
 def test_every_query_is_documented_as_its_docstring_describes_it():
     guide = " ".join((Path(__file__).parents[1] / "docs" / "queries.md").read_text().split())
     for name, query in all_queries().items():

@@ -221,6 +221,27 @@ def test_the_multiplicative_model_clearly_beats_the_linear_one(answer, study):
     assert np.abs(other - price).sum() <= 0.6 * np.abs(linear - price).sum()
 
 
+@checks(jobs.price_range_job)
+def test_each_class_gets_the_margin_of_its_own_calibration_errors(answer, study):
+    expected = []
+    if study.fares:
+        train = study.buckets < 50
+        predictions = brute.least_squares(study.x[train], study.y[train])(study.x).tolist()
+        errors = defaultdict(list)
+        for fare, bucket, prediction in zip(study.fares, study.buckets, predictions):
+            if 50 <= bucket < 75:
+                errors[fare["class"]].append(abs(fare["price"] - prediction))
+        for fare, is_test, prediction in zip(study.fares, study.test, predictions):
+            if is_test:
+                own = sorted(errors[fare["class"]])
+                rank = -(-9 * (len(own) + 1) // 10)
+                margin = own[rank - 1] if rank <= len(own) else None
+                holds = None if margin is None else abs(fare["price"] - prediction) <= margin
+                quote = [fare[name] for name in ("row_index", "class", "price")]
+                expected.append((*quote, prediction, len(own), margin, holds))
+    assert_same_rows(answer.to_pylist(), expected, TOLERANCE)
+
+
 def assert_split_fit_and_errors(answer, target):
     x, y = np.array(answer["features"].to_pylist()), answer[target].to_numpy().astype(float)
     train, predicted = np.array(answer["is_train"].to_pylist()), answer["prediction"].to_numpy()

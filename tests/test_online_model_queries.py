@@ -1,6 +1,6 @@
 """The streaming models, against refitting the whole history at every message."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -155,3 +155,75 @@ def test_live_offers_are_priced_by_the_batch_model(answer, tables):
             for o, predicted in zip(offers, model(brute.features(offers, fares)).tolist())
         ]
     assert_same_rows(answer.to_pylist(), expected, 1e-7)
+
+
+def offers_of(messages):
+    """Per JSON object: its offset, its fields with None for a missing one, and the same coded."""
+    codes = {name: {None: None} for name in CATEGORIES}
+    for offset, content in brute.objects(messages):
+        raw = {name: content.get(name) for name in brute.MESSAGE_FIELDS}
+        raw = {name: value if brute.is_number(value) else None for name, value in raw.items()}
+        raw |= {name: brute.text(content, name) for name in CATEGORIES}
+        coded = {n: codes[n].setdefault(raw[n], len(codes[n]) - 1) for n in CATEGORIES}
+        yield offset, raw, raw | coded
+
+
+@checks(streams.stream_lakehouse_job)
+def test_gold_holds_each_usable_offer_without_its_retries(answer, tables):
+    newest_first = sorted(tables.rows("fare_messages"), key=lambda m: -m["msg_offset"])
+    originals = {(m["msg_key"], m["payload"], m["sent_at"]): m for m in newest_first}
+    offers = brute.usable([raw | {"at": at} for at, raw, _ in offers_of(originals.values())])
+    features = brute.features(offers, scaled=True).tolist()
+    expected = [(offer["at"], float(offer["price"]), x) for offer, x in zip(offers, features)]
+    assert_same_rows(answer.to_pylist(), expected)
+
+
+@checks(streams.stream_model_comparison_job)
+def test_both_models_are_judged_on_the_same_offers_of_each_hour(answer, tables):
+    sent, fares = tables.rows("fare_messages"), brute.usable(tables.rows("fares"))
+    hours = {m["msg_offset"]: m["sent_at"].replace(minute=0, second=0, microsecond=0) for m in sent}
+    names = [*CATEGORIES, *NUMBERS]
+    offers = [offer for offer in offers_of(sent) if None not in map(offer[2].get, names)]
+    points = np.array([[coded[name] for name in names] for _, _, coded in offers], dtype=float)
+    judged = defaultdict(list)
+    if offers:
+        model = brute.least_squares(brute.features(fares), brute.prices(fares))
+        saved = model(brute.features([raw for _, raw, _ in offers], fares))
+        for place, (offset, raw, _) in enumerate(offers):
+            if brute.determines_all_coefficients(points[:place, :-1]):
+                online = fitted(points[:place], points[place])
+                judged[hours[offset]].append((raw["price"], saved[place], online))
+    expected = []
+    for hour, own in judged.items():
+        prices, *predictions = np.array(own).T
+        expected.append((hour, len(own), [brute.mse_mae(one, prices) for one in predictions]))
+    assert_same_rows(answer.to_pylist(), expected, 1e-6)
+
+
+@checks(streams.stream_output_audit_job)
+def test_the_audit_accounts_for_every_published_field(answer, tables):
+    offers = list(offers_of(tables.rows("fare_messages")))
+    complete = [list(coded.values()) for _, _, coded in offers if None not in coded.values()]
+    points = np.array(complete, dtype=float).reshape(-1, 12)
+    predicted = np.array([fitted(points[: n + 1], point) for n, point in enumerate(points)])
+    errors = (predicted - points[:, -1]) ** 2
+    fields = {
+        ("processing", f"{half}.{name}"): [offer[side][name] for offer in offers]
+        for side, half in enumerate(("not_transformed", "transformed"), 1)
+        for name in brute.MESSAGE_FIELDS
+    }
+    fields |= {
+        ("model_results", "true_value"): points[:, -1],
+        ("model_results", "predicted_value"): predicted,
+        ("model_results", "metric_rmse"): errors,
+        ("model_results", "airline"): complete,
+        ("metrics", "MSE"): errors,
+    }
+    texts = {"airline", *(f"not_transformed.{name}" for name in CATEGORIES)}
+    expected = []
+    for (topic, field), values in fields.items():
+        present = [value for value in values if value is not None]
+        total = float(sum(present)) if present and field not in texts else None
+        expected.append((topic, field, len(values), len(present), total))
+    assert len(expected) == 29
+    assert_same_rows(answer.to_pylist(), expected, 1e-6)

@@ -7,18 +7,24 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fareline.cli import main
+from fareline.models.price_model import PriceModel
 from fareline.plans.dictionaries import StoredDictionary
 from fareline.queries import monitoring_sql, streams, streams_sql
 from fareline.schema import CATEGORIES, MESSAGE_SCHEMA
-from fareline.sources import messages
+from fareline.sources import folders, messages, topics
 from fareline.sources.catalog import read_table, table_path
 from fareline.sources.tables import CompactedTable
 from fareline.sources.topics import FolderTopic, KafkaTopic, open_topic
-from fareline.streaming import replay
+from fareline.streaming import flights, replay
 from fareline.streaming.application import Application
+from fareline.streaming.comparison import ModelComparison
+from fareline.streaming.encoder import Encoder
 from fareline.streaming.flights import FlightTrends, FrequentFlights
 from fareline.streaming.health import TopicHealth
 from fareline.streaming.ingest import Receipts
+from fareline.streaming.lakehouse import TopicLakehouse
+from fareline.streaming.model import OnlineModel
 from fareline.streaming.monitor import Monitor
 from fareline.streaming.quarantine import Quarantine, start_screening
 from fareline.streaming.runner import wait_for
@@ -52,12 +58,12 @@ def forget_last_commit(root):
 
 def run_with_a_replayed_batch(spark, tables, root, start, *names):
     """Three deliveries, the second of which is processed twice."""
-    topics = [FolderTopic(str(root / "topics" / name)) for name in names]
+    sources = [FolderTopic(str(root / "topics" / name)) for name in names]
     parts = zip(*(deliveries(spark, tables, name, 3) for name in names))
     for number, delivered in enumerate(parts):
-        for topic, part in zip(topics, delivered):
+        for topic, part in zip(sources, delivered):
             topic.publish(part)
-        wait_for(start(*topics))
+        wait_for(start(*sources))
         if number == 1:
             forget_last_commit(root)
 
@@ -66,8 +72,8 @@ def test_replayed_batches_change_no_table(spark, built, tmp_path):
     def check(job, names, read, statement):
         root = tmp_path / job.__name__
 
-        def start(*topics):
-            sources = [{"raw_data": topics[0]}] if job is TopicHealth else topics
+        def start(*given):
+            sources = [{"raw_data": given[0]}] if job is TopicHealth else given
             return job(str(root)).start(spark, *sources)
 
         run_with_a_replayed_batch(spark, built, root, start, *names)
@@ -139,6 +145,92 @@ def test_the_application_survives_a_failure_in_mid_batch(spark, built, tmp_path)
     assert broken.model.regression(spark).n == steady.feed.read(spark).count() > 0
 
 
+def test_replayed_batches_change_neither_layers_nor_comparison(spark, built, tmp_path):
+    def replayed(name, start):
+        run_with_a_replayed_batch(spark, built, tmp_path / name, start, "fare_messages")
+
+    def layers():
+        root = str(tmp_path / "lake")
+        replayed("lake", lambda raw: TopicLakehouse(root).start(spark, raw))
+        main(["topic-layers", f"{root}/topics/fare_messages", root])
+        sent = built.rows("fare_messages")
+        assert_same_rows(records(TopicLakehouse(root).bronze.read(spark)), sent)
+        broken = TopicLakehouse(root).quarantine.read(spark).where("reason != 'incomplete'")
+        assert broken.count() == len(sent) - len(brute.objects(sent))
+        return spark.read.parquet(f"{root}/gold")
+
+    def comparison():
+        paths = str(tmp_path / "comparison"), str(tmp_path / "model")
+        PriceModel.fit(read_table(spark, str(built.folder), "fares")).save(paths[1])
+        replayed("comparison", lambda raw: ModelComparison(*paths).start(spark, raw))
+        return ModelComparison(*paths).table.read(spark)
+
+    cases = {layers: streams.stream_lakehouse_job, comparison: streams.stream_model_comparison_job}
+    with ThreadPoolExecutor(4) as pool:
+        pairs = [
+            (pool.submit(job), pool.submit(query, spark, str(built.folder)))
+            for job, query in cases.items()
+        ]
+    for found, expected in pairs:
+        assert_same_rows(records(found.result()), records(expected.result()), 1e-6)
+
+
+def test_a_backlog_is_committed_in_ordered_steps_and_resumed(spark, built, monkeypatch, tmp_path):
+    monkeypatch.setattr(topics, "STEP_SPLITS_PER_CORE", 0.25)
+    raw, encoded = FolderTopic(str(tmp_path / "raw")), FailingOnce(str(tmp_path / "encoded"))
+    raw.publish(read_table(spark, str(built.folder), "fare_messages").repartition(4))
+    with pytest.raises(StreamingQueryException, match="unreachable"):
+        wait_for(Encoder(str(tmp_path / "state")).start(spark, raw, encoded))
+    assert len(list((tmp_path / "encoded").iterdir())) == 1
+    wait_for(Encoder(str(tmp_path / "state")).start(spark, raw, encoded))
+
+    steps = [spark.read.parquet(str(path)) for path in sorted((tmp_path / "encoded").iterdir())]
+    offsets = [sorted(message["msg_offset"] for message in records(step)) for step in steps]
+    assert len(steps) == 4 and encoded.publications == 5
+    assert all(earlier[-1] < later[0] for earlier, later in zip(offsets, offsets[1:]))
+    expected = built.sql(streams_sql.ENCODED_OFFERS).to_pylist()
+    assert_same_rows(records(messages.unpack_envelopes(encoded.read(spark))), expected)
+
+
+def test_a_job_that_needs_no_order_takes_a_backlog_by_bytes(spark, built, monkeypatch, tmp_path):
+    monkeypatch.setattr(folders, "BATCH_BYTES", 1)
+    results, job = FolderTopic(str(tmp_path / "results")), AirlineCounts(str(tmp_path / "job"))
+    results.publish(read_table(spark, str(built.folder), "result_messages").repartition(3))
+    wait_for(query := job.start(spark, results))
+    assert query.lastProgress["batchId"] == 2
+    expected = built.sql(monitoring_sql.AIRLINE_COUNTS).to_pylist()
+    assert_same_rows(records(job.table.read(spark)), expected)
+
+
+@pytest.mark.parametrize("job, state", [(FlightTrends, "flights"), (TopicHealth, "fingerprints")])
+def test_one_more_message_adds_one_row_of_state(spark, built, tmp_path, job, state):
+    def catch_up(arrivals):
+        raw.publish(arrivals)
+        wait_for(job(str(tmp_path)).start(spark, {"raw": raw} if job is TopicHealth else raw))
+        return {str(p): p.stat().st_mtime_ns for p in (tmp_path / state).rglob("*.parquet")}
+
+    raw = FolderTopic(str(tmp_path / "raw"))
+    before = catch_up(read_table(spark, str(built.folder), "fare_messages"))
+    offer = json.dumps({"flight": "NEW-1", "days_left": 3, "price": 90})
+    message = 2**62, "1", offer, datetime(2030, 1, 1)
+    after = catch_up(small_frame(spark, [message], MESSAGE_SCHEMA))
+    assert before.items() < after.items()
+    assert spark.read.parquet(*after.keys() - before.keys()).count() == 1
+
+
+def test_flight_totals_survive_being_folded(spark, built, monkeypatch, tmp_path):
+    monkeypatch.setattr(flights, "FOLD_BATCHES", 2)
+    raw = FolderTopic(str(tmp_path / "raw"))
+    for number, part in enumerate(deliveries(spark, built, "fare_messages", 5)):
+        raw.publish(part)
+        wait_for(FlightTrends(str(tmp_path)).start(spark, raw))
+        if number == 2:
+            forget_last_commit(tmp_path)
+    trends = FlightTrends(str(tmp_path)).table.read(spark)
+    assert_same_rows(records(trends), built.sql(streams_sql.FLIGHT_TRENDS).to_pylist())
+    assert len(list(max((tmp_path / "flights").iterdir()).iterdir())) == 2
+
+
 def test_a_running_stream_keeps_few_versions_and_a_small_summary(spark, built, tmp_path):
     raw, job = FolderTopic(str(tmp_path / "raw")), FrequentFlights(
         str(tmp_path / "job"), counters=9
@@ -152,12 +244,12 @@ def test_a_running_stream_keeps_few_versions_and_a_small_summary(spark, built, t
         query.stop()
     assert len(list((tmp_path / "job" / "summary").glob("version=*"))) == 3
     offers = brute.objects(built.rows("fare_messages"))
-    flights = [f for _, offer in offers if (f := brute.text(offer, "flight")) is not None]
+    sent = [f for _, offer in offers if (f := brute.text(offer, "flight")) is not None]
     reported = {row["flight"]: row for row in records(job.report(spark, share=0.15))}
-    assert {f for f in flights if flights.count(f) >= 0.15 * len(flights)} <= set(reported)
+    assert {f for f in sent if sent.count(f) >= 0.15 * len(sent)} <= set(reported)
     for flight, row in reported.items():
-        assert row["n_total"] == len(flights)
-        assert 0 <= flights.count(flight) - row["n_estimate"] <= len(flights) / 10
+        assert row["n_total"] == len(sent)
+        assert 0 <= sent.count(flight) - row["n_estimate"] <= len(sent) / 10
 
 
 def test_a_dictionary_keeps_its_codes_through_compactions_and_replays(spark, monkeypatch, tmp_path):
@@ -216,6 +308,24 @@ def test_screening_passes_on_exactly_what_it_does_not_set_aside(spark, built, tm
     assert quarantine.read(spark).count() == len(sent) - len(objects) > 0
 
 
+def test_the_model_quarantines_every_message_that_it_cannot_learn_from(spark, built, tmp_path):
+    encoded, model = FolderTopic(str(tmp_path / "encoded")), OnlineModel(str(tmp_path / "model"))
+    encoded.publish(read_table(spark, str(built.folder), "encoded_messages"))
+    wait_for(model.start(spark, encoded))
+    sent = built.rows("encoded_messages")
+    complete = {offset for offset, _, _ in brute.complete_envelopes(sent)}
+    objects = dict(brute.objects(sent))
+    expected = [
+        (message["msg_offset"], message["payload"], message["msg_offset"] in objects)
+        for message in sent
+        if message["msg_offset"] not in complete
+    ]
+    rejected = model.quarantine.read(spark)
+    found = rejected.selectExpr("msg_offset", "payload", "reason = 'incomplete'")
+    assert {row[2] for row in expected} == {True, False}
+    assert_same_rows(records(found), expected)
+
+
 def test_kafka_records_become_messages_with_unique_offsets(spark):
     topic = open_topic("kafka://a:9092,b:9092/raw_data/3")
     assert topic == KafkaTopic("a:9092,b:9092", "raw_data", 3)
@@ -226,3 +336,25 @@ def test_kafka_records_become_messages_with_unique_offsets(spark):
     )
     expected = [(offset, "1", "{}", datetime(1970, 1, 1, 0, 1)) for offset in (15, 17, 19)]
     assert_same_rows(records(topic.as_messages(received)), expected)
+
+
+class RecordedKafkaTopic(KafkaTopic):
+    """Takes the connector's records from the folder that ``servers`` names, without a broker."""
+
+    RECORDS = "partition int, offset bigint, key binary, value binary, timestamp timestamp"
+
+    def subscribe(self, spark, *position, **order):
+        return self.as_messages(spark.readStream.schema(self.RECORDS).parquet(self.servers))
+
+
+def test_the_latest_predictions_include_those_of_a_lagging_partition(spark, tmp_path):
+    topic = RecordedKafkaTopic(str(tmp_path / "records"), "model_results", partitions=2)
+    assert topic.read_options(spark)["minPartitions"] == spark.sparkContext.defaultParallelism
+    results = ({"airline": "A", "true_value": n, "predicted_value": 0} for n in range(7))
+    for batch in ([(0, 500), (0, 501), (0, 502)], [(1, 0), (1, 1)], [(1, 2), (0, 503)]):
+        rows = [(*place, b"1", json.dumps(next(results)).encode(), None) for place in batch]
+        small_frame(spark, rows, topic.RECORDS).write.mode("append").parquet(topic.servers)
+        job = LatestPredictions(str(tmp_path / "job"), count=3)
+        wait_for(job.start(spark, topic))
+    latest = job.table.read(spark).orderBy("recency")
+    assert [row["true_value"] for row in records(latest)] == [6, 5, 4]
