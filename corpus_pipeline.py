@@ -4,7 +4,7 @@
 
 The folder of tables holds ``documents``, ``labels`` and ``benchmark``. Every stage works on all
 that the one before it kept, passes extra columns on unchanged, and turns an empty table into an
-empty one. A null text is an empty text, and nulls in other columns than ``doc_id`` are plain values.
+empty one. A null text is an empty text, and nulls outside ``doc_id`` are plain values.
 """
 
 from __future__ import annotations
