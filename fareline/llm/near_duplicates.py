@@ -185,7 +185,7 @@ def _remaining_tiles(crowded: DataFrame, keep: Stage) -> DataFrame:
     """
     classes = crowded.groupBy("cell", "class").count()
     largest = classes.groupBy("cell").agg(F.max(F.struct("count", "class"))["class"].alias("main"))
-    sided = crowded.join(keep(largest).lookup, "cell")
+    sided = keep(crowded.join(keep(largest).lookup, "cell")).rows
     figures = _blocks("class != main").alias("n_outer"), _blocks("class = main").alias("n_inner")
     sizes = keep(sided.groupBy("cell").agg(*figures).where("n_outer > 0"))
     draw = "xxhash64(cell, doc_id)"

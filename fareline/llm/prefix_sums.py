@@ -17,18 +17,19 @@ def with_preceding_sum(
     inside each block, and one over a group's block totals. With about the square root of a group's
     rows in a block, both stay small. The rows themselves are shuffled and sorted once.
     """
-    blocked = rows.withColumn("block", block)
+    # Were these two keys, rows that a join has dealt out by group would stay in one task per group.
+    blocked = rows.withColumn("block", F.struct(F.col(group).alias("group"), block.alias("number")))
     before = Window.unboundedPreceding, -1
-    across = Window.partitionBy(group).orderBy("block").rowsBetween(*before)
-    inside = Window.partitionBy(group, "block").orderBy(*order).rowsBetween(*before)
+    across = Window.partitionBy("block.group").orderBy("block.number").rowsBetween(*before)
+    inside = Window.partitionBy("block").orderBy(*order).rowsBetween(*before)
     offsets = (
-        blocked.groupBy(group, "block")
+        blocked.groupBy("block")
         .agg(F.sum(value).alias("total"))
-        .select(group, "block", F.zeroifnull(F.sum("total").over(across)).alias("block_offset"))
+        .select("block", F.zeroifnull(F.sum("total").over(across)).alias("block_offset"))
     )
     return (
         blocked.withColumn("preceding", F.zeroifnull(F.sum(value).over(inside)))
-        .join(offsets, [group, "block"])
+        .join(offsets, "block")
         .withColumn("preceding", F.col("preceding") + F.col("block_offset"))
         .drop("block", "block_offset")
     )
