@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.staging import stage
+from fareline.llm.staging import BATCH_SETTINGS, stage
 from fareline.session import SCAN_SETTINGS, set_defaults
 from fareline.sources.catalog import table_path
 from fareline.sources.files import size_in_bytes
@@ -13,13 +13,10 @@ from fareline.workspace import ROW_GROUP_BYTES
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Arrow batches are bounded by bytes, since ten thousand documents can be of any size.
-_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``labels`` and ``benchmark`` of a data folder."""
-    set_defaults(spark, SCAN_SETTINGS | _BATCH_SETTINGS)
+    set_defaults(spark, SCAN_SETTINGS | BATCH_SETTINGS)
     return spark.read.parquet(table_path(data_dir, name))
 
 

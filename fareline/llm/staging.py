@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from fareline.functions.names import quoted
+from fareline.operators.lookup import ROW_OVERHEAD_BYTES
 from fareline.session import temporary_defaults
 from fareline.sources.files import Created
 from fareline.workspace import new_folder, observed
@@ -19,7 +20,8 @@ from fareline.workspace import new_folder, observed
 # A staged table is broadcast only if it was measured to take no more memory than this.
 BROADCAST_BYTE_LIMIT = 48 * 1024 * 1024
 
-_ROW_OVERHEAD_BYTES = 48
+# Arrow batches are bounded by bytes, since ten thousand documents can be of any size.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
 
 # Small row groups let a narrow table be read by many tasks.
 _WRITE_OPTIONS = {"parquet.block.size": str(8 * 1024 * 1024)}
@@ -68,7 +70,7 @@ def _write(rows: DataFrame, folder: str) -> Staged:
     spark = rows.sparkSession
     figures = {"n_rows": "count(*)", "size_bytes": f"sum({_row_bytes(rows.schema)})"}
     watched, observation = observed(rows, figures)
-    with temporary_defaults(spark, _RELEASE_SHUFFLES):
+    with temporary_defaults(spark, _RELEASE_SHUFFLES | BATCH_SETTINGS):
         watched.write.options(**_WRITE_OPTIONS).parquet(folder)
     measured = observation.get
     stored = spark.read.schema(rows.schema).parquet(folder)
@@ -76,13 +78,13 @@ def _write(rows: DataFrame, folder: str) -> Staged:
 
 
 def _row_bytes(schema: StructType) -> str:
-    """SQL for the memory that a row of numbers, texts and arrays of numbers takes in a join."""
-    terms = [f"{_ROW_OVERHEAD_BYTES + 8 * len(schema)}L"]
+    """SQL for the memory that a row of numbers, texts and arrays of these takes in a join."""
+    terms = [f"{ROW_OVERHEAD_BYTES + 8 * len(schema)}L"]
     for field in schema:
         kind, name = field.dataType, quoted(field.name)
-        if isinstance(kind, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length({name}), 0)")
-        elif isinstance(kind, ArrayType):
+        if isinstance(getattr(kind, "elementType", kind), (StringType, BinaryType)):
+            terms.append(f"coalesce(octet_length(string({name})), 0)")
+        if isinstance(kind, ArrayType):
             slots = len(kind.elementType) + 2 if isinstance(kind.elementType, StructType) else 1
             terms.append(f"{8 * slots}L * coalesce(array_size({name}), 0)")
     return " + ".join(terms)
