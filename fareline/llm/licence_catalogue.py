@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from itertools import product
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 # How a one-line notice begins, and the verbs that it goes on with.
 _SUBJECTS = ("", *(f"This {thing} is" for thing in ("code", "file", "project", "software", "work")))
 _VERBS = ("distributed under", "licensed under", "published under", "released under")
@@ -114,19 +118,25 @@ _WHOLE_TEXTS = (
 )
 
 
-def standard_wordings() -> list[tuple[str, str]]:
-    """Pairs of licence and text: the whole texts, also under their titles, and every notice."""
+def standard_licences(spark: SparkSession) -> DataFrame:
+    """The built-in catalogue (licence, text): whole texts, also under their titles, and notices."""
     names = _usual_names()
-    wordings = [
-        (licence, f"{title}\n{text}")
-        for licence, text in _WHOLE_TEXTS
-        for title in ("", *names.get(licence, ()))
-    ]
-    for licence, usual in names.items():
-        notices = product(_SUBJECTS, _VERBS, _ARTICLES, usual)
-        wordings += [(licence, " ".join(notice)) for notice in notices]
-        wordings.append((licence, f"SPDX-License-Identifier: {licence}"))
-    return wordings
+    texts = [(licence, f"SPDX-License-Identifier: {licence}") for licence in names]
+    for licence, text in _WHOLE_TEXTS:
+        texts += [(licence, f"{title}\n{text}") for title in ("", *names.get(licence, ()))]
+    openings = F.lit([" ".join(words) for words in product(_SUBJECTS, _VERBS, _ARTICLES)])
+    notices = (
+        _catalogue(spark, [(licence, name) for licence in names for name in names[licence]])
+        .withColumn("opening", F.explode(openings))
+        .select("licence", F.concat_ws(" ", "opening", "text"))
+    )
+    return _catalogue(spark, texts).union(notices)
+
+
+def _catalogue(spark: SparkSession, entries: list[tuple[str, str]]) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(entries)), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("entry"))
+    return rows.selectExpr("entry[0] AS licence", "entry[1] AS text")
 
 
 def _usual_names() -> dict[str, tuple[str, ...]]:

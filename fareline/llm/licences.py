@@ -12,9 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.corpus import distinct_documents, id_and_text
-from fareline.llm.licence_catalogue import standard_wordings
 from fareline.llm.staging import Staged, stage
-from fareline.workspace import small_frame
 
 # Spellings, or their stems, that mean the same in a licence, each with the form it is given.
 EQUIVALENT_SPELLINGS = {
@@ -51,11 +49,6 @@ _LINE_OPENING = rf"(?m)^[\t !#%*/;>-]*+(?:{_COPYRIGHT}.*?(?=all rights reserved|
 _RESERVATION = "allrightsreserved"
 
 
-def standard_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue (licence, text): common one-line notices and short licences."""
-    return small_frame(spark, standard_wordings(), "licence string, text string")
-
-
 def read_licence_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder with one text file per licence, named after it."""
     texts = spark.read.text(folder, wholetext=True)

@@ -9,7 +9,8 @@ from fareline.llm.corpus import fold_of, id_and_text, read_corpus_table, read_do
 from fareline.llm.decontamination import contamination_report
 from fareline.llm.host_rules import apply_host_rules
 from fareline.llm.language_model import ClassBigramModel
-from fareline.llm.licences import scan_licences, standard_licences
+from fareline.llm.licence_catalogue import standard_licences
+from fareline.llm.licences import scan_licences
 from fareline.llm.line_index import drop_common_lines
 from fareline.llm.mixing import cycled_weights, plan_mix, symbol_free_share
 from fareline.llm.near_duplicates import near_duplicate_classes

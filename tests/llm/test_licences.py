@@ -3,13 +3,8 @@
 import textwrap
 
 from fareline.llm import queries
-from fareline.llm.licence_catalogue import MIT_TERMS
-from fareline.llm.licences import (
-    find_licences,
-    read_licence_folder,
-    scan_licences,
-    standard_licences,
-)
+from fareline.llm.licence_catalogue import MIT_TERMS, standard_licences
+from fareline.llm.licences import find_licences, read_licence_folder, scan_licences
 from fareline.workspace import small_frame
 from tests.llm.corpora import by_id, frame
 from tests.support import records
