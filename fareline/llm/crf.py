@@ -31,22 +31,19 @@ def forward_backward(
     each label ``a`` that ``b`` follows.
     """
     place, left = positions(bounds), remaining(bounds) - 1
-    inner = np.flatnonzero(place > 0)
-    steps = np.ones((2, 2, len(evidence)))
-    steps[:, :, inner] = np.exp(transitions)[:, :, None]
+    is_inner = place > 0
+    steps = np.where(is_inner, np.exp(transitions)[:, :, None], 1.0)
     steps[:, 1] *= np.exp(np.clip(evidence, -_SUREST, _SUREST))
 
     forward = _running_products(steps, place)[0]
-    reverse = _running_products(steps.transpose(1, 0, 2)[:, :, ::-1], left[::-1])
-    entering, leaving = np.full(forward.shape, 0.5), np.ones(forward.shape)
-    entering[:, inner] = (forward / forward.sum(0))[:, inner - 1]
-    leaving[:, inner - 1] = reverse.sum(0)[:, ::-1][:, inner]
+    backward = _running_products(steps.transpose(1, 0, 2)[:, :, ::-1], left[::-1]).sum(0)[:, ::-1]
+    entering = np.where(is_inner, np.roll(forward / forward.sum(0), 1, 1), 0.5)
+    leaving = np.where(left > 0, np.roll(backward, -1, 1), 1.0)
 
     reached = entering[:, None] * steps
     pairs = reached * leaving
     pairs /= pairs.sum((0, 1))
-    log_partition = np.log(reached.sum((0, 1))).sum()
-    return Posterior(pairs[:, 1].sum(0), pairs[:, :, inner].sum(2), log_partition)
+    return Posterior(pairs[:, 1].sum(0), pairs @ is_inner, np.log(reached.sum((0, 1))).sum())
 
 
 def _running_products(matrices: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -57,7 +54,7 @@ def _running_products(matrices: np.ndarray, place: np.ndarray) -> np.ndarray:
     products = matrices / matrices.sum((0, 1))
     reach, unfinished = 1, np.flatnonzero(place > 0)
     while len(unfinished):
-        before, after = products[:, :, unfinished - reach], products[:, :, unfinished]
+        before, after = products.take(unfinished - reach, 2), products.take(unfinished, 2)
         joined = before[:, :1] * after[0] + before[:, 1:] * after[1]
         products[:, :, unfinished] = joined / joined.sum((0, 1))
         reach *= 2
