@@ -1,7 +1,8 @@
 """From the exact matches between two texts to their fuzzy common passages, inside a task.
 
 Matches are chained in the order of both texts with a cost on the gaps between them, and each chain
-is then aligned word by word: through its gaps, and beyond its two ends.
+is then aligned word by word: through its gaps, and beyond its two ends. The *diagonal* of two words
+is how far the source's lies ahead of ours.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ MAX_GAP_EDITS = 16
 _EDIT_COST = 4
 _SCORE_DROP = 12
 
+# The start, end and diagonal of some equal words, and whether they occur in further places too.
+Anchor = tuple[int, int, int, bool]
+
 
 class Match(NamedTuple):
     """Our words from ``start`` up to ``end``, and the source's that ``edits`` turn them into."""
@@ -37,11 +41,6 @@ class Match(NamedTuple):
         """The number of our words."""
         return self.end - self.start
 
-    @property
-    def diagonal(self) -> int:
-        """How far the source's words lie ahead of ours at the start."""
-        return self.source_start - self.start
-
 
 class _FenwickTree:
     """The greatest entry among the first so many places, in logarithmic time."""
@@ -98,7 +97,7 @@ def collinear_chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
 
 
 def common_passages(
-    anchors: Iterable[Match],
+    anchors: Iterable[Anchor],
     ours: Sequence[int],
     source: Sequence[int],
     min_words: int,
@@ -106,9 +105,10 @@ def common_passages(
 ) -> list[Match]:
     """The aligned chains that are long and alike enough, in order of our text.
 
-    Every word of an exact match of ``min_words`` or more ends up inside a passage.
+    The anchors must come sorted. Every word of an exact match of ``min_words`` or more ends up
+    inside a passage, if that match is an anchor or holds one that occurs nowhere else.
     """
-    matches = _merged(anchors)
+    matches = _maximal_matches(anchors, ours, source, min_words)
     verbatim = _covering(match for match in matches if match.length >= min_words)
     shorter = _covering(match for match in matches if match.length < min_words)
     covered, passages = bytearray(len(ours)), []
@@ -132,15 +132,34 @@ def common_passages(
     return sorted(passages)
 
 
-def _merged(anchors: Iterable[Match]) -> list[Match]:
-    """Join exact matches that touch on one diagonal."""
-    merged: list[Match] = []
-    for match in sorted(anchors, key=lambda match: (match.diagonal, match.start)):
-        if not merged or merged[-1].diagonal != match.diagonal or merged[-1].end < match.start:
-            merged.append(match)
-        elif match.end > merged[-1].end:
-            merged[-1] = merged[-1]._replace(end=match.end, source_end=match.source_end)
-    return merged
+def _maximal_matches(
+    anchors: Iterable[Anchor], ours: Sequence[int], source: Sequence[int], min_words: int
+) -> list[Match]:
+    """Grow anchors for as long as the words are equal.
+
+    Repetitive text has anchors on every diagonal. Skipping those inside a long match keeps the
+    work linear.
+    """
+    matches, reached, covered = [], {}, 0
+    for start, end, diagonal, is_crowded in anchors:
+        if start < reached.get(diagonal, 0) or (is_crowded and end <= covered):
+            continue
+        start -= _common_prefix(ours[:start][::-1], source[: start + diagonal][::-1])
+        end += _common_prefix(ours[end:], source[end + diagonal :])
+        matches.append(Match(start, end, start + diagonal, end + diagonal))
+        reached[diagonal] = end
+        if end - start >= min_words:
+            covered = max(covered, end)
+    return matches
+
+
+def _common_prefix(ours: Sequence[int], source: Sequence[int]) -> int:
+    """How many words two sequences begin with alike, found in long strides first."""
+    length, limit = 0, min(len(ours), len(source))
+    for stride in (64, 8, 1):
+        while (end := length + stride) <= limit and ours[length:end] == source[length:end]:
+            length = end
+    return length
 
 
 def _covering(matches: Iterable[Match]) -> list[Match]:

@@ -4,8 +4,9 @@ Seeds are hashes of runs of words. Each occurrence of a seed is joined to the fi
 corpus only, so a passage that a billion documents share gives a billion anchors, not their square.
 
 1. Short seeds, sampled as minimizers, anchor passages that have been edited.
-2. Where shared short seeds follow each other closely, every run of ``min_words`` words is a seed
-   too. A verbatim passage is thus found even if its pieces first occur in different documents.
+2. A seed that occurs more than twice is *crowded*: its later occurrences never meet each other.
+   Where crowded seeds follow each other closely, every run of ``min_words`` words is a seed too. A
+   verbatim passage is thus found even if its pieces first occur in different documents.
 3. The anchors between two documents are chained and aligned (see ``chaining``).
 """
 
@@ -13,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.functions.names import named
 from fareline.llm.arrays import (
     bounds_of,
     first_occurrences,
@@ -98,7 +101,7 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
         spread = short.groupBy("doc_id").agg(extent.alias("extent"))
         involved = keep(spread.where(f"extent >= {rule.seed_words}").select("doc_id"))
         words = keep(texts.join(involved.lookup, "doc_id").mapInArrow(_words, _WORD_SCHEMA)).rows
-        long = _shared_seeds(_long_seeds(_shared_stretches(short, rule), words, rule), keep)
+        long = _shared_seeds(_long_seeds(_crowded_stretches(short, rule), words, rule), keep)
         anchors = _anchors(short, rule.seed_words).unionByName(_anchors(long, rule.min_words))
         return stage(_aligned(_pairs(anchors, words, rule), rule)).rows
 
@@ -114,9 +117,9 @@ def _short_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
             least[remaining(bounds) < rule.seed_words + rule.seed_spacing - 1] = 0
             is_least = seeds == _sliding(np.maximum, least[::-1], rule.seed_spacing)[::-1]
 
-            # Inside a run of one word all seeds tie, and one per spacing is enough.
+            # Inside a run of one word all seeds tie. Two per spacing are enough, and are crowded.
             changes = run_starts(seeds)
-            is_needed = changes | np.roll(changes, -1) | (place % rule.seed_spacing == 0)
+            is_needed = changes | np.roll(changes, -1) | (place % rule.seed_spacing < 2)
             chosen = np.flatnonzero(is_least & is_needed)
             ids = rows["doc_id"].to_numpy()[owners(bounds)[chosen]]
             yield _seed_rows(seeds[chosen], ids, place[chosen])
@@ -145,10 +148,10 @@ def _shared_seeds(seeds: DataFrame, keep: Stage) -> DataFrame:
     with scratch(seeds.sparkSession) as temporary:
         seeds = temporary(seeds).rows
         source = F.min("doc_id").alias("source_id")
-        place = F.min_by("position", "doc_id").alias("source_position")
-        holders = seeds.where("is_first").groupBy("seed")
-        shared = holders.agg(source, place, F.count("*").alias("n")).where("n > 1")
-        firsts = temporary(shared.drop("n")).rows
+        place = F.expr("min_by(position, IF(is_first, doc_id, NULL)) AS source_position")
+        counts = F.count_if("is_first").alias("holders"), F.expr("count(*) > 2 AS is_crowded")
+        shared = seeds.groupBy("seed").agg(source, place, *counts).where("holders > 1")
+        firsts = temporary(shared.drop("holders")).rows
         return keep(seeds.join(firsts, "seed").drop("seed", "is_first")).rows
 
 
@@ -165,15 +168,16 @@ def _excerpt(words: str, start: str, end: str) -> str:
     return f"substring({words}, {size} * {start} + 1, {size} * ({end} - {start})) AS {words}"
 
 
-def _shared_stretches(short: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the stretches where its short seeds leave room for a verbatim passage."""
+def _crowded_stretches(short: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the stretches where crowded seeds leave room for a verbatim passage."""
     along = Window.partitionBy("doc_id").orderBy("position")
     opens = F.col("position") - F.lag("position").over(along) > rule.seed_spacing
     margin = rule.seed_spacing - 1
     start = F.greatest(F.min("position") - margin, F.lit(0)).alias("start")
     end = (F.max("position") + rule.seed_words + margin).alias("end")
     return (
-        short.withColumn("opens", opens)
+        short.where("is_crowded")
+        .withColumn("opens", opens)
         .withColumn("stretch", F.count_if("opens").over(along))
         .groupBy("doc_id", "stretch")
         .agg(start, end)
@@ -184,7 +188,7 @@ def _shared_stretches(short: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _long_seeds(stretches: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """The seed of every run of ``min_words`` words inside a shared stretch."""
+    """The seed of every run of ``min_words`` words inside a stretch."""
 
     def enumerate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,35 +213,33 @@ def _long_seeds(stretches: DataFrame, words: DataFrame, rule: PassageRule) -> Da
 def _anchors(shared: DataFrame, length: int) -> DataFrame:
     """Exact matches with earlier documents. Overlapping seeds are merged before the shuffle."""
     diagonal = (F.col("source_position") - F.col("position")).alias("diagonal")
+    ends = F.min("position").alias("start"), (F.max("position") + length).alias("end")
     return (
         shared.where("doc_id != source_id")
         .groupBy("doc_id", "source_id", diagonal, F.expr(f"position div {length} AS cell"))
-        .agg(F.min("position").alias("start"), (F.max("position") + length).alias("end"))
-        .selectExpr(
-            *("doc_id", "source_id", "start", "end"),
-            "start + diagonal AS source_start",
-            "end + diagonal AS source_end",
-        )
+        .agg(*ends, F.bool_and("is_crowded").alias("is_crowded"))
     )
 
 
 def _pairs(anchors: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document and source, their anchors and the words of both around these."""
-    reach = [
-        figure
-        for side in ("", "source_")
-        for figure in (
-            F.expr(f"greatest(min({side}start) - {rule.min_words}, 0) AS {side}offset"),
-            F.expr(f"max({side}end) + {rule.min_words} AS {side}limit"),
-        )
-    ]
-    listed = F.collect_list(F.array("start", "end", "source_start", "source_end")).alias("anchors")
-    extent = (F.max("end") - F.min("start")).alias("extent")
+    """Per document and source, their sorted anchors and the words of both around these.
+
+    Two documents that share no more than a common phrase are not aligned.
+    """
+    anchor = "array(start, end, diagonal, int(is_crowded))"
+    figures = {
+        "anchors": f"flatten(sort_array(collect_list({anchor})))",
+        "is_phrase": f"bool_and(is_crowded) AND max(end) - min(start) < {2 * rule.seed_words}",
+        "offset": f"greatest(min(start) - {rule.min_words}, 0)",
+        "limit": f"max(end) + {rule.min_words}",
+        "source_offset": f"greatest(min(start + diagonal) - {rule.min_words}, 0)",
+        "source_limit": f"max(end + diagonal) + {rule.min_words}",
+    }
     kept = "doc_id", "source_id", "anchors", "offset", "source_offset"
     return (
         anchors.groupBy("doc_id", "source_id")
-        .agg(listed, extent, *reach)
-        .where(f"extent >= {2 * rule.seed_words}")
+        .agg(*named(figures))
+        .where("NOT is_phrase")
         .join(words, "doc_id")
         .selectExpr(*kept, "source_limit", _excerpt("words", "offset", "limit"))
         .join(words.toDF("source_id", "source_words"), "source_id")
@@ -246,16 +248,19 @@ def _pairs(anchors: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame
 
 
 def _aligned(pairs: DataFrame, rule: PassageRule) -> DataFrame:
-    def passages_of(pair: dict) -> Iterator[tuple[int, ...]]:
-        origin = np.repeat([pair["offset"], pair["source_offset"]], 2)
-        anchors = (Match(*anchor) for anchor in (pair["anchors"] - origin).tolist())
+    def passages_of(pair: dict, anchors: np.ndarray) -> Iterator[tuple[int, ...]]:
+        ours, theirs = pair["offset"], pair["source_offset"]
+        inside = (anchors.reshape(-1, 4) - (ours, ours, theirs - ours, 0)).tolist()
         sides = (memoryview(pair[side]).cast(_WORD.char) for side in ("words", "source_words"))
-        for passage in common_passages(anchors, *sides, rule.min_words, rule.min_identity):
-            yield pair["doc_id"], pair["source_id"], *(passage[:4] + origin), passage.edits
+        for passage in common_passages(inside, *sides, rule.min_words, rule.min_identity):
+            in_texts = map(add, passage, (ours, ours, theirs, theirs, 0))
+            yield pair["doc_id"], pair["source_id"], *in_texts
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [passage for pair in batch.to_pylist() for passage in passages_of(pair)]
+            anchors = (listed.values.to_numpy() for listed in batch["anchors"])
+            each = map(passages_of, batch.drop_columns("anchors").to_pylist(), anchors)
+            found = [passage for passages in each for passage in passages]
             columns = np.array(found, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T
             yield pa.record_batch(dict(zip(_PASSAGE_COLUMNS, columns)))
 

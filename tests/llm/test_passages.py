@@ -63,13 +63,13 @@ def test_the_tree_finds_the_chain_that_trying_all_predecessors_finds(triples):
     assert sorted(match for chain in chains for match in chain) == matches
 
 
-def test_every_verbatim_repeat_is_covered_and_every_passage_is_real(spark, corpus):
-    passages = records(find_passages(frame(spark, corpus.texts)))
-    repeats = verbatim_repeats(corpus.texts)
+def assert_complete_and_real(spark, texts):
+    passages = records(find_passages(frame(spark, texts)))
+    repeats = verbatim_repeats(texts)
     assert any(repeats.values())
     for doc_id, places in repeats.items():
         assert places <= covered_words(passages, doc_id)
-    words = {doc_id: words_of(lowered(text)) for doc_id, text in corpus.texts.items()}
+    words = {doc_id: words_of(lowered(text)) for doc_id, text in texts.items()}
     for p in passages:
         ours = words[p["doc_id"]][p["start"] : p["end"]]
         source = words[p["source_id"]][p["source_start"] : p["source_end"]]
@@ -79,6 +79,26 @@ def test_every_verbatim_repeat_is_covered_and_every_passage_is_real(spark, corpu
             assert ours == source or levenshtein(ours, source) <= p["edits"]
 
 
+def test_every_verbatim_repeat_is_covered_and_every_passage_is_real(spark, corpus):
+    assert_complete_and_real(spark, corpus.texts)
+
+
+def test_nothing_is_lost_in_texts_spliced_from_each_other_and_from_loops(spark):
+    writer = Writer(16)
+    texts = [writer.words(200), *[["ha"] * 100_000 + writer.words(30)] * 2]
+    for _ in range(500):
+        words = []
+        for _ in range(4):
+            other, length = writer.choice([texts[0], *texts[3:]]), writer.randint(10, 75)
+            start = writer.randrange(len(other))
+            loop = (list("abc"[: writer.randint(1, 3)]) * 75)[:length]
+            copied = other[start : start + length]
+            words += writer.choice([copied, copied, copied, writer.words(length), loop])
+        texts.append(words)
+    writer.shuffle(texts)
+    assert_complete_and_real(spark, dict(enumerate(map(" ".join, texts))))
+
+
 def test_edited_and_reordered_passages_are_found_and_short_ones_are_not(spark):
     writer = Writer(2)
     first, second, short = writer.words(160), writer.words(50), writer.words(49)
