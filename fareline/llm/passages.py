@@ -13,6 +13,7 @@ corpus only, so a passage that a billion documents share gives a billion anchors
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from operator import add
 
@@ -74,7 +75,8 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     Repeats within one document are not looked for, and a text that is shorter than a passage has
     none. Null or repeated ids are treated as in ``distinct_documents``.
     """
-    return _passages(distinct_documents(id_and_text(docs)), rule)
+    with _passages(distinct_documents(id_and_text(docs)), rule) as passages:
+        return stage(passages).rows
 
 
 def cut_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -86,7 +88,8 @@ def cut_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
     texts = distinct_documents(id_and_text(docs))
     spans = F.collect_list(F.struct("start", "end")).alias("spans")
     sources = F.sort_array(F.collect_set("source_id")).alias("source_ids")
-    found = stage(_passages(texts, rule).groupBy("doc_id").agg(spans, sources))
+    with _passages(texts, rule) as passages:
+        found = stage(passages.groupBy("doc_id").agg(spans, sources))
     marked = texts.join(found.lookup, "doc_id", "left").withColumns(
         {name: F.coalesce(name, F.array()) for name in ("spans", "source_ids")}
     )
@@ -94,7 +97,9 @@ def cut_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFram
     return marked.mapInArrow(_cut, f"{counts}, source_ids array<bigint>, text string")
 
 
-def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
+@contextmanager
+def _passages(texts: DataFrame, rule: PassageRule) -> Iterator[DataFrame]:
+    """The passages, which can be read while the block runs."""
     with scratch(texts.sparkSession) as keep:
         short = _shared_seeds(_short_seeds(texts, rule), keep)
         extent = F.max("position") - F.min("position")
@@ -103,7 +108,7 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
         words = keep(texts.join(involved.lookup, "doc_id").mapInArrow(_words, _WORD_SCHEMA)).rows
         long = _shared_seeds(_long_seeds(_crowded_stretches(short, rule), words, rule), keep)
         anchors = _anchors(short, rule.seed_words).unionByName(_anchors(long, rule.min_words))
-        return stage(_aligned(_pairs(anchors, words, rule), rule)).rows
+        yield _aligned(_pairs(anchors, words, rule), rule)
 
 
 def _short_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
