@@ -11,7 +11,7 @@ from __future__ import annotations
 import string
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.corpus import distinct_documents, id_and_text
@@ -21,8 +21,7 @@ from fareline.sources.tables import write_once
 from fareline.workspace import new_folder, small_frame
 
 # A line is known by 128 bits, which keeps a trillion lines free of collisions.
-_HASH = ["high", "low"]
-_RUN_SCHEMA = "high bigint, low bigint, n_documents bigint"
+_RUN_SCHEMA = "hash binary, n_documents bigint"
 
 
 class Run(NamedTuple):
@@ -39,15 +38,20 @@ class Run(NamedTuple):
 
 
 def hashed_lines(texts: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0) and the hash of the key, for every line whose key is not empty.
+    """doc_id and ``hashes``: for each line the MD5 of its key, or null if that is empty.
 
     The key is the line without white space at its ends, and with A to Z in lower case.
     """
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(string.whitespace)))
-    key = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
-    halves = (F.xxhash64(F.lit(half), "key").alias(half) for half in _HASH)
-    return trimmed.where("line != ''").withColumn("key", key).select("doc_id", "line_no", *halves)
+
+    def key_hash(line: Column) -> Column:
+        # On ASCII text the two do the same, and lower() is many times faster.
+        is_ascii = F.octet_length(line) == F.length(line)
+        translated = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+        return F.when(line != "", F.md5(F.when(is_ascii, F.lower(line)).otherwise(translated)))
+
+    blanks = F.lit(string.whitespace)
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, blanks))
+    return texts.select("doc_id", F.transform(trimmed, key_hash).alias("hashes"))
 
 
 class LineIndex:
@@ -87,14 +91,15 @@ class LineIndex:
         """Like ``add``, for the ``hashed_lines`` of a batch."""
         runs = self.runs()
         if batch > (runs[-1].last if runs else -1):
-            counts = lines.groupBy(*_HASH).agg(F.count_distinct("doc_id").alias("n_documents"))
+            once = lines.select(F.explode(F.array_compact(F.array_distinct("hashes"))).alias("hex"))
+            counts = once.groupBy(F.unhex("hex")).count().toDF("hash", "n_documents")
             known = self._read(runs).where(self._is_common).hint("merge")
-            self._write(counts.join(known, _HASH, "left_anti"), Run(batch, batch, 0))
+            self._write(counts.join(known, "hash", "left_anti"), Run(batch, batch, 0))
         self._compact()
 
     def common_lines(self) -> DataFrame:
         """The hashes of the lines that at least ``min_documents`` of all batches so far have."""
-        return self._merged(self.runs()).where(self._is_common).select(*_HASH)
+        return self._merged(self.runs()).where(self._is_common).select("hash")
 
     def strip(self, docs: DataFrame) -> DataFrame:
         """Documents without the lines that are common by now, as ``drop_common_lines`` gives."""
@@ -112,7 +117,7 @@ class LineIndex:
                 own.remove()
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        return self._read(runs).groupBy(*_HASH).agg(F.sum("n_documents").alias("n_documents"))
+        return self._read(runs).groupBy("hash").agg(F.sum("n_documents").alias("n_documents"))
 
     def _read(self, runs: list[Run]) -> DataFrame:
         if not runs:
@@ -121,7 +126,7 @@ class LineIndex:
         return self._spark.read.schema(_RUN_SCHEMA).parquet(*folders)
 
     def _write(self, counts: DataFrame, run: Run) -> None:
-        ordered = counts.sortWithinPartitions(*_HASH)
+        ordered = counts.sortWithinPartitions("hash")
         self._written[run] = write_once(ordered, f"{self._folder}/{run.name}", keep_empty=True)
 
 
@@ -149,8 +154,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4
 
 def _without(texts: DataFrame, lines: DataFrame, common: DataFrame) -> DataFrame:
     """Only the numbers of dropped lines travel back to the texts; no line's text is shuffled."""
+    each = lines.select("doc_id", F.posexplode("hashes").alias("line_no", "hex"))
     with scratch(texts.sparkSession) as keep:
-        found = lines.join(keep(common).lookup, _HASH, "left_semi")
+        found = each.join(keep(common).lookup, F.unhex("hex") == F.col("hash"), "left_semi")
         dropped = stage(found.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped")))
     left = "transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n])"
     return (

@@ -49,4 +49,4 @@ def test_counts_add_up_over_batches_restarts_and_compactions(spark, tmp_path):
     assert sum(map(len, stored_rows(tmp_path, newest))) == 1
     parts = stored_rows(tmp_path, compacted)
     assert sorted(row["n_documents"] for part in parts for row in part) == [1, 1, 1, 1, 4]
-    assert all(part == sorted(part, key=lambda row: row["high"]) for part in parts)
+    assert all(part == sorted(part, key=lambda row: row["hash"]) for part in parts)
