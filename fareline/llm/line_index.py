@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.corpus import distinct_documents, id_and_text
-from fareline.llm.staging import scratch, stage
+from fareline.llm.staging import scratch, sized_like, stage
 from fareline.sources import files
 from fareline.sources.tables import write_once
 from fareline.workspace import new_folder, small_frame
@@ -94,7 +94,8 @@ class LineIndex:
             once = lines.select(F.explode(F.array_compact(F.array_distinct("hashes"))).alias("hex"))
             counts = once.groupBy(F.unhex("hex")).count().toDF("hash", "n_documents")
             known = self._read(runs).where(self._is_common).hint("merge")
-            self._write(counts.join(known, "hash", "left_anti"), Run(batch, batch, 0))
+            uncommon = counts.join(known, "hash", "left_anti")
+            self._write(sized_like(uncommon, lines), Run(batch, batch, 0))
         self._compact()
 
     def common_lines(self) -> DataFrame:
@@ -117,7 +118,9 @@ class LineIndex:
                 own.remove()
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        return self._read(runs).groupBy("hash").agg(F.sum("n_documents").alias("n_documents"))
+        stored = self._read(runs)
+        summed = stored.groupBy("hash").agg(F.sum("n_documents").alias("n_documents"))
+        return sized_like(summed, stored)
 
     def _read(self, runs: list[Run]) -> DataFrame:
         if not runs:
@@ -157,7 +160,8 @@ def _without(texts: DataFrame, lines: DataFrame, common: DataFrame) -> DataFrame
     each = lines.select("doc_id", F.posexplode("hashes").alias("line_no", "hex"))
     with scratch(texts.sparkSession) as keep:
         found = each.join(keep(common).lookup, F.unhex("hex") == F.col("hash"), "left_semi")
-        dropped = stage(found.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped")))
+        numbers = found.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
+        dropped = stage(sized_like(numbers, lines))
     left = "transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n])"
     return (
         texts.join(dropped.lookup, "doc_id", "left")

@@ -15,7 +15,7 @@ from fareline.functions.names import quoted
 from fareline.operators.lookup import ROW_OVERHEAD_BYTES
 from fareline.session import temporary_defaults
 from fareline.sources.files import Created
-from fareline.workspace import new_folder, observed
+from fareline.workspace import new_folder, observed, partition_count
 
 # A staged table is broadcast only if it was measured to take no more memory than this.
 BROADCAST_BYTE_LIMIT = 48 * 1024 * 1024
@@ -66,6 +66,14 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
         Created(spark, folder).remove()
 
 
+def sized_like(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Shuffled rows in no more partitions than the scan of their larger source has.
+
+    They are then written in files that go by the size of the data, not by a session-wide setting.
+    """
+    return rows.coalesce(max(partition_count(source), 1))
+
+
 def _write(rows: DataFrame, folder: str) -> Staged:
     spark = rows.sparkSession
     figures = {"n_rows": "count(*)", "size_bytes": f"sum({_row_bytes(rows.schema)})"}
