@@ -140,7 +140,7 @@ def _regress(spark: SparkSession, args: Arguments) -> None:
 
 @_job("input", "logs", "--nodes", "--repeats", "--output")
 def _compare_layouts(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Time the regression with and without cached, evenly spread data."""
+    """Time the regression with and without keeping the parsed files."""
     return compare_layouts(spark, args.input, args.logs, args.nodes, args.repeats)
 
 

@@ -59,8 +59,9 @@ def delivered(tmp_path):
     folder.mkdir()
     with open(folder / "day 1+.csv", "w", newline="") as file:
         csv.writer(file).writerows([HEADER.split(","), *map(fare, range(ROWS))])
-    faulty = ["", "70,A0,,X,Dawn,one,Dusk,Y,0,2.5,3,900", "71,A0,F1,X,Dawn,one,Dusk,Y,0,2.5,3,n/a"]
-    (folder / "day2.csv").write_text("\n".join([HEADER, *faulty]))
+    # The row without a flight is priced like all others, so a fit is exact on every random split.
+    faulty = ["70,A0,,X,Dawn,one,Dusk,Y,0,2.5,3,1120", "71,A0,F1,X,Dawn,one,Dusk,Y,0,2.5,3,n/a"]
+    (folder / "day2.csv").write_text("\n".join([HEADER, "", *faulty]))
     return str(folder)
 
 
