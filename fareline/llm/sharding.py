@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from fareline.llm.corpus import exponential_draw
 from fareline.llm.prefix_sums import with_preceding_sum
 
 _LEVELS = 3
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 @dataclass(frozen=True)
@@ -90,19 +91,40 @@ def assign_shards(
 
     The key and the layout alone decide the shard; make the text the key to keep copies together.
     Slots follow a hash of ``doc_id`` and ``seed``, so each shard is read in shuffled order. Rows
-    that share an id, or have none, are all kept and take neighbouring slots, in order of their text
-    if they have one. Columns already named ``shard`` or ``slot`` are replaced.
+    that share an id, such as the epochs of a document, are all kept and lie far apart. Rows without
+    one are kept too, and hashed by their content. Columns named ``shard`` or ``slot`` are replaced.
     """
     columns = [quoted(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
-    placed = docs.select(
-        F.struct(*columns).alias("row"),
-        F.coalesce(shard_of(key, layout), F.lit(-1)).alias("shard"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("rank"),
-    )
-    block = F.pmod("rank", F.lit(math.isqrt(docs.count() // len(layout)) + 1))
+    shard = F.coalesce(shard_of(key, layout), F.lit(-1))
+    placed = docs.select(F.struct(*columns).alias("row"), shard.alias("shard"), "doc_id")
+    figures = F.count("*").alias("size"), F.count_if(F.isnull("doc_id")).alias("unnamed")
+    shards = placed.groupBy("shard").agg(*figures).collect()
+    sizes = {one.shard: one.size for one in shards}
+
+    # Unless ids are missing, the blocks are counted without reading the texts.
+    has_unnamed = F.lit(any(one.unnamed for one in shards))
+    content = F.when(has_unnamed & F.isnull("doc_id"), F.to_json("row"))
+    ranked = placed.withColumn("rank", F.xxhash64(F.lit(seed), "doc_id", content))
+    block = F.pmod("rank", F.lit(math.isqrt(max(sizes.values(), default=0)) + 1))
     order = ["rank", *(f"row.{name}" for name in ("doc_id", "text") if name in docs.columns)]
-    slotted = with_preceding_sum(placed, "shard", block, order, F.lit(1))
-    return slotted.select("row.*", "shard", F.col("preceding").alias("slot"))
+    counted = with_preceding_sum(ranked, "shard", block, order, F.lit(1))
+    return counted.select("row.*", "shard", _scattered(F.col("preceding"), sizes).alias("slot"))
+
+
+def _scattered(place: Column, sizes: Mapping[int, int]) -> Column:
+    """A permutation of the places in each ``shard`` that takes neighbours far apart.
+
+    It steps round the shard by about the golden section of its size, which spreads consecutive
+    places evenly. A step that is coprime with the size reaches every slot once.
+    """
+
+    def step(size: int) -> int:
+        steps = range(round(size * _GOLDEN_SECTION), size + 1)
+        return next(length for length in steps if math.gcd(length, size) == 1)
+
+    walks = ", ".join(f"{shard}, array({step(size)}L, {size}L)" for shard, size in sizes.items())
+    walk = F.expr(f"CAST(map({walks}) AS map<int, array<bigint>>)[shard]")
+    return (place.cast("decimal(19, 0)") * walk[0] % walk[1]).cast("bigint")
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

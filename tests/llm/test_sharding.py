@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +73,28 @@ def test_copies_share_a_shard_and_are_written_in_slot_order(spark, tmp_path):
     assert all([slot.as_py() for slot in slots] == list(range(len(slots))) for slots in written)
 
 
+@pytest.mark.parametrize("epochs", [2, 5])
+def test_the_epochs_of_a_document_lie_far_apart(spark, epochs):
+    docs = spark.range(700 * epochs).selectExpr("id % 700 AS doc_id")
+    rows = records(assign_shards(docs, regular_layout(2)).orderBy("doc_id", "slot"))
+    sizes = Counter(row["shard"] for row in rows)
+    slots = sorted((row["shard"], row["slot"]) for row in rows)
+    assert slots == [(shard, slot) for shard in (0, 1) for slot in range(sizes[shard])]
+    for one, other in pairwise(rows):
+        if one["doc_id"] == other["doc_id"]:
+            assert other["slot"] - one["slot"] > sizes[one["shard"]] / (2 * epochs)
+
+
+def test_rows_without_an_id_are_shuffled_by_their_content_and_the_seed(spark):
+    def order(docs, seed):
+        placed = records(assign_shards(docs, regular_layout(2), seed=seed).orderBy("slot"))
+        assert [row["slot"] for row in placed] == list(range(300))
+        return [row["text"] for row in placed]
+
+    docs = spark.range(300).selectExpr("bigint(NULL) AS doc_id", "string(id) AS text")
+    assert order(docs, 0) == order(docs.repartition(7), 0) != order(docs, 1)
+
+
 def test_the_query_places_every_document_once_without_gaps(spark, corpus):
     placed = by_id(queries.shard_placement(spark, corpus.folder))
     sizes = Counter(row["shard"] for row in placed.values())
