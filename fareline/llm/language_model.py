@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.arrays import bounds_of, sums, tally, to_lists
@@ -26,6 +26,7 @@ from fareline.llm.corpus import distinct_documents, id_and_text
 from fareline.llm.staging import scratch, stage
 from fareline.llm.text_blocks import TextBlock, text_blocks
 from fareline.llm.word_classes import END, exchange_clustering
+from fareline.sources import files
 
 # Added to every count, and given to each class's one unknown word.
 SMOOTHING = 0.5
@@ -34,6 +35,8 @@ SMOOTHING = 0.5
 _ENDINGS = 1 << 9
 _ENDING_BYTES = 3
 
+_CLASS_TABLES = ("classes", "class_bigrams", "class_words")
+
 
 @dataclass(frozen=True)
 class ModelShape:
@@ -93,6 +96,29 @@ class ClassBigramModel:
         words = np.bincount(classes, _words_per_unit(vocabulary, lexicon), len(pairs))
         return cls(vocabulary, lexicon, classes, pairs, words)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ClassBigramModel:
+        """Read a saved model."""
+        stored = files.read_json(spark, f"{path}/classes.json")
+        tokens, counts = (np.array(stored[name], np.int64) for name in ("tokens", "counts"))
+        lexicon = _Lexicon(pd.Index(tokens), counts, stored["clustered"])
+        tables = (np.array(stored[name]) for name in _CLASS_TABLES)
+        return cls(spark.read.parquet(f"{path}/vocabulary"), lexicon, *tables)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new folder, which appears whole. Unsaved, it ends with the run."""
+        tokens, counts, clustered = self.lexicon
+        stored = {"tokens": tokens.tolist(), "counts": counts.tolist(), "clustered": clustered}
+        stored |= {name: getattr(self, name).tolist() for name in _CLASS_TABLES}
+
+        def write(draft: str) -> bool:
+            self.vocabulary.write.parquet(f"{draft}/vocabulary")
+            files.write_json_once(spark, f"{draft}/classes.json", stored)
+            return True
+
+        if not files.create_once(spark, path, write):
+            raise FileExistsError(path)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: n_tokens, n_known, train_tokens, base_score, score and perplexity.
 

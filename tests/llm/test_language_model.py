@@ -78,3 +78,15 @@ def test_a_model_of_nothing_gives_finite_scores(spark):
     scored = by_id(ClassBigramModel.fit(frame(spark, [])).score(frame(spark, ["two words"])))[0]
     assert (scored["n_tokens"], scored["n_known"], scored["train_tokens"]) == (3, 0, 0)
     assert scored["base_score"] == 0 and -math.inf < scored["score"] < 0
+
+
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, tmp_path):
+    shape, path = ModelShape(3, 1, clustered_words=4, resident_words=4), str(tmp_path / "model")
+    model = ClassBigramModel.fit(frame(spark, sentences(100)), shape)
+    model.save(spark, path)
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+    docs = frame(spark, ["the owl sees a heron", None])
+    expected, found = (by_id(m.score(docs)) for m in (model, ClassBigramModel.load(spark, path)))
+    assert found[0]["n_known"] == 5
+    assert all(found[doc_id] == pytest.approx(row) for doc_id, row in expected.items())
