@@ -6,9 +6,9 @@
    that merely share a template.
 3. Buckets with the same first document form a cell, which is verified on the full sets in blocks of
    bounded size. A block emits a spanning forest of its links, never the pairs themselves.
-4. Where a cell took several blocks, its documents that are still outside its largest class are
-   verified against all others, again block by block. So no bucket is capped, and a crowd of near
-   copies that the first step has joined is not compared with itself.
+4. Where a cell took several blocks and still holds several classes, the rest is verified too, again
+   block by block, so no bucket is capped. Only members that need not meet each other are spared
+   that: those of the largest class, or those that share too little with other classes.
 """
 
 from __future__ import annotations
@@ -166,8 +166,39 @@ def _verified_components(
     known = components.lookup.withColumnRenamed("node", "doc_id")
     crowded = sized.where("blocks > 1").join(known, "doc_id", "left")
     crowded = crowded.selectExpr("cell", "doc_id", "n_shingles", "nvl(component, doc_id) AS class")
-    further = _links(_remaining_tiles(keep(crowded).rows, keep), sets, similarity)
-    return connected_components(keep(further.union(components.rows)), keep)
+    crowded = keep(crowded).rows
+    divided = keep(_in_several_classes(crowded, "cell"))
+    if not divided.n_rows:
+        return components
+
+    unsettled = crowded.join(divided.lookup, "cell", "left_semi")
+    tiles = _remaining_tiles(_with_distinctive(unsettled, sets, similarity, keep), keep)
+    return connected_components(keep(_links(tiles, sets, similarity).union(components.rows)), keep)
+
+
+def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
+    """The values of a column whose rows are not all of one ``class``."""
+    compared = rows.groupBy(key).agg(F.expr("min(class) != max(class) AS differ"))
+    return compared.where("differ").select(key)
+
+
+def _with_distinctive(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, keep: Stage
+) -> DataFrame:
+    """Add ``is_distinctive``: a link outside the member's class can only be to a smaller set.
+
+    The smaller of two linked sets shares ``2p / (100 + p)`` of its shingles, and other classes have
+    fewer than that of a distinctive member's. No link between two such members is left to find.
+    """
+    classes = keep(members.select("doc_id", "class").distinct())
+    shingle = F.explode("shingles").alias("shingle")
+    held = sets.join(classes.lookup, "doc_id").select("doc_id", "class", shingle)
+    crossing = keep(_in_several_classes(held, "shingle"))
+    shareable = held.join(crossing.lookup, "shingle", "left_semi").groupBy("doc_id").count()
+    percent = similarity.min_percent
+    too_few = (100 + percent) * F.zeroifnull("count") < 2 * percent * F.col("n_shingles")
+    marked = members.join(shareable, "doc_id", "left").withColumn("is_distinctive", too_few)
+    return keep(marked.drop("count")).rows
 
 
 def _blocks(condition: str) -> Column:
@@ -178,19 +209,21 @@ def _blocks(condition: str) -> Column:
 
 
 def _remaining_tiles(crowded: DataFrame, keep: Stage) -> DataFrame:
-    """doc_id, cell and tile, such that two members meet unless both are of the largest class.
+    """doc_id, cell and tile, such that two members meet unless both are *inner* ones.
 
-    The ``outer`` blocks hold the members outside that class, and the ``inner`` ones after them
-    those inside. A tile is a pair of blocks of which the first is an outer one.
+    Those are the cell's largest class, or its distinctive members if they are more. Their blocks
+    come after the ``outer`` ones, and a tile is a pair of blocks of which the first is outer.
     """
-    classes = crowded.groupBy("cell", "class").count()
-    largest = classes.groupBy("cell").agg(F.max(F.struct("count", "class"))["class"].alias("main"))
-    sided = keep(crowded.join(keep(largest).lookup, "cell")).rows
-    figures = _blocks("class != main").alias("n_outer"), _blocks("class = main").alias("n_inner")
+    counts = F.count("*").alias("n"), F.count_if("is_distinctive").alias("n_distinctive")
+    main = F.expr("IF(max(n) >= sum(n_distinctive), max(struct(n, class)).class, NULL) AS main")
+    largest = keep(crowded.groupBy("cell", "class").agg(*counts).groupBy("cell").agg(main))
+    is_inner = "coalesce(class = main, is_distinctive) AS is_inner"
+    sided = keep(crowded.join(largest.lookup, "cell").selectExpr("*", is_inner)).rows
+    figures = _blocks("NOT is_inner").alias("n_outer"), _blocks("is_inner").alias("n_inner")
     sizes = keep(sided.groupBy("cell").agg(*figures).where("n_outer > 0"))
     draw = "xxhash64(cell, doc_id)"
-    block = f"IF(class = main, n_outer + pmod({draw}, n_inner), pmod({draw}, n_outer)) AS block"
-    other = "explode(sequence(0, IF(class = main, n_outer, n_outer + n_inner) - 1)) AS other"
+    block = f"IF(is_inner, n_outer + pmod({draw}, n_inner), pmod({draw}, n_outer)) AS block"
+    other = "explode(sequence(0, IF(is_inner, n_outer, n_outer + n_inner) - 1)) AS other"
     tile = "least(block, other) * (n_outer + n_inner) + greatest(block, other) AS tile"
     paired = sided.join(sizes.lookup, "cell").selectExpr("*", block, other).where("block != other")
     return paired.selectExpr("doc_id", "cell", tile)

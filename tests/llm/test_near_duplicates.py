@@ -89,18 +89,40 @@ def test_crowded_cells_lose_no_link_to_being_cut_into_blocks(spark, monkeypatch)
     assert classes_of(spark, texts) == expected
 
 
-def test_the_work_on_a_crowd_grows_only_with_its_size(spark, monkeypatch):
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many sets each verification sends to its tiles, when blocks hold twenty documents."""
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 20)
-    links, shipped = near_duplicates._links, []
+    links, counts = near_duplicates._links, []
 
     def counting(tiles, *others):
-        shipped.append(tiles.count())
+        counts.append(tiles.count())
         return links(tiles, *others)
 
     monkeypatch.setattr(near_duplicates, "_links", counting)
+    return counts
+
+
+def test_the_work_on_a_crowd_grows_only_with_its_size(spark, shipped):
     writer = Writer(13)
     base, template = writer.text(150), writer.text(100)
     texts = [f"{base} {n}" for n in range(1500)]
     texts += [f"{template} {writer.text(25)}" for _ in range(1500)]
     assert classes_of(spark, texts) == {n: 0 if n < 1500 else n for n in range(3000)}
     assert sum(shipped) < 4 * 1500
+
+
+def test_two_crowds_just_below_the_threshold_are_not_compared(spark, shipped):
+    writer = Writer(14)
+    common, endings = writer.text(130), [writer.text(25), writer.text(25)]
+    texts = [f"{common} {endings[n % 2]} {n}" for n in range(2000)]
+    assert classes_of(spark, texts) == {n: n % 2 for n in range(2000)}
+    assert sum(shipped) < 4 * 2000
+
+
+def test_pages_linked_only_through_their_bare_template_meet_it_and_not_each_other(spark, shipped):
+    writer = Writer(15)
+    template = writer.text(100)
+    texts = [*(f"{template} {writer.text(25)}" for _ in range(2000)), template]
+    assert set(classes_of(spark, texts).values()) == {0}
+    assert sum(shipped) < 15 * 2000
