@@ -86,6 +86,19 @@ IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISI
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+_ISC_TERMS = """
+Permission to use, copy, modify, {} distribute this software for any purpose with or without fee is
+hereby granted, provided that the above copyright notice and this permission notice appear in all
+copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -106,6 +119,11 @@ General Public License as published by the Free Software Foundation, either vers
 License, or (at your option) any later version.
 """
 
+_MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+
 _WHOLE_TEXTS = (
     ("Apache-2.0", _APACHE_HEADER),
     ("Apache-2.0", _APACHE_HEADER + _APACHE_DISCLAIMER),
@@ -113,8 +131,11 @@ _WHOLE_TEXTS = (
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD_CONDITION + _BSD_DISCLAIMER),
     ("GPL-2.0-or-later", _GPL_HEADER.format(2)),
     ("GPL-3.0-or-later", _GPL_HEADER.format(3)),
+    ("ISC", _ISC_TERMS.format("and")),
+    ("ISC", _ISC_TERMS.format("and/or")),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", MIT_TERMS),
+    ("MPL-2.0", _MPL_HEADER),
 )
 
 

@@ -3,7 +3,8 @@
 Two wordings of a licence have the same canonical text if they differ only in case, punctuation,
 spacing, line wrapping, comment marks, list numbers, copyright lines or equivalent spellings.
 Digests of these texts are hash-joined to a catalogue, so a match is always of an entire text: a
-changed or added word, such as "not", makes it another text.
+changed or added word, such as "not", makes it another text. Inside a longer document, such as at
+the top of a source file, a licence matches if the digests of all its paragraphs follow each other.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.names import named
 from fareline.llm.corpus import distinct_documents, id_and_text
 from fareline.llm.staging import Staged, stage
 
@@ -48,6 +50,8 @@ _LINE_OPENING = rf"(?m)^[\t !#%*/;>-]*+(?:{_COPYRIGHT}.*?(?=all rights reserved|
 # This line is a notice by itself, but only part of the copyright statement inside a longer text.
 _RESERVATION = "allrightsreserved"
 
+_PARAGRAPH_BREAK = "\n\n+"
+
 
 def read_licence_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder with one text file per licence, named after it."""
@@ -57,15 +61,15 @@ def read_licence_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every whole text, paragraph or line that is a wording of the catalogue (licence, text).
+    """Every text, or part of one, that is a wording of the catalogue (licence, text).
 
-    Returns doc_id, licence, scope ('text', 'paragraph' or 'line'), the position of the paragraph or
-    line from 0, and the digest. A paragraph of one line counts as a line. A wording listed under
-    several licences gives a row for each; one without letters, digits or a licence matches nothing,
-    nor does an empty document. Null or repeated ids are treated as in ``distinct_documents``.
+    Returns doc_id, licence, scope ('text', 'paragraphs', 'paragraph' or 'line'), the position from
+    0 of the first paragraph or of the line, and the digest. Matches may overlap, and a paragraph of
+    one line counts as a line. A wording listed under several licences gives a row for each; one
+    without letters, digits or a licence matches nothing, nor does an empty document. Null or
+    repeated ids are treated as in ``distinct_documents``.
     """
-    found = _units(docs).join(_known_digests(catalogue).lookup, "digest")
-    return found.selectExpr("doc_id", "explode(licences) AS licence", "scope", "position", "digest")
+    return _matches(_looked_up(docs, catalogue))
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -74,20 +78,38 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     Returns doc_id, the sorted licences, n_licences, is_licence (the whole text is one) and the
     text's canonical digest. If the whole text is a licence, notices inside it are part of that one.
     """
-    units = _units(docs).join(_known_digests(catalogue).lookup, "digest", "left")
+    units = _looked_up(docs, catalogue)
     return (
-        units.where("scope = 'text' OR licences IS NOT NULL")
+        units.where("scope = 'text'")
+        .select("doc_id", "digest")
+        .unionByName(_matches(units).drop("digest"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
-            F.expr("sort_array(array_distinct(flatten(collect_set(licences)))) AS inside"),
-            F.expr("sort_array(max(IF(scope = 'text', licences, NULL))) AS whole"),
-            F.expr("max(IF(scope = 'text', digest, NULL)) AS digest"),
+            F.expr("collect_set(licence) AS inside"),
+            F.expr("collect_set(IF(scope = 'text', licence, NULL)) AS whole"),
+            F.expr("max(digest) AS digest"),
         )
-        .selectExpr("*", "coalesce(whole, inside) AS licences", "whole IS NOT NULL AS is_licence")
+        .selectExpr("*", "size(whole) > 0 AS is_licence")
+        .selectExpr("*", "sort_array(IF(is_licence, whole, inside)) AS licences")
         .selectExpr("doc_id", "licences", "size(licences) AS n_licences", "is_licence", "digest")
     )
 
 
+def _looked_up(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The units that the catalogue knows, with what they are there, and all whole texts."""
+    units = _units(docs).join(_known_digests(catalogue).lookup, "digest", "left")
+    return stage(units.where("scope = 'text' OR licence IS NOT NULL")).rows
+
+
+def _matches(units: DataFrame) -> DataFrame:
+    """The wordings whose parts were all found, each at its distance from the first."""
+    fitting = units.where("n_parts = 1 AND stands_alone OR n_parts > 1 AND scope = 'paragraph'")
+    place = named({"scope": "IF(n_parts = 1, scope, 'paragraphs')", "position": "position - part"})
+    counted = fitting.groupBy("doc_id", "licence", *place, "wording", "cut", "n_parts").count()
+    whole = counted.where("count = n_parts")
+    return whole.selectExpr("doc_id", "licence", "scope", "position", "wording AS digest")
+
+
 def _canonical_lines(text: str) -> Column:
     """The canonical text, with its line breaks still in it."""
     canonical = F.regexp_replace(F.lower(text), _LINE_OPENING, "")
@@ -102,22 +124,37 @@ def _digest(lines: Column) -> Column:
 
 
 def _known_digests(catalogue: DataFrame) -> Staged:
-    lines = catalogue.select("licence", F.split(_canonical_lines("text"), "\n").alias("lines"))
-    usable = lines.where("licence IS NOT NULL AND array_max(lines) != ''")
-    wordings = usable.groupBy(_digest(F.col("lines")).alias("digest"))
-    return stage(wordings.agg(F.collect_set("licence").alias("licences")))
+    """The digest of each ``part`` of each ``wording``, which is ``cut`` in one and by paragraph."""
+
+    def digest(text: Column) -> Column:
+        return _digest(F.split(text, "\n"))
+
+    paragraphs = F.transform(F.split("text", _PARAGRAPH_BREAK), digest)
+    cuts = F.explode(F.array(F.array("wording"), paragraphs)).alias("parts")
+    return stage(
+        catalogue.select("licence", F.btrim(_canonical_lines("text"), F.lit("\n")).alias("text"))
+        .where("licence IS NOT NULL AND text != ''")
+        .withColumn("wording", digest(F.col("text")))
+        .select("licence", "wording", cuts)
+        .distinct()
+        .selectExpr("*", "xxhash64(parts) AS cut", "size(parts) AS n_parts")
+        .selectExpr("licence", "wording", "cut", "n_parts", "posexplode(parts) AS (part, digest)")
+    )
 
 
 def _units(docs: DataFrame) -> DataFrame:
-    """The digest of each text, of its paragraphs of several lines, and of its lines."""
+    """The digest of each text, of its paragraphs and of its lines.
+
+    A paragraph of one line serves only as a part of a wording; every other unit ``stands_alone``.
+    """
 
-    def unit(scope: str, position: Column, digest: Column) -> Column:
-        fields = F.lit(scope).alias("scope"), position.alias("position"), digest.alias("digest")
-        return F.struct(*fields)
+    def unit(scope: str, position: Column, digest: Column, alone: Column | bool = True) -> Column:
+        fields = {"scope": scope, "position": position, "digest": digest, "stands_alone": alone}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
     def paragraph(text: Column, position: Column) -> Column:
-        is_wrapped = F.btrim(text, F.lit("\n")).contains("\n") & (F.size("paragraphs") > 1)
-        return unit("paragraph", position, F.when(is_wrapped, _digest(F.split(text, "\n"))))
+        digest = F.when(F.size("paragraphs") > 1, _digest(F.split(text, "\n")))
+        return unit("paragraph", position, digest, F.btrim(text, F.lit("\n")).contains("\n"))
 
     def line(text: Column, position: Column) -> Column:
         return unit("line", position, F.when(text != "", F.sha2(text, 256)))
@@ -127,7 +164,8 @@ def _units(docs: DataFrame) -> DataFrame:
     return (
         distinct_documents(id_and_text(docs))
         .select("doc_id", _canonical_lines("text").alias("text"))
-        .withColumns({"lines": F.split("text", "\n"), "paragraphs": F.split("text", "\n\n+")})
+        .withColumn("lines", F.split("text", "\n"))
+        .withColumn("paragraphs", F.split("text", _PARAGRAPH_BREAK))
         .select("doc_id", F.inline(units))
         .where("digest IS NOT NULL")
     )

@@ -49,6 +49,31 @@ def test_notices_are_found_as_lines_and_as_paragraphs(spark):
     ]
 
 
+def test_a_licence_inside_a_longer_text_needs_all_its_paragraphs_in_a_row(spark):
+    def source_file(*paragraphs):
+        comment = textwrap.indent("\n\n".join(paragraphs), "# ", lambda line: True)
+        return f"#!/bin/sh\n# Copyright (c) 2020 A. Example\n{comment}\n\necho hello\n"
+
+    grant, condition, disclaimer = MIT_TERMS.strip().split("\n\n")
+    texts = [
+        source_file(grant, condition, disclaimer),
+        source_file(*(text.replace("\n", " ") for text in (grant, condition, disclaimer) * 2)),
+        source_file(grant, disclaimer),
+        source_file(grant, disclaimer, condition),
+        source_file(grant, condition, "It shall be used for good.", disclaimer),
+        source_file(grant, condition, condition),
+    ]
+    docs, catalogue = frame(spark, texts), standard_licences(spark)
+    found = records(find_licences(docs, catalogue.union(catalogue)).drop("digest"))
+    assert sorted(tuple(row.values()) for row in found) == [
+        (0, "MIT", "paragraphs", 1),
+        (1, "MIT", "paragraphs", 1),
+        (1, "MIT", "paragraphs", 4),
+    ]
+    for doc_id, row in by_id(scan_licences(docs, catalogue)).items():
+        assert (row["licences"], row["is_licence"]) == (["MIT"] * (doc_id < 2), False)
+
+
 def test_a_folder_of_texts_is_a_catalogue_and_blank_entries_match_nothing(spark, tmp_path):
     (tmp_path / "Example-1.0.txt").write_text("Copyright <year> <owner>\n1. Be kind.\n2. Share.\n")
     listed = [("Twin", "be kind, share"), ("Blank", " .\n"), ("Null", None), (None, "other")]
