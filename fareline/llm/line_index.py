@@ -54,6 +54,15 @@ def hashed_lines(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.transform(trimmed, key_hash).alias("hashes"))
 
 
+def _counted(lines: DataFrame) -> DataFrame:
+    once = lines.select(F.explode(F.array_compact(F.array_distinct("hashes"))).alias("hex"))
+    return once.groupBy(F.unhex("hex")).count().toDF("hash", "n_documents")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hash").agg(F.sum("n_documents").alias("n_documents"))
+
+
 class LineIndex:
     """In how many documents each line was seen, counted exactly up to ``min_documents``.
 
@@ -91,10 +100,8 @@ class LineIndex:
         """Like ``add``, for the ``hashed_lines`` of a batch."""
         runs = self.runs()
         if batch > (runs[-1].last if runs else -1):
-            once = lines.select(F.explode(F.array_compact(F.array_distinct("hashes"))).alias("hex"))
-            counts = once.groupBy(F.unhex("hex")).count().toDF("hash", "n_documents")
             known = self._read(runs).where(self._is_common).hint("merge")
-            uncommon = counts.join(known, "hash", "left_anti")
+            uncommon = _counted(lines).join(known, "hash", "left_anti")
             self._write(sized_like(uncommon, lines), Run(batch, batch, 0))
         self._compact()
 
@@ -103,9 +110,17 @@ class LineIndex:
         return self._merged(self.runs()).where(self._is_common).select("hash")
 
     def strip(self, docs: DataFrame) -> DataFrame:
-        """Documents without the lines that are common by now, as ``drop_common_lines`` gives."""
+        """Documents without the lines that are common by now, as ``drop_common_lines`` gives.
+
+        The runs are narrowed to the lines of these documents before their counts are summed. For a
+        batch whose hashes can be broadcast, nothing else of the index is shuffled.
+        """
         texts = distinct_documents(id_and_text(docs))
-        return _without(texts, hashed_lines(texts), self.common_lines())
+        with scratch(self._spark) as keep:
+            lines = keep(hashed_lines(texts)).rows
+            wanted = keep(_counted(lines).select("hash"))
+            counts = _summed(self._read(self.runs()).join(wanted.lookup, "hash", "left_semi"))
+            return _without(texts, lines, counts.where(self._is_common).select("hash"))
 
     def _compact(self) -> None:
         while True:
@@ -119,8 +134,7 @@ class LineIndex:
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         stored = self._read(runs)
-        summed = stored.groupBy("hash").agg(F.sum("n_documents").alias("n_documents"))
-        return sized_like(summed, stored)
+        return sized_like(_summed(stored), stored)
 
     def _read(self, runs: list[Run]) -> DataFrame:
         if not runs:

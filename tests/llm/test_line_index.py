@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from fareline.llm import line_index
 from fareline.llm.line_index import LineIndex, Run, drop_common_lines
 from tests.llm.corpora import by_id, frame
 
@@ -50,3 +51,19 @@ def test_counts_add_up_over_batches_restarts_and_compactions(spark, tmp_path):
     parts = stored_rows(tmp_path, compacted)
     assert sorted(row["n_documents"] for part in parts for row in part) == [1, 1, 1, 1, 4]
     assert all(part == sorted(part, key=lambda row: row["hash"]) for part in parts)
+
+
+def test_cleaning_a_batch_sums_only_the_counts_of_its_own_lines(spark, tmp_path, monkeypatch):
+    index = LineIndex(spark, str(tmp_path), min_documents=501)
+    index.add(frame(spark, [f"footer\nstory {n}" for n in range(500)]), 0)
+    latest = frame(spark, {500: "news\nFooter"})
+    index.add(latest, 1)
+    summed, sizes = line_index._summed, []
+
+    def counting(counts):
+        sizes.append(counts.count())
+        return summed(counts)
+
+    monkeypatch.setattr(line_index, "_summed", counting)
+    assert by_id(index.strip(latest))[500]["text"] == "news"
+    assert sizes == [3]
