@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,12 @@ _SUBJECTS = ("", *(f"This {thing} is" for thing in ("code", "file", "project", "
 _VERBS = ("distributed under", "licensed under", "published under", "released under")
 _ARTICLES = ("", "a", "the", "the terms of the")
 
+# The forms of a licence's title, from its name and its identifier.
+_TITLES = ("{0}", "{0} ({1})", "The {0}", "The {0} ({1})")
+
+# The blank lines between numbered conditions, which many copies leave out.
+_BETWEEN_ITEMS = r"\n\n(?=[2-9]\. )"
+
 # The conditions that Creative Commons licences combine, with their full names.
 _CONDITIONS = {
     "BY": "Attribution",
@@ -33,11 +40,13 @@ _VERSIONED = (
 
 # The usual names of the other licences.
 _NAMES = {
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
     "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
     "CC0-1.0": ("CC0", "CC0 1.0", "CC0 1.0 Universal"),
     "ISC": ("ISC License",),
     "MIT": ("MIT", "MIT License"),
+    "Zlib": ("zlib License",),
 }
 
 # The published texts of the short licences and of the standard file headers.
@@ -75,6 +84,11 @@ _BSD_THIRD_CONDITION = """
 endorse or promote products derived from this software without specific prior written permission.
 """
 
+_BSD_AUTHOR_CONDITION = """
+3. The name of the author may not be used to endorse or promote products derived from this software
+without specific prior written permission.
+"""
+
 _BSD_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
@@ -86,10 +100,14 @@ IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISI
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
-_ISC_TERMS = """
+_ISC_GRANT = """
 Permission to use, copy, modify, {} distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all
-copies.
+hereby granted"""
+
+_ISC_CONDITION = """,
+provided that the above copyright notice and this permission notice appear in all copies"""
+
+_ISC_DISCLAIMER = """.
 
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
 SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
@@ -99,6 +117,23 @@ OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFOR
 SOFTWARE.
 """
 
+_ZLIB_TERMS = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+
+3. This notice may not be removed or altered from any source distribution.
+"""
+
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -125,17 +160,20 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 """
 
 _WHOLE_TEXTS = (
+    ("0BSD", _ISC_GRANT.format("and/or") + _ISC_DISCLAIMER),
     ("Apache-2.0", _APACHE_HEADER),
     ("Apache-2.0", _APACHE_HEADER + _APACHE_DISCLAIMER),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD_CONDITION + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_AUTHOR_CONDITION + _BSD_DISCLAIMER),
     ("GPL-2.0-or-later", _GPL_HEADER.format(2)),
     ("GPL-3.0-or-later", _GPL_HEADER.format(3)),
-    ("ISC", _ISC_TERMS.format("and")),
-    ("ISC", _ISC_TERMS.format("and/or")),
+    ("ISC", _ISC_GRANT.format("and") + _ISC_CONDITION + _ISC_DISCLAIMER),
+    ("ISC", _ISC_GRANT.format("and/or") + _ISC_CONDITION + _ISC_DISCLAIMER),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", MIT_TERMS),
     ("MPL-2.0", _MPL_HEADER),
+    ("Zlib", _ZLIB_TERMS),
 )
 
 
@@ -144,7 +182,9 @@ def standard_licences(spark: SparkSession) -> DataFrame:
     names = _usual_names()
     texts = [(licence, f"SPDX-License-Identifier: {licence}") for licence in names]
     for licence, text in _WHOLE_TEXTS:
-        texts += [(licence, f"{title}\n{text}") for title in ("", *names.get(licence, ()))]
+        forms = product(_TITLES, names.get(licence, ()))
+        texts += [(licence, f"{form.format(name, licence)}\n{text}") for form, name in forms]
+        texts += [(licence, text), (licence, re.sub(_BETWEEN_ITEMS, "\n", text))]
     openings = F.lit([" ".join(words) for words in product(_SUBJECTS, _VERBS, _ARTICLES)])
     notices = (
         _catalogue(spark, [(licence, name) for licence in names for name in names[licence]])

@@ -1,10 +1,10 @@
 """Recognising licences by the digest of their canonical text.
 
 Two wordings of a licence have the same canonical text if they differ only in case, punctuation,
-spacing, line wrapping, comment marks, list numbers, copyright lines or equivalent spellings.
-Digests of these texts are hash-joined to a catalogue, so a match is always of an entire text: a
-changed or added word, such as "not", makes it another text. Inside a longer document, such as at
-the top of a source file, a licence matches if the digests of all its paragraphs follow each other.
+spacing, line wrapping, comment marks, list numbers, copyright lines, holders' names or equivalent
+spellings. Digests of these texts are hash-joined to a catalogue, so a match is always of an entire
+text: a changed or added word, such as "not", makes it another text. Inside a longer document, such
+as a source file, a licence matches if the digests of all its paragraphs follow each other.
 """
 
 from __future__ import annotations
@@ -41,6 +41,14 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# The words before and after the places where the terms name their holder.
+_AROUND_NAMES = (
+    ("neither the name of", "nor the names"),
+    ("software is provided by", "as is and"),
+    ("event shall", "be liable"),
+)
+_NAME = r"(?:\n?.){1,100}?\n?"
+
 # What opens a line without belonging to the terms: a copyright statement, which must have a sign or
 # a year so that "copyright notice" after a wrap stays, or the number of a list item.
 _COPYRIGHT = r"(?:copyright:? *(?:\(c\)|©|\d{4}|[<\[{](?:year|yyyy))|©|\(c\) *\d{4})"
@@ -115,7 +123,11 @@ def _canonical_lines(text: str) -> Column:
     canonical = F.regexp_replace(F.lower(text), _LINE_OPENING, "")
     for spelling, form in EQUIVALENT_SPELLINGS.items():
         canonical = F.replace(canonical, F.lit(spelling), F.lit(form))
-    return F.regexp_replace(F.replace(canonical, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
+    canonical = F.regexp_replace(F.replace(canonical, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
+    for before, after in _AROUND_NAMES:
+        naming = (before + _NAME + after).replace(" ", r"\n?")
+        canonical = F.regexp_replace(canonical, naming, (before + after).replace(" ", ""))
+    return canonical
 
 
 def _digest(lines: Column) -> Column:

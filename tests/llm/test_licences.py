@@ -74,6 +74,21 @@ def test_a_licence_inside_a_longer_text_needs_all_its_paragraphs_in_a_row(spark)
         assert (row["licences"], row["is_licence"]) == (["MIT"] * (doc_id < 2), False)
 
 
+def test_the_holder_may_be_named_in_the_terms(spark):
+    catalogue = standard_licences(spark)
+    terms = catalogue.where("text LIKE '_Redistribution%\n\n3. Neither%'").first().text
+    named = terms.replace("of the copyright holder nor", "of Example\nWidgets, Inc.\nnor")
+    named = named.replace("THE COPYRIGHT HOLDERS", "EXAMPLE").replace("THE COPYRIGHT HOLDER", "IT")
+    tight = named.replace("\n\n2.", "\n *").replace("\n\n3.", "\n *")
+    texts = [named, f"A preface.\n{tight}\nint main;", named.replace("without specific", "with")]
+    scanned = by_id(scan_licences(frame(spark, texts), catalogue))
+    assert [(scanned[n]["licences"], scanned[n]["is_licence"]) for n in range(3)] == [
+        (["BSD-3-Clause"], True),
+        (["BSD-3-Clause"], False),
+        ([], False),
+    ]
+
+
 def test_a_folder_of_texts_is_a_catalogue_and_blank_entries_match_nothing(spark, tmp_path):
     (tmp_path / "Example-1.0.txt").write_text("Copyright <year> <owner>\n1. Be kind.\n2. Share.\n")
     listed = [("Twin", "be kind, share"), ("Blank", " .\n"), ("Null", None), (None, "other")]
