@@ -118,6 +118,19 @@ def test_edited_and_reordered_passages_are_found_and_short_ones_are_not(spark):
     ]
 
 
+def test_nearly_all_passages_with_scattered_edits_are_found(spark):
+    writer, texts = Writer(3), []
+    kinds = [(55, 1), (80, 4), (150, 15), (400, 40)]
+    for length, edits in kinds * 100:
+        passage = writer.words(length)
+        for words in (passage, writer.edited(passage, edits)):
+            texts.append(" ".join([*writer.words(60), *words, *writer.words(60)]))
+    passages = records(find_passages(frame(spark, texts)))
+    assert all(row["doc_id"] % 2 and row["source_id"] == row["doc_id"] - 1 for row in passages)
+    found = [doc_id // 2 % len(kinds) for doc_id in {row["doc_id"] for row in passages}]
+    assert all(found.count(kind) >= 95 for kind in range(len(kinds)))
+
+
 def test_a_passage_is_found_although_each_of_its_pieces_is_older(spark):
     writer = Writer(3)
     passage = writer.words(52)
