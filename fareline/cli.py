@@ -67,6 +67,7 @@ _ARGUMENTS = {
     "fares": {"help": "Parquet table of typed fares"},
     "root": {"help": "folder for the job's tables and state"},
     "table": {"help": "folder of the table to write"},
+    "merged": {"help": "folder of a table that 'upsert' keeps"},
     "log": {"help": "text file to which the run's time and memory are appended"},
     "logs": {"help": "folder of timing logs"},
     "tracking": {"help": "folder of the experiment store"},
@@ -188,6 +189,12 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
     CurrentFares(args.table).merge(read_numbered_lines(spark, args.input))
 
 
+@_job("merged", "table")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Copy the current rows of a merged table into a new one without old revisions."""
+    CurrentFares(args.merged).compact_into(spark, args.table)
+
+
 @_job("fares", "model", "--csv")
 def _fit(spark: SparkSession, args: Arguments) -> None:
     """Fit the price model on all usable fares and save it."""

@@ -84,6 +84,18 @@ class CurrentFares:
         compared = delivery.table.join(known, "row_index", "left").fillna({"revision": 0})
         self._table.append(compared.where(f"revision = 0 OR {_ORIGIN} > known_origin"))
 
+    def compact_into(self, spark: SparkSession, path: str) -> CurrentFares:
+        """Start a new table with only the current rows, to take this one's place.
+
+        Reading costs more with every replaced revision; the copy has none. Its rows keep their
+        origins, so later merges have the same effect on it. This table is left as it is.
+        """
+        compacted = CurrentFares(path)
+        if not compacted._table.is_empty(spark):
+            raise FileExistsError(path)
+        compacted._table.append(self.read(spark).withColumn("revision", F.lit(0)))
+        return compacted
+
 
 def _current(stored: DataFrame) -> DataFrame:
     replaced = stored.where("revision > 0").selectExpr("row_index", "revision - 1 AS revision")

@@ -313,6 +313,32 @@ def test_a_merge_writes_only_the_rows_that_it_changes(spark, delivered, tmp_path
     assert spark.read.parquet(str(table)).count() == current.count() + 2 == ROWS + 3
 
 
+def test_a_compacted_table_has_no_old_revisions_and_merges_alike(spark, delivered, tmp_path):
+    def deliver(folder, day):
+        folder.mkdir(exist_ok=True)
+        resent = f"{HEADER}\n5,A0,F1,X,Dawn,one,Dusk,Y,0,2.5,3,{day}\n"
+        (folder / f"day{day}.csv").write_text(resent)
+        return folder
+
+    def prices():
+        return [row.price for row in CurrentFares(new).read(spark).where("row_index = 5").collect()]
+
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    run("upsert", delivered, old)
+    run("upsert", deliver(tmp_path / "later", 4), old)
+    run("compact", old, new)
+    stored = spark.read.parquet(new).drop("revision", "segment")
+    assert_same_rows(records(stored), records(CurrentFares(old).read(spark)))
+    assert spark.read.parquet(old).count() == stored.count() + 1
+
+    run("upsert", deliver(tmp_path / "stale", 3), new)
+    assert prices() == [4]
+    run("upsert", deliver(tmp_path / "later", 5), new)
+    assert prices() == [5]
+    with pytest.raises(FileExistsError):
+        CurrentFares(old).compact_into(spark, new)
+
+
 def test_recording_the_same_reports_again_stores_nothing(spark, tmp_path):
     early, late = datetime(2026, 1, 1), datetime(2026, 2, 1)
     store = ExperimentStore(spark, str(tmp_path))
