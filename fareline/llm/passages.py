@@ -4,10 +4,15 @@ Seeds are hashes of runs of words. Each occurrence of a seed is joined to the fi
 corpus only, so a passage that a billion documents share gives a billion anchors, not their square.
 
 1. Short seeds, sampled as minimizers, anchor passages that have been edited.
-2. A seed that occurs more than twice is *crowded*: its later occurrences never meet each other.
-   Where crowded seeds follow each other closely, every run of ``min_words`` words is a seed too. A
-   verbatim passage is thus found even if its pieces first occur in different documents.
-3. The anchors between two documents are chained and aligned (see ``chaining``).
+2. A seed that occurs more than twice is *crowded*: its later occurrences never meet each other, and
+   its first one may lie outside any passage. So three more kinds are taken around crowded seeds:
+
+   - Every run of ``min_words`` words, where they follow each other closely. A verbatim passage is
+     thus found even if its pieces first occur in different documents.
+   - Short seeds at a dense spacing, which the few words between two edits still hold.
+   - Couples of nearby crowded seeds, whatever lies between them. These lead an edited passage to
+     the first document that has both, past those that have only a piece of it.
+3. The anchors between two documents, even a single one, are chained and aligned (see ``chaining``).
 """
 
 from __future__ import annotations
@@ -16,14 +21,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.names import named
 from fareline.llm.arrays import (
+    GOLDEN,
     bounds_of,
     first_occurrences,
     mix,
@@ -39,9 +46,10 @@ from fareline.llm.corpus import distinct_documents, id_and_text
 from fareline.llm.staging import Stage, scratch, stage
 from fareline.llm.text_blocks import TextBlock, text_blocks
 
-_SEED_SCHEMA = "seed bigint, doc_id bigint, position int, is_first boolean"
+_SEED_SCHEMA = "seed bigint, doc_id bigint, position int, length int, is_first boolean"
 _WORD_SCHEMA = "doc_id bigint, words binary"
 _PASSAGE_COLUMNS = ("doc_id", "source_id", *Match._fields)
+_PASSAGE_SCHEMA = ", ".join(f"{name} bigint" for name in _PASSAGE_COLUMNS)
 
 # For alignment a word is a hash of this type, and a text the bytes of these.
 _WORD = np.dtype(np.uint32)
@@ -52,12 +60,14 @@ class PassageRule:
     """A passage has ``min_words`` words, of which ``min_identity`` align without an edit.
 
     A short seed has ``seed_words`` words, and one is taken from every ``seed_spacing`` in a row.
+    Within ``min_words`` of a crowded seed, one is also taken from every ``dense_spacing``.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 8
     seed_spacing: int = 16
+    dense_spacing: int = 4
 
     def __post_init__(self) -> None:
         if self.min_words < 2 * (self.seed_words + self.seed_spacing - 1):
@@ -69,8 +79,9 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 
     Returns doc_id, source_id, the words from ``start`` up to ``end`` (counted from 0), the same in
     the source, and the edits between them. Words are compared with A to Z in lower case. Every
-    verbatim repeat of ``min_words`` words is covered; an edited one is if two of its short seeds
-    are intact and first occur in the same source. Passages from different sources may overlap.
+    verbatim repeat of ``min_words`` words is covered; an edited one is looked for wherever one of
+    its seeds, or a couple of them, first occurs. Passages from different sources may overlap, but
+    each has words that those from smaller source ids do not cover.
 
     Repeats within one document are not looked for, and a text that is shorter than a passage has
     none. Null or repeated ids are treated as in ``distinct_documents``.
@@ -102,36 +113,35 @@ def _passages(texts: DataFrame, rule: PassageRule) -> Iterator[DataFrame]:
     """The passages, which can be read while the block runs."""
     with scratch(texts.sparkSession) as keep:
         short = _shared_seeds(_short_seeds(texts, rule), keep)
-        extent = F.max("position") - F.min("position")
-        spread = short.groupBy("doc_id").agg(extent.alias("extent"))
-        involved = keep(spread.where(f"extent >= {rule.seed_words}").select("doc_id"))
+        involved = keep(short.select("doc_id").distinct())
         words = keep(texts.join(involved.lookup, "doc_id").mapInArrow(_words, _WORD_SCHEMA)).rows
-        long = _shared_seeds(_long_seeds(_crowded_stretches(short, rule), words, rule), keep)
-        anchors = _anchors(short, rule.seed_words).unionByName(_anchors(long, rule.min_words))
-        yield _aligned(_pairs(anchors, words, rule), rule)
+        further = _shared_seeds(_crowd_seeds(short, words, rule), keep)
+        anchors = _anchors(short.unionByName(further))
+        yield _from_first_sources(_aligned(_pairs(anchors, words, rule), rule))
 
 
 def _short_seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The smallest seeds of every ``seed_spacing`` in a row, which both copies of a text choose."""
-
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches, lower=True):
-            bounds, place = block.word_bounds, positions(block.word_bounds)
+            bounds = block.word_bounds
             seeds = window_hashes(block.word_hashes(), bounds, rule.seed_words)
-            least = _sliding(np.minimum, seeds, rule.seed_spacing)
-            least[remaining(bounds) < rule.seed_words + rule.seed_spacing - 1] = 0
-            is_least = seeds == _sliding(np.maximum, least[::-1], rule.seed_spacing)[::-1]
-
-            # Inside a run of one word all seeds tie. Two per spacing are enough, and are crowded.
-            changes = run_starts(seeds)
-            is_needed = changes | np.roll(changes, -1) | (place % rule.seed_spacing < 2)
-            chosen = np.flatnonzero(is_least & is_needed)
-            ids = rows["doc_id"].to_numpy()[owners(bounds)[chosen]]
-            yield _seed_rows(seeds[chosen], ids, place[chosen])
+            chosen = np.flatnonzero(_minimizers(seeds, bounds, rule.seed_words, rule.seed_spacing))
+            yield _seed_rows(rows, bounds, seeds[chosen], chosen, rule.seed_words)
 
     return texts.mapInArrow(sample, _SEED_SCHEMA)
 
 
+def _minimizers(seeds: np.ndarray, bounds: np.ndarray, length: int, spacing: int) -> np.ndarray:
+    """Marks the smallest seeds of every ``spacing`` in a row, which all copies of a text choose."""
+    least = _sliding(np.minimum, seeds, spacing)
+    least[remaining(bounds) < length + spacing - 1] = 0
+    is_least = seeds == _sliding(np.maximum, least[::-1], spacing)[::-1]
+
+    # Inside a run of one word all seeds tie. Two per spacing are enough, and are crowded.
+    changes = run_starts(seeds)
+    return is_least & (changes | np.roll(changes, -1) | (positions(bounds) % spacing < 2))
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of the ``width`` values from each one on."""
     result, reach = values.copy(), 1
@@ -142,10 +152,21 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return result
 
 
-def _seed_rows(seeds: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    is_first = first_occurrences(within_sequence(seeds, ids))
-    columns = [seeds.view(np.int64), ids, places.astype(np.int32), is_first]
-    return pa.record_batch(columns, ["seed", "doc_id", "position", "is_first"])
+def _seed_rows(
+    rows: pa.RecordBatch, bounds: np.ndarray, seeds: np.ndarray, places: np.ndarray, length: int
+) -> pa.RecordBatch:
+    """Seeds that stand for ``length`` words from these places among the words of all rows."""
+    owner = np.searchsorted(bounds, places, "right") - 1
+    ids = rows["doc_id"].to_numpy()[owner]
+    return pa.record_batch(
+        {
+            "seed": seeds.view(np.int64),
+            "doc_id": ids,
+            "position": (places - bounds[owner]).astype(np.int32),
+            "length": np.full(len(seeds), length, np.int32),
+            "is_first": first_occurrences(within_sequence(seeds, ids)),
+        }
+    )
 
 
 def _shared_seeds(seeds: DataFrame, keep: Stage) -> DataFrame:
@@ -173,68 +194,99 @@ def _excerpt(words: str, start: str, end: str) -> str:
     return f"substring({words}, {size} * {start} + 1, {size} * ({end} - {start})) AS {words}"
 
 
-def _crowded_stretches(short: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document, the stretches where crowded seeds leave room for a verbatim passage."""
-    along = Window.partitionBy("doc_id").orderBy("position")
-    opens = F.col("position") - F.lag("position").over(along) > rule.seed_spacing
-    margin = rule.seed_spacing - 1
-    start = F.greatest(F.min("position") - margin, F.lit(0)).alias("start")
-    end = (F.max("position") + rule.seed_words + margin).alias("end")
-    return (
-        short.where("is_crowded")
-        .withColumn("opens", opens)
-        .withColumn("stretch", F.count_if("opens").over(along))
-        .groupBy("doc_id", "stretch")
-        .agg(start, end)
-        .where(f"end - start >= {rule.min_words}")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
-    )
-
+def _crowd_seeds(short: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
+    """The long, the dense and the coupled seeds around each document's crowded ones."""
 
-def _long_seeds(stretches: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """The seed of every run of ``min_words`` words inside a stretch."""
-
-    def enumerate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, starts, excerpts = zip(
-                *(
-                    (row["doc_id"], start, np.frombuffer(row["words"], _WORD)[start:end])
-                    for row in batch.to_pylist()
-                    for start, end in sorted(tuple(span.values()) for span in row["stretches"])
-                )
-            )
-            bounds = bounds_of(np.array([len(excerpt) for excerpt in excerpts]))
-            hashes = mix(np.concatenate(excerpts).astype(np.uint64))
-            whole = remaining(bounds) >= rule.min_words
-            seeds = window_hashes(hashes, bounds, rule.min_words)[whole]
-            owner = owners(bounds)[whole]
-            places = np.array(starts)[owner] + positions(bounds)[whole]
-            yield _seed_rows(seeds, np.array(ids)[owner], places)
-
-    return words.join(stretches, "doc_id").mapInArrow(enumerate_runs, _SEED_SCHEMA)
-
-
-def _anchors(shared: DataFrame, length: int) -> DataFrame:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            texts = [np.frombuffer(text, _WORD) for text in rows["words"].to_pylist()]
+            bounds = bounds_of(np.array([len(text) for text in texts]))
+            hashes = mix(np.concatenate(texts).astype(np.uint64))
+            owner = owners(bounds_of(rows["crowded"].value_lengths().to_numpy()))
+            position, *firsts = (field.to_numpy() for field in rows["crowded"].flatten().flatten())
+            crowded = _Crowded(bounds[owner] + position, bounds[owner], bounds[owner + 1], *firsts)
+
+            chosen = crowded.run_places(rule)
+            runs = window_hashes(hashes, bounds, rule.min_words)[chosen]
+            yield _seed_rows(rows, bounds, runs, chosen, rule.min_words)
+
+            seeds, near = window_hashes(hashes, bounds, rule.seed_words), crowded.surroundings(rule)
+            chosen = near[_minimizers(seeds, bounds, rule.seed_words, rule.dense_spacing)[near]]
+            yield _seed_rows(rows, bounds, seeds[chosen], chosen, rule.seed_words)
+            yield _seed_rows(rows, bounds, *crowded.couples(seeds, rule), rule.seed_words)
+
+    listed = F.sort_array(F.collect_list(F.struct("position", "source_id", "source_position")))
+    by_document = short.where("is_crowded").groupBy("doc_id").agg(listed.alias("crowded"))
+    return words.join(by_document, "doc_id").mapInArrow(sample, _SEED_SCHEMA)
+
+
+class _Crowded(NamedTuple):
+    """The crowded seeds of texts laid end to end, with their text's bounds and first occurrence."""
+
+    places: np.ndarray
+    text_starts: np.ndarray
+    text_ends: np.ndarray
+    source_ids: np.ndarray
+    source_positions: np.ndarray
+
+    def run_places(self, rule: PassageRule) -> np.ndarray:
+        """Where a verbatim passage can start that has only crowded seeds."""
+        opens = run_starts(self.text_starts)
+        opens[1:] |= np.diff(self.places) > rule.seed_spacing
+        margin = rule.seed_spacing - 1
+        starts = np.maximum(self.places - margin, self.text_starts)
+        ends = np.minimum(self.places + rule.seed_words + margin, self.text_ends)
+        return _places_in(starts[opens], ends[np.roll(opens, -1)] - rule.min_words + 1)
+
+    def surroundings(self, rule: PassageRule) -> np.ndarray:
+        """The places within ``min_words`` of a crowded seed."""
+        starts = np.maximum(self.places - rule.min_words, self.text_starts)
+        return _places_in(starts, np.minimum(self.places + rule.min_words + 1, self.text_ends))
+
+    def couples(self, seeds: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+        """For two different seeds up to ``min_words`` apart, a hash at each of their places.
+
+        Two that first occur together are anchored there already, and need no couple.
+        """
+
+        def together(texts: np.ndarray, places: np.ndarray, step: int) -> np.ndarray:
+            gap = places[step:] - places[:-step]
+            is_near = (rule.seed_words <= gap) & (gap <= rule.min_words)
+            return is_near & (texts[step:] == texts[:-step])
+
+        own, found = seeds[self.places], []
+        for step in range(1, rule.min_words + 1):
+            is_couple = together(self.text_starts, self.places, step) & (own[step:] != own[:-step])
+            is_couple &= ~together(self.source_ids, self.source_positions, step)
+            found.append((self.places[:-step][is_couple], self.places[step:][is_couple]))
+        left, right = np.concatenate(found, axis=1)
+        hashes = mix(seeds[left] * GOLDEN + seeds[right])
+        return np.concatenate([hashes, ~hashes]), np.concatenate([left, right])
+
+
+def _places_in(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each place in any of these ranges, whose starts and ends both ascend."""
+    starts = np.maximum(starts, np.append(0, ends[:-1]))
+    bounds = bounds_of(np.maximum(ends - starts, 0))
+    return starts[owners(bounds)] + positions(bounds)
+
+
+def _anchors(shared: DataFrame) -> DataFrame:
     """Exact matches with earlier documents. Overlapping seeds are merged before the shuffle."""
     diagonal = (F.col("source_position") - F.col("position")).alias("diagonal")
-    ends = F.min("position").alias("start"), (F.max("position") + length).alias("end")
+    ends = F.min("position").alias("start"), F.expr("max(position + length) AS end")
     return (
         shared.where("doc_id != source_id")
-        .groupBy("doc_id", "source_id", diagonal, F.expr(f"position div {length} AS cell"))
+        .groupBy("doc_id", "source_id", diagonal, "length", F.expr("position div length AS cell"))
         .agg(*ends, F.bool_and("is_crowded").alias("is_crowded"))
     )
 
 
 def _pairs(anchors: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """Per document and source, their sorted anchors and the words of both around these.
-
-    Two documents that share no more than a common phrase are not aligned.
-    """
+    """Per document and source, their sorted anchors and the words of both around these."""
     anchor = "array(start, end, diagonal, int(is_crowded))"
     figures = {
         "anchors": f"flatten(sort_array(collect_list({anchor})))",
-        "is_phrase": f"bool_and(is_crowded) AND max(end) - min(start) < {2 * rule.seed_words}",
         "offset": f"greatest(min(start) - {rule.min_words}, 0)",
         "limit": f"max(end) + {rule.min_words}",
         "source_offset": f"greatest(min(start + diagonal) - {rule.min_words}, 0)",
@@ -244,7 +296,6 @@ def _pairs(anchors: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame
     return (
         anchors.groupBy("doc_id", "source_id")
         .agg(*named(figures))
-        .where("NOT is_phrase")
         .join(words, "doc_id")
         .selectExpr(*kept, "source_limit", _excerpt("words", "offset", "limit"))
         .join(words.toDF("source_id", "source_words"), "source_id")
@@ -265,11 +316,32 @@ def _aligned(pairs: DataFrame, rule: PassageRule) -> DataFrame:
         for batch in batches:
             anchors = (listed.values.to_numpy() for listed in batch["anchors"])
             each = map(passages_of, batch.drop_columns("anchors").to_pylist(), anchors)
-            found = [passage for passages in each for passage in passages]
-            columns = np.array(found, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T
-            yield pa.record_batch(dict(zip(_PASSAGE_COLUMNS, columns)))
+            yield _passage_rows([passage for passages in each for passage in passages])
+
+    return pairs.mapInArrow(align, _PASSAGE_SCHEMA)
+
+
+def _from_first_sources(passages: DataFrame) -> DataFrame:
+    """The passages with words that none from an earlier source has; a crowd offers many sources."""
+
+    def adding_words(doc_id: int, found: list[list[int]]) -> Iterator[tuple[int, ...]]:
+        covered = bytearray(max(end for _, _, end, *_ in found))
+        for source_id, start, end, *rest in sorted(found):
+            if covered.find(0, start, end) >= 0:
+                covered[start:end] = b"\1" * (end - start)
+                yield doc_id, source_id, start, end, *rest
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _passage_rows([kept for row in batch.to_pylist() for kept in adding_words(**row)])
+
+    listed = F.collect_list(F.array(*_PASSAGE_COLUMNS[1:])).alias("found")
+    return passages.groupBy("doc_id").agg(listed).mapInArrow(select, _PASSAGE_SCHEMA)
+
 
-    return pairs.mapInArrow(align, ", ".join(f"{name} bigint" for name in _PASSAGE_COLUMNS))
+def _passage_rows(passages: list[tuple[int, ...]]) -> pa.RecordBatch:
+    columns = np.array(passages, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T
+    return pa.record_batch(dict(zip(_PASSAGE_COLUMNS, columns)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,6 +69,10 @@ def assert_complete_and_real(spark, texts):
     assert any(repeats.values())
     for doc_id, places in repeats.items():
         assert places <= covered_words(passages, doc_id)
+    assert_real(passages, texts)
+
+
+def assert_real(passages, texts):
     words = {doc_id: words_of(lowered(text)) for doc_id, text in texts.items()}
     for p in passages:
         ours = words[p["doc_id"]][p["start"] : p["end"]]
@@ -140,6 +144,28 @@ def test_a_passage_is_found_although_each_of_its_pieces_is_older(spark):
     assert [tuple(row.values()) for row in found] == [(12, 11, 30, 82, 30, 82, 0)]
 
 
+@pytest.mark.parametrize("piece", [12, 30])
+def test_an_edited_passage_is_found_although_each_of_its_pieces_is_older(spark, piece):
+    writer = Writer(5)
+    passage = writer.words(150)
+    edited = [f"other{i}" if i % 30 == 15 else word for i, word in enumerate(passage)]
+    parts = [passage[i : i + piece] for i in range(0, 144, 4)] + [passage, edited]
+    texts = [" ".join([*writer.words(30), *part, *writer.words(30)]) for part in parts]
+    found = records(find_passages(frame(spark, texts)))
+    assert [tuple(row.values()) for row in found] == [(37, 36, 30, 180, 30, 180, 5)]
+
+
+def test_nearly_all_of_a_crowd_of_edited_copies_are_found(spark):
+    writer, texts = Writer(6), {}
+    for _ in range(5):
+        passage = writer.words(80)
+        for words in (passage, *(writer.edited(passage, 8) for _ in range(100))):
+            texts[len(texts)] = " ".join([*writer.words(60), *words, *writer.words(60)])
+    passages = records(find_passages(frame(spark, texts)))
+    assert_real(passages, texts)
+    assert len({row["doc_id"] for row in passages}) >= 490
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(spark):
     writer = Writer(4)
     passage = writer.text(51)
