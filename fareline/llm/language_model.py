@@ -3,9 +3,10 @@
 The probability of a token is that of its class after the class before it, times that of the token
 within its class. Tokens are the words, with A to Z in lower case, and then the end of the text.
 
-Every training word keeps its own count, in a table that stays distributed. Only the classes are
+Every training word keeps its own count, in a table that stays distributed. The classes are first
 learnt on a bounded set of *units*: the most frequent words, and all others pooled by their ending.
-So every word has a class, also one never seen, and a task finds it without a join.
+Each pooled word that was seen often enough then moves to its own best class, however many there
+are. Rarer words, also those never seen, have the class of their ending.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm.arrays import bounds_of, sums, tally, to_lists
+from fareline.llm.arrays import bounds_of, owners, positions, sums, tally, to_lists
 from fareline.llm.corpus import distinct_documents, id_and_text
-from fareline.llm.staging import scratch, stage
+from fareline.llm.staging import Stage, scratch, stage
 from fareline.llm.text_blocks import TextBlock, text_blocks
-from fareline.llm.word_classes import END, exchange_clustering
+from fareline.llm.word_classes import END, exchange_clustering, exchange_step
 from fareline.sources import files
 
 # Added to every count, and given to each class's one unknown word.
@@ -42,9 +43,10 @@ _CLASS_TABLES = ("classes", "class_bigrams", "class_words")
 class ModelShape:
     """The sizes that bound what is held in memory; none of them leaves a word uncounted.
 
-    At most ``clustered_words`` words, each seen ``min_clustered_count`` times or more, choose their
-    class on their own. The counts of at most ``resident_words`` are sent to every task, and those
-    of the rest are joined; beyond ``clustered_words``, that number does not change any score.
+    Every word seen ``min_clustered_count`` times or more chooses its class on its own: at most
+    ``clustered_words`` in each sweep, and the others once after the last. The counts and classes of
+    at most ``resident_words`` are sent to every task, and those of the rest are joined; beyond
+    ``clustered_words``, that number does not change any score.
     """
 
     classes: int = 48
@@ -65,6 +67,11 @@ class _Lexicon(NamedTuple):
     def n_units(self) -> int:
         return self.clustered + _ENDINGS
 
+    @property
+    def least_count(self) -> int:
+        """The words seen at least this often are the resident ones."""
+        return int(self.counts[1:].min(initial=np.iinfo(np.int64).max))
+
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's place among the resident ones, or -1, and its unit."""
         places = self.tokens.get_indexer(tokens)
@@ -74,18 +81,23 @@ class _Lexicon(NamedTuple):
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """Word counts, the class of each unit, and each class's successors and number of words."""
+    """Word counts, the class of each unit, and each class's successors and number of words.
+
+    ``joined_classes`` (token, word_class) holds the words, if any, that have left the class of
+    their ending and are not resident.
+    """
 
     vocabulary: DataFrame
     lexicon: _Lexicon
     classes: np.ndarray
     class_bigrams: np.ndarray
     class_words: np.ndarray
+    joined_classes: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, shape: ModelShape = ModelShape()) -> ClassBigramModel:
-        """Learn from the texts of the ``distinct_documents``, in two passes over them."""
-        texts = distinct_documents(id_and_text(docs)).select("text")
+        """Learn from the texts of the ``distinct_documents``, in two to five passes over them."""
+        texts = distinct_documents(id_and_text(docs))
         vocabulary = stage(_counted(texts, _tokens_only).toDF("token", "n")).rows
         lexicon = _most_frequent(vocabulary, shape)
         with scratch(docs.sparkSession) as keep:
@@ -93,8 +105,28 @@ class ClassBigramModel:
             classes, pairs = exchange_clustering(
                 bigrams, lexicon.n_units, shape.classes, shape.sweeps
             )
-        words = np.bincount(classes, _words_per_unit(vocabulary, lexicon), len(pairs))
-        return cls(vocabulary, lexicon, classes, pairs, words)
+            words = np.bincount(classes, _words_per_unit(vocabulary, lexicon), len(pairs))
+            moves = keep(exchange_step(_pooled_profiles(texts, lexicon, classes, shape), pairs))
+            model = cls(vocabulary, lexicon, classes, pairs, words)
+            return model._after(moves.rows, texts, keep) if moves.n_rows else model
+
+    def _after(self, moves: DataFrame, texts: DataFrame, keep: Stage) -> ClassBigramModel:
+        """The model with these words out of their pools, and its classes counted again."""
+        words, is_resident = self.class_words.copy(), F.col("n") >= self.lexicon.least_count
+        for old, new, size in moves.groupBy("pool_class", "word_class").count().collect():
+            words[old] -= size
+            words[new] += size
+
+        # In the lexicon, the resident ones directly follow the words that are units already.
+        resident, swept = moves.where(is_resident).toArrow(), self.lexicon.clustered
+        order = np.argsort(self.lexicon.look_up(resident["token"].to_numpy())[0])
+        classes = np.insert(self.classes, swept, resident["word_class"].to_numpy()[order])
+        lexicon = self.lexicon._replace(clustered=swept + len(order))
+        others = moves.where(~is_resident).where("word_class != pool_class")
+        joined = None if others.isEmpty() else stage(others.select("token", "word_class")).rows
+        marked = _with_classes(texts, lexicon, joined, keep)
+        pairs = _class_bigrams(marked, lexicon, classes, len(words))
+        return ClassBigramModel(self.vocabulary, lexicon, classes, pairs, words, joined)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClassBigramModel:
@@ -103,16 +135,20 @@ class ClassBigramModel:
         tokens, counts = (np.array(stored[name], np.int64) for name in ("tokens", "counts"))
         lexicon = _Lexicon(pd.Index(tokens), counts, stored["clustered"])
         tables = (np.array(stored[name]) for name in _CLASS_TABLES)
-        return cls(spark.read.parquet(f"{path}/vocabulary"), lexicon, *tables)
+        joined = spark.read.parquet(f"{path}/joined_classes") if stored.get("joined") else None
+        return cls(spark.read.parquet(f"{path}/vocabulary"), lexicon, *tables, joined)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a new folder, which appears whole. Unsaved, it ends with the run."""
         tokens, counts, clustered = self.lexicon
         stored = {"tokens": tokens.tolist(), "counts": counts.tolist(), "clustered": clustered}
         stored |= {name: getattr(self, name).tolist() for name in _CLASS_TABLES}
+        stored["joined"] = self.joined_classes is not None
 
         def write(draft: str) -> bool:
             self.vocabulary.write.parquet(f"{draft}/vocabulary")
+            if stored["joined"]:
+                self.joined_classes.write.parquet(f"{draft}/joined_classes")
             files.write_json_once(spark, f"{draft}/classes.json", stored)
             return True
 
@@ -165,7 +201,8 @@ class ClassBigramModel:
             for rows, block in text_blocks(batches, lower=True):
                 tokens, bounds = _tokens(block)
                 places, units = lexicon.look_up(tokens)
-                path, lift, is_other = classes[units], lifts[places], places < 0
+                path = _class_path(rows, bounds, classes[units])
+                lift, is_other = lifts[places], places < 0
                 yield pa.record_batch(
                     {
                         "doc_id": rows["doc_id"],
@@ -177,6 +214,7 @@ class ClassBigramModel:
                     }
                 )
 
+        texts = _with_classes(texts, lexicon, self.joined_classes, stage)
         counts = "doc_id bigint, n_tokens bigint, n_known bigint"
         return texts.mapInArrow(score, f"{counts}, floor double, lift double, others array<bigint>")
 
@@ -199,7 +237,8 @@ def _counted(texts: DataFrame, keys_of: Callable[[TextBlock], np.ndarray]) -> Da
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tally(keys_of(block) for _, block in text_blocks(batches, lower=True))
 
-    return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    partial = texts.select("text").mapInArrow(count, "key bigint, n bigint")
+    return partial.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _most_frequent(vocabulary: DataFrame, shape: ModelShape) -> _Lexicon:
@@ -234,3 +273,83 @@ def _words_per_unit(vocabulary: DataFrame, lexicon: _Lexicon) -> np.ndarray:
     for ending, size in vocabulary.groupBy(F.expr(f"token & {_ENDINGS - 1}")).count().collect():
         pooled[ending] += size
     return np.concatenate([is_seen, pooled])
+
+
+def _pooled_profiles(
+    texts: DataFrame, lexicon: _Lexicon, classes: np.ndarray, shape: ModelShape
+) -> DataFrame:
+    """For ``exchange_step``, the token, count and profile of each pooled word seen often enough."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        may_move = np.append(lexicon.counts, lexicon.least_count - 1) >= shape.min_clustered_count
+        may_move[: lexicon.clustered] = False
+        for _, block in text_blocks(batches, lower=True):
+            tokens = _tokens_only(block)
+            places, units = lexicon.look_up(tokens)
+            path, chosen = classes[units], np.flatnonzero(may_move[places])
+            cells = np.concatenate([path[chosen + 1], shape.classes + 1 + path[chosen - 1]])
+            met = pa.table({"token": np.tile(tokens[chosen], 2), "cell": cells})
+            groups = met.group_by(["token", "cell"], use_threads=False)
+            yield from groups.aggregate([([], "count_all")]).to_batches()
+
+    pool_class = F.lit(classes[lexicon.clustered :].tolist())[F.expr(f"token & {_ENDINGS - 1}")]
+    return (
+        texts.select("text")
+        .mapInArrow(count, "token bigint, cell bigint, count_all bigint")
+        .groupBy("token", "cell")
+        .agg(F.sum("count_all").alias("n"))
+        .groupBy("token")
+        .agg(F.expr("sum(n) div 2 AS n"), F.expr("collect_list(struct(cell, n)) AS profile"))
+        .where(F.col("n") >= shape.min_clustered_count)
+        .selectExpr("token", "n", "profile.cell AS cells", "profile.n AS counts")
+        .withColumn("pool_class", pool_class)
+    )
+
+
+def _with_classes(
+    texts: DataFrame, lexicon: _Lexicon, joined_classes: DataFrame | None, keep: Stage
+) -> DataFrame:
+    """The texts with ``joined``: the position and class of their words in that table, if any."""
+    if joined_classes is None:
+        return texts
+
+    def list_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in text_blocks(batches, lower=True):
+            tokens, bounds = _tokens(block)
+            ids = rows["doc_id"].to_numpy()[owners(bounds)]
+            found = pa.record_batch({"doc_id": ids, "position": positions(bounds), "token": tokens})
+            yield found.filter(lexicon.look_up(tokens)[0] < 0)
+
+    by_document = (
+        texts.mapInArrow(list_others, "doc_id bigint, position bigint, token bigint")
+        .join(joined_classes, "token")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("position", "word_class")).alias("joined"))
+    )
+    return texts.join(keep(by_document).lookup, "doc_id", "left")
+
+
+def _class_path(rows: pa.RecordBatch, bounds: np.ndarray, path: np.ndarray) -> np.ndarray:
+    """The classes of the tokens' units, overwritten by those that ``_with_classes`` has joined."""
+    if "joined" in rows.column_names:
+        starts = np.repeat(bounds[:-1], rows["joined"].value_lengths().fill_null(0).to_numpy())
+        position, word_class = (field.to_numpy() for field in rows["joined"].flatten().flatten())
+        path[starts + position] = word_class
+    return path
+
+
+def _class_bigrams(
+    texts: DataFrame, lexicon: _Lexicon, classes: np.ndarray, size: int
+) -> np.ndarray:
+    """How often each of ``size`` classes follows each, in texts from ``_with_classes``."""
+
+    def pairs(rows: pa.RecordBatch, block: TextBlock) -> np.ndarray:
+        tokens, bounds = _tokens(block)
+        path = _class_path(rows, bounds, classes[lexicon.look_up(tokens)[1]])
+        return np.roll(path, 1) * size + path
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return tally(pairs(rows, block) for rows, block in text_blocks(batches, lower=True))
+
+    summed = texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").sum("n").toArrow()
+    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size * size).reshape(size, size)

@@ -3,11 +3,17 @@
 Spark sums the corpus's bigrams into a profile per word: how often each class precedes and follows
 it. A sweep then moves one word after the other to the class that raises the likelihood of the class
 bigram model most, judging by those profiles, and Spark sums them again for the new classes.
+
+Words too many to sweep in one place take part as pools. In one more step, which Spark distributes,
+each of them then leaves its pool for the class that suits its own profile.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +45,33 @@ def exchange_clustering(
     return classes, class_bigrams
 
 
+def exchange_step(words: DataFrame, class_bigrams: np.ndarray) -> DataFrame:
+    """Replace each word's profile by ``word_class``, its best class if all other words stayed.
+
+    ``class_bigrams`` counts a word under its ``pool_class``. Its profile is the ``counts`` of some
+    ``cells``, which number the classes after the word and then those before it.
+    """
+    kept = words.drop("cells", "counts")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, sizes = np.stack([class_bigrams, class_bigrams.T], 1), class_bigrams.sum(1)
+
+        def best(pool_class: int, cells: list[int], counts: list[int]) -> int:
+            profile = np.zeros(totals.shape[1:])
+            profile.flat[cells] = counts
+            _add(profile, pool_class, totals, sizes, -1)
+            chosen = _best_class(profile, totals, sizes)
+            _add(profile, pool_class, totals, sizes)
+            return chosen
+
+        for batch in batches:
+            rows = batch.select(["pool_class", "cells", "counts"]).to_pylist()
+            chosen = pa.array([best(**row) for row in rows], pa.int32())
+            yield batch.drop_columns(["cells", "counts"]).append_column("word_class", chosen)
+
+    return words.mapInArrow(choose, f"{kept.schema.toDDL()}, word_class int")
+
+
 def likelihood(class_bigrams: np.ndarray) -> float:
     """The part of the training text's log-likelihood that depends on the classes."""
     return _n_log_n(class_bigrams).sum() - 2 * _n_log_n(class_bigrams.sum(1)).sum()
@@ -69,12 +102,22 @@ def _sweep(profiles: np.ndarray, classes: np.ndarray) -> np.ndarray:
     classes, totals = classes.copy(), _by_class(profiles, classes)
     counts, sizes = profiles[:, 0].sum(1), totals[:, 0].sum(1)
     for word in np.flatnonzero(counts[1:]) + 1:
-        totals[classes[word]] -= profiles[word]
-        sizes[classes[word]] -= counts[word]
-        met = profiles[word] > 0
-        gains = (_n_log_n(totals[:, met] + profiles[word][met]) - _n_log_n(totals[:, met])).sum(1)
-        gains -= 2 * (_n_log_n(sizes + counts[word]) - _n_log_n(sizes))
-        classes[word] = np.argmax(gains[1:]) + 1
-        totals[classes[word]] += profiles[word]
-        sizes[classes[word]] += counts[word]
+        _add(profiles[word], classes[word], totals, sizes, -1)
+        classes[word] = _best_class(profiles[word], totals, sizes)
+        _add(profiles[word], classes[word], totals, sizes)
     return classes
+
+
+def _add(
+    profile: np.ndarray, word_class: int, totals: np.ndarray, sizes: np.ndarray, times: int = 1
+) -> None:
+    totals[word_class] += times * profile
+    sizes[word_class] += times * profile[0].sum()
+
+
+def _best_class(profile: np.ndarray, totals: np.ndarray, sizes: np.ndarray) -> int:
+    """The class that gains most by a word, given the profiles and sizes of classes without it."""
+    met = profile > 0
+    gains = (_n_log_n(totals[:, met] + profile[met]) - _n_log_n(totals[:, met])).sum(1)
+    gains -= 2 * (_n_log_n(sizes + profile[0].sum()) - _n_log_n(sizes))
+    return int(np.argmax(gains[1:])) + 1

@@ -30,12 +30,8 @@ def sentences(count):
     return [" ".join(rng.choice(GRAMMAR[kind]) for kind in order) for _ in range(count)]
 
 
-def test_exchange_finds_the_parts_of_speech_and_scores_by_them(spark):
-    training, tests = sentences(400), ["The owl sees a boat", "owl the boat a sees", ""]
-    model = ClassBigramModel.fit(frame(spark, training), ModelShape(classes=3, sweeps=10))
-    scored = by_id(model.score(frame(spark, tests)))
-
-    kind_of = {END: END} | {word: kind for kind, words in GRAMMAR.items() for word in words}
+def assert_scored_by_parts_of_speech(scored, tests, training, grammar):
+    kind_of = {END: END} | {word: kind for kind, words in grammar.items() for word in words}
     tokens = [token for text in training for token in tokens_of(text)]
     words, kinds = Counter(tokens), Counter(map(kind_of.get, tokens))
     pairs, members = Counter(pairwise(map(kind_of.get, [END, *tokens]))), Counter(kind_of.values())
@@ -46,10 +42,29 @@ def test_exchange_finds_the_parts_of_speech_and_scores_by_them(spark):
             expected += math.log10((pairs[last, kind] + 0.5) / (kinds[last] + 0.5 * len(kinds)))
             expected += math.log10((words[token] + 0.5) / (kinds[kind] + 0.5 * members[kind] + 0.5))
         assert scored[doc_id]["score"] == pytest.approx(expected)
+
+
+def test_exchange_finds_the_parts_of_speech_and_scores_by_them(spark):
+    training, tests = sentences(400), ["The owl sees a boat", "owl the boat a sees", ""]
+    model = ClassBigramModel.fit(frame(spark, training), ModelShape(classes=3, sweeps=10))
+    scored = by_id(model.score(frame(spark, tests)))
+    assert_scored_by_parts_of_speech(scored, tests, training, GRAMMAR)
     assert scored[0]["base_score"] == pytest.approx(scored[1]["base_score"])
     assert 20 * scored[0]["perplexity"] < scored[1]["perplexity"]
 
 
+@pytest.mark.parametrize("resident", [0, 16, 1000])
+def test_words_beyond_the_sweeps_find_their_class_whatever_their_ending(spark, tmp_path, resident):
+    grammar = GRAMMAR | {"noun": [*GRAMMAR["noun"], "rings"], "verb": [*GRAMMAR["verb"], "brings"]}
+    training = [*sentences(400), *["the rings brings a boat"] * 10, *["a lamp sees the rings"] * 2]
+    tests = ["this owl brings the rings", "", "rings brings rings", "a hill", "brings"]
+    shape = ModelShape(classes=3, sweeps=10, clustered_words=15, resident_words=resident)
+    model, path = ClassBigramModel.fit(frame(spark, training), shape), str(tmp_path / "model")
+    model.save(spark, path)
+    scored = by_id(ClassBigramModel.load(spark, path).score(frame(spark, tests)))
+    assert_scored_by_parts_of_speech(scored, tests, training, grammar)
+
+
 def test_the_query_counts_every_training_token(spark, corpus):
     scored = by_id(queries.language_model_scores(spark, corpus.folder))
     held_out = {key for key in corpus.texts if zlib.crc32(str(key).encode()) % 5 == 1}
