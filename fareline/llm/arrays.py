@@ -89,22 +89,24 @@ def first_occurrences(keys: np.ndarray) -> np.ndarray:
     return marks
 
 
-def tally(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of integer keys, as columns ``key`` and ``n``, in bounded memory."""
-
-    def counted(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(gathered), return_counts=True)
-        return pa.record_batch({"key": keys, "n": counts})
-
+def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Small arrays joined into fewer of bounded size, none of them empty."""
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
-        size += len(part)
+        size += part.size
         if size >= _TALLY_KEYS:
-            yield counted(waiting)
+            yield np.concatenate(waiting)
             waiting, size = [], 0
     if size:
-        yield counted(waiting)
+        yield np.concatenate(waiting)
+
+
+def tally(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of integer keys, as columns ``key`` and ``n``, in bounded memory."""
+    for met in gathered(parts):
+        keys, counts = np.unique(met, return_counts=True)
+        yield pa.record_batch({"key": keys, "n": counts})
 
 
 def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

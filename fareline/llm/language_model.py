@@ -19,15 +19,17 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.llm.arrays import bounds_of, owners, positions, sums, tally, to_lists
+from fareline.llm.arrays import bounds_of, sums, tally, to_lists
 from fareline.llm.corpus import distinct_documents, id_and_text
 from fareline.llm.staging import Stage, scratch, stage
 from fareline.llm.text_blocks import TextBlock, text_blocks
 from fareline.llm.word_classes import END, exchange_clustering, exchange_step
+from fareline.llm.word_profiles import word_profiles
 from fareline.sources import files
+from fareline.workspace import measure, small_frame
 
 # Added to every count, and given to each class's one unknown word.
 SMOOTHING = 0.5
@@ -36,6 +38,9 @@ SMOOTHING = 0.5
 _ENDINGS = 1 << 9
 _ENDING_BYTES = 3
 
+# The size of a sieve. The more words share it, the more others pass, only to be dropped later.
+_SIEVE_BITS = 1 << 25
+
 _CLASS_TABLES = ("classes", "class_bigrams", "class_words")
 
 
@@ -79,6 +84,27 @@ class _Lexicon(NamedTuple):
         return places, np.where(is_unit, places, self.clustered + (tokens & _ENDINGS - 1))
 
 
+class _Sieve(NamedTuple):
+    """A Bloom filter of one hash, which spares a shuffle most tokens that a table does not hold."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, words: DataFrame) -> _Sieve:
+        slot = F.shiftright("token", 32).bitwiseAND(_SIEVE_BITS - 1)
+        groups = words.select(slot.alias("slot")).groupBy(F.expr("slot div 64"))
+        filled = groups.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
+        bits = np.zeros(_SIEVE_BITS // 64, np.int64)
+        bits[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(bits)
+
+    def passed(self, tokens: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Where those of the marked tokens lie that the table may hold."""
+        marked = np.flatnonzero(among)
+        slots = (tokens[marked] >> 32) & (64 * len(self.bits) - 1)
+        return marked[(self.bits[slots >> 6] >> (slots & 63)) & 1 == 1]
+
+
 @dataclass(frozen=True)
 class ClassBigramModel:
     """Word counts, the class of each unit, and each class's successors and number of words.
@@ -106,7 +132,8 @@ class ClassBigramModel:
                 bigrams, lexicon.n_units, shape.classes, shape.sweeps
             )
             words = np.bincount(classes, _words_per_unit(vocabulary, lexicon), len(pairs))
-            moves = keep(exchange_step(_pooled_profiles(texts, lexicon, classes, shape), pairs))
+            profiles = _pooled_profiles(texts, vocabulary, lexicon, classes, shape)
+            moves = keep(exchange_step(profiles, pairs))
             model = cls(vocabulary, lexicon, classes, pairs, words)
             return model._after(moves.rows, texts, keep) if moves.n_rows else model
 
@@ -124,8 +151,10 @@ class ClassBigramModel:
         lexicon = self.lexicon._replace(clustered=swept + len(order))
         others = moves.where(~is_resident).where("word_class != pool_class")
         joined = None if others.isEmpty() else stage(others.select("token", "word_class")).rows
-        marked = _with_classes(texts, lexicon, joined, keep)
-        pairs = _class_bigrams(marked, lexicon, classes, len(words))
+        pairs = _class_bigrams(texts, lexicon, classes, len(words))
+        if joined is not None:
+            changes = _bigram_changes(texts, lexicon, classes, len(words), joined)
+            pairs += _square(keep(changes.groupBy("key").sum("n")).rows, len(words))
         return ClassBigramModel(self.vocabulary, lexicon, classes, pairs, words, joined)
 
     @classmethod
@@ -162,7 +191,9 @@ class ClassBigramModel:
         word frequencies alone. An empty text is the one token that ends it. Without training text
         the scores are still finite. Null or repeated ids are treated as in ``distinct_documents``.
         """
-        partial = stage(self._partial_scores(distinct_documents(id_and_text(docs)))).rows
+        texts = distinct_documents(id_and_text(docs))
+        gains = self._class_gains(texts)
+        partial = stage(self._partial_scores(texts)).rows
         rare = (
             partial.select("doc_id", F.explode("others").alias("token"))
             .join(self.vocabulary, "token")
@@ -175,34 +206,49 @@ class ClassBigramModel:
         train_tokens = int(self.class_bigrams.sum())
         unseen = math.log10(SMOOTHING / (train_tokens + SMOOTHING * (self.class_words.sum() + 1)))
         lift = F.col("lift") + F.zeroifnull("rare_lift")
-        scored = partial.join(rare, "doc_id", "left").select(
+        parts = partial.join(rare, "doc_id", "left").join(gains, "doc_id", "left")
+        scored = parts.select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
             F.lit(train_tokens).cast("bigint").alias("train_tokens"),
             (F.col("n_tokens") * unseen + lift).alias("base_score"),
-            (F.col("floor") + lift).alias("score"),
+            (F.col("floor") + F.zeroifnull("gain") + lift).alias("score"),
         )
         return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
+    @property
+    def _steps(self) -> np.ndarray:
+        """The log10 probability of an unknown word of each class, after each class."""
+        smoothed = self.class_bigrams + SMOOTHING
+        unknown = SMOOTHING / (self.class_bigrams.sum(0) + SMOOTHING * (self.class_words + 1))
+        return np.log10(smoothed / smoothed.sum(1, keepdims=True) * unknown)
+
+    def _class_gains(self, texts: DataFrame) -> DataFrame:
+        """The ``gain`` in score of the texts with words of ``joined_classes``, by those classes."""
+        if self.joined_classes is None:
+            return small_frame(texts.sparkSession, [], "doc_id bigint, gain double")
+        size = len(self.class_words)
+        changes = _bigram_changes(texts, self.lexicon, self.classes, size, self.joined_classes)
+        steps = F.from_json(F.lit(str(self._steps.ravel().tolist())), "array<double>")
+        gain = F.sum(F.col("n") * steps[F.col("key")])
+        return stage(changes.groupBy("doc_id").agg(gain.alias("gain"))).rows
+
     def _partial_scores(self, texts: DataFrame) -> DataFrame:
         """Per text, its score if all its tokens were unknown, and what resident tokens add to it.
 
         A count lifts a token's probability by the same factor in its class as in the base model.
-        The tokens whose counts a task does not have are returned as ``others``.
+        The tokens whose counts a task does not have are returned as ``others``, and are scored in
+        the class of their ending.
         """
-        smoothed = self.class_bigrams + SMOOTHING
-        unknown = SMOOTHING / (self.class_bigrams.sum(0) + SMOOTHING * (self.class_words + 1))
-        steps = np.log10(smoothed / smoothed.sum(1, keepdims=True) * unknown)
-        lexicon, classes = self.lexicon, self.classes
+        lexicon, classes, steps = self.lexicon, self.classes, self._steps
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lifts = np.log10(1 + np.append(lexicon.counts, 0) / SMOOTHING)
             for rows, block in text_blocks(batches, lower=True):
                 tokens, bounds = _tokens(block)
                 places, units = lexicon.look_up(tokens)
-                path = _class_path(rows, bounds, classes[units])
-                lift, is_other = lifts[places], places < 0
+                path, lift, is_other = classes[units], lifts[places], places < 0
                 yield pa.record_batch(
                     {
                         "doc_id": rows["doc_id"],
@@ -214,7 +260,6 @@ class ClassBigramModel:
                     }
                 )
 
-        texts = _with_classes(texts, lexicon, self.joined_classes, stage)
         counts = "doc_id bigint, n_tokens bigint, n_known bigint"
         return texts.mapInArrow(score, f"{counts}, floor double, lift double, others array<bigint>")
 
@@ -276,80 +321,86 @@ def _words_per_unit(vocabulary: DataFrame, lexicon: _Lexicon) -> np.ndarray:
 
 
 def _pooled_profiles(
-    texts: DataFrame, lexicon: _Lexicon, classes: np.ndarray, shape: ModelShape
+    texts: DataFrame,
+    vocabulary: DataFrame,
+    lexicon: _Lexicon,
+    classes: np.ndarray,
+    shape: ModelShape,
 ) -> DataFrame:
     """For ``exchange_step``, the token, count and profile of each pooled word seen often enough."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        may_move = np.append(lexicon.counts, lexicon.least_count - 1) >= shape.min_clustered_count
-        may_move[: lexicon.clustered] = False
-        for _, block in text_blocks(batches, lower=True):
-            tokens = _tokens_only(block)
-            places, units = lexicon.look_up(tokens)
-            path, chosen = classes[units], np.flatnonzero(may_move[places])
-            cells = np.concatenate([path[chosen + 1], shape.classes + 1 + path[chosen - 1]])
-            met = pa.table({"token": np.tile(tokens[chosen], 2), "cell": cells})
-            groups = met.group_by(["token", "cell"], use_threads=False)
-            yield from groups.aggregate([([], "count_all")]).to_batches()
-
+    is_frequent = F.col("n") >= shape.min_clustered_count
+    sieve = _Sieve.of(vocabulary.where(is_frequent & (F.col("n") < lexicon.least_count)))
+    may_move = np.append(lexicon.counts >= shape.min_clustered_count, False)
+    may_move[: lexicon.clustered] = False
+
+    def neighbours(block: TextBlock) -> np.ndarray:
+        tokens = _tokens_only(block)
+        places, units = lexicon.look_up(tokens)
+        chosen = np.append(np.flatnonzero(may_move[places]), sieve.passed(tokens, places < 0))
+        path = classes[units]
+        return np.column_stack([tokens[chosen], path[chosen + 1], path[chosen - 1]])
+
+    n_tokens = measure(vocabulary, {"n": "coalesce(sum(n), 0)"})["n"]
+    profiles = word_profiles(texts, neighbours, shape.classes + 1, n_tokens)
     pool_class = F.lit(classes[lexicon.clustered :].tolist())[F.expr(f"token & {_ENDINGS - 1}")]
-    return (
-        texts.select("text")
-        .mapInArrow(count, "token bigint, cell bigint, count_all bigint")
-        .groupBy("token", "cell")
-        .agg(F.sum("count_all").alias("n"))
-        .groupBy("token")
-        .agg(F.expr("sum(n) div 2 AS n"), F.expr("collect_list(struct(cell, n)) AS profile"))
-        .where(F.col("n") >= shape.min_clustered_count)
-        .selectExpr("token", "n", "profile.cell AS cells", "profile.n AS counts")
-        .withColumn("pool_class", pool_class)
-    )
+    return profiles.where(is_frequent).withColumn("pool_class", pool_class)
 
 
-def _with_classes(
-    texts: DataFrame, lexicon: _Lexicon, joined_classes: DataFrame | None, keep: Stage
+def _bigram_changes(
+    texts: DataFrame, lexicon: _Lexicon, classes: np.ndarray, size: int, joined_classes: DataFrame
 ) -> DataFrame:
-    """The texts with ``joined``: the position and class of their words in that table, if any."""
-    if joined_classes is None:
-        return texts
+    """The class bigrams that each text gains and loses as the joined words leave their pools.
 
-    def list_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``key`` numbers the pairs of ``size`` classes, and ``n`` is 1 or -1. Only these words are
+    shuffled, with the classes around them; the texts stay where they are. The words of a text move
+    from first to last, so each has its final class before it and the class of a unit after it.
+    """
+    sieve = _Sieve.of(joined_classes)
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches, lower=True):
             tokens, bounds = _tokens(block)
-            ids = rows["doc_id"].to_numpy()[owners(bounds)]
-            found = pa.record_batch({"doc_id": ids, "position": positions(bounds), "token": tokens})
-            yield found.filter(lexicon.look_up(tokens)[0] < 0)
+            places, units = lexicon.look_up(tokens)
+            chosen = sieve.passed(tokens, places < 0)
+            text = np.searchsorted(bounds, chosen, "right") - 1
+            before, pool_class, after = (classes[units[chosen + step]] for step in (-1, 0, 1))
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"].take(text),
+                    "position": chosen - bounds[text],
+                    "token": tokens[chosen],
+                    "trigram": (before * size + pool_class) * size + after,
+                }
+            )
 
-    by_document = (
-        texts.mapInArrow(list_others, "doc_id bigint, position bigint, token bigint")
+    in_text = Window.partitionBy("doc_id").orderBy("position")
+    follows_one = F.lag("position").over(in_text) == F.col("position") - 1
+    moved_before = F.when(follows_one, F.lag("word_class").over(in_text))
+    changes = ", ".join(
+        f"before * {size} + {own}, {n}, {own} * {size} + trigram % {size}, {n}"
+        for own, n in [("bigint(word_class)", 1), (f"(trigram div {size} % {size})", -1)]
+    )
+    return (
+        texts.mapInArrow(list_words, "doc_id bigint, position bigint, token bigint, trigram bigint")
         .join(joined_classes, "token")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("position", "word_class")).alias("joined"))
+        .withColumn("before", moved_before.otherwise(F.expr(f"trigram div {size * size}")))
+        .selectExpr("doc_id", f"stack(4, {changes}) AS (key, n)")
     )
-    return texts.join(keep(by_document).lookup, "doc_id", "left")
-
-
-def _class_path(rows: pa.RecordBatch, bounds: np.ndarray, path: np.ndarray) -> np.ndarray:
-    """The classes of the tokens' units, overwritten by those that ``_with_classes`` has joined."""
-    if "joined" in rows.column_names:
-        starts = np.repeat(bounds[:-1], rows["joined"].value_lengths().fill_null(0).to_numpy())
-        position, word_class = (field.to_numpy() for field in rows["joined"].flatten().flatten())
-        path[starts + position] = word_class
-    return path
 
 
 def _class_bigrams(
     texts: DataFrame, lexicon: _Lexicon, classes: np.ndarray, size: int
 ) -> np.ndarray:
-    """How often each of ``size`` classes follows each, in texts from ``_with_classes``."""
+    """How often each of ``size`` classes follows each, if every token has that of its unit."""
 
-    def pairs(rows: pa.RecordBatch, block: TextBlock) -> np.ndarray:
-        tokens, bounds = _tokens(block)
-        path = _class_path(rows, bounds, classes[lexicon.look_up(tokens)[1]])
+    def pairs(block: TextBlock) -> np.ndarray:
+        path = classes[lexicon.look_up(_tokens_only(block))[1]]
         return np.roll(path, 1) * size + path
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return tally(pairs(rows, block) for rows, block in text_blocks(batches, lower=True))
+    return _square(_counted(texts, pairs), size)
+
 
-    summed = texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").sum("n").toArrow()
+def _square(counts: DataFrame, size: int) -> np.ndarray:
+    """A table of the keys of class bigrams and their counts, as a matrix."""
+    summed = counts.toArrow()
     return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size * size).reshape(size, size)

@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import pytest
 
-from fareline.llm import queries
+from fareline.llm import language_model, queries, word_profiles
 from fareline.llm.language_model import ClassBigramModel, ModelShape
 from tests.llm.corpora import by_id, frame, lowered, words_of
 
@@ -65,6 +65,32 @@ def test_words_beyond_the_sweeps_find_their_class_whatever_their_ending(spark, t
     assert_scored_by_parts_of_speech(scored, tests, training, grammar)
 
 
+def test_texts_are_never_joined_to_the_classes_of_their_words(spark, monkeypatch):
+    docs, joined_columns = frame(spark, sentences(400)), set()
+    join = type(docs).join
+
+    def noting_join(left, right, *args, **options):
+        joined_columns.update(left.columns, right.columns)
+        return join(left, right, *args, **options)
+
+    monkeypatch.setattr(type(docs), "join", noting_join)
+    model = ClassBigramModel.fit(docs, ModelShape(3, 0, clustered_words=4, resident_words=0))
+    assert model.score(docs).count() == 400
+    assert "word_class" in joined_columns and "text" not in joined_columns
+
+
+def test_a_full_sieve_and_small_buckets_change_no_score(spark, sample, monkeypatch):
+    docs = frame(spark, sample.texts)
+    resident = ClassBigramModel.fit(docs, ModelShape(8, 1, clustered_words=50))
+    monkeypatch.setattr(language_model, "_SIEVE_BITS", 64)
+    monkeypatch.setattr(word_profiles, "BUCKET_TOKENS", 2000)
+    joined = ClassBigramModel.fit(docs, ModelShape(8, 1, clustered_words=50, resident_words=0))
+    assert resident.joined_classes is None and joined.joined_classes is not None
+    assert (joined.class_bigrams == resident.class_bigrams).all()
+    expected, found = (by_id(model.score(docs)) for model in (resident, joined))
+    assert all(found[doc_id] == pytest.approx(row, rel=1e-9) for doc_id, row in expected.items())
+
+
 def test_the_query_counts_every_training_token(spark, corpus):
     scored = by_id(queries.language_model_scores(spark, corpus.folder))
     held_out = {key for key in corpus.texts if zlib.crc32(str(key).encode()) % 5 == 1}
