@@ -4,6 +4,8 @@ One pass reduces the rows to their normal equations: a sparse table with the sum
 two terms that occur together. Conjugate gradients then solve these, preconditioned by solving
 blocks of bounded size side by side. The equations and the effects both stay distributed tables, and
 the rows are not read again. The fewer the blocks, the fewer the steps; a single block takes one.
+Where a single factor, such as the flight, makes the equations too large for one block, its levels
+are eliminated first.
 """
 
 from __future__ import annotations
@@ -21,10 +23,10 @@ from fareline.functions.numbers import literal
 from fareline.models import kernels
 from fareline.operators.cleaning import usable_fares
 from fareline.operators.features import FeatureEncoder
-from fareline.operators.lookup import ROW_OVERHEAD_BYTES, Lookup
+from fareline.operators.lookup import ROW_OVERHEAD_BYTES, Lookup, salted_join
 from fareline.operators.running import equal_ranges, range_of
 from fareline.schema import INDEXED_COLUMNS, MEASURES
-from fareline.workspace import materialize_and_measure, measure, store_as_parquet
+from fareline.workspace import materialize, materialize_and_measure, measure, store_as_parquet
 
 # The solver stops once this many steps together have moved the fitted values by less than this
 # share of the target's standard deviation.
@@ -73,10 +75,12 @@ def fit_effects(
     # The target is term -1 and the slopes follow downward; the factors' levels take turns from 0.
     terms = [(f"{-1 - place}L", sql) for place, sql in enumerate(centred)]
     terms += [(f"bigint({sql}) * {len(factors)} + {i}", "1D") for i, sql in enumerate(factors)]
-    weights = _solve(store_as_parquet(_products(rows, terms, shrinkage), "equations"))
+    listed = ", ".join(f"struct({term} AS term, {amount} AS amount)" for term, amount in terms)
+    products = store_as_parquet(_products(rows, f"array({listed})", shrinkage), "equations")
+    weights = _weights(products, len(factors))
 
     figures = {f"slope{i}": f"max(IF(term = {-2 - i}, weight, NULL))" for i in range(len(slopes))}
-    owns = [f"term >= 0 AND term % {len(factors)} = {i}" for i in range(len(factors))]
+    owns = [_is_level("term", i, len(factors)) for i in range(len(factors))]
     found = measure(weights, figures | {own: f"count_if({own})" for own in owns})
     trend = [f"{literal(found[name] or 0)} * {sql}" for name, sql in zip(figures, centred[1:])]
     levels = f"term div {len(factors)} AS _level", "weight AS _effect"
@@ -91,11 +95,17 @@ def fit_effects(
     )
 
 
-def _products(rows: DataFrame, terms: Sequence[tuple[str, str]], shrinkage: float) -> DataFrame:
-    """``term``, ``other`` and the ``total`` of their product, in both orders of the two."""
-    listed = ", ".join(f"struct({term} AS term, {amount} AS amount)" for term, amount in terms)
+def _is_level(term: str, factor: int, n_factors: int) -> str:
+    return f"({term} >= 0 AND {term} % {n_factors} = {factor})"
+
+
+def _products(rows: DataFrame, terms: str, shrinkage: float = 0.0) -> DataFrame:
+    """``term``, ``other`` and the ``total`` of their product, in both orders of the two.
+
+    ``terms`` is SQL for the array of a row's terms, each with its amount.
+    """
     return (
-        rows.selectExpr(f"array({listed}) AS terms")
+        rows.selectExpr(f"{terms} AS terms")
         .selectExpr("terms", "inline(terms) AS (first, first_amount)")
         .selectExpr("first", "first_amount", "inline(terms) AS (second, second_amount)")
         .where("first <= second")
@@ -110,6 +120,48 @@ def _products(rows: DataFrame, terms: Sequence[tuple[str, str]], shrinkage: floa
     )
 
 
+def _weights(products: DataFrame, n_factors: int) -> DataFrame:
+    """The ``weight`` of each ``term``. The largest factor goes first if that leaves one block."""
+    kinds = [_is_level("term", factor, n_factors) for factor in range(n_factors)]
+    counts = ", ".join(f"count_if(term = other AND {kind})" for kind in kinds)
+    figures = {"entries": "count(*)", "terms": "count_if(term = other)"}
+    entries, terms, levels = measure(products, figures | {"levels": f"array({counts})"}).values()
+    if (terms - max(levels, default=0)) ** 2 <= BLOCK_ENTRIES < entries:
+        return _solve_by_elimination(products, levels.index(max(levels)), n_factors)
+    return _solve(products)
+
+
+def _solve_by_elimination(products: DataFrame, factor: int, n_factors: int) -> DataFrame:
+    """Solve for the few terms outside a factor, and then for each of its levels on its own.
+
+    No row has two levels of one factor, so each level's equation gives its weight from those of the
+    other terms. Putting that into their equations leaves the Schur complement.
+    """
+    own, linked = (_is_level(name, factor, n_factors) for name in ("term", "other"))
+    ridge = f"IF(term = other, {literal(1 + kernels.RIDGE)}, 1)"
+    equations = products.withColumn("total", F.expr(f"total * {ridge}"))
+    levels, diagonal = equations.where(own), "sum(IF(term = other, total, 0))"
+    links = levels.groupBy("term").agg(
+        F.expr(f"sqrt({diagonal}) AS root"),
+        F.expr("collect_list(struct(other, total)) FILTER (WHERE term != other) AS links"),
+    )
+    scaled = "transform(links, link -> struct(link.other AS term, link.total / root AS amount))"
+    reduced = (
+        equations.where(f"NOT {own} AND NOT {linked}")
+        .unionByName(_products(links, scaled).withColumn("total", -F.col("total")))
+        .groupBy("term", "other")
+        .agg(F.sum("total").alias("total"))
+    )
+    others = _solve(store_as_parquet(reduced, "equations"))
+    unexplained = "sum(total * IF(other = -1, 1, -coalesce(weight, 0)))"
+    solved = (
+        levels.join(F.broadcast(others.toDF("other", "weight")), "other", "left")
+        .groupBy("term")
+        .agg(F.expr(f"{unexplained} / {diagonal} AS weight"))
+    )
+    return materialize(others.unionByName(solved))
+
+
 def _solve(products: DataFrame) -> DataFrame:
     """The ``weight`` of each ``term``, by preconditioned conjugate gradients.
 
@@ -167,9 +219,12 @@ def _solve_blocks(
 
 
 def _with_image(state: DataFrame, equations: DataFrame, n_terms: int) -> DataFrame:
-    """Add ``image``: the equations times the direction."""
+    """Add ``image``: the equations times the direction.
+
+    The direction is new in every step, so a broadcast would take it through the driver each time.
+    """
     direction = state.selectExpr("term AS other", "direction")
-    joined = Lookup(direction, ("other",), n_terms * _EFFECT_BYTES).attach(equations)
+    joined = salted_join(equations, direction, ["other"], n_terms * _EFFECT_BYTES)
     both = state.unionByName(joined.selectExpr("term", "total * direction AS image"), True)
     return both.groupBy("term").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
 

@@ -16,6 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A variance or eigenvalue this small, relative to its scale, is rounding noise.
 NOISE = 1e-11
 
+# A diagonal raised by this share makes the solution unique where terms determine each other.
+RIDGE = 100 * NOISE
+
 # Above this least eigenvalue, a correlation matrix is safely solved by elimination.
 WELL_POSED = 1e-6
 
@@ -198,7 +201,7 @@ def block_solver(column: str, name: str):
         vector = vector.drop_columns("block").sort_by("term")
         terms, residual, totals = _arrays([vector["term"], vector[column], entries["total"]])
         rows, columns = np.searchsorted(terms, _arrays([entries["term"], entries["other"]]))
-        totals = totals * np.where(rows == columns, 1 + 100 * NOISE, 1)
+        totals = totals * np.where(rows == columns, 1 + RIDGE, 1)
         diagonal = np.bincount(rows, totals * (rows == columns), len(terms))
         scale = (diagonal > NOISE) / np.maximum(diagonal, NOISE)
         solution, direction = np.zeros(len(terms)), residual * scale

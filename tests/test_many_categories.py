@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fareline.models import effects
 from fareline.models.multiplicative import MultiplicativeModel
@@ -33,6 +34,19 @@ def frame(spark, fares):
     return small_frame(spark, [tuple(fare.values()) for fare in fares], FARE_SCHEMA)
 
 
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """The columns of every table that is marked for broadcast."""
+    noted, broadcast = [], F.broadcast
+
+    def noting_broadcast(table):
+        noted.append(table.columns)
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", noting_broadcast)
+    return noted
+
+
 @pytest.mark.parametrize("levels, block_entries", [(700, effects.BLOCK_ENTRIES), (40, 7000)])
 def test_three_large_categories_get_the_exact_fit(spark, monkeypatch, levels, block_entries):
     monkeypatch.setattr(effects, "BLOCK_ENTRIES", block_entries)
@@ -44,6 +58,19 @@ def test_three_large_categories_get_the_exact_fit(spark, monkeypatch, levels, bl
     assert np.sqrt(np.mean(gaps**2)) <= 0.002 * brute.prices(fares).std()
 
 
+def test_more_flights_than_a_block_holds_get_the_exact_fit_without_the_driver(
+    spark, monkeypatch, broadcasts
+):
+    monkeypatch.setattr(effects, "BLOCK_ENTRIES", 3000)
+    fares = invented_fares(3000, {"flight": 300, "source_city": 10})
+    fares = [fare | {"airline": str(int(fare["flight"]) % 7)} for fare in fares]
+    fitted = effects.category_effects(frame(spark, fares))
+    found = dict(fitted.select("row_index", "prediction").collect())
+    gaps = brute.additive_fit(fares) - [found[fare["row_index"]] for fare in fares]
+    assert broadcasts and not any("direction" in columns for columns in broadcasts)
+    assert np.abs(gaps).max() <= 1e-6 * brute.prices(fares).std()
+
+
 def test_the_multiplicative_model_uses_every_city_and_class(spark, tmp_path):
     fares = invented_fares(60_000, {"destination_city": 3000, "class": 30})
     frame(spark, fares).write.parquet(table_path(tmp_path, "fares"))
