@@ -87,3 +87,19 @@ def test_the_multiplicative_model_learns_from_prices_of_zero(spark):
     predicted = MultiplicativeModel.fit(encoded).predict(encoded)
     means = dict(predicted.groupBy("class").avg("prediction").collect())
     assert means["0"] == pytest.approx(0, abs=0.01 * means["1"])
+
+
+def test_the_multiplicative_model_is_the_same_with_more_flights_than_a_block_holds(
+    spark, monkeypatch, broadcasts
+):
+    rows = frame(spark, invented_fares(2000, {"flight": 400}))
+    encoded = FeatureEncoder.fit(rows).transform(rows)
+
+    def predictions():
+        predicted = MultiplicativeModel.fit(encoded).predict(encoded)
+        return dict(predicted.select("row_index", "prediction").collect())
+
+    in_one_block = predictions()
+    monkeypatch.setattr(effects, "BLOCK_ENTRIES", 10_000)
+    assert predictions() == pytest.approx(in_one_block, rel=1e-6)
+    assert broadcasts and not any("direction" in columns for columns in broadcasts)
