@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from fareline.operators.features import FeatureEncoder
 from fareline.schema import FEATURE_COLUMNS
-from fareline.workspace import cached
+from fareline.workspace import store_as_parquet
 
 
 class _FeaturizerParams(HasFeaturesCol):
@@ -85,11 +85,13 @@ def fit_chain(fares: DataFrame, predictor: Predictor) -> PipelineModel:
     """Fit the featurizer and then an MLlib predictor of ``price`` or ``label`` on usable fares.
 
     Unlike a plain ``Pipeline``, it encodes the fares once, however often the predictor reads them.
+    The vectors are kept as Parquet, which is read in splits of bounded size. Cached, they would be
+    ten times the size of the stored fares, in no more partitions than those have.
     """
     vector, target = predictor.getFeaturesCol(), predictor.getLabelCol()
     featurizer = FareFeaturizer(vector, withLabel=target == "label").fit(fares)
-    with cached(featurizer.transform(fares).select(vector, target)) as examples:
-        return PipelineModel([featurizer, predictor.fit(examples)])
+    examples = store_as_parquet(featurizer.transform(fares).select(vector, target), "examples")
+    return PipelineModel([featurizer, predictor.fit(examples)])
 
 
 class _Writer(DefaultParamsWriter):

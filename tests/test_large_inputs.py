@@ -5,12 +5,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from fareline.models import online
 from fareline.models.moments import Moments
 from fareline.models.online import refit_at_every_row
+from fareline.models.stages import fit_chain
 from fareline.operators import dictionary, lookup, running
+from fareline.operators.cleaning import usable_fares
 from fareline.operators.running import Span
 from fareline.queries import (
     encoding,
@@ -26,9 +29,10 @@ from fareline.queries import (
     streams,
     streams_sql,
 )
+from fareline.session import temporary_defaults
 from fareline.sources import folders
 from fareline.sources.catalog import read_table
-from fareline.workspace import small_frame
+from fareline.workspace import partition_count, small_frame
 from tests import brute_force as brute
 from tests.support import assert_same_rows, records
 
@@ -187,3 +191,11 @@ def test_gaps_between_offsets_change_neither_blocks_nor_predictions(spark, monke
         for order in ("id", "place")
     )
     assert_same_rows(sparse, dense)
+
+
+def test_a_predictor_reads_its_examples_in_splits_of_their_own_size(spark, built):
+    fares = usable_fares(read_table(spark, str(built.folder), "fares")).coalesce(1)
+    with temporary_defaults(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        summary = fit_chain(fares, LinearRegression(labelCol="price")).stages[-1].summary
+        assert partition_count(summary.predictions) > 1
+        assert summary.numInstances == fares.count()
