@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from fareline.workspace import leaves_cores_idle, partition_count
 
 PRODUCERS = 3
 
+# A task puts about this many draws in order at most, which take some 250 bytes each.
+TASK_DRAWS = 500_000
+
 # The lower 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
 _PLACE_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
 
@@ -27,18 +32,20 @@ def publish_fares(
 
     Every draw goes out under the key of a producer picked at random, from 1 to ``producers``.
     Each task mixes its own draws and the tasks take turns at the offsets, so any stretch of the
-    topic draws on the whole table although a large table is never shuffled.
+    topic draws on the whole table. The draws are shuffled only if the table's own partitions would
+    leave cores idle or hold too many of them.
     """
     spark = fares.sparkSession
     seed = new_seed() if seed is None else seed
     drawn = draw_with_replacement(fares, expected, seed).withColumn(
         "_draw", F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
     )
-    if leaves_cores_idle(fares):
-        tasks = spark.sparkContext.defaultParallelism
+    tasks = partition_count(fares)
+    needed = math.ceil((fares.count() if expected is None else expected) / TASK_DRAWS)
+    if needed > tasks or leaves_cores_idle(fares):
+        tasks = max(needed, spark.sparkContext.defaultParallelism)
         drawn = drawn.repartition(tasks, "_draw")
     else:
-        tasks = partition_count(fares)
         # Executors that join meanwhile would have the table read in more partitions.
         drawn = drawn.coalesce(tasks)
     last = topic.last_offset(spark)

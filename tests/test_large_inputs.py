@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from fareline.models.stages import fit_chain
 from fareline.operators import dictionary, lookup, running
 from fareline.operators.cleaning import usable_fares
 from fareline.operators.running import Span
+from fareline.plans import publish
 from fareline.queries import (
     encoding,
     encoding_sql,
@@ -32,6 +34,7 @@ from fareline.queries import (
 from fareline.session import temporary_defaults
 from fareline.sources import folders
 from fareline.sources.catalog import read_table
+from fareline.sources.topics import FolderTopic
 from fareline.workspace import partition_count, small_frame
 from tests import brute_force as brute
 from tests.support import assert_same_rows, records
@@ -199,3 +202,18 @@ def test_a_predictor_reads_its_examples_in_splits_of_their_own_size(spark, built
         summary = fit_chain(fares, LinearRegression(labelCol="price")).stages[-1].summary
         assert partition_count(summary.predictions) > 1
         assert summary.numInstances == fares.count()
+
+
+def test_many_draws_are_published_by_tasks_of_bounded_size(spark, built, tmp_path, monkeypatch):
+    def published(name):
+        topic = FolderTopic(str(tmp_path / name))
+        publish.publish_fares(read_table(spark, str(built.folder), "fares"), topic, 6000, seed=5)
+        return records(topic.read(spark).select("*", "_metadata.file_name").drop("sent_at"))
+
+    at_once = published("at_once")
+    monkeypatch.setattr(publish, "TASK_DRAWS", 400)
+    bounded = published("bounded")
+    assert max(Counter(message["file_name"] for message in bounded).values()) <= 500
+    assert len({message["msg_offset"] for message in bounded}) == len(bounded)
+    found, expected = (Counter((m["msg_key"], m["payload"]) for m in s) for s in (bounded, at_once))
+    assert found == expected
