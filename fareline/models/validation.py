@@ -8,7 +8,7 @@ another look at the held-out rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from fareline.operators.features import FeatureEncoder
 from fareline.operators.profiles import summary_rows
 from fareline.operators.splits import split_by_hash, with_fold
 from fareline.schema import CATEGORIES, FEATURE_COLUMNS
-from fareline.workspace import small_frame
+from fareline.workspace import small_frame, store_as_parquet
 
 PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
 
@@ -53,6 +53,15 @@ class Holdout:
         encoder = FeatureEncoder.fit(usable, with_label)
         return cls(encoder, encoder.transform(split_by_hash(usable), with_label), targets)
 
+    def stored(self, *columns: str) -> Holdout:
+        """The same fares, encoded once and stored, for models that read them many times.
+
+        Otherwise every pass collects and broadcasts the large dictionaries anew. The rows keep
+        their side, features and targets, and the other ``columns`` given.
+        """
+        kept = self.rows.select(*columns, *FEATURES, *self.targets, "is_train")
+        return replace(self, rows=store_as_parquet(kept, "holdout"))
+
     @cached_property
     def training(self) -> Moments:
         """The moments of the training side."""

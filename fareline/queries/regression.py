@@ -204,7 +204,7 @@ def nonlinear_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second lets class, duration and booking time amplify each other, which a sum cannot.
     """
-    holdout = Holdout.of(_fares(spark, data_dir))
+    holdout = Holdout.of(_fares(spark, data_dir)).stored("row_index", *MEASURES)
     linear, model = concurrently(
         spark,
         lambda: holdout.predictions("linear_prediction"),

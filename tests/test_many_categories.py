@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from fareline.models import effects
 from fareline.models.multiplicative import MultiplicativeModel
+from fareline.models.validation import Holdout
 from fareline.operators.features import FeatureEncoder
 from fareline.queries import regression
-from fareline.schema import CATEGORIES, FARE_COLUMNS, FARE_SCHEMA
+from fareline.schema import CATEGORIES, FARE_COLUMNS, FARE_SCHEMA, MEASURES
 from fareline.sources.catalog import table_path
 from fareline.workspace import small_frame
 from tests import brute_force as brute
@@ -103,3 +104,35 @@ def test_the_multiplicative_model_is_the_same_with_more_flights_than_a_block_hol
     monkeypatch.setattr(effects, "BLOCK_ENTRIES", 10_000)
     assert predictions() == pytest.approx(in_one_block, rel=1e-6)
     assert broadcasts and not any("direction" in columns for columns in broadcasts)
+
+
+def test_comparing_the_models_broadcasts_each_code_and_effect_once(spark, monkeypatch, tmp_path):
+    fares = [fare | {"days_left": 7} for fare in invented_fares(3000, {"flight": 400})]
+    frame(spark, fares).write.parquet(table_path(tmp_path, "fares"))
+    sent, broadcast = spark.sparkContext.accumulator(0), F.broadcast
+
+    def counted(batches):
+        for batch in batches:
+            sent.add(batch.num_rows)
+            yield batch
+
+    def counting_broadcast(table):
+        return broadcast(table.mapInArrow(counted, table.schema))
+
+    monkeypatch.setattr(F, "broadcast", counting_broadcast)
+    regression.nonlinear_price_model(spark, str(tmp_path)).toArrow()
+    values = {name: len({fare[name] for fare in fares}) for name in CATEGORIES}
+    # The flights' codes, an effect for every value, and one step of each class's booking curve.
+    once = values["flight"] + sum(values.values()) + values["class"]
+    assert values["flight"] < sent.value <= once
+
+
+def test_a_stored_holdout_gives_the_same_predictions(spark):
+    def predictions(holdout):
+        model = MultiplicativeModel.fit(holdout.train_rows)
+        predicted = model.predict(holdout.predictions("linear"))
+        return np.array(sorted(predicted.select("row_index", "linear", "prediction").collect()))
+
+    holdout = Holdout.of(frame(spark, invented_fares(2000, {"flight": 400})))
+    stored = holdout.stored("row_index", *MEASURES)
+    assert predictions(stored) == pytest.approx(predictions(holdout), rel=1e-8)
